@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.flags import N_BITS, explode_bits
 from sunledger.functions.readings import (
     JOULES_PER_WH,
     has_errors,
@@ -76,20 +77,32 @@ def daily_counter_check(readings: DataFrame, gateways: DataFrame) -> DataFrame:
 
 
 def site_power_curve(readings: DataFrame, step: int = QUARTER_HOUR) -> DataFrame:
-    """Each site's power on a regular grid, with every reading spread evenly over its period."""
+    """Each site's power on a regular grid, with every reading spread evenly over its period.
+
+    Counting distinct inverters would shuffle a row per inverter and slot. Instead the slots an
+    inverter covers are packed 64 to a number, which is what gets shuffled.
+    """
     end, duration, slot = F.unix_micros("period_end_time"), F.col("period_duration"), F.col("slot")
     start = end - duration
     slots = F.sequence(floor_div(start, step), floor_div(end - 1, step))
+    pieces = readings.where(has_plausible_period()).withColumn("slot", F.explode(slots))
+
     overlap = F.least(end, (slot + 1) * step) - F.greatest(start, slot * step)
-    joules = F.sum(F.col("joules_produced") * (overlap / duration))
+    share = F.col("joules_produced") * (overlap / duration)
+    covered = pieces.groupBy("site_id", "serial_number", floor_div(slot, N_BITS).alias("block")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(pmod(slot, {N_BITS})))")).alias("slots")
+    )
+    presences = explode_bits(covered, F.col("slots")).select(
+        "site_id", (F.col("block") * N_BITS + F.col("bit_no")).alias("slot"), "serial_number"
+    )
     return (
-        readings.where(has_plausible_period())
-        .withColumn("slot", F.explode(slots))
+        pieces.select("site_id", "slot", share.alias("joules"))
+        .unionByName(presences, allowMissingColumns=True)
         .groupBy("site_id", F.timestamp_micros(slot * step).alias("slot_start"))
         .agg(
-            joules.alias("joules"),
-            (joules / (step / SECOND)).alias("mean_watts"),
-            F.count_distinct("serial_number").alias("n_inverters"),
+            F.sum("joules").alias("joules"),
+            (F.sum("joules") / (step / SECOND)).alias("mean_watts"),
+            F.count("serial_number").alias("n_inverters"),
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.flags import N_BITS, as_bits, set_bits
+from sunledger.functions.flags import N_BITS, as_bits, explode_bits
 from sunledger.functions.readings import has_errors, has_plausible_period, period_start
 from sunledger.functions.times import DAY, shifted, time_bucket
 from sunledger.operators.joins import attach
@@ -37,7 +37,7 @@ def flag_bit_profile(readings: DataFrame) -> DataFrame:
         *[F.sum(F.col(name).cast("double")).alias(name) for name in means.values()],
     )
     seen = (
-        masks.withColumn("bit_no", F.explode(set_bits(F.col("bits"))))
+        explode_bits(masks, F.col("bits"))
         .groupBy("bit_no")
         .agg(
             F.sum("n").alias("n_readings"),
@@ -71,7 +71,7 @@ def flag_bit_episodes(readings: DataFrame) -> DataFrame:
         before=greatest_before(F.struct("last_time", "bits")),
     )
     flipped = F.col("bits").bitwiseXOR(F.zeroifnull("before.bits"))
-    flips = changes.withColumn("bit_no", F.explode(set_bits(flipped)))
+    flips = explode_bits(changes, flipped)
     goes_off = F.bit_get("bits", "bit_no") == 0
     return with_neighbour(
         flips, [_SERIAL, "bit_no"], ["first_time"], ["first_time", "n_before"], keep=goes_off

@@ -9,9 +9,9 @@ from sunledger.functions.times import HOUR, floor_time, utc_date
 from sunledger.operators.normalise import REPORT_KEY
 from sunledger.operators.payloads import (
     explode_channels,
-    explode_devices,
     only_inverters,
-    parse_payloads,
+    parse_devices,
+    split_payloads,
 )
 from sunledger.schema import CREATED_FIELD, IDENTITY_FIELDS, MONTH
 
@@ -67,9 +67,14 @@ def inverters_between(sketches: DataFrame, first: date, last: date) -> DataFrame
 def approx_distinct_readings(polls: DataFrame) -> DataFrame:
     """Per site, the inverter rows in a backlog of polls and about how many readings they are."""
     responses = polls.groupBy("site_id", "body").agg(F.count("*").alias("n_polls"))
-    payloads = only_inverters(parse_payloads(responses, IDENTITY_FIELDS, [CREATED_FIELD]))
+    devices = (
+        split_payloads(responses)
+        .withColumn("device", F.explode_outer(F.map_values("devices")))
+        .groupBy("site_id", "device")
+        .agg(F.sum("n_polls").alias("n_polls"))
+    )
     return (
-        explode_channels(explode_devices(payloads, IDENTITY_FIELDS), [CREATED_FIELD])
+        explode_channels(only_inverters(parse_devices(devices, IDENTITY_FIELDS)), [CREATED_FIELD])
         .dropna(subset=REPORT_KEY)
         .groupBy("site_id")
         .agg(

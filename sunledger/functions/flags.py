@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_BITS = 64
@@ -23,10 +23,11 @@ def hex_to_uint64(text: Column) -> Column:
 
 def as_bits(flags: Column) -> Column:
     """An unsigned mask as the bigint with the same bits; null if it does not fit 64 of them."""
-    signed = F.when(flags >= Decimal(2**63), flags - Decimal(2**N_BITS)).otherwise(flags)
-    return F.when((flags >= 0) & (flags < Decimal(2**N_BITS)), signed).cast("long")
+    low, high = F.when(flags >= 0, flags), F.when(flags < Decimal(2**64), flags - Decimal(2**64))
+    return F.when(flags < Decimal(2**63), low.cast("long")).otherwise(high.cast("long"))
 
 
-def set_bits(bits: Column) -> Column:
-    """The numbers of the bits that are set, 0 being the least significant."""
-    return F.filter(F.sequence(F.lit(0), F.lit(N_BITS - 1)), lambda n: F.bit_get(bits, n) == 1)
+def explode_bits(rows: DataFrame, bits: Column) -> DataFrame:
+    """One row per bit that is set, as ``bit_no``, 0 being the least significant."""
+    numbered = rows.withColumn("bit_no", F.explode(F.sequence(F.lit(0), F.lit(N_BITS - 1))))
+    return numbered.where(F.bit_get(bits, "bit_no") == 1)

@@ -13,11 +13,6 @@ from sunledger.functions.times import SECOND
 from sunledger.schema import EPOCH_SECONDS, INT32, RANGES, READINGS
 
 
-def json_value(variant: Column, json_type: str) -> Column:
-    """The value if JSON spelled it as that very type: ``"5"`` and ``5.0`` are no integers."""
-    return F.when(F.schema_of_variant(variant) == json_type, variant.try_cast(json_type))
-
-
 def within(value: Column, limits: tuple[int, int]) -> Column:
     """Whether a number lies between two inclusive limits, which may exceed a bigint."""
     low, high = (limit if limit < 2**63 else Decimal(limit) for limit in limits)

@@ -14,7 +14,7 @@ from sunledger.functions.file_names import INCOMING, SEALED_PREFIX, sealed_at
 from sunledger.jobs.merge import MergeReport, prepare_merge
 from sunledger.jobs.publish import PublishReport, publish_archive
 from sunledger.jobs.run import job_run
-from sunledger.monitoring.buffers import flush_due
+from sunledger.monitoring.buffers import DEFAULT_FLUSH_MINUTES, flush_due
 from sunledger.operators.normalise import (
     dedupe_polls,
     inspect_polls,
@@ -48,6 +48,7 @@ def flush_live_buffers(
     target_path: str | None,
     as_of: datetime,
     gateways: DataFrame | None = None,
+    flush_minutes: int = DEFAULT_FLUSH_MINUTES,
 ) -> FlushReport:
     """Flush every overdue ``incoming`` folder, retire its files and publish the change.
 
@@ -59,7 +60,8 @@ def flush_live_buffers(
     settings = empty_frame(spark, GATEWAYS) if gateways is None else gateways
     with job_run(spark, archive_path, "flush") as run:
         waiting = buffers.poll_files().where(F.col("folder") == INCOMING)
-        backlog = materialise(flush_due(waiting, settings, as_of).where(F.col("n_pending") > 0))
+        backlog = flush_due(waiting, settings, as_of, flush_minutes)
+        backlog = materialise(backlog.where(F.col("n_pending") > 0))
         due = waiting.join(backlog.where("due"), GATEWAY, "left_semi")
 
         inspected = materialise(inspect_polls(buffers.polls(due)))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from sunledger.functions.file_names import poll_time_from_name
 from sunledger.functions.times import instant
 from sunledger.jobs.run import job_run
-from sunledger.operators.joins import absent_from, attach, first_per_key
+from sunledger.operators.joins import absent_from, first_per_key
 from sunledger.operators.normalise import inspect_polls, is_rejected, is_valid
-from sunledger.operators.payloads import first_poll
+from sunledger.operators.payloads import each_poll
 from sunledger.schema import KEY, MONTH
 from sunledger.scratch import materialise
 from sunledger.sources.archive import Archive
@@ -66,27 +66,17 @@ def retire_archived_polls(spark: SparkSession, polls_path: str, archive_path: st
 
 
 def _decide(inspected: DataFrame, archive: Archive) -> DataFrame:
-    """Decide once per response, which its first poll identifies, and then for all its polls."""
-    rows = first_poll(inspected).select(*POLL_KEY, "polls", "device_id", "reasons", *KEY, *MONTH)
-    rows = materialise(rows)
-    carried = rows.where(is_valid()).select(*POLL_KEY, *KEY, *MONTH)
-    keys = materialise(carried.select(*KEY, *MONTH).distinct())
-    unarchived = absent_from(keys, archive.read(archive.partitions_of(keys)), KEY)
-    missing = (
-        attach(carried, unarchived, KEY, "left_semi")
-        .groupBy(*POLL_KEY)
-        .agg(F.count_distinct(*KEY).alias("n_missing"))
-    )
-    responses = rows.groupBy(*POLL_KEY, "polls").agg(F.bool_or(is_rejected()).alias("rejected"))
+    rows = materialise(inspected.select("gateway_id", "polls", "device_id", "reasons", *KEY, *MONTH))
+    valid = rows.where(is_valid())
+    unarchived = absent_from(valid, archive.read(archive.partitions_of(valid)), KEY)
+    n_missing = F.count_distinct(F.when(is_valid(), F.struct(*KEY)))
     decision = (
-        F.when(F.col("rejected"), "keep_bad")
-        .when(F.col("n_missing") > 0, "keep_unarchived")
+        F.when(F.bool_or(is_rejected()), "keep_bad")
+        .when(n_missing > 0, "keep_unarchived")
         .otherwise("retire")
     )
-    polls = responses.join(missing, POLL_KEY, "left").select(
-        "gateway_id",
-        F.inline("polls"),
-        decision.alias("decision"),
-        F.zeroifnull("n_missing").alias("n_missing"),
+    return (
+        with_poll_date(each_poll(rows.where(~is_valid()).unionByName(unarchived)))
+        .groupBy(*POLL_KEY, "poll_date")
+        .agg(decision.alias("decision"), n_missing.alias("n_missing"))
     )
-    return with_poll_date(polls).select(*POLL_KEY, "decision", "n_missing", "poll_date")

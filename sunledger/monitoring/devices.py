@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import DAY, time_bucket
-from sunledger.functions.values import json_value
 from sunledger.operators.joins import attach
 from sunledger.operators.payloads import (
-    channel_rows,
+    device_field,
     device_rows,
     each_poll,
+    explode_channels,
     fold_repeats,
-    parse_payloads,
+    split_payloads,
     timed,
 )
 from sunledger.operators.series import collapse_runs, total_before, with_neighbour, with_running
 from sunledger.schema import (
     CREATED_FIELD,
     DEVICE_FIELDS,
-    IDENTITY_FIELDS,
     LIFETIME_FIELD,
+    SERIAL_FIELD,
     JsonField,
 )
 from sunledger.scratch import materialise
@@ -43,7 +43,7 @@ def flatten_device_channels(
     polls: DataFrame, fields: tuple[JsonField, ...] = DEBUG_FIELDS
 ) -> DataFrame:
     """One row per poll, device and channel, neither de-duplicated nor checked for range."""
-    rows = channel_rows(polls, DEVICE_FIELDS, fields).where(F.col("device_id").isNotNull())
+    rows = explode_channels(device_rows(polls, DEVICE_FIELDS).dropna(subset="device_id"), fields)
     names = [field.name for field in (*DEVICE_FIELDS, *fields)]
     return each_poll(rows).select("gateway_id", "source_file", "device_id", "channel", *names)
 
@@ -54,7 +54,7 @@ def incomplete_payloads(polls: DataFrame) -> DataFrame:
     short = declared > listed
     at_limit = short & (listed >= F.col("device_limit"))
     return (
-        parse_payloads(fold_repeats(polls))
+        split_payloads(fold_repeats(polls))
         .where(F.col("devices").isNotNull() & declared.isNotNull())
         .groupBy("gateway_id")
         .agg(
@@ -73,8 +73,8 @@ def device_set_changes(polls: DataFrame) -> DataFrame:
     Hardly any snapshot differs from the one before. So snapshots are first compared by a hash of
     their serials, and only those on either side of a difference are taken apart.
     """
-    serials = F.transform(F.map_values("devices"), lambda d: json_value(d.serial_number, "STRING"))
-    rosters = parse_payloads(fold_repeats(timed(polls)), IDENTITY_FIELDS).select(
+    serials = F.transform(F.map_values("devices"), lambda text: device_field(text, SERIAL_FIELD))
+    rosters = split_payloads(fold_repeats(timed(polls))).select(
         "gateway_id", "polls", F.sort_array(F.array_compact(serials)).alias("serials")
     )
     rosters = materialise(rosters).where(F.size("serials") > 0)
@@ -110,7 +110,7 @@ def device_set_changes(polls: DataFrame) -> DataFrame:
 
 def device_state_history(polls: DataFrame) -> DataFrame:
     """The inventory with history: one numbered version per state that a device slot has had."""
-    sightings = each_poll(device_rows(timed(polls), DEVICE_FIELDS))
+    sightings = each_poll(device_rows(timed(polls), DEVICE_FIELDS).dropna(subset="device_id"))
     runs = materialise(collapse_runs(sightings, DEVICE_KEY, ["poll_time", "source_file"], _STATE))
     order = ["first_time", "run_no"]
     numbered = with_running(

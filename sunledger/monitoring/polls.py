@@ -21,10 +21,11 @@ from sunledger.operators.normalise import (
     dedupe_polls,
     first_copies,
     inspect_polls,
+    is_payload,
     is_valid,
     timely_rows,
 )
-from sunledger.operators.payloads import each_poll, first_poll, fold_repeats, parse_payloads, timed
+from sunledger.operators.payloads import each_poll, fold_repeats, split_payloads, timed
 from sunledger.operators.series import greatest_before, with_neighbour, with_running
 from sunledger.schema import KEY, LIFETIME_FIELD, VALUE_COLUMNS
 from sunledger.scratch import materialise
@@ -32,7 +33,7 @@ from sunledger.scratch import materialise
 
 def poll_gaps(polls: DataFrame, longer_than: int = 5 * MINUTE) -> DataFrame:
     """Stretches between two good payloads of a gateway, with the bad polls that fell inside."""
-    payloads = parse_payloads(fold_repeats(timed(polls)))
+    payloads = split_payloads(fold_repeats(timed(polls)))
     judged = payloads.select("gateway_id", "polls", F.col("devices").isNotNull().alias("good"))
     good = F.col("good")
     moments = (
@@ -66,11 +67,10 @@ def poll_redundancy(polls: DataFrame) -> DataFrame:
     rows = materialise(inspect_polls(timed(polls)).select(*columns))
     hour = floor_time("poll_time", HOUR).alias("hour_start")
 
-    responses = rows.groupBy("gateway_id", "polls").agg(F.count_if(is_valid()).alias("n_copies"))
     polled = (
-        each_poll(responses)
+        each_poll(rows)
         .groupBy("gateway_id", hour)
-        .agg(F.count("*").alias("n_polls"), F.sum("n_copies").alias("n_copies"))
+        .agg(F.count_if(is_payload()).alias("n_polls"), F.count_if(is_valid()).alias("n_copies"))
     )
     fresh = (
         dedupe_polls(rows, ["gateway_id"])
@@ -88,19 +88,11 @@ def poll_redundancy(polls: DataFrame) -> DataFrame:
 
 def reading_latency(polls: DataFrame) -> DataFrame:
     """Per reading, how long it took from its period's end to its first poll and first landing."""
-    sightings = first_poll(inspect_polls(timed(polls)).where(is_valid())).select(
-        *KEY,
-        "gateway_id",
-        "source_file",
-        "poll_time",
-        F.size("polls").alias("n_polls"),
-        F.array_min("polls.landed_at").alias("landed_at"),
-    )
     return (
-        sightings.distinct()
+        each_poll(inspect_polls(timed(polls)).where(is_valid()))
         .groupBy(*KEY)
         .agg(
-            F.sum("n_polls").alias("n_polls"),
+            F.count_distinct("gateway_id", "source_file").alias("n_polls"),
             F.min("poll_time").alias("first_polled"),
             F.min("landed_at").alias("first_landed"),
         )

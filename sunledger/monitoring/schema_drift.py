@@ -14,6 +14,9 @@ from sunledger.schema import ENVELOPE_FIELDS
 # Send these functions along with each task, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The leading digits of a member's number or letters of its string. Putting a 1 in their place
+# changes neither a name, nor a type, nor whether the text is JSON.
+_VALUE_START = r'(?<=\w)(":\s*)(?:-?[1-9][0-9]*|0(?![0-9])|(")\w*)'
 _ENVELOPE = {field.path for field in ENVELOPE_FIELDS}
 _JSON_TYPES = {
     dict: "object",
@@ -29,8 +32,8 @@ def payload_schema_drift(polls: DataFrame) -> DataFrame:
     """One row per path and JSON type found in good payloads, at any depth.
 
     In a path, ``*`` stands for a device id and ``[]`` for a list element. No built-in walks JSON
-    of unknown depth, so Python lists the paths, once per distinct body. A gateway has few such
-    shapes, and they are counted before being taken apart.
+    of unknown depth, so Python lists the paths. It has little to do: with their values blanked,
+    nearly all bodies of a gateway are the same.
     """
     shapes = F.arrow_udf(_shapes, "array<struct<path: string, json_type: string>>")
     totals = [
@@ -40,15 +43,15 @@ def payload_schema_drift(polls: DataFrame) -> DataFrame:
     ]
     responses = fold_repeats(polls).select(
         "gateway_id",
-        shapes("body").alias("shape"),
+        F.regexp_replace("body", _VALUE_START, r"$1$2\1").alias("outline"),
         F.size("polls").alias("n_polls"),
         F.array_min("polls.poll_time").alias("first_seen"),
         F.array_max("polls.poll_time").alias("last_seen"),
     )
     return (
-        responses.groupBy("gateway_id", "shape")
+        responses.groupBy("gateway_id", "outline")
         .agg(*totals)
-        .select("*", F.inline_outer("shape"))
+        .select("*", F.inline_outer(shapes("outline")))
         .dropna(subset="path")
         .groupBy("path", "json_type")
         .agg(F.count_distinct("gateway_id").alias("n_gateways"), *totals)

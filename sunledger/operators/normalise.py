@@ -18,7 +18,15 @@ from sunledger.functions.values import (
     seconds_to_duration,
 )
 from sunledger.operators.joins import first_per_key
-from sunledger.operators.payloads import Fields, channel_rows, each_poll, first_poll, poll_order
+from sunledger.operators.payloads import (
+    Fields,
+    device_rows,
+    each_poll,
+    explode_channels,
+    first_poll,
+    only_inverters,
+    poll_order,
+)
 from sunledger.operators.validation import require_valid
 from sunledger.schema import (
     CREATED_FIELD,
@@ -43,11 +51,11 @@ _REQUIRED_FIELDS = (CREATED_FIELD, *READING_FIELDS)
 def inspect_polls(
     polls: DataFrame, extra_fields: Fields = (), alternatives: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Parse and judge polls in one pass: a row per response, inverter and channel.
+    """Parse and judge polls: a row per distinct inverter and channel, with its list of ``polls``.
 
     ``reasons`` is empty for a valid row, and otherwise names the columns that are missing,
-    wrongly typed or out of range. A response without inverters keeps one row with a null
-    ``device_id``, whose reason is ``bad_payload`` if it was no JSON object.
+    wrongly typed or out of range. Each poll is also listed in exactly one row with a null
+    ``device_id``, whose reason is ``bad_payload`` if its body was no JSON object.
 
     ``alternatives`` maps a field's path within a channel to another path to fall back on;
     ``used_alternative`` marks the rows that needed one.
@@ -60,7 +68,7 @@ def inspect_polls(
         for path, other in (alternatives or {}).items()
     }
     fields = (*_REQUIRED_FIELDS, *extra_fields, *fallbacks.values())
-    rows = channel_rows(polls, IDENTITY_FIELDS, fields, inverters_only=True)
+    rows = explode_channels(only_inverters(device_rows(polls, IDENTITY_FIELDS)), fields)
     if fallbacks:
         missing = names_where({name: F.col(name).isNull() for name in fallbacks})
         filled = {name: F.coalesce(name, other.name) for name, other in fallbacks.items()}
@@ -84,9 +92,14 @@ def to_stored_types(rows: DataFrame) -> DataFrame:
     return rows.withColumns(conversions).withColumns(partition_keys("period_end_time"))
 
 
+def is_payload() -> Column:
+    """Whether an inspected row stands for whole payloads rather than an inverter in them."""
+    return F.col("device_id").isNull()
+
+
 def is_valid() -> Column:
     """Whether an inspected row is a valid inverter row."""
-    return F.col("device_id").isNotNull() & ~is_rejected()
+    return ~is_payload() & ~is_rejected()
 
 
 def is_rejected() -> Column:
@@ -127,7 +140,7 @@ def rejects(inspected: DataFrame) -> DataFrame:
 
 def strict_failures(inspected: DataFrame, within: list[str] | None = None) -> DataFrame:
     """What fails a strict load: bad payloads, and reports whose first copy is invalid."""
-    inverters = inspected.where(F.col("device_id").isNotNull())
+    inverters = inspected.where(~is_payload())
     invalid = first_copies(inverters, [*(within or []), *REPORT_KEY]).where(is_rejected())
     return first_poll(inspected.where(is_bad_payload())).drop("polls").unionByName(invalid)
 

@@ -5,8 +5,10 @@ A payload is one object whose members are devices, named by id, and two counts::
     {"<id>": {"devName": ..., "sn": ..., "channels": [{"created": ..., "lastReading": {...}}]},
      "deviceCount": 1, "deviceDataLimit": 50}
 
-A gateway repeats its payload until some inverter reports again, so the steps here work on
-*responses*: a distinct body with the ``polls`` that returned it. Each is parsed once.
+Gateways are polled every minute but inverters report every fifteen, so over nine tenths of the
+text is repeats, and parsing is what costs. Equal bodies are therefore folded into one row before
+they are split into devices, and equal devices again before their fields are read. Every row
+carries the list of ``polls`` that it stands for, so nothing is lost.
 """
 
 from collections.abc import Sequence
@@ -15,14 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sunledger.functions.values import json_value
+from sunledger.functions.times import HOUR, time_bucket
 from sunledger.schema import ENVELOPE_FIELDS, INVERTER_KIND, JsonField
 
 Fields = Sequence[JsonField]
 
-ORIGIN = ["gateway_id", "site_id", "folder"]
-
+_SOURCE = ["gateway_id", "site_id", "group"]
 _END_MARK = "end of response"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# ``from_json`` holds numbers and booleans to their type, but reads any value as a string.
+_PARSED_AS = {"BIGINT": T.LongType(), "BOOLEAN": T.BooleanType(), "STRING": T.VariantType()}
 
 
 def union_polls(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -36,32 +40,47 @@ def timed(polls: DataFrame) -> DataFrame:
 
 
 def fold_repeats(polls: DataFrame) -> DataFrame:
-    """Turn polls into responses. ``polls`` is in poll order and lists a repeated row once.
+    """One row per distinct body, with its ``polls`` in poll order. A repeated row is listed once.
 
-    Only files whose names agree up to their last four digits are folded together, which limits
-    a list to 10,000 entries however long a gateway repeats itself.
+    Polls are folded within a gateway's hour, and only those whose names agree up to their last
+    four digits, which limits a group to 10,000 polls whatever the data. Repeats collapse before
+    the shuffle, and a group stays together after it, so folding its devices needs no other.
     """
-    if "folder" not in polls.columns:
-        polls = polls.withColumn("folder", F.lit(None).cast("string"))
+    folder = F.col("folder") if "folder" in polls.columns else F.lit(None).cast("string")
     name_stem = F.regexp_replace("source_file", r"[0-9]{4}(?=\.json(\.gz)?\z)", "/")
+    group = F.struct(folder.alias("folder"), name_stem, time_bucket("poll_time", HOUR))
     untimed = F.col("poll_time").isNull().alias("untimed")
-    poll = F.struct(untimed, "poll_time", "source_file", "landed_at")
+    poll = F.struct(untimed, "poll_time", "source_file", "landed_at").alias("poll")
+    sighting = F.struct(poll, F.xxhash64("body").alias("digest"))
+
+    # ``collect_set`` skips a null body, so one is added back and dropped again if no poll has it.
+    bodies = F.array_append(F.collect_set("body"), F.lit(None))
+    responses = F.transform(
+        "bodies", lambda body: F.struct(body.alias("body"), F.xxhash64(body).alias("digest"))
+    )
+
+    def with_polls(response: Column) -> Column:
+        own = F.filter("sightings", lambda seen: seen.digest == response.digest)
+        return F.struct(response.body.alias("body"), own.poll.alias("polls"))
+
     return (
-        polls.groupBy(*ORIGIN, name_stem.alias("name_stem"), "body")
-        .agg(F.sort_array(F.collect_set(poll)).alias("polls"))
-        .drop("name_stem")
+        polls.withColumn("group", group)
+        .groupBy(*_SOURCE)
+        .agg(bodies.alias("bodies"), F.sort_array(F.collect_set(sighting)).alias("sightings"))
+        .select(*_SOURCE, F.inline_outer(F.transform(responses, with_polls)))
+        .where(F.size("polls") > 0)
     )
 
 
 def each_poll(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every poll of its response."""
-    return rows.select("*", F.inline("polls")).drop("polls", "untimed")
+    """Repeat each row for every one of its polls."""
+    return rows.select("*", F.inline_outer("polls")).drop("polls", "untimed")
 
 
 def first_poll(rows: DataFrame) -> DataFrame:
-    """Give each row the time, file name and landing time of the first poll of its response."""
+    """Give each row the time and file name of the first of its polls."""
     first = F.col("polls")[0]
-    return rows.withColumns({n: first[n] for n in ("poll_time", "source_file", "landed_at")})
+    return rows.withColumns({name: first[name] for name in ("poll_time", "source_file")})
 
 
 def poll_order() -> list[Column | str]:
@@ -70,121 +89,144 @@ def poll_order() -> list[Column | str]:
     return [untimed, "poll_time", "gateway_id", "source_file", "folder", "device_id", "channel"]
 
 
-def payload_schema(
-    device_fields: Fields, channel_fields: Fields, as_columns: bool = False
-) -> T.MapType:
-    """The declared shape of a payload, down to the given fields.
-
-    Leaves stay variants until their JSON type has been checked. With ``as_columns`` they carry
-    column names instead of JSON names, some of which differ only in case.
-    """
-
-    def members(fields: Fields) -> T.StructType:
-        struct, nested = T.StructType(), {}
-        for field in fields:
-            member, _, rest = field.path.partition(".")
-            if rest:
-                nested.setdefault(member, []).append(field._replace(path=rest))
-            else:
-                struct.add(field.name if as_columns else member, T.VariantType())
-        for member, inner in nested.items():
-            struct.add(member, members(inner))
-        return struct
-
-    device = members(device_fields)
-    if channel_fields:
-        device.add("channels", T.ArrayType(members(channel_fields)))
-    return T.MapType(T.StringType(), device)
-
-
-def parse_payloads(
-    responses: DataFrame, device_fields: Fields = (), channel_fields: Fields = ()
-) -> DataFrame:
-    """Replace ``body`` by a map of ``devices`` and the two counts that surround them.
+def split_payloads(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``devices``, a map from id to JSON text, and the counts around them.
 
     ``devices`` is null for a bad payload, which is anything but exactly one JSON object. Spark's
     parsers ignore whatever follows the first value, so the body is parsed inside a list whose
     closing mark has to come right after it.
     """
-    document = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',{{"{_END_MARK}":0}}]')))
-    values = (
-        F.col("document")
-        .try_cast(T.ArrayType(payload_schema(device_fields, channel_fields)))
-        .cast(T.ArrayType(payload_schema(device_fields, channel_fields, as_columns=True)))
-    )
-    counts = {
-        name: json_value(F.try_variant_get("document", f"$[0].{path}", "variant"), json_type)
-        for name, path, json_type in ENVELOPE_FIELDS
-    }
-    parsed = _evaluate(_evaluate(responses, document=document), values=values, **counts)
+    body, values = F.col("body"), F.col("values")
+    document = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":0}}]'))
+    whole = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_MARK)
 
-    whole = (F.size("values") == 2) & F.map_contains_key(F.get("values", 1), _END_MARK)
     envelope = [field.path for field in ENVELOPE_FIELDS]
-    devices = F.map_filter(
-        F.get("values", 0), lambda name, device: device.isNotNull() & ~name.isin(envelope)
+    objects = F.map_filter(
+        F.get(values, 0), lambda name, text: text.startswith("{") & ~name.isin(envelope)
     )
-    return parsed.withColumn("devices", F.when(whole, devices)).drop("body", "document", "values")
+    members = F.from_json(body, "map<string, variant>")
+    proven = F.map_filter(objects, lambda name, _: ~_is_string(members[name]))
+    devices = F.when(whole, F.when(_may_quote_json(body), proven).otherwise(objects))
 
+    parsed = _evaluated(responses, "values", _from_json(document, "array<map<string, string>>"))
+    counts = _fields(_parse(body, ENVELOPE_FIELDS), ENVELOPE_FIELDS)
+    return parsed.select("*", devices.alias("devices"), *counts).drop("body", "values")
 
-def only_inverters(payloads: DataFrame) -> DataFrame:
-    """Take batteries, meters and other kit out of each payload's ``devices``."""
-    inverters = F.map_filter(
-        "devices", lambda _, device: device["dev_name"].try_cast("string") == INVERTER_KIND
+
+def explode_devices(payloads: DataFrame) -> DataFrame:
+    """One row per distinct ``device`` text, with all the polls that held it.
+
+    Each poll also appears in exactly one row without a ``device_id``, which stands for the
+    payload itself and says whether it was ``good``.
+    """
+    entries = F.array_append(F.map_entries("devices"), F.lit(None))
+    good = F.col("devices").isNotNull().alias("good")
+    return (
+        payloads.select(*_SOURCE, "polls", good, entries.alias("entries"))
+        .select(*_SOURCE, "polls", "good", F.inline_outer("entries").alias("device_id", "device"))
+        .groupBy(*_SOURCE, "good", "device_id", "device")
+        .agg(F.sort_array(F.flatten(F.collect_list("polls"))).alias("polls"))
+        .withColumn("folder", F.col("group.folder"))
+        .drop("group")
     )
-    return payloads.withColumn("devices", inverters)
 
 
-def explode_devices(payloads: DataFrame, fields: Fields) -> DataFrame:
-    """One row per device, with ``fields`` as typed columns.
+def parse_devices(devices: DataFrame, fields: Fields) -> DataFrame:
+    """Add a device's ``fields`` as typed columns, and the text of each of its ``channels``."""
+    channels = T.StructField("channels", T.ArrayType(T.StringType()))
+    parsed = _evaluated(devices, "parsed", _parse(F.col("device"), fields, channels))
+    return parsed.select("*", *_fields(F.col("parsed"), fields), "parsed.channels").drop("parsed")
 
-    A payload without devices keeps one row with a null ``device_id``; ``good`` tells whether
-    it was a JSON object at all.
-    """
-    rows = payloads.withColumn("good", F.col("devices").isNotNull())
-    rows = rows.select("*", F.explode_outer("devices").alias("device_id", "device"))
-    typed = _evaluate(rows, **_typed(F.col("device"), fields))
-    return typed.drop("devices", *[field.name for field in ENVELOPE_FIELDS])
+
+def device_field(device: Column, field: JsonField) -> Column:
+    """One field of a device's JSON text."""
+    return _fields(_parse(device, [field]), [field])[0]
+
+
+def only_inverters(devices: DataFrame) -> DataFrame:
+    """Drop the rows of batteries, meters and other kit."""
+    return devices.where(F.col("device").isNull() | (F.col("dev_name") == INVERTER_KIND))
 
 
 def explode_channels(devices: DataFrame, fields: Fields) -> DataFrame:
-    """One row per channel, numbered from 0. A device without any keeps a row numbered -1."""
-    rows = devices.select("*", F.posexplode_outer("device.channels").alias("channel", "element"))
-    typed = _evaluate(rows, **_typed(F.col("element"), fields))
-    number = F.when(F.col("device_id").isNotNull(), F.coalesce("channel", F.lit(-1)))
-    return typed.withColumn("channel", number).drop("device", "element")
+    """One row per channel, numbered from 0, with its ``fields`` as typed columns.
+
+    A device without channels keeps one row, numbered -1.
+    """
+    device = F.col("device")
+    element = F.get(F.from_json(device, "channels array<variant>").channels, "channel")
+    is_object = F.col("text").startswith("{") & ~(_may_quote_json(device) & _is_string(element))
+    text = F.when(is_object, F.col("text"))
+    number = F.when(device.isNotNull(), F.coalesce("channel", F.lit(-1)))
+    rows = devices.select("*", F.posexplode_outer("channels").alias("channel", "text"))
+    return (
+        _evaluated(rows, "parsed", _parse(text, fields))
+        .select("*", *_fields(F.col("parsed"), fields))
+        .withColumn("channel", number)
+        .drop("device", "channels", "text", "parsed")
+    )
 
 
 def device_rows(polls: DataFrame, fields: Fields) -> DataFrame:
-    """One row per response and device of any kind."""
-    devices = explode_devices(parse_payloads(fold_repeats(polls), fields), fields)
-    return devices.where(F.col("device_id").isNotNull()).drop("device")
+    """The distinct devices in polls, of any kind, with ``fields``; see :func:`explode_devices`."""
+    return parse_devices(explode_devices(split_payloads(fold_repeats(polls))), fields)
+
+
+def json_schema(fields: Fields, as_columns: bool = False) -> T.StructType:
+    """The declared shape of a JSON object, down to the given fields and no others.
+
+    With ``as_columns`` the leaves carry column names instead of JSON names, some of which
+    differ only in case.
+    """
+    struct, nested = T.StructType(), {}
+    for field in fields:
+        member, _, rest = field.path.partition(".")
+        if rest:
+            nested.setdefault(member, []).append(field._replace(path=rest))
+        else:
+            struct.add(field.name if as_columns else member, _PARSED_AS[field.json_type])
+    for member, inner in nested.items():
+        struct.add(member, json_schema(inner, as_columns))
+    return struct
+
 
+def _from_json(text: Column, schema: T.StructType | str) -> Column:
+    return F.from_json(text, schema, _STRICT_JSON)
 
-def channel_rows(
-    polls: DataFrame, device_fields: Fields, channel_fields: Fields, inverters_only: bool = False
-) -> DataFrame:
-    """One row per response, device and channel; see :func:`explode_devices` for empty ones."""
-    payloads = parse_payloads(fold_repeats(polls), device_fields, channel_fields)
-    if inverters_only:
-        payloads = only_inverters(payloads)
-    return explode_channels(explode_devices(payloads, device_fields), channel_fields)
+
+def _parse(text: Column, fields: Fields, *more: T.StructField) -> Column:
+    """A field that is missing or of another type comes out null and spoils no other."""
+    declared, renamed = (
+        T.StructType([*json_schema(fields, as_columns), *more]) for as_columns in (False, True)
+    )
+    return _from_json(text, declared).cast(renamed)
 
 
-def _typed(parent: Column, fields: Fields) -> dict[str, Column]:
-    columns = {}
+def _fields(parsed: Column, fields: Fields) -> list[Column]:
+    columns = []
     for field in fields:
-        holder = parent
-        for member in field.path.split(".")[:-1]:
-            holder = holder[member]
-        columns[field.name] = json_value(holder[field.name], field.json_type)
+        value = parsed
+        for member in [*field.path.split(".")[:-1], field.name]:
+            value = value[member]
+        if field.json_type == "STRING":
+            value = F.when(_is_string(value), value.cast("string"))
+        columns.append(value.alias(field.name))
     return columns
 
 
-def _evaluate(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+def _is_string(variant: Column) -> Column:
+    return F.schema_of_variant(variant) == "STRING"
+
+
+def _may_quote_json(text: Column) -> Column:
+    """Whether a string in the text might look like a JSON object once it is unquoted."""
+    return text.contains('"{') | text.contains("\\u007")
+
+
+def _evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
 
     Spark copies a projected expression into every filter that uses it, but not the output of a
     generator, even of one that yields a single row.
     """
-    named = [value.alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named)))) if named else rows
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))

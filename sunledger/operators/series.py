@@ -163,9 +163,17 @@ def collapse_runs(
     """
     time, current = order[0], F.struct(*state)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    before, after = F.lag(current).over(in_bucket), F.lead(F.lit(True)).over(in_bucket)
-    marked = _bucketed(rows, keys, time, width).withColumns({"_before": before, "_after": after})
-    starts = ~current.eqNullSafe(F.col("_before"))
+    # Whether the rows on either side have the same state; null at the edge of a bucket.
+    like_before, like_after = F.col("_like_before"), F.col("_like_after")
+    marked = _bucketed(rows, keys, time, width).withColumns(
+        {
+            "_like_before": current == F.lag(current).over(in_bucket),
+            "_like_after": current == F.lead(current).over(in_bucket),
+        }
+    )
+    if min_rows > 1:
+        marked = marked.where(F.coalesce(like_before | like_after, F.lit(True)))
+    starts = ~like_before.eqNullSafe(True)
     pieces = (
         marked.withColumn("run_no", F.count_if(starts).over(_so_far(in_bucket)))
         .groupBy(*keys, "_bucket", "run_no", *state)
@@ -173,8 +181,8 @@ def collapse_runs(
             F.min(time).alias("first_time"),
             F.max(time).alias("last_time"),
             F.count("*").alias("n_rows"),
-            F.bool_or(F.col("_before").isNull()).alias("_opens_bucket"),
-            F.bool_or(F.col("_after").isNull()).alias("_closes_bucket"),
+            F.bool_or(like_before.isNull()).alias("_opens_bucket"),
+            F.bool_or(like_after.isNull()).alias("_closes_bucket"),
             *[F.sum(name).alias(name) for name in sums],
         )
     )

@@ -1,20 +1,20 @@
 """Checks of typed readings against the archive's columns, types, nulls and ranges."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.errors import InvalidInput, SchemaMismatch
 from sunledger.functions.times import partition_keys
-from sunledger.functions.values import names_where, within
 from sunledger.operators.joins import attach
 from sunledger.schema import RANGES, READINGS, REPORTED_COLUMNS, STAGED_READINGS
 
 DELIVERY = ["gateway_id", "batch_time"]
 
+_FAULTS = {f"{name}:null": f"{name} IS NULL" for name in REPORTED_COLUMNS} | {
+    f"{name}:range": f"({name} < {low} OR {name} > {high})" for name, (low, high) in RANGES.items()
+}
+
 
 def require_schema(rows: DataFrame, schema: StructType) -> None:
     """Raise :class:`SchemaMismatch` on missing, extra or wrongly typed columns."""
@@ -29,25 +29,21 @@ def require_schema(rows: DataFrame, schema: StructType) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
-def _faults() -> dict[str, Column]:
-    nulls = {f"{name}:null": F.col(name).isNull() for name in REPORTED_COLUMNS}
-    ranges = {
-        f"{name}:range": F.col(name).isNotNull() & ~within(F.col(name), limits)
-        for name, limits in RANGES.items()
-    }
-    return nulls | ranges
-
-
 def has_fault() -> Column:
     """Whether a typed reading has a null or a value out of range."""
-    return reduce(or_, _faults().values())
+    return F.expr(" OR ".join(_FAULTS.values()))
+
+
+def _fault_names(test: str = "{}") -> Column:
+    cases = (f"if({test.format(_FAULTS[name])}, '{name}', NULL)" for name in sorted(_FAULTS))
+    return F.expr(f"concat_ws(',', {', '.join(cases)})")
 
 
 def _fault_summary() -> list[Column]:
     return [
         F.count("*").alias("n_rows"),
         F.count_if(has_fault()).alias("n_invalid"),
-        names_where({name: F.bool_or(fault) for name, fault in _faults().items()}).alias("faults"),
+        _fault_names("bool_or({})").alias("faults"),
     ]
 
 
@@ -69,7 +65,7 @@ def valid_staged(staged: DataFrame) -> DataFrame:
 
 def invalid_staged(staged: DataFrame) -> DataFrame:
     """The invalid staged rows as they came, with their ``reasons``."""
-    return staged.where(has_fault()).withColumn("reasons", names_where(_faults()))
+    return staged.where(has_fault()).withColumn("reasons", _fault_names())
 
 
 def judge_deliveries(staged: DataFrame) -> DataFrame:

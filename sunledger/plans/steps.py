@@ -93,15 +93,15 @@ def buffer_age(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
 
 def drop_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of each good payload that are devices, without the counts around them."""
-    parsed = payloads.parse_payloads(payloads.fold_repeats(_polls(spark, data_dir)))
+    parsed = payloads.split_payloads(payloads.fold_repeats(_polls(spark, data_dir)))
     device_ids = F.array_join(F.sort_array(F.map_keys("devices")), ",")
     listed = parsed.withColumn("device_ids", device_ids).dropna(subset="device_ids")
     return payloads.each_poll(listed).select(*_POLL, "device_ids")
 
 
 def _devices(spark: SparkSession, data_dir: str, fields: payloads.Fields) -> DataFrame:
-    rows = payloads.each_poll(payloads.device_rows(_polls(spark, data_dir), fields))
-    return rows.select(*_POLL, "device_id", *[field.name for field in fields])
+    rows = payloads.device_rows(_polls(spark, data_dir), fields).dropna(subset="device_id")
+    return payloads.each_poll(rows).select(*_POLL, "device_id", *[field.name for field in fields])
 
 
 def unpivot_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +117,10 @@ def unnest_device(spark: SparkSession, data_dir: str) -> DataFrame:
 def _channels(
     spark: SparkSession, data_dir: str, fields: payloads.Fields, inverters_only: bool = True
 ) -> DataFrame:
-    rows = payloads.channel_rows(_polls(spark, data_dir), IDENTITY_FIELDS, fields, inverters_only)
-    rows = payloads.each_poll(rows.dropna(subset="device_id"))
+    devices = payloads.device_rows(_polls(spark, data_dir), IDENTITY_FIELDS)
+    if inverters_only:
+        devices = payloads.only_inverters(devices)
+    rows = payloads.each_poll(payloads.explode_channels(devices.dropna(subset="device_id"), fields))
     return rows.select(*_CHANNEL, "serial_number", *[field.name for field in fields])
 
 

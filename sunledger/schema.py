@@ -119,11 +119,8 @@ ENVELOPE_FIELDS = (
     JsonField("device_limit", "deviceDataLimit"),
 )
 
-IDENTITY_FIELDS = (
-    JsonField("dev_name", "devName", "STRING"),
-    JsonField("serial_number", "sn", "STRING"),
-)
-
+SERIAL_FIELD = JsonField("serial_number", "sn", "STRING")
+IDENTITY_FIELDS = (JsonField("dev_name", "devName", "STRING"), SERIAL_FIELD)
 DEVICE_FIELDS = (
     *IDENTITY_FIELDS,
     JsonField("active", "active", "BOOLEAN"),

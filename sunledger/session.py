@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Polls compress over a hundredfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # Every batch of a stream runs the same plans; keep their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows wide plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,8 +49,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table without rows, which the optimiser knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:

@@ -13,6 +13,7 @@ No stored row is ever deleted. A table may have one writer at a time.
 
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,14 @@ class PartitionedTable:
         A committed change that has not been moved in yet is read where it lies.
         """
         wanted = None if partitions is None else set(partitions)
-        rows, replaced = empty_frame(self.spark, self.schema), set()
+        scans, replaced = [], set()
         for root in self._roots():
             found = set(self._partitions_in(root)) - replaced
             if root != self.path and root.endswith("/replace"):
                 replaced |= found
             if chosen := found if wanted is None else found & wanted:
-                rows = rows.unionByName(self._scan(root, sorted(chosen)))
-        return rows
+                scans.append(self._scan(root, sorted(chosen)))
+        return reduce(lambda a, b: a.union(b), scans or [empty_frame(self.spark, self.schema)])
 
     def read_files(self, files: list[str]) -> DataFrame:
         """The rows of single files, each given as ``<partition>/<name>``."""

@@ -14,6 +14,7 @@ from sunledger.operators.normalise import (
     first_copies,
     inspect_polls,
     is_bad_payload,
+    is_payload,
     is_rejected,
     is_valid,
     rejects,
@@ -155,12 +156,12 @@ def start_bad_payload_rate(
 
 
 def _verdicts(polls: DataFrame) -> DataFrame:
-    responses = (
-        inspect_polls(timed(polls))
-        .groupBy("gateway_id", "site_id", "polls")
+    telling = inspect_polls(timed(polls)).where(is_payload() | is_rejected())
+    return (
+        with_poll_date(each_poll(telling))
+        .groupBy(*POLL_KEY, "site_id", "poll_time", "poll_date")
         .agg(F.bool_or(is_bad_payload()).alias("bad"), F.bool_or(is_rejected()).alias("rejected"))
     )
-    return with_poll_date(each_poll(responses)).drop("landed_at")
 
 
 def _in_windows(polls: DataFrame) -> DataFrame:
