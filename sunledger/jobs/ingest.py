@@ -14,14 +14,17 @@ from sunledger.jobs.publish import PublishReport, publish_archive
 from sunledger.jobs.run import job_run
 from sunledger.operators.normalise import (
     Normalised,
+    dedupe_polls,
     first_copies,
     inspect_polls,
     is_valid,
     normalise,
     rejects,
+    require_clean,
 )
 from sunledger.operators.payloads import union_polls
 from sunledger.schema import KEY
+from sunledger.scratch import materialise
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.journal import BatchLog, new_batch_name
@@ -73,9 +76,11 @@ def ingest(
     """Normalise polls as one batch, merge them and, if that changed the archive, publish it."""
     spark = polls.sparkSession
     with job_run(spark, archive_path, "ingest") as run:
-        batch = normalise(polls, strict)
-        run.quarantine("rejects", batch.rejects)
-        merged = prepare_merge(Archive(spark, archive_path), batch.readings).commit(run)
+        inspected = materialise(inspect_polls(polls))
+        if strict:
+            require_clean(inspected)
+        run.quarantine("rejects", rejects(inspected))
+        merged = prepare_merge(Archive(spark, archive_path), dedupe_polls(inspected)).commit(run)
         if merged.changed and target_path:
             return IngestReport(merged, publish_archive(spark, archive_path, target_path))
         return IngestReport(merged, None)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.errors import InvalidInput
@@ -21,7 +21,6 @@ from sunledger.operators.merge import dedupe_primary_key, successive_merge_metri
 from sunledger.operators.validation import has_fault, invalid_staged, require_schema, valid_staged
 from sunledger.schema import KEY, MONTH
 from sunledger.scratch import materialise
-from sunledger.session import small_frame
 from sunledger.sources.archive import Archive, month_partition
 from sunledger.sources.partitioned import PartitionedTable
 
@@ -77,9 +76,9 @@ class MergeReport:
             return None
         return from_micros(self.months[0].start_micros), from_micros(self.months[-1].end_micros)
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The report as one row of the ``merges`` journal."""
-        row = {
+    def entry(self) -> dict:
+        """The report as a row of the ``merges`` journal."""
+        return {
             "n_rows_loaded": self.n_rows_loaded,
             "n_rows_loaded_from_archive": self.n_rows_loaded_from_archive,
             "n_rows_appended": self.n_rows_appended,
@@ -88,7 +87,6 @@ class MergeReport:
             "end_time": self.months[-1].end_micros if self.months else None,
             "changed": self.changed,
         }
-        return small_frame(spark, [row], MERGES)
 
 
 @dataclass(frozen=True)
@@ -101,9 +99,9 @@ class PreparedMerge:
 
     def commit(self, run: Run) -> MergeReport:
         """Journal the counts, then append. In that order a replay cannot report them as zero."""
-        run.record("merges", self.report.to_frame(run.spark))
+        run.note("merges", self.report.entry(), MERGES)
         if self.report.changed:
-            self.archive.append(self.new_rows)
+            self.archive.append(self.new_rows, self.report.n_rows_appended)
         log.info("Appended %d readings to %s", self.report.n_rows_appended, self.archive.path)
         return self.report
 

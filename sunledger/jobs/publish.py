@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from sunledger.jobs.run import Run
 from sunledger.operators.compare import month_fingerprints
-from sunledger.session import small_frame
 from sunledger.sources.archive import Archive, month_of, month_partition
-from sunledger.sources.journal import journal, new_batch_name
+from sunledger.sources.journal import new_batch_name
 
 log = logging.getLogger(__name__)
 
@@ -64,30 +64,35 @@ def publish_archive(
         log.warning("Publishing to %s failed: %s", target_path, error)
         report = PublishReport([], f"{type(error).__name__}: {error}")
     entry = {"target": target_path, "months_sent": report.sent, "error": report.error}
-    journal(spark, archive_path, "publishes").write_once(
-        new_batch_name(), small_frame(spark, [entry], PUBLISHES)
-    )
+    Run(spark, archive_path, new_batch_name()).note("publishes", entry, PUBLISHES)
     return report
 
 
 def _publish(source: Archive, target: Archive, verify: bool) -> list[PublishedMonth]:
     source.recover()
     target.recover()
-    receipts = _Receipts(source, target)
-    unsent = {month: None if verify else receipts.unsent(month) for month in source.partitions()}
-    known = {month: files for month, files in unsent.items() if files is not None}
-    doubtful = (set(unsent) - set(known)) | set(target.partitions() if verify else ())
-
-    if new_files := [f"{month}/{name}" for month, files in known.items() for name in files]:
-        target.append(source.read_files(new_files))
-    compared = _replace_differing(source, target, doubtful) if doubtful else []
-    for month, files in unsent.items():
-        if files != []:
-            receipts.issue(month)
-    return compared + [
-        PublishedMonth(*month_of(month), "extended" if files else "unchanged")
-        for month, files in known.items()
-    ]
+    receipts, published = _Receipts(source, target), set(target.partitions())
+    outcomes, new_files, doubtful, settled = [], [], published.copy() if verify else set(), []
+    for month in source.partitions():
+        unsent = receipts.unsent(month) if month in published else source.files(month)
+        if verify or unsent is None:
+            doubtful.add(month)
+        elif unsent:
+            new_files += [f"{month}/{name}" for name in unsent]
+            action = "extended" if month in published else "added"
+            outcomes.append(PublishedMonth(*month_of(month), action))
+        else:
+            outcomes.append(PublishedMonth(*month_of(month), "unchanged"))
+            continue
+        settled.append(month)
+
+    if new_files:
+        target.load(source.read_files(new_files))
+    if doubtful:
+        outcomes += _replace_differing(source, target, doubtful)
+    for month in settled:
+        receipts.issue(month)
+    return outcomes
 
 
 def _replace_differing(source: Archive, target: Archive, months: set[str]) -> list[PublishedMonth]:
@@ -105,7 +110,7 @@ def _replace_differing(source: Archive, target: Archive, months: set[str]) -> li
         counts = (side.n_rows if side else 0 for side in (here, there))
         outcomes.append(PublishedMonth(*month, action, *counts))
     if differing := PublishReport(outcomes).sent:
-        target.replace(source.read(differing))
+        target.reload(source.read(differing))
     return outcomes
 
 

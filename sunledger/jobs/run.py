@@ -1,7 +1,7 @@
 """One run of a job, or one batch of a stream: its name, its journal and its scratch space."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.scratch import scratch_scope
-from sunledger.session import small_frame
+from sunledger.session import small_table
 from sunledger.sources.journal import journal, new_batch_name
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,10 @@ class Run:
         entries.write_once(self.name, rows)
         return entries.read(rows.schema, self.name).drop("batch")
 
+    def note(self, topic: str, entry: Mapping, ddl: str) -> None:
+        """Store a one-row report once."""
+        journal(self.spark, self.path, topic).write_once(self.name, small_table([entry], ddl))
+
     def quarantine(self, topic: str, rejects: DataFrame) -> None:
         """Store the rejects that no earlier run has stored."""
         journal(self.spark, self.path, topic).write_unseen(self.name, rejects)
@@ -49,4 +53,4 @@ def job_run(spark: SparkSession, path: str, job: str) -> Iterator[Run]:
         raise
     finally:
         log.info("%s ended %s", job, entry["status"])
-        run.record("runs", small_frame(spark, [entry | {"finished_at": datetime.now(UTC)}], RUNS))
+        run.note("runs", entry | {"finished_at": datetime.now(UTC)}, RUNS)

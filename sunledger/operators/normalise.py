@@ -145,6 +145,14 @@ def strict_failures(inspected: DataFrame, within: list[str] | None = None) -> Da
     return first_poll(inspected.where(is_bad_payload())).drop("polls").unionByName(invalid)
 
 
+def require_clean(inspected: DataFrame) -> None:
+    """Raise :class:`InvalidInput`, naming one culprit, if there are any strict failures."""
+    if failure := strict_failures(inspected).drop(*READING_COLUMNS).first():
+        raise InvalidInput(
+            f"Poll {failure.source_file} of gateway {failure.gateway_id}: {failure.reasons}"
+        )
+
+
 @dataclass(frozen=True)
 class Normalised:
     """Readings in the archive's columns, their number, and what was set aside."""
@@ -161,10 +169,8 @@ def normalise(polls: DataFrame, strict: bool = False) -> Normalised:
     ended up among the readings raise :class:`InvalidInput` instead.
     """
     inspected = materialise(inspect_polls(polls))
-    if strict and (failure := strict_failures(inspected).drop(*READING_COLUMNS).first()):
-        raise InvalidInput(
-            f"Poll {failure.source_file} of gateway {failure.gateway_id}: {failure.reasons}"
-        )
+    if strict:
+        require_clean(inspected)
     readings = materialise(dedupe_polls(inspected).select(*READING_COLUMNS))
     n_rows = require_valid(readings)
     log.info("Loaded %d readings from polls", n_rows)

@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunledger import schema
 from sunledger.scratch import new_folder
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.filesystem import FileSystem, write_parquet
 from sunledger.sources.landed import landed_polls, with_poll_date
 
-TABLES = (
-    "buffer_files",
-    "raw_polls",
-    "reading_archive",
-    "bucket_readings",
-    "staged_readings",
-    "run_checkins",
-    "run_metrics",
-    "gateways",
-)
+TABLES = {
+    "buffer_files": schema.BUFFER_FILES,
+    "raw_polls": schema.POLLS,
+    "reading_archive": schema.FLEET_READINGS,
+    "bucket_readings": schema.READINGS,
+    "staged_readings": schema.STAGED_READINGS,
+    "run_checkins": schema.CHECKINS,
+    "run_metrics": schema.RUN_METRICS,
+    "gateways": schema.GATEWAYS,
+}
 
 # The time at which a snapshot is taken to have been made, unless a plan is told otherwise.
 AS_OF = datetime(2026, 2, 1, 2, tzinfo=UTC)
@@ -34,8 +35,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a snapshot."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of a snapshot. Staged readings keep their own schema, which jobs then check."""
+    reader = spark.read if name == "staged_readings" else spark.read.schema(TABLES[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions import file_names, flags, times, values
-from sunledger.jobs.merge import merge_into_archive, prepare_merge
+from sunledger.jobs.merge import MERGES, merge_into_archive, prepare_merge
 from sunledger.monitoring import buffers
 from sunledger.operators import compare, merge, normalise, payloads
 from sunledger.operators.validation import valid_staged
@@ -23,6 +23,7 @@ from sunledger.schema import (
     READING_FIELDS,
     UNARCHIVED_FIELDS,
 )
+from sunledger.session import small_frame
 from sunledger.sources import archive as archives
 
 _POLL = ["gateway_id", "source_file"]
@@ -67,7 +68,8 @@ def scan_json_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed and buffered polls as one table, repeats included."""
-    buffered = Sandbox(spark, data_dir).buffers().polls()
+    folders = Sandbox(spark, data_dir).buffers()
+    buffered = folders.polls(folders.poll_files())
     return _bodies(payloads.union_polls(_polls(spark, data_dir), buffered))
 
 
@@ -228,7 +230,7 @@ def union_archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dry_run(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
     prepared = prepare_merge(Sandbox(spark, data_dir).archive(), _batch(spark, data_dir))
-    return prepared.report.to_frame(spark).select(*figures)
+    return small_frame(spark, [prepared.report.entry()], MERGES).select(*figures)
 
 
 def count_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,12 +294,8 @@ def write_if_changed(spark: SparkSession, data_dir: str) -> DataFrame:
         before = set(archive.read().inputFiles())
         report = merge_into_archive(box.table("staged_readings"), archive.path)
         wrote = set(archive.read().inputFiles()) != before
-        attempts.append(
-            report.to_frame(spark).select(
-                F.lit(attempt).alias("attempt"), "n_rows_appended", F.lit(wrote).alias("wrote")
-            )
-        )
-    return attempts[0].unionByName(attempts[1])
+        attempts.append(report.entry() | {"attempt": attempt, "wrote": wrote})
+    return small_frame(spark, attempts, "attempt int, n_rows_appended bigint, wrote boolean")
 
 
 def sort_by_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,18 @@ STAGED_READINGS = _struct(
     batch_time=T.TimestampType(),
 )
 
+# Readings with the gateway that stored them, which reports by site or local time need.
+FLEET_READINGS = extended(READINGS, gateway_id=T.LongType(), site_id=T.LongType())
+
+# The files of the buffers, packed into a table.
+BUFFER_FILES = _struct(
+    gateway_id=T.LongType(),
+    site_id=T.LongType(),
+    folder=T.StringType(),
+    file_name=T.StringType(),
+    content=T.BinaryType(),
+)
+
 # One unparsed gateway response. ``gateway_id`` and ``source_file`` identify it.
 POLLS = _struct(
     gateway_id=T.LongType(),
@@ -94,6 +106,15 @@ CHECKINS = _struct(
     status=T.StringType(),
 )
 
+# Measurements that runs send to the monitor, such as the buffer's age.
+RUN_METRICS = _struct(
+    gateway_id=T.LongType(),
+    sent_at=T.TimestampType(),
+    metric_name=T.StringType(),
+    metric_value=T.LongType(),
+    unit=T.StringType(),
+)
+
 # Settings per collector. Nulls, and gateways that are not listed, take the defaults.
 GATEWAYS = _struct(
     gateway_id=T.LongType(),

@@ -52,10 +52,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def small_table(rows: Sequence[Mapping], ddl: str) -> pa.Table:
+    """A few report rows as an Arrow table with the columns of a Spark schema."""
+    return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(StructType.fromDDL(ddl)))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
     """A few report rows as a DataFrame, made without starting Python workers."""
-    schema = StructType.fromDDL(ddl)
-    if not rows:
-        return empty_frame(spark, schema)
-    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(small_table(rows, ddl), ddl)

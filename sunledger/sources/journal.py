@@ -1,9 +1,13 @@
 """Append-only side tables that record what each run or stream batch did."""
 
+import io
 import uuid
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from sunledger.schema import extended
@@ -24,23 +28,28 @@ class BatchLog:
         self.path = path
         self._fs = FileSystem(spark, path)
 
-    def batches(self) -> list[str]:
-        """The names of the recorded batches, sorted."""
-        return [folder.removeprefix("batch=") for folder in self._fs.children(self.path)]
-
     def has(self, batch: str) -> bool:
         return self._fs.exists(f"{self.path}/batch={batch}")
 
-    def write_once(self, batch: str, rows: DataFrame) -> None:
-        """Record a batch whole or not at all. A replayed batch keeps its first record."""
-        if not self.has(batch):
-            staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+    def write_once(self, batch: str, rows: DataFrame | pa.Table) -> None:
+        """Record a batch whole or not at all. A replayed batch keeps its first record.
+
+        A report of a few rows may come as an Arrow table, which needs no Spark job.
+        """
+        if self.has(batch):
+            return
+        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        if isinstance(rows, pa.Table):
+            pq.write_table(rows, file := io.BytesIO(), compression="zstd")
+            self._fs.write_bytes(f"{staged}/report.zstd.parquet", file.getvalue())
+        else:
             write_parquet(rows, staged)
-            self._fs.move(staged, f"{self.path}/batch={batch}")
+        self._fs.move(staged, f"{self.path}/batch={batch}")
 
     def write_unseen(self, batch: str, rows: DataFrame) -> None:
-        """Record the distinct rows that no earlier batch has recorded."""
-        self.write_once(batch, rows.subtract(self.read(rows.schema).drop("batch")))
+        """Record the rows that no earlier batch has recorded."""
+        seen = self.read(rows.schema).select(F.struct(*rows.columns).alias("seen"))
+        self.write_once(batch, rows.join(seen, F.struct(*rows.columns) == seen.seen, "left_anti"))
 
     def read(self, schema: StructType | str | None = None, batch: str | None = None) -> DataFrame:
         """The rows of one or all batches. A log that may be empty needs its ``schema``."""

@@ -25,6 +25,7 @@ from sunledger.session import empty_frame
 from sunledger.sources.filesystem import FileSystem, write_parquet
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FEW_ROWS = 100_000
 
 
 class PartitionedTable:
@@ -90,9 +91,13 @@ class PartitionedTable:
         """The rows of single files, each given as ``<partition>/<name>``."""
         return self._scan(self.path, files)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files, all or none. The caller vouches that their keys are new."""
-        self.load(self._in_key_ranges(rows))
+    def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Add rows as new files, all or none. The caller vouches that their keys are new.
+
+        Rows that were counted and are too few to split make one file per partition.
+        """
+        few = n_rows is not None and n_rows <= _FEW_ROWS
+        self.load(rows.coalesce(1) if few else self._in_key_ranges(rows))
 
     def load(self, rows: DataFrame) -> None:
         """Append in bulk, without a shuffle: each task writes a file per partition it meets."""
@@ -105,7 +110,13 @@ class PartitionedTable:
 
         Any of ``partitions`` that gets no row ends up empty.
         """
-        staged = self._stage(self._in_key_ranges(rows), "replace")
+        self.reload(self._in_key_ranges(rows), partitions, change)
+
+    def reload(
+        self, rows: DataFrame, partitions: Iterable[str] = (), change: str | None = None
+    ) -> None:
+        """Like :meth:`replace` without the shuffle, for rows that come well arranged."""
+        staged = self._stage(rows, "replace")
         for partition in partitions:
             self.fs.make_folder(f"{staged}/replace/{partition}")
         self._commit(staged, change)
@@ -115,8 +126,8 @@ class PartitionedTable:
         self.recover()
         stored = self.read(self.partitions_of(rows))
         new = materialise(absent_from(rows, stored, self.key))
-        if not new.isEmpty():
-            self.append(new)
+        if n_new := new.count():
+            self.append(new, n_new)
         return new
 
     def upsert(

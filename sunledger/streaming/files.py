@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.file_names import poll_time_from_name
 from sunledger.jobs.run import Run
+from sunledger.operators.joins import absent_from
 from sunledger.scratch import materialise
 from sunledger.sources import file_tasks
 from sunledger.sources.buffers import Buffers, as_polls, path_columns
@@ -19,6 +20,7 @@ LEDGER = """
     batch_id bigint, path string
 """
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_COLUMNS = ["gateway_id", "site_id", "folder", "file_name", "path"]
 
 
 def start_consuming(
@@ -36,38 +38,55 @@ def start_consuming(
     ``retire``, the files are then set aside. Empty and damaged files stay where they are.
     """
     buffers = Buffers(spark, buffer_path)
-    decode = F.arrow_udf(file_tasks.decode_all, "string").asNondeterministic()
-    files = (
-        file_stream(spark, _BINARY_FILE)
-        .load(buffers.path, format="binaryFile", pathGlobFilter="*.{json,json.gz}")
-        .select(F.substr("path", F.lit(len(buffers.path) + 2)).alias("path"), "content")
-        .withColumns(path_columns(F.col("path")))
-        .withColumn("body", decode("file_name", "content"))
-        .where(F.col("body") != "")
-        .drop("content")
-    )
 
     def consume(batch: DataFrame, run: Run) -> None:
         ledger = BatchLog(run.spark, ledger_path)
-        if store and not ledger.has(run.name):
-            batch = materialise(batch)
-            store(as_polls(batch))
-        entries = batch.select(
-            "gateway_id",
-            "folder",
-            "file_name",
-            poll_time_from_name(F.col("file_name")).alias("poll_time"),
-            F.octet_length("body").cast("long").alias("body_bytes"),
-            F.lit(batch_number(run)).cast("long").alias("batch_id"),
-            "path",
-        )
-        ledger.write_once(run.name, entries)
+        if not ledger.has(run.name):
+            batch = batch.unionByName(_overlooked_files(buffers, ledger)).where(F.col("body") != "")
+            if store:
+                batch = materialise(batch)
+                store(as_polls(batch))
+            ledger.write_once(run.name, _ledger_entries(batch, batch_number(run)))
         if retire:
             buffers.retire(ledger.read(LEDGER, run.name), run.name)
 
-    return start_batches(files, consume, ledger_path, checkpoint_path, every)
+    return start_batches(_new_files(buffers), consume, ledger_path, checkpoint_path, every)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The consumed files, each with the number of the batch that took it."""
     return BatchLog(spark, ledger_path).read(LEDGER).drop("path", "batch")
+
+
+def _new_files(buffers: Buffers) -> DataFrame:
+    decode = F.arrow_udf(file_tasks.decode_all, "string")
+    return (
+        file_stream(buffers.spark, _BINARY_FILE)
+        .load(buffers.path, format="binaryFile", pathGlobFilter="*.{json,json.gz}")
+        .where(~F.col("_metadata.file_name").contains(":"))
+        .withColumn("path", F.substr("path", F.lit(len(buffers.path) + 2)))
+        .withColumns(path_columns(F.col("path")))
+        .select(*_FILE_COLUMNS, decode("file_name", "content").alias("body"))
+    )
+
+
+def _overlooked_files(buffers: Buffers, ledger: BatchLog) -> DataFrame:
+    """New files that Spark's source hides for a leading ``_`` or ``.``, or fails on for a colon."""
+    hidden = F.col("path").rlike(r"(\A|/)(\.|_[^=/]*(/|\z))")
+    files = buffers.poll_files().where(hidden | F.col("file_name").contains(":"))
+    files = files.select(*_FILE_COLUMNS)
+    if files.isEmpty():
+        return files.withColumn("body", F.lit(None))
+    return buffers.with_bodies(absent_from(files, ledger.read(LEDGER), ["path"]))
+
+
+def _ledger_entries(files: DataFrame, batch_id: int) -> DataFrame:
+    return files.select(
+        "gateway_id",
+        "folder",
+        "file_name",
+        poll_time_from_name(F.col("file_name")).alias("poll_time"),
+        F.octet_length("body").cast("long").alias("body_bytes"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        "path",
+    )

@@ -47,7 +47,8 @@ def runs_table(spark: SparkSession, path: str) -> PartitionedTable:
 def _record_checkins(table: PartitionedTable, checkins: DataFrame) -> None:
     table.recover()
     arrived = checkins_as_runs(checkins)
-    stored = materialise(table.read().join(arrived.select(*RUN_KEY).distinct(), RUN_KEY))
+    keys = checkins.select(*RUN_KEY).distinct()
+    stored = materialise(table.read().join(keys, RUN_KEY, "left_semi"))
     runs = combine_runs(arrived.unionByName(stored.select(*arrived.columns))).withColumns(
         {
             "run_seconds": elapsed("started_at", "finished_at") / SECOND,

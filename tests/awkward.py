@@ -10,11 +10,10 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql.types import StructType
 
-from sunledger.plans.snapshot import AS_OF, table_path
-from sunledger.schema import CHECKINS, GATEWAYS, POLLS, READINGS, REPORTED_COLUMNS, STAGED_READINGS
-from tests.builders import DAY, FLEET_READINGS, HOUR, arrow_table, at, channel, poll, reading
+from sunledger.plans.snapshot import AS_OF, TABLES, table_path
+from sunledger.schema import GATEWAYS, REPORTED_COLUMNS
+from tests.builders import DAY, HOUR, arrow_table, at, channel, poll, reading
 
 NOW = int(AS_OF.timestamp())
 SERIALS = ["A", "a", "A ", "", "000", "010", "é", "Ａ", "\U0001f31e"]
@@ -180,19 +179,17 @@ def write_snapshot(folder: Path, seed: int) -> str:
     bucket = [r for r in archive if r["year"] < 2000] + [r for r in altered if r["year"] == 2025]
     settings = zip([1, 2, 3, 4, 11, 12, 77], [None, 15, 30, 30, 0, 3000, 5], [-600, None, 345] * 3)
     gateways = [dict(zip(GATEWAYS.names, (g, g // 10, *rest))) for g, *rest in settings]
-    files = "gateway_id long, site_id long, folder string, file_name string, content binary"
-    metrics = "gateway_id long, sent_at timestamp, metric_name string, metric_value long, unit string"
     tables = {
-        "buffer_files": (_files(rng), StructType.fromDDL(files)),
-        "raw_polls": (_polls(rng), POLLS),
-        "reading_archive": (archive, FLEET_READINGS),
-        "bucket_readings": ([*bucket, reading(end=NOW - 200 * DAY), reading("lost")], READINGS),
-        "staged_readings": (_staged(rng, archive), STAGED_READINGS),
-        "run_checkins": (_checkins(rng), CHECKINS),
-        "run_metrics": ([], StructType.fromDDL(metrics)),
-        "gateways": (gateways, GATEWAYS),
+        "buffer_files": _files(rng),
+        "raw_polls": _polls(rng),
+        "reading_archive": archive,
+        "bucket_readings": [*bucket, reading(end=NOW - 200 * DAY), reading("lost")],
+        "staged_readings": _staged(rng, archive),
+        "run_checkins": _checkins(rng),
+        "run_metrics": [],
+        "gateways": gateways,
     }
-    for name, (rows, schema) in tables.items():
+    for name, rows in tables.items():
         shuffled = rng.sample(rows, len(rows))
-        pq.write_table(arrow_table(shuffled, schema), table_path(str(folder), name))
+        pq.write_table(arrow_table(shuffled, TABLES[name]), table_path(str(folder), name))
     return str(folder)

@@ -14,9 +14,9 @@ from sunledger.analytics.peers import inverter_best_peer
 from sunledger.monitoring.flush_history import flush_batches
 from sunledger.plans import analytics
 from sunledger.plans.snapshot import read_table, read_tables, table_path
-from sunledger.schema import GATEWAYS
+from sunledger.schema import FLEET_READINGS, GATEWAYS
 from tests import by_hand
-from tests.builders import DAY, FLEET_READINGS, HOUR, NOON, frame, reading, rows_of
+from tests.builders import DAY, HOUR, NOON, frame, reading, rows_of
 from tests.comparison import assert_matches_sql
 
 

@@ -13,8 +13,8 @@ from sunledger.models import anomalies, next_day, power, profiles
 from sunledger.models.expected_energy import expected_daily_energy
 from sunledger.plans import models
 from sunledger.plans.snapshot import read_tables, table_path
-from sunledger.schema import GATEWAYS, KEY
-from tests.builders import DAY, FLEET_READINGS, NOON, frame, reading, rows_of
+from sunledger.schema import FLEET_READINGS, GATEWAYS, KEY
+from tests.builders import DAY, NOON, frame, reading, rows_of
 from tests.comparison import assert_same_rows
 
 
