@@ -98,12 +98,13 @@ def _own_evidence(readings: DataFrame) -> DataFrame:
     """What needs no peers. The peak itself is not counted as a reading at the ceiling."""
     peaks = readings.groupBy(*_INVERTER).agg(F.max(watts()).alias("peak"))
     at_ceiling = (watts() >= F.col("peak") * _CEILING_RATIO) & (F.col("peak") > 0)
+    n_at_ceiling = F.greatest(F.count_if(at_ceiling) - 1, F.lit(0))
     return (
         attach(readings, peaks, _INVERTER)
         .groupBy(*_INVERTER)
         .agg(
             (F.count_if(has_errors()) / F.count("*")).alias("error_share"),
-            (F.greatest(F.count_if(at_ceiling) - 1, F.lit(0)) / F.count("*")).alias("ceiling_share"),
+            (n_at_ceiling / F.count("*")).alias("ceiling_share"),
         )
     )
 

@@ -89,7 +89,8 @@ def site_power_curve(readings: DataFrame, step: int = QUARTER_HOUR) -> DataFrame
 
     overlap = F.least(end, (slot + 1) * step) - F.greatest(start, slot * step)
     share = F.col("joules_produced") * (overlap / duration)
-    covered = pieces.groupBy("site_id", "serial_number", floor_div(slot, N_BITS).alias("block")).agg(
+    block = floor_div(slot, N_BITS).alias("block")
+    covered = pieces.groupBy("site_id", "serial_number", block).agg(
         F.bit_or(F.expr(f"shiftleft(1L, int(pmod(slot, {N_BITS})))")).alias("slots")
     )
     presences = explode_bits(covered, F.col("slots")).select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.flags import N_BITS, as_bits, explode_bits
-from sunledger.functions.readings import has_errors, has_plausible_period, period_start
+from sunledger.functions.readings import has_errors, has_plausible_period, period_span
 from sunledger.functions.times import DAY, shifted, time_bucket
 from sunledger.operators.joins import attach
 from sunledger.operators.medians import exact_medians
@@ -47,7 +47,8 @@ def flag_bit_profile(readings: DataFrame) -> DataFrame:
         )
     )
     bits = readings.sparkSession.range(N_BITS).select(F.col("id").cast("int").alias("bit_no"))
-    return bits.join(seen, "bit_no", "left").fillna(0, ["n_readings", "n_inverters", "n_with_errors"])
+    counts = ["n_readings", "n_inverters", "n_with_errors"]
+    return bits.join(seen, "bit_no", "left").fillna(0, counts)
 
 
 def flag_bit_episodes(readings: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def grid_excursions(
     abnormal = (
         attach(live, normal, ["site_id"])
         .where(strays(voltage, voltage_percent) | strays(frequency, frequency_percent))
-        .withColumns({"start_time": period_start(), "end_time": F.col(_END)})
+        .withColumns(period_span())
         .select("site_id", _SERIAL, "start_time", "end_time", voltage, frequency)
     )
     return (

@@ -13,7 +13,7 @@ from sunledger.functions.times import (
     floor_time,
     whole_seconds,
 )
-from sunledger.operators.series import with_lookback, with_neighbour
+from sunledger.operators.series import sliding_sum, with_lookback, with_neighbour
 from sunledger.schema import KEY
 
 _SERIAL, _END = KEY
@@ -23,11 +23,11 @@ def inverter_power_series(readings: DataFrame) -> DataFrame:
     """The power of each reading, its mean over the trailing hour, and its rate of change."""
 
     def trailing(series: WindowSpec) -> dict[str, Column]:
-        hour = series.rangeBetween(1 - HOUR, 0)
         step = elapsed(F.lag(_END).over(series), _END)
         change = F.col("watts") - F.lag("watts").over(series)
+        joules, duration = (sliding_sum(n, series, HOUR) for n in ("joules_produced", "seconds"))
         return {
-            "watts_1h": F.sum("joules_produced").over(hour) / F.sum("seconds").over(hour),
+            "watts_1h": joules / duration,
             "ramp_watts_per_minute": F.when(step <= HOUR, change / (step / MINUTE)),
         }
 

@@ -45,6 +45,11 @@ def period_start() -> Column:
     return shifted("period_end_time", -F.greatest("period_duration", F.lit(0)))
 
 
+def period_span() -> dict[str, Column]:
+    """The period as the columns ``start_time`` and ``end_time``."""
+    return {"start_time": period_start(), "end_time": F.col("period_end_time")}
+
+
 def has_errors() -> Column:
     """Whether the inverter failed to convert power at some time in the period."""
     return F.col("power_conversion_error_seconds") > 0

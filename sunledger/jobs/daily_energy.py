@@ -49,7 +49,7 @@ def refresh_daily_energy(staged: DataFrame, archive_path: str, daily_path: str)
         table.recover()
         batch = valid_staged(staged)
         run.quarantine("invalid_readings", invalid_staged(staged))
-        merged = prepare_merge(archive, batch).commit(run)
+        merged = prepare_merge(archive_path, batch).commit(run)
 
         days = materialise(_by_day(batch).select(*DAY_KEY).distinct())
         dates = table.partitions_of(days)

@@ -25,7 +25,6 @@ from sunledger.operators.normalise import (
 from sunledger.schema import GATEWAYS
 from sunledger.scratch import materialise
 from sunledger.session import empty_frame
-from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 
 GATEWAY = ["gateway_id"]
@@ -68,7 +67,7 @@ def flush_live_buffers(
         failed = materialise(strict_failures(inspected, GATEWAY).select(*GATEWAY).distinct())
         readings = dedupe_polls(inspected, GATEWAY).join(failed, GATEWAY, "left_anti")
         readings = materialise(readings)
-        merge = prepare_merge(Archive(spark, archive_path), readings)
+        merge = prepare_merge(archive_path, readings)
 
         run.quarantine("rejects", rejects(inspected))
         counts = merge.contributions(readings, GATEWAY)
@@ -111,7 +110,7 @@ def recover_stranded_batches(spark: SparkSession, buffer_path: str, archive_path
         stranded = buffers.poll_files().where(F.col("folder").startswith(SEALED_PREFIX))
         inspected = materialise(inspect_polls(buffers.polls(stranded)))
         readings = materialise(dedupe_polls(inspected, FOLDER))
-        merge = prepare_merge(Archive(spark, archive_path), readings)
+        merge = prepare_merge(archive_path, readings)
 
         files = stranded.groupBy(*FOLDER).agg(F.count("*").alias("n_files"))
         bad = inspected.where(is_bad_payload())

@@ -25,7 +25,6 @@ from sunledger.operators.normalise import (
 from sunledger.operators.payloads import union_polls
 from sunledger.schema import KEY
 from sunledger.scratch import materialise
-from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.journal import BatchLog, new_batch_name
 from sunledger.sources.landed import read_polls
@@ -80,7 +79,7 @@ def ingest(
         if strict:
             require_clean(inspected)
         run.quarantine("rejects", rejects(inspected))
-        merged = prepare_merge(Archive(spark, archive_path), dedupe_polls(inspected)).commit(run)
+        merged = prepare_merge(archive_path, dedupe_polls(inspected)).commit(run)
         if merged.changed and target_path:
             return IngestReport(merged, publish_archive(spark, archive_path, target_path))
         return IngestReport(merged, None)
@@ -119,7 +118,7 @@ def replay_after_schema_change(
     with job_run(spark, archive_path, "replay") as run:
         rows = inspect_polls(read_polls(spark, polls_path), alternatives=alternatives)
         best = first_copies(rows.where(is_valid()), KEY, "used_alternative")
-        merge = prepare_merge(Archive(spark, archive_path), best.where(F.col("used_alternative")))
+        merge = prepare_merge(archive_path, best.where(F.col("used_alternative")))
         rescued = run.record("rescued", merge.new_rows)
         merge.commit(run)
         return rescued

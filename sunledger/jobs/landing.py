@@ -66,7 +66,8 @@ def retire_archived_polls(spark: SparkSession, polls_path: str, archive_path: st
 
 
 def _decide(inspected: DataFrame, archive: Archive) -> DataFrame:
-    rows = materialise(inspected.select("gateway_id", "polls", "device_id", "reasons", *KEY, *MONTH))
+    columns = ["gateway_id", "polls", "device_id", "reasons", *KEY, *MONTH]
+    rows = materialise(inspected.select(*columns))
     valid = rows.where(is_valid())
     unarchived = absent_from(valid, archive.read(archive.partitions_of(valid)), KEY)
     n_missing = F.count_distinct(F.when(is_valid(), F.struct(*KEY)))

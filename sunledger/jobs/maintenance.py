@@ -10,6 +10,7 @@ from sunledger.functions.times import partition_keys
 from sunledger.jobs.merge import MergeReport, prepare_merge
 from sunledger.jobs.run import job_run
 from sunledger.operators.redating import propose_repairs
+from sunledger.schema import KEY
 from sunledger.sources.archive import Archive, month_partition
 from sunledger.sources.landed import read_polls
 
@@ -19,14 +20,12 @@ def compact_archive(
 ) -> None:
     """Rewrite some ``(year, month)`` or all as sorted files with disjoint key ranges.
 
-    Every merge adds files, so a month is worth compacting once it is over. Columns that a job
-    stored beside the readings are kept.
+    Every merge adds files, so a month is worth compacting once it is over.
     """
-    archive = Archive(spark, archive_path)
+    archive = Archive(spark, archive_path, origins=True)
     wanted = None if months is None else [month_partition(*month) for month in months]
     with job_run(spark, archive_path, "compact"):
         archive.recover()
-        archive = archive.with_stored_columns()
         archive.replace(archive.read(wanted))
 
 
@@ -34,7 +33,7 @@ def restore_from_bucket(spark: SparkSession, archive_path: str, target_path: str
     """Merge the published copy back in. Rows that the archive still has stay as they are."""
     with job_run(spark, archive_path, "restore") as run:
         published = Archive(spark, target_path).read()
-        return prepare_merge(Archive(spark, archive_path), published).commit(run)
+        return prepare_merge(archive_path, published).commit(run)
 
 
 def repair_clock_faults(
@@ -45,10 +44,9 @@ def repair_clock_faults(
     Returns every suspect reading with its ``repaired_time``, the ``evidence`` for it and the
     ``action`` taken; see :func:`~sunledger.operators.redating.propose_repairs`.
     """
-    archive = Archive(spark, archive_path)
+    archive = Archive(spark, archive_path, origins=True)
     with job_run(spark, archive_path, "repair") as run:
         archive.recover()
-        archive = archive.with_stored_columns()
         repairs = propose_repairs(archive.read(), read_polls(spark, polls_path), as_of)
         repairs = run.record("repairs", repairs)
         moved = (
@@ -57,4 +55,4 @@ def repair_clock_faults(
             .withColumns(partition_keys("period_end_time"))
         )
         archive.upsert(moved, superseded=repairs.where(F.col("action").isin("moved", "merged")))
-        return repairs.select("serial_number", "period_end_time", "repaired_time", "evidence", "action")
+        return repairs.select(*KEY, "repaired_time", "evidence", "action")

@@ -19,7 +19,7 @@ from sunledger.jobs.run import Run, job_run
 from sunledger.operators.joins import absent_from
 from sunledger.operators.merge import dedupe_primary_key, successive_merge_metrics
 from sunledger.operators.validation import has_fault, invalid_staged, require_schema, valid_staged
-from sunledger.schema import KEY, MONTH
+from sunledger.schema import KEY, MONTH, ORIGINS
 from sunledger.scratch import materialise
 from sunledger.sources.archive import Archive, month_partition
 from sunledger.sources.partitioned import PartitionedTable
@@ -116,10 +116,12 @@ class PreparedMerge:
         )
 
 
-def prepare_merge(archive: Archive, readings: DataFrame, *preference: str) -> PreparedMerge:
+def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> PreparedMerge:
     """Validate a batch and find its new rows. Of equal keys the first by ``preference`` wins."""
+    archive = Archive(readings.sparkSession, archive_path, origins=True)
     archive.recover()
-    columns = archive.schema.names
+    columns, unknown = archive.schema.names, ORIGINS.keys() - set(readings.columns)
+    readings = readings.withColumns({name: F.lit(None).cast(ORIGINS[name]) for name in unknown})
     require_schema(readings.select(*columns), archive.schema)
     distinct = dedupe_primary_key(readings, *preference, n_copies=F.count("*"))
     batch = materialise(distinct.select(*columns, "n_copies"))
@@ -151,7 +153,7 @@ def merge_into_archive(staged: DataFrame, archive_path: str) -> MergeReport:
     """Merge staged readings as one batch. Invalid rows go to the ``invalid_readings`` journal."""
     spark = staged.sparkSession
     with job_run(spark, archive_path, "merge") as run:
-        merge = prepare_merge(Archive(spark, archive_path), valid_staged(staged))
+        merge = prepare_merge(archive_path, valid_staged(staged))
         run.quarantine("invalid_readings", invalid_staged(staged))
         return merge.commit(run)
 
@@ -163,10 +165,12 @@ def merge_batches(staged: DataFrame, archive_path: str, metrics_path: str) -> Da
     """
     spark = staged.sparkSession
     with job_run(spark, archive_path, "merge batches") as run:
-        merge = prepare_merge(Archive(spark, archive_path), valid_staged(staged), "batch_time")
+        merge = prepare_merge(archive_path, valid_staged(staged), "batch_time")
         metrics = successive_merge_metrics(staged, merge.archive.read(merge.report.partitions))
         metrics = materialise(metrics.withColumn("batch_month", month_floor("batch_time")))
-        table = PartitionedTable(spark, metrics_path, metrics.schema, ["batch_time"], ["batch_month"])
+        table = PartitionedTable(
+            spark, metrics_path, metrics.schema, ["batch_time"], ["batch_month"]
+        )
         table.insert_new(metrics)
         run.quarantine("invalid_readings", invalid_staged(staged))
         merge.commit(run)

@@ -42,7 +42,8 @@ def fit_linear(
     """Fit an MLlib linear or logistic regression on all ``examples``."""
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     fitted = estimator.fit(vectors.select("features", F.col(label).cast("double").alias("label")))
-    return LinearModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(dict(zip(features, weights)), fitted.intercept)
 
 
 def rmse(predicted: Column | str, actual: str) -> Column:

@@ -42,7 +42,7 @@ class ProfileClusters(Saved):
     means: list[list[float]]
 
     def nearest(self) -> Column:
-        """A struct of the ``distance`` from ``profile`` to the nearest mean and its ``cluster_no``."""
+        """The ``distance`` from ``profile`` to the nearest mean, and its ``cluster_no``."""
 
         def candidate(mean: Column, number: Column) -> Column:
             squares = F.zip_with("profile", mean, lambda a, b: (a - b) * (a - b))

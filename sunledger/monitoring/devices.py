@@ -85,8 +85,9 @@ def device_set_changes(polls: DataFrame) -> DataFrame:
     snapshots = listings.groupBy("gateway_id", "poll_time").agg(agreed.alias("roster"))
     differs = F.coalesce(F.col("roster") != F.col("previous.roster"), F.col("previous").isNotNull())
     comparison = F.struct("poll_time", F.col("previous.poll_time").alias("previous_poll_time"))
+    carried = ["poll_time", "roster"]
     sides = (
-        with_neighbour(snapshots, ["gateway_id"], ["poll_time"], ["poll_time", "roster"], keep=differs)
+        with_neighbour(snapshots, ["gateway_id"], ["poll_time"], carried, keep=differs)
         .select("gateway_id", comparison.alias("comparison"))
         .withColumn("poll_time", F.explode(F.array("comparison.*")))
     )

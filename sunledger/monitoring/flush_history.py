@@ -69,7 +69,7 @@ def flush_batches(polls: DataFrame, gateways: DataFrame, width: int = DAY) -> Da
 
 
 def _closing_distance() -> Column:
-    """The least age, in microseconds, that rounds half to even to more than the interval."""
+    """The least age, in microseconds, that is above the interval when rounded half to even."""
     minutes = flush_interval().cast("long")
     half_rounds_down = (F.pmod(minutes, F.lit(2)) == 0).cast("long")
     return F.greatest(minutes * MINUTE + MINUTE // 2 + half_rounds_down, F.lit(1))

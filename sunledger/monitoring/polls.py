@@ -157,7 +157,8 @@ def stale_inverters(polls: DataFrame, lag: int = HOUR) -> DataFrame:
 
 def lifetime_counter_check(polls: DataFrame) -> DataFrame:
     """Per inverter, the energy its lifetime counter gained against what its readings report."""
-    rows = inspect_polls(polls, [LIFETIME_FIELD]).where(is_valid() & (F.col("lifetime_joules") >= 0))
+    has_counter = F.col("lifetime_joules") >= 0
+    rows = inspect_polls(polls, [LIFETIME_FIELD]).where(is_valid() & has_counter)
     readings = first_copies(rows, KEY).select(*KEY, "lifetime_joules", "joules_produced")
     steps = with_neighbour(
         readings,

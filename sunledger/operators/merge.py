@@ -7,7 +7,7 @@ from sunledger.functions.times import DAY, time_bucket
 from sunledger.operators.joins import first_per_key
 from sunledger.operators.series import greatest_before, least_before, total_before, with_running
 from sunledger.operators.validation import has_fault, valid_staged
-from sunledger.schema import KEY, MONTH, READING_COLUMNS, VALUE_COLUMNS
+from sunledger.schema import KEY, MONTH, ORIGINS, READING_COLUMNS, VALUE_COLUMNS
 from sunledger.scratch import materialise
 
 
@@ -16,7 +16,7 @@ def dedupe_primary_key(readings: DataFrame, *preference: str, **totals: Column)
 
     Comparing values makes the choice independent of row order, partitioning and retries.
     """
-    origin = [name for name in ("gateway_id", "site_id") if name in readings.columns]
+    origin = [name for name in ORIGINS if name in readings.columns]
     return first_per_key(readings, KEY, [*preference, *VALUE_COLUMNS, *origin], **totals)
 
 

@@ -20,6 +20,7 @@ from sunledger.functions.readings import (
     JOULES_PER_WH,
     ahead_of,
     clock_unset,
+    period_span,
     period_start,
 )
 from sunledger.functions.times import MINUTE, elapsed, instant, shifted
@@ -92,7 +93,7 @@ def _times_from_polls(polls: DataFrame, misdated: Column) -> DataFrame:
 
 
 def _times_from_holes(suspects: DataFrame, sound: DataFrame) -> DataFrame:
-    spans = suspects.withColumns({"start_time": period_start(), "end_time": F.col("period_end_time")})
+    spans = suspects.withColumns(period_span())
     members = materialise(label_periods(spans, ["serial_number"], SLACK))
     stretches = members.groupBy(*_STRETCH).agg(
         F.max("end_time").alias("period_stop"),

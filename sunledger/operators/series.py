@@ -55,6 +55,16 @@ def with_lookback(
     )
 
 
+def sliding_sum(column: str, window: WindowSpec, length: int) -> Column:
+    """The sum over a row and those less than ``length`` before it.
+
+    Spark adds up a sliding frame anew for every row, which is quadratic on a dense series. The
+    difference of two running sums is linear.
+    """
+    up_to_now, expired = (window.rangeBetween(Window.unboundedPreceding, n) for n in (0, -length))
+    return F.sum(column).over(up_to_now) - F.zeroifnull(F.sum(column).over(expired))
+
+
 def with_neighbour(
     rows: DataFrame,
     keys: list[str],

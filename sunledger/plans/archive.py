@@ -19,8 +19,8 @@ SINCE = datetime(2026, 1, 30, tzinfo=UTC)
 
 def _with_totals(months: DataFrame, archive: Archive) -> DataFrame:
     stored = archive.read().groupBy(*MONTH)
-    totals = stored.agg(F.count("*").alias("n_after"), F.sum("joules_produced").alias("joules_after"))
-    return months.join(totals, MONTH, "right")
+    totals = F.count("*").alias("n_after"), F.sum("joules_produced").alias("joules_after")
+    return months.join(stored.agg(*totals), MONTH, "right")
 
 
 def scan_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +52,14 @@ def merge_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts and time range of merging each staged batch in turn."""
     box = Sandbox(spark, data_dir)
-    return merge.merge_batches(box.table("staged_readings"), box.archive().path, box.path("metrics"))
+    staged = box.table("staged_readings")
+    return merge.merge_batches(staged, box.archive().path, box.path("metrics"))
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged readings that a merge discards because their key is archived with other values."""
-    return merging.merge_conflicts(*read_tables(spark, data_dir, "staged_readings", "reading_archive"))
+    tables = read_tables(spark, data_dir, "staged_readings", "reading_archive")
+    return merging.merge_conflicts(*tables)
 
 
 def refresh_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +91,8 @@ def archive_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_from_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month of the archive before and after the published copy was merged back in."""
     box = Sandbox(spark, data_dir)
-    archive = box.archive()
-    report = maintenance.restore_from_bucket(spark, archive.path, box.archive("bucket_readings").path)
+    archive, bucket = box.archive(), box.archive("bucket_readings")
+    report = maintenance.restore_from_bucket(spark, archive.path, bucket.path)
     months = small_frame(
         spark, [month._asdict() for month in report.months], "year int, month int, n_added bigint"
     )

@@ -43,8 +43,8 @@ def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive built from nothing out of all landed and buffered polls."""
     box = Sandbox(spark, data_dir)
-    archive = box.empty_archive()
-    ingest.rebuild_archive(spark, table_path(data_dir, "raw_polls"), box.buffers().path, archive.path)
+    archive, polls = box.empty_archive(), table_path(data_dir, "raw_polls")
+    ingest.rebuild_archive(spark, polls, box.buffers().path, archive.path)
     return archive.read()
 
 

@@ -100,7 +100,8 @@ class Sandbox:
         fractions = [n / n_deliveries for n in range(1, n_deliveries + 1)]
         cuts = rows.agg(F.percentile_approx(micros, fractions)).first()[0] or []
         delivery = sum(((micros > cut).cast("int") for cut in cuts), F.lit(0))
-        outbox, inbox, fs = self.path("outbox"), self.path("inbox"), FileSystem(self.spark, self.root)
+        outbox, inbox = self.path("outbox"), self.path("inbox")
+        fs = FileSystem(self.spark, self.root)
         write_parquet(rows.withColumn("delivery", delivery), outbox, ["delivery"])
         for part in fs.children(outbox):
             fs.move(f"{outbox}/{part}", f"{inbox}/{part}")

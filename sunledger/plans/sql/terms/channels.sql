@@ -27,13 +27,15 @@ SELECT * EXCLUDE (device, elements, element, number), coalesce(number, -1)::INTE
     CASE WHEN json_type(element, '$.lastReading.dcCurrentINmA') LIKE '%BIGINT'
         THEN TRY_CAST(element ->> '$.lastReading.dcCurrentINmA' AS BIGINT) END AS dcCurrentINmA,
     CASE WHEN json_type(element, '$.lastReading.acFrequencyINmHz') LIKE '%BIGINT'
-        THEN TRY_CAST(element ->> '$.lastReading.acFrequencyINmHz' AS BIGINT) END AS acFrequencyINmHz,
+        THEN TRY_CAST(element ->> '$.lastReading.acFrequencyINmHz' AS BIGINT) END
+        AS acFrequencyINmHz,
     CASE WHEN json_type(element, '$.lastReading.channelTemp') LIKE '%BIGINT'
         THEN TRY_CAST(element ->> '$.lastReading.channelTemp' AS BIGINT) END AS channelTemp,
     CASE WHEN json_type(element, '$.lastReading.pwrConvErrSecs') LIKE '%BIGINT'
         THEN TRY_CAST(element ->> '$.lastReading.pwrConvErrSecs' AS BIGINT) END AS pwrConvErrSecs,
     CASE WHEN json_type(element, '$.lastReading.pwrConvMaxErrCycles') LIKE '%BIGINT'
-        THEN TRY_CAST(element ->> '$.lastReading.pwrConvMaxErrCycles' AS BIGINT) END AS pwrConvMaxErrCycles,
+        THEN TRY_CAST(element ->> '$.lastReading.pwrConvMaxErrCycles' AS BIGINT) END
+        AS pwrConvMaxErrCycles,
     CASE WHEN json_type(element, '$.lastReading.eid') LIKE '%BIGINT'
         THEN TRY_CAST(element ->> '$.lastReading.eid' AS BIGINT) END AS eid,
     CASE WHEN json_type(element, '$.lastReading.interval_type') LIKE '%BIGINT'
@@ -45,11 +47,14 @@ SELECT * EXCLUDE (device, elements, element, number), coalesce(number, -1)::INTE
     CASE WHEN json_type(element, '$.lastReading.laggingVArs') LIKE '%BIGINT'
         THEN TRY_CAST(element ->> '$.lastReading.laggingVArs' AS BIGINT) END AS laggingVArs,
     CASE WHEN json_type(element, '$.lastReading.l1NAcVoltageInmV') LIKE '%BIGINT'
-        THEN TRY_CAST(element ->> '$.lastReading.l1NAcVoltageInmV' AS BIGINT) END AS l1NAcVoltageInmV,
+        THEN TRY_CAST(element ->> '$.lastReading.l1NAcVoltageInmV' AS BIGINT) END
+        AS l1NAcVoltageInmV,
     CASE WHEN json_type(element, '$.lastReading.l2NAcVoltageInmV') LIKE '%BIGINT'
-        THEN TRY_CAST(element ->> '$.lastReading.l2NAcVoltageInmV' AS BIGINT) END AS l2NAcVoltageInmV,
+        THEN TRY_CAST(element ->> '$.lastReading.l2NAcVoltageInmV' AS BIGINT) END
+        AS l2NAcVoltageInmV,
     CASE WHEN json_type(element, '$.lastReading.l3NAcVoltageInmV') LIKE '%BIGINT'
-        THEN TRY_CAST(element ->> '$.lastReading.l3NAcVoltageInmV' AS BIGINT) END AS l3NAcVoltageInmV,
+        THEN TRY_CAST(element ->> '$.lastReading.l3NAcVoltageInmV' AS BIGINT) END
+        AS l3NAcVoltageInmV,
     CASE WHEN json_type(element, '$.lastReading.rssi') LIKE '%BIGINT'
         THEN TRY_CAST(element ->> '$.lastReading.rssi' AS BIGINT) END AS rssi,
     CASE WHEN json_type(element, '$.lastReading.issi') LIKE '%BIGINT'

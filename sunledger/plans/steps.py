@@ -146,12 +146,12 @@ def project_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unused_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same without the fields that the archive does not keep."""
+    """Each inverter row's last reading without the fields that the archive does not keep."""
     return _channels(spark, data_dir, _under_json_names(READING_FIELDS))
 
 
 def rename_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same under the archive's column names, not converted or checked yet."""
+    """Each inverter row's fields under the archive's column names, not converted or checked yet."""
     return _channels(spark, data_dir, READING_FIELDS)
 
 
@@ -229,7 +229,7 @@ def union_archive_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dry_run(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    prepared = prepare_merge(Sandbox(spark, data_dir).archive(), _batch(spark, data_dir))
+    prepared = prepare_merge(Sandbox(spark, data_dir).archive().path, _batch(spark, data_dir))
     return small_frame(spark, [prepared.report.entry()], MERGES).select(*figures)
 
 

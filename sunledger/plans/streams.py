@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.file_names import INCOMING
 from sunledger.plans.snapshot import AS_OF, Sandbox
 from sunledger.schema import READING_COLUMNS
+from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.streaming import files, polls, readings, runs
 
@@ -51,9 +52,9 @@ def stream_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new archive with each staged reading once, and the batch that brought it."""
     box = Sandbox(spark, data_dir)
-    archive = readings.timed_archive(spark, box.path("archive"))
+    archive = Archive(spark, box.path("archive"), origins=True)
     box.replay("staged_readings", "batch_time", readings.start_merging, archive.path)
-    return archive.read()
+    return archive.read().select(*READING_COLUMNS, "batch_time")
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

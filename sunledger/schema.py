@@ -64,6 +64,9 @@ RANGES = {
     "watt_hours_today": UINT16,
 }
 
+# Who sent a reading and, for a staged one, in which batch.
+ORIGINS = {"gateway_id": T.LongType(), "site_id": T.LongType(), "batch_time": T.TimestampType()}
+
 # Typed readings sent in for merging: not validated yet, so every integer is a bigint.
 STAGED_READINGS = _struct(
     **{
@@ -71,9 +74,7 @@ STAGED_READINGS = _struct(
         for field in READINGS
         if field.name in REPORTED_COLUMNS
     },
-    gateway_id=T.LongType(),
-    site_id=T.LongType(),
-    batch_time=T.TimestampType(),
+    **ORIGINS,
 )
 
 # Readings with the gateway that stored them, which reports by site or local time need.

@@ -4,11 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from sunledger.functions.times import instant
 from sunledger.operators.joins import attach
-from sunledger.schema import KEY, MONTH, READINGS, extended
+from sunledger.schema import KEY, MONTH, ORIGINS, READINGS, extended
 from sunledger.sources.partitioned import PartitionedTable
 
 
@@ -33,22 +32,16 @@ def filter_since(readings: DataFrame, since: datetime) -> DataFrame:
 
 
 class Archive(PartitionedTable):
-    """One row per inverter and period end, plus any ``extra`` columns a job wants kept.
+    """One row per inverter and period end.
 
+    Beside the 16 reading columns, merges store each row's ``ORIGINS`` as far as they are known.
+    These are visible with ``origins=True``, as reports by site need, and are never published.
     Files are sorted by inverter first: one inverter's values change slowly and compress well.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **extra: DataType):
-        super().__init__(spark, path, extended(READINGS, **extra), KEY, MONTH)
-
-    def with_stored_columns(self) -> "Archive":
-        """This archive with whatever extra columns its files have, for jobs that rewrite them."""
-        files = (f"{month}/{name}" for month in self.partitions() for name in self.files(month))
-        if (sample := next(files, None)) is None:
-            return self
-        stored = self.spark.read.parquet(f"{self.path}/{sample}").schema
-        extra = {f.name: f.dataType for f in stored if f.name.lower() not in READINGS.names}
-        return Archive(self.spark, self.path, **extra)
+    def __init__(self, spark: SparkSession, path: str, origins: bool = False):
+        schema = extended(READINGS, **ORIGINS) if origins else READINGS
+        super().__init__(spark, path, schema, KEY, MONTH)
 
     def latest_month(self) -> DataFrame:
         """The calendar month of the newest reading. No older folder is opened."""

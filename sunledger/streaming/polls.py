@@ -23,7 +23,6 @@ from sunledger.operators.normalise import (
 from sunledger.operators.payloads import each_poll, poll_order, timed
 from sunledger.schema import KEY, POLLS, READINGS, extended
 from sunledger.scratch import materialise
-from sunledger.sources.archive import Archive
 from sunledger.sources.journal import journal
 from sunledger.sources.landed import POLL_KEY, with_poll_date
 from sunledger.sources.partitioned import PartitionedTable
@@ -57,7 +56,7 @@ def start_ingest(
         valid = inspected.where(is_valid()).withColumn("landed_at", F.array_min("polls.landed_at"))
         landed_first = F.filter("polls", lambda poll: poll.landed_at == F.col("landed_at"))
         readings = first_copies(valid.withColumn("polls", landed_first), KEY, "landed_at")
-        merged = prepare_merge(Archive(run.spark, archive_path), readings).commit(run)
+        merged = prepare_merge(archive_path, readings).commit(run)
         # A replay finds nothing new, but its first attempt may have stopped before publishing.
         if target_path and (merged.changed or replayed):
             publish_archive(run.spark, archive_path, target_path)

@@ -7,7 +7,6 @@ been seen is an archive, so a repeat is recognised after any length of time.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, TimestampType
 
 from sunledger.functions.times import DAY, HOUR, MINUTE, elapsed, floor_time, month_floor
 from sunledger.jobs.merge import PreparedMerge, prepare_merge
@@ -17,7 +16,6 @@ from sunledger.operators.series import merge_periods
 from sunledger.operators.validation import invalid_staged, valid_staged
 from sunledger.schema import MONTH, STAGED_READINGS
 from sunledger.scratch import materialise
-from sunledger.sources.archive import Archive
 from sunledger.sources.journal import journal
 from sunledger.sources.partitioned import PartitionedTable
 from sunledger.streaming.runner import parquet_stream, start_batches
@@ -32,14 +30,9 @@ ARRIVALS = """
 _HOUR_KEY = ["site_id", "hour_start"]
 
 
-def _prepare(staged: DataFrame, run: Run, archive: Archive) -> PreparedMerge:
+def _prepare(staged: DataFrame, run: Run, archive_path: str) -> PreparedMerge:
     run.record("invalid_readings", invalid_staged(staged))
-    return prepare_merge(archive, valid_staged(staged), "batch_time")
-
-
-def timed_archive(spark: SparkSession, path: str) -> Archive:
-    """An archive with the ``batch_time`` of each streamed row; it is null for other rows."""
-    return Archive(spark, path, batch_time=TimestampType())
+    return prepare_merge(archive_path, valid_staged(staged), "batch_time")
 
 
 def start_merging(
@@ -52,7 +45,7 @@ def start_merging(
     """Store each reading once, in the month of its period's end, however late or early it is."""
 
     def merge_batch(staged: DataFrame, run: Run) -> None:
-        merge = _prepare(staged, run, timed_archive(run.spark, archive_path))
+        merge = _prepare(staged, run, archive_path)
         arrivals = merge.new_rows.groupBy("batch_time", *MONTH).agg(
             F.count("*").alias("n_added"),
             F.sum("joules_produced").alias("joules_added"),
@@ -68,7 +61,10 @@ def start_merging(
 
 def read_arrivals(spark: SparkSession, archive_path: str) -> DataFrame:
     """What each ``batch_time`` added to each month, and how much of it was over a day late."""
-    return journal(spark, archive_path, "arrivals").read(ARRIVALS).drop("batch")
+    arrivals = journal(spark, archive_path, "arrivals").read(ARRIVALS)
+    totals = [F.sum(name).alias(name) for name in ("n_added", "joules_added", "n_late")]
+    oldest = F.min("oldest_end").alias("oldest_end")
+    return arrivals.groupBy("batch_time", *MONTH).agg(*totals, oldest)
 
 
 def site_energy_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -93,10 +89,9 @@ def start_site_energy(
         return readings.withColumn("hour_start", floor_time("period_end_time", HOUR))
 
     def update(staged: DataFrame, run: Run) -> None:
-        seen = Archive(run.spark, f"{table_path}/_state/readings", site_id=LongType())
-        merge = _prepare(staged, run, seen)
+        merge = _prepare(staged, run, f"{table_path}/_state/readings")
         changed = by_hour(merge.new_rows).select(*_HOUR_KEY).distinct()
-        readings = by_hour(seen.read(merge.report.partitions).unionByName(merge.new_rows))
+        readings = by_hour(merge.archive.read(merge.report.partitions).unionByName(merge.new_rows))
         hours = (
             attach(readings, changed, _HOUR_KEY)
             .groupBy(*_HOUR_KEY)
@@ -140,7 +135,7 @@ def start_production_sessions(
     def update(staged: DataFrame, run: Run) -> None:
         table = sessions_table(run.spark, table_path)
         table.recover()
-        merge = _prepare(staged, run, Archive(run.spark, f"{table_path}/_state/readings"))
+        merge = _prepare(staged, run, f"{table_path}/_state/readings")
         end = F.col("period_end_time")
         extents = merge.new_rows.groupBy("serial_number").agg(
             F.min(end).alias("earliest"), F.max(end).alias("latest")

@@ -82,17 +82,14 @@ class RunAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: RunPolicy = DEFAULT_POLICY):
-        slot = "gateway_id bigint, slot timestamp, slot_date date"
+        def slot_table(folder: str, columns: str) -> PartitionedTable:
+            schema = f"gateway_id bigint, slot timestamp, {columns}, slot_date date"
+            return PartitionedTable(spark, folder, schema, SLOT_KEY, ["slot_date"])
+
         self.policy = policy
-        self._alerts = PartitionedTable(spark, path, f"{slot}, alert string", SLOT_KEY, ["slot_date"])
+        self._alerts = slot_table(path, "alert string")
+        self._recent = slot_table(f"{path}/_state/recent_slots", "failed boolean, is_open boolean")
         self._runs = runs_table(spark, f"{path}/_state/runs")
-        self._recent = PartitionedTable(
-            spark,
-            f"{path}/_state/recent_slots",
-            f"{slot}, failed boolean, is_open boolean",
-            SLOT_KEY,
-            ["slot_date"],
-        )
 
     def read(self) -> DataFrame:
         """Every alert, with the slot that caused it."""

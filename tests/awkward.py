@@ -26,7 +26,8 @@ EMPTY_BODIES = ["{}", ' {"error": "busy", "retry": 30}\n', '{"deviceCount": {"sn
 
 
 def _channel(rng: random.Random, time: int) -> object:
-    end = time // 900 * 900 + rng.choice([0] * 12 + [-7200, 300, 900, 365 * DAY, -time // 900 * 900])
+    due = time // 900 * 900
+    end = due + rng.choice([0] * 12 + [-7200, 300, 900, 365 * DAY, -due, -due - 1])
     made = channel(end, end + rng.choice([0] * 9 + [5]), joulesProduced=rng.choice([7, 7, 7, 8]))
     made["lifetime"] = {"joulesProduced": rng.choice([end, end, end, 5, -1, 2**40])}
     last = made["lastReading"]

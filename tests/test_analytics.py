@@ -7,10 +7,12 @@ from datetime import date, timedelta
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger.analytics import sketches
 from sunledger.analytics.diagnosis import diagnose_inverter_faults
 from sunledger.analytics.peers import inverter_best_peer
+from sunledger.analytics.series import inverter_power_series
 from sunledger.monitoring.flush_history import flush_batches
 from sunledger.plans import analytics
 from sunledger.plans.snapshot import read_table, read_tables, table_path
@@ -91,6 +93,17 @@ def test_metric_percentiles(spark, snapshot):
         assert_quantiles(values, {0.5: p50, 0.95: p95, 0.99: p99}, 0.005)
 
 
+def test_the_trailing_mean_of_a_very_dense_series(spark):
+    readings = spark.range(200_000).selectExpr(
+        "'placeholder' AS serial_number",
+        "timestamp_millis(id * 100) AS period_end_time",
+        "1000000L AS period_duration",
+        "id AS joules_produced",
+    )
+    expected = (F.col("watts") + F.greatest(F.col("watts") - 35_999, F.lit(0))) / 2
+    assert inverter_power_series(readings).where(F.col("watts_1h") == expected).count() == 200_000
+
+
 def test_best_peers_are_the_same_when_gateways_are_cut_into_tiles(spark, snapshot):
     tiled = inverter_best_peer(read_table(spark, snapshot, "reading_archive"), block_size=2)
     assert_matches_sql(tiled, "inverter_best_peer", snapshot)

@@ -16,7 +16,6 @@ from sunledger.session import session_setting
 from sunledger.sources.archive import Archive
 from sunledger.sources.filesystem import FileSystem
 from sunledger.sources.journal import journal
-from sunledger.streaming.readings import timed_archive
 from tests.builders import DAY, NOON, arrow_table, at, data_files, frame, reading, rows_of
 
 DECEMBER, JANUARY, FEBRUARY = NOON - 40 * DAY, NOON, NOON + DAY
@@ -104,7 +103,7 @@ def test_a_merge_only_adds_and_a_second_one_writes_nothing(spark, tmp_path):
 def test_invalid_readings_never_reach_the_archive(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     with pytest.raises(InvalidInput):
-        prepare_merge(archive, frame(spark, [reading(joules=-1)], READINGS))
+        prepare_merge(archive.path, frame(spark, [reading(joules=-1)], READINGS))
     with pytest.raises(SchemaMismatch, match="joules_produced"):
         merge_into_archive(staged(spark, reading()).drop("joules_produced"), archive.path)
     assert not data_files(tmp_path)
@@ -130,7 +129,7 @@ def test_a_replayed_batch_keeps_its_first_metrics(spark, tmp_path):
 
 
 def test_compaction_sorts_the_months_asked_for_into_disjoint_zstd_files(spark, tmp_path):
-    archive = timed_archive(spark, str(tmp_path))
+    archive = Archive(spark, str(tmp_path), origins=True)
     for n in range(3):
         rows = [reading(str(s), end + n) for s in range(40) for end in (JANUARY, FEBRUARY)]
         archive.append(frame(spark, rows, archive.schema))

@@ -47,7 +47,8 @@ def test_a_flush_retires_only_what_it_stored(spark, tmp_path, monkeypatch):
     ]
 
     def run():
-        return flush.flush_live_buffers(spark, *map(str, (buffers, archive, bucket)), at(NOON + 930))
+        paths = map(str, (buffers, archive, bucket))
+        return flush.flush_live_buffers(spark, *paths, at(NOON + 930))
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Archive, "append", stop)
@@ -57,6 +58,8 @@ def test_a_flush_retires_only_what_it_stored(spark, tmp_path, monkeypatch):
     outcomes = rows_of(run().gateways, "gateway_id", "outcome", "age_seconds")
     assert outcomes == [(1, "written", 930), (2, "not_due", 929), (3, "failed", 930)]
     assert serials(spark, archive) == serials(spark, bucket) == ["due"]
+    for table, sender in ((archive, 1), (bucket, None)):
+        assert rows_of(Archive(spark, str(table), origins=True).read(), "gateway_id") == [(sender,)]
     assert not due.exists() and all(path.exists() for path in kept)
     assert len(list((buffers / "_retired").rglob(due.name))) == 1
     runs = rows_of(journal(spark, str(archive), "runs").read(), "batch", "status")
@@ -103,7 +106,8 @@ def test_landing_keeps_bodies_verbatim_and_lands_nothing_twice(spark, tmp_path):
 def test_polls_are_retired_only_when_all_their_readings_are_archived(spark, tmp_path):
     bodies = [payload(inverter("A")), payload(inverter("A"), inverter("B")), "[1]", "[1]"]
     rows = [poll(body, NOON + DAY * min(n, 2)) for n, body in enumerate(bodies)]
-    table, archive = landed_polls(spark, str(tmp_path / "polls")), Archive(spark, str(tmp_path / "a"))
+    table = landed_polls(spark, str(tmp_path / "polls"))
+    archive = Archive(spark, str(tmp_path / "archive"))
     table.append(with_poll_date(frame(spark, rows, POLLS)))
     archive.append(frame(spark, [reading("A")], READINGS))
 
@@ -144,11 +148,9 @@ def test_a_refresh_touches_only_changed_days_and_counts_nothing_twice(spark, tmp
 
 
 def test_misdated_readings_move_back_only_on_clear_evidence(spark, tmp_path):
-    def day(serial, start, misdated=(), shift=-NOON):
-        return [
-            reading(serial, start + 900 * n + shift * (n in misdated), 36_000, watt_hours_today=10 * n)
-            for n in range(1, 9)
-        ]
+    def day(serial, start, misdated=()):
+        ends = {n: start + 900 * n - NOON * (n in misdated) for n in range(1, 9)}
+        return [reading(serial, end, 36_000, watt_hours_today=10 * n) for n, end in ends.items()]
 
     year = 365 * DAY
     # The second day of "twin" has the same hole as its first, so either could be meant.

@@ -56,11 +56,12 @@ def test_with_running(table, points, width):
         total=series.total_before(F.col("v")),
         last_two=series.greatest_before(F.when(F.col("v") == 2, F.col("t"))),
     )
-    expected = [
-        (key, t, sum(v or 0 for _, v in rows[:n]), max((u for u, v in rows[:n] if v == 2), default=None))
-        for key, rows in points.items()
-        for n, (t, _) in enumerate(rows)
-    ]
+    expected = []
+    for key, rows in points.items():
+        total, last_two = 0, None
+        for t, v in rows:
+            expected.append((key, t, total, last_two))
+            total, last_two = total + (v or 0), t if v == 2 else last_two
     assert rows_of(result, "key", "t", "total", "last_two") == sorted(expected)
 
 
@@ -93,7 +94,8 @@ def test_collapse_runs(table, points, width, min_rows):
 @pytest.mark.parametrize("width", WIDTHS)
 def test_periods_chain_through_long_spans(spark, width):
     rng = random.Random(6)
-    spans = sorted((t, t + rng.choice([0, 0, 1, 2, 25])) for t in rng.choices(range(-200, 200), k=60))
+    starts = rng.choices(range(-200, 200), k=60)
+    spans = sorted((t, t + rng.choice([0, 0, 1, 2, 25])) for t in starts)
     periods, labelled = [], []
     for start, end in spans:
         if not periods or start - periods[-1][1] > 2:
