@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.times import DAY, time_bucket
+from sunledger.functions.times import HOUR, time_bucket
 from sunledger.operators.joins import attach
 from sunledger.operators.payloads import (
     device_field,
@@ -13,6 +13,7 @@ from sunledger.operators.payloads import (
     fold_repeats,
     split_payloads,
     timed,
+    with_envelope,
 )
 from sunledger.operators.series import collapse_runs, total_before, with_neighbour, with_running
 from sunledger.schema import (
@@ -54,7 +55,7 @@ def incomplete_payloads(polls: DataFrame) -> DataFrame:
     short = declared > listed
     at_limit = short & (listed >= F.col("device_limit"))
     return (
-        split_payloads(fold_repeats(polls))
+        split_payloads(with_envelope(fold_repeats(polls)))
         .where(F.col("devices").isNotNull() & declared.isNotNull())
         .groupBy("gateway_id")
         .agg(
@@ -112,10 +113,11 @@ def device_set_changes(polls: DataFrame) -> DataFrame:
 def device_state_history(polls: DataFrame) -> DataFrame:
     """The inventory with history: one numbered version per state that a device slot has had."""
     sightings = each_poll(device_rows(timed(polls), DEVICE_FIELDS).dropna(subset="device_id"))
-    runs = materialise(collapse_runs(sightings, DEVICE_KEY, ["poll_time", "source_file"], _STATE))
+    runs = collapse_runs(sightings, DEVICE_KEY, ["poll_time", "source_file"], _STATE, width=HOUR)
+    runs = materialise(runs)
     order = ["first_time", "run_no"]
     numbered = with_running(
-        runs, DEVICE_KEY, order, time_bucket("first_time", DAY), n_earlier=total_before(F.lit(1))
+        runs, DEVICE_KEY, order, time_bucket("first_time", HOUR), n_earlier=total_before(F.lit(1))
     )
     return with_neighbour(numbered, DEVICE_KEY, order, ["first_time"], side="next").select(
         *DEVICE_KEY,

@@ -89,8 +89,14 @@ def poll_order() -> list[Column | str]:
     return [untimed, "poll_time", "gateway_id", "source_file", "folder", "device_id", "channel"]
 
 
+def with_envelope(responses: DataFrame) -> DataFrame:
+    """Add the two counts that a ``body`` has beside its devices."""
+    parsed = _evaluated(responses, "parsed", _parse(F.col("body"), ENVELOPE_FIELDS))
+    return parsed.select("*", *_fields(F.col("parsed"), ENVELOPE_FIELDS)).drop("parsed")
+
+
 def split_payloads(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``devices``, a map from id to JSON text, and the counts around them.
+    """Replace ``body`` by ``devices``, a map from each device's id to its JSON text.
 
     ``devices`` is null for a bad payload, which is anything but exactly one JSON object. Spark's
     parsers ignore whatever follows the first value, so the body is parsed inside a list whose
@@ -109,8 +115,7 @@ def split_payloads(responses: DataFrame) -> DataFrame:
     devices = F.when(whole, F.when(_may_quote_json(body), proven).otherwise(objects))
 
     parsed = _evaluated(responses, "values", _from_json(document, "array<map<string, string>>"))
-    counts = _fields(_parse(body, ENVELOPE_FIELDS), ENVELOPE_FIELDS)
-    return parsed.select("*", devices.alias("devices"), *counts).drop("body", "values")
+    return parsed.withColumn("devices", devices).drop("body", "values")
 
 
 def explode_devices(payloads: DataFrame) -> DataFrame:

@@ -153,17 +153,18 @@ class PartitionedTable:
         """Finish any committed change. A writer calls this before it reads the table."""
         for change in self.fs.children(f"{self.path}/_pending"):
             pending = f"{self.path}/_pending/{change}"
+            history = f"{self.path}/_history/{change}/{uuid.uuid4().hex}"
             for partition in self._partitions_in(f"{pending}/append"):
                 for name in self.fs.children(f"{pending}/append/{partition}"):
-                    file = f"{partition}/{name}"
-                    self.fs.move(f"{pending}/append/{file}", f"{self.path}/{file}")
+                    if not self.fs.exists(live := f"{self.path}/{partition}/{name}"):
+                        self.fs.move(f"{pending}/append/{partition}/{name}", live)
             for partition in self._partitions_in(f"{pending}/replace"):
                 live, new = f"{self.path}/{partition}", f"{pending}/replace/{partition}"
                 if self.fs.exists(live):
-                    self.fs.move(live, f"{pending}/previous/{partition}")
+                    self.fs.move(live, f"{history}/replaced/{partition}")
                 if self.fs.children(new):
                     self.fs.move(new, live)
-            self.fs.move(pending, f"{self.path}/_history/{change}")
+            self.fs.move(pending, f"{history}/committed")
 
     def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
         """Spread a large partition over many tasks, whose files then do not overlap."""
