@@ -6,7 +6,7 @@ A value that does not fit becomes null, so that validation can name it instead o
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import SECOND
@@ -37,3 +37,14 @@ def seconds_to_duration(seconds: Column) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, sorted and joined by commas; empty if none does."""
     return F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly columns that later filters use.
+
+    Spark copies a projected expression into every filter on it, which repeats its work and can
+    make planning exponential. It does not do so with the output of a generator, even of one that
+    yields a single row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*[n for n in rows.columns if n not in columns], F.inline(F.array(values)))

@@ -23,7 +23,7 @@ from sunledger.operators.normalise import (
     require_clean,
 )
 from sunledger.operators.payloads import union_polls
-from sunledger.schema import KEY
+from sunledger.schema import KEY, READING_COLUMNS
 from sunledger.scratch import materialise
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.journal import BatchLog, new_batch_name
@@ -119,6 +119,6 @@ def replay_after_schema_change(
         rows = inspect_polls(read_polls(spark, polls_path), alternatives=alternatives)
         best = first_copies(rows.where(is_valid()), KEY, "used_alternative")
         merge = prepare_merge(archive_path, best.where(F.col("used_alternative")))
-        rescued = run.record("rescued", merge.new_rows)
+        rescued = run.record("rescued", merge.new_rows.select(*READING_COLUMNS))
         merge.commit(run)
         return rescued

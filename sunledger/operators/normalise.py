@@ -13,6 +13,7 @@ from sunledger.functions.readings import ahead_of
 from sunledger.functions.times import partition_keys
 from sunledger.functions.values import (
     checked_cast,
+    computed_once,
     epoch_to_timestamp,
     names_where,
     seconds_to_duration,
@@ -89,7 +90,7 @@ def to_stored_types(rows: DataFrame) -> DataFrame:
         "period_duration": seconds_to_duration(F.col("period_duration")),
         "flags": hex_to_uint64(F.col("flags")),
     }
-    return rows.withColumns(conversions).withColumns(partition_keys("period_end_time"))
+    return computed_once(rows, **conversions).withColumns(partition_keys("period_end_time"))
 
 
 def is_payload() -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sunledger.functions.times import HOUR, time_bucket
+from sunledger.functions.values import computed_once
 from sunledger.schema import ENVELOPE_FIELDS, INVERTER_KIND, JsonField
 
 Fields = Sequence[JsonField]
@@ -91,7 +92,7 @@ def poll_order() -> list[Column | str]:
 
 def with_envelope(responses: DataFrame) -> DataFrame:
     """Add the two counts that a ``body`` has beside its devices."""
-    parsed = _evaluated(responses, "parsed", _parse(F.col("body"), ENVELOPE_FIELDS))
+    parsed = computed_once(responses, parsed=_parse(F.col("body"), ENVELOPE_FIELDS))
     return parsed.select("*", *_fields(F.col("parsed"), ENVELOPE_FIELDS)).drop("parsed")
 
 
@@ -114,7 +115,7 @@ def split_payloads(responses: DataFrame) -> DataFrame:
     proven = F.map_filter(objects, lambda name, _: ~_is_string(members[name]))
     devices = F.when(whole, F.when(_may_quote_json(body), proven).otherwise(objects))
 
-    parsed = _evaluated(responses, "values", _from_json(document, "array<map<string, string>>"))
+    parsed = computed_once(responses, values=_from_json(document, "array<map<string, string>>"))
     return parsed.withColumn("devices", devices).drop("body", "values")
 
 
@@ -139,7 +140,7 @@ def explode_devices(payloads: DataFrame) -> DataFrame:
 def parse_devices(devices: DataFrame, fields: Fields) -> DataFrame:
     """Add a device's ``fields`` as typed columns, and the text of each of its ``channels``."""
     channels = T.StructField("channels", T.ArrayType(T.StringType()))
-    parsed = _evaluated(devices, "parsed", _parse(F.col("device"), fields, channels))
+    parsed = computed_once(devices, parsed=_parse(F.col("device"), fields, channels))
     return parsed.select("*", *_fields(F.col("parsed"), fields), "parsed.channels").drop("parsed")
 
 
@@ -165,7 +166,7 @@ def explode_channels(devices: DataFrame, fields: Fields) -> DataFrame:
     number = F.when(device.isNotNull(), F.coalesce("channel", F.lit(-1)))
     rows = devices.select("*", F.posexplode_outer("channels").alias("channel", "text"))
     return (
-        _evaluated(rows, "parsed", _parse(text, fields))
+        computed_once(rows, parsed=_parse(text, fields))
         .select("*", *_fields(F.col("parsed"), fields))
         .withColumn("channel", number)
         .drop("device", "channels", "text", "parsed")
@@ -226,12 +227,3 @@ def _is_string(variant: Column) -> Column:
 def _may_quote_json(text: Column) -> Column:
     """Whether a string in the text might look like a JSON object once it is unquoted."""
     return text.contains('"{') | text.contains("\\u007")
-
-
-def _evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    Spark copies a projected expression into every filter that uses it, but not the output of a
-    generator, even of one that yields a single row.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))

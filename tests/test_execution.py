@@ -32,7 +32,7 @@ def test_normalising_is_one_scan_and_two_shuffles_without_python(spark, snapshot
     plan = plan_of(dedupe_polls(inspect_polls(read_table(spark, snapshot, "raw_polls"))))
     assert (operators(plan).count("Scan"), operators(plan).count("Exchange")) == (1, 2)
     assert "Python" not in plan
-    assert plan.count("from_json(ArrayType(MapType") == 1
+    assert plan.count("from_json(ArrayType(MapType") == plan.count("conv(") == 1
 
 
 def test_a_time_filter_reaches_partitions_and_row_groups(spark, tmp_path, plan_of):
