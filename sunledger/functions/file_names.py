@@ -22,6 +22,11 @@ def poll_time_from_name(name: Column) -> Column:
     return _epoch_in(name, r"(?:\A|_)([0-9]{9,10})\.json(?:\.gz)?\z")
 
 
+def name_stem(name: Column) -> Column:
+    """A poll file's name without its last four digits: at most 10,000 names share one."""
+    return F.regexp_replace(name, r"[0-9]{4}(?=\.json(\.gz)?\z)", "/")
+
+
 def sealed_at(folder: Column) -> Column:
     """When a folder was sealed, or null if its name does not tell."""
     return _epoch_in(folder, rf"\A{SEALED_PREFIX}([0-9]{{9,10}})\z")

@@ -27,8 +27,8 @@ def land_raw_polls(
 ) -> DataFrame:
     """Append the buffers' poll files that have not landed yet, and return them as stored.
 
-    Nothing is parsed, and files that landed before are not even opened. A damaged file lands
-    with a null body. Of equal names in several folders of a gateway, the first folder counts.
+    No body is parsed or shuffled, and files that landed before are not even opened. A damaged
+    file lands with a null body. Of equal names in a gateway's folders, the first folder counts.
     """
     buffers, table = Buffers(spark, buffer_path), landed_polls(spark, polls_path)
     with job_run(spark, polls_path, "land") as run:
@@ -38,11 +38,10 @@ def land_raw_polls(
         files = with_poll_date(files)
         dates = [*table.partitions_of(files), UNDATED]
         unseen = absent_from(files, table.read(dates), POLL_KEY)
-        polls = buffers.with_bodies(first_per_key(unseen, POLL_KEY, ["folder", "path"]))
-        polls = materialise(polls.withColumn("landed_at", instant(landed_at or datetime.now(UTC))))
-        landed = run.record("landings", polls.select(*POLL_KEY))
-        if not polls.isEmpty():
-            table.append(polls)
+        landed = run.record("landings", first_per_key(unseen, POLL_KEY, ["folder", "path"]))
+        if not landed.isEmpty():
+            now = instant(landed_at or datetime.now(UTC))
+            table.load(buffers.with_bodies(landed).withColumn("landed_at", now))
     return table.read(dates).join(landed, POLL_KEY, "left_semi")
 
 

@@ -54,5 +54,5 @@ def repair_clock_faults(
             .withColumn("period_end_time", F.col("repaired_time"))
             .withColumns(partition_keys("period_end_time"))
         )
-        archive.upsert(moved, superseded=repairs.where(F.col("action").isin("moved", "merged")))
+        archive.exchange(repairs.where(F.col("action").isin("moved", "merged")), moved)
         return repairs.select(*KEY, "repaired_time", "evidence", "action")

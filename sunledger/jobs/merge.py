@@ -126,17 +126,24 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
     distinct = dedupe_primary_key(readings, *preference, n_copies=F.count("*"))
     batch = materialise(distinct.select(*columns, "n_copies"))
 
+    micros = F.unix_micros("period_end_time").alias("micros")
     touched = (
         batch.groupBy(*MONTH)
-        .agg(F.sum("n_copies").alias("n_rows"), F.count_if(has_fault()).alias("n_invalid"))
+        .agg(
+            F.sum("n_copies").alias("n_rows"),
+            F.count_if(has_fault()).alias("n_invalid"),
+            F.min(micros).alias("oldest"),
+        )
         .collect()
     )
     if n_invalid := sum(month.n_invalid for month in touched):
         raise InvalidInput(f"{n_invalid} readings have nulls or values out of range")
 
     stored = archive.read(month_partition(month.year, month.month) for month in touched)
-    new_rows = materialise(absent_from(batch, stored, KEY).select(*columns))
-    micros = F.unix_micros("period_end_time").alias("micros")
+    # Files appended before the batch's oldest reading are skipped by their statistics.
+    oldest = F.timestamp_micros(F.lit(min((month.oldest for month in touched), default=0)))
+    rivals = stored.where(F.col("period_end_time") >= oldest)
+    new_rows = materialise(absent_from(batch, rivals, KEY).select(*columns))
     months = (
         stored.select(*MONTH, micros, F.lit(False).alias("new"))
         .unionByName(new_rows.select(*MONTH, micros, F.lit(True).alias("new")))

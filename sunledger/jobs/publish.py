@@ -124,7 +124,7 @@ class _Receipts:
 
     def unsent(self, month: str) -> list[str] | None:
         """The source's files added since the receipt, or None if it does not hold any more."""
-        path, fs = f"{self._folder}/{month}.json", self._source.fs
+        path, fs = self._path(month), self._source.fs
         if not fs.exists(path):
             return None
         try:
@@ -137,4 +137,7 @@ class _Receipts:
 
     def issue(self, month: str) -> None:
         receipt = {"source": self._source.files(month), "target": self._target.files(month)}
-        self._source.fs.write_text(f"{self._folder}/{month}.json", json.dumps(receipt))
+        self._source.fs.write_text(self._path(month), json.dumps(receipt), overwrite=True)
+
+    def _path(self, month: str) -> str:
+        return f"{self._folder}/{month}.json"

@@ -43,7 +43,7 @@ def attach(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inn
     return rows.join(materialise(summary), keys, how)
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal small rows that each stand for much work out to all cores.
 
     Adaptive execution sizes tasks by bytes and would give all such rows to one.

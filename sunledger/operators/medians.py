@@ -19,11 +19,10 @@ def exact_medians(
     middle are sorted. An even count gives the mean of the middle two.
     """
     counts = (
-        rows.where(F.col(column).isNotNull())
-        .dropna(subset=keys)
-        .groupBy(*keys, F.col(column).alias("value"))
+        rows.withColumns({"value": F.col(column), "band": floor_div(F.col(column), band_width)})
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in [*keys, "value", "band"]))
+        .groupBy(*keys, "band", "value")
         .agg(F.count("*").alias("n"))
-        .withColumn("band", floor_div(F.col("value"), band_width))
     )
     group = Window.partitionBy(*keys)
     half, through = F.col("n_values") / 2, F.col("n_through")

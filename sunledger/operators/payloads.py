@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sunledger.functions.file_names import name_stem
 from sunledger.functions.times import HOUR, time_bucket
 from sunledger.functions.values import computed_once
 from sunledger.schema import ENVELOPE_FIELDS, INVERTER_KIND, JsonField
@@ -48,8 +49,8 @@ def fold_repeats(polls: DataFrame) -> DataFrame:
     the shuffle, and a group stays together after it, so folding its devices needs no other.
     """
     folder = F.col("folder") if "folder" in polls.columns else F.lit(None).cast("string")
-    name_stem = F.regexp_replace("source_file", r"[0-9]{4}(?=\.json(\.gz)?\z)", "/")
-    group = F.struct(folder.alias("folder"), name_stem, time_bucket("poll_time", HOUR))
+    stem = name_stem(F.col("source_file"))
+    group = F.struct(folder.alias("folder"), stem, time_bucket("poll_time", HOUR))
     untimed = F.col("poll_time").isNull().alias("untimed")
     poll = F.struct(untimed, "poll_time", "source_file", "landed_at").alias("poll")
     sighting = F.struct(poll, F.xxhash64("body").alias("digest"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Polls compress over a hundredfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # A file stream looks its new files up with a task for each, by default up to 10,000.
+    LISTING_TASKS: "256",
     # Every batch of a stream runs the same plans; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows wide plans down.

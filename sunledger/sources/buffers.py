@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.file_names import is_poll_file, poll_time_from_name
+from sunledger.functions.file_names import is_poll_file, name_stem, poll_time_from_name
 from sunledger.operators.joins import spread
 from sunledger.scratch import materialise
 from sunledger.sources import file_tasks
@@ -83,9 +83,13 @@ class Buffers:
         return self.files().where(is_poll_file(F.col("file_name")))
 
     def with_bodies(self, files: DataFrame) -> DataFrame:
-        """Add each file's text as ``body``: unzipped, and null if the file is damaged."""
+        """Add each file's text as ``body``: unzipped, and null if the file is damaged.
+
+        A few hours of one folder go to the same task, where their repeats can collapse.
+        """
         schema = files.withColumn("body", F.lit(None).cast("string")).schema
-        return spread(files, "path").mapInArrow(partial(file_tasks.read_bodies, self.path), schema)
+        read = partial(file_tasks.read_bodies, self.path)
+        return spread(files, name_stem(F.col("path"))).mapInArrow(read, schema)
 
     def polls(self, files: DataFrame | None = None) -> DataFrame:
         """The polls in ``files``. By default those in all folders, where there must be one."""

@@ -60,12 +60,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_bytes(self, path: str, content: bytes) -> None:
-        stream = self._fs.create(self._path(path))
+    def write_bytes(self, path: str, content: bytes, overwrite: bool = False) -> None:
+        stream = self._fs.create(self._path(path), overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        self.write_bytes(path, text.encode())
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        self.write_bytes(path, text.encode(), overwrite)

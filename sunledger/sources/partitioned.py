@@ -101,53 +101,54 @@ class PartitionedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Append in bulk, without a shuffle: each task writes a file per partition it meets."""
-        self._commit(self._stage(rows, "append"))
+        self._commit({"append": rows})
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] = (), change: str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions and leave the others alone.
 
         Any of ``partitions`` that gets no row ends up empty.
         """
-        self.reload(self._in_key_ranges(rows), partitions, change)
+        self._commit({"replace": self._in_key_ranges(rows)}, partitions)
 
-    def reload(
-        self, rows: DataFrame, partitions: Iterable[str] = (), change: str | None = None
-    ) -> None:
+    def reload(self, rows: DataFrame) -> None:
         """Like :meth:`replace` without the shuffle, for rows that come well arranged."""
-        staged = self._stage(rows, "replace")
-        for partition in partitions:
-            self.fs.make_folder(f"{staged}/replace/{partition}")
-        self._commit(staged, change)
+        self._commit({"replace": rows})
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
-        """Append and return the rows whose key is not in their partition yet."""
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append the rows whose key is not in their partition yet."""
         self.recover()
         stored = self.read(self.partitions_of(rows))
         new = materialise(absent_from(rows, stored, self.key))
         if n_new := new.count():
             self.append(new, n_new)
-        return new
 
-    def upsert(
-        self, rows: DataFrame, superseded: DataFrame | None = None, change: str | None = None
-    ) -> None:
-        """Store ``rows`` in place of those with equal keys, rewriting only their partitions.
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of any with equal keys, rewriting only their partitions."""
+        self.recover()
+        rows = materialise(rows.select(*self.schema.names))
+        if partitions := self.partitions_of(rows):
+            self.replace(rows.unionByName(self.read(partitions).join(rows, self.key, "left_anti")))
 
-        ``superseded`` are further stored rows to take out, such as those moving to another
-        partition. A ``change`` that is given a name is applied at most once.
+    def exchange(self, removed: DataFrame, added: DataFrame, change: str | None = None) -> None:
+        """Take some stored rows out and put others in, as one change.
+
+        Only partitions that lose a row are rewritten; the others just gain a file. A ``change``
+        that is given a name is applied at most once.
         """
         self.recover()
         if change and self.fs.exists(f"{self.path}/_history/{change}"):
             return
-        rows = materialise(rows.select(*self.schema.names))
-        touched = rows.select(*self._order)
-        if superseded is not None:
-            touched = touched.unionByName(superseded.select(*touched.columns))
-        if partitions := self.partitions_of(touched):
-            untouched = self.read(partitions).join(touched, self.key, "left_anti")
-            self.replace(rows.unionByName(untouched), partitions, change)
+        added = materialise(added.select(*self.schema.names))
+        shrinking = self.partitions_of(removed)
+        rewritten = self.partition_name().isin(shrinking)
+        writes = {}
+        if shrinking:
+            kept = self.read(shrinking).join(removed.select(*self.key), self.key, "left_anti")
+            writes["replace"] = self._in_key_ranges(kept.unionByName(added.where(rewritten)))
+        if not added.where(~rewritten).isEmpty():
+            writes["append"] = self._in_key_ranges(added.where(~rewritten))
+        if writes:
+            self._commit(writes, shrinking, change)
 
     def recover(self) -> None:
         """Finish any committed change. A writer calls this before it reads the table."""
@@ -170,13 +171,15 @@ class PartitionedTable:
         """Spread a large partition over many tasks, whose files then do not overlap."""
         return rows.select(*self.schema.names).repartitionByRange(*self._order)
 
-    def _stage(self, rows: DataFrame, action: str) -> str:
+    def _commit(
+        self, writes: dict[str, DataFrame], cleared: Iterable[str] = (), change: str | None = None
+    ) -> None:
         staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        in_order = rows.select(*self.schema.names).sortWithinPartitions(*self._order)
-        write_parquet(in_order, f"{staged}/{action}", self.partition_by)
-        return staged
-
-    def _commit(self, staged: str, change: str | None = None) -> None:
+        for action, rows in writes.items():
+            in_order = rows.select(*self.schema.names).sortWithinPartitions(*self._order)
+            write_parquet(in_order, f"{staged}/{action}", self.partition_by)
+        for partition in cleared:
+            self.fs.make_folder(f"{staged}/replace/{partition}")
         self.recover()
         self.fs.move(staged, f"{self.path}/_pending/{change or uuid.uuid4().hex}")
         self.recover()

@@ -99,7 +99,7 @@ def start_latest_readings(
         arrived = materialise(arrived.select(*table.schema.names))
         stored = table.read().join(arrived, table.key, "left_semi")
         winners = first_per_key(arrived.unionByName(stored), table.key, [newest, *poll_order()])
-        table.upsert(winners, superseded=stored)
+        table.exchange(stored, winners)
 
     stream = parquet_stream(spark, polls_path, POLLS)
     return start_batches(stream, update, table_path, checkpoint_path, every)

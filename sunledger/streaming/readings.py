@@ -155,7 +155,7 @@ def start_production_sessions(
             .withColumn("month_start", month_floor("first_end"))
         )
         # Adding to stored totals must not happen twice, hence the named change.
-        table.upsert(sessions, superseded=near, change=run.name)
+        table.exchange(near, sessions, change=run.name)
         merge.commit(run)
 
     stream = parquet_stream(spark, staged_path, STAGED_READINGS)

@@ -47,15 +47,18 @@ def runs_table(spark: SparkSession, path: str) -> PartitionedTable:
 def _record_checkins(table: PartitionedTable, checkins: DataFrame) -> None:
     table.recover()
     arrived = checkins_as_runs(checkins)
+    # A run may be of any age. Where ids grow with time, their range skips the older files.
+    ids = checkins.agg(F.min("check_in_id"), F.max("check_in_id")).first()
+    candidates = table.read().where(F.col("check_in_id").between(*ids))
     keys = checkins.select(*RUN_KEY).distinct()
-    stored = materialise(table.read().join(keys, RUN_KEY, "left_semi"))
+    stored = materialise(candidates.join(keys, RUN_KEY, "left_semi"))
     runs = combine_runs(arrived.unionByName(stored.select(*arrived.columns))).withColumns(
         {
             "run_seconds": elapsed("started_at", "finished_at") / SECOND,
             "run_date": utc_date("first_seen"),
         }
     )
-    table.upsert(runs, superseded=stored)
+    table.exchange(stored, runs)
 
 
 def start_checkin_pairs(
@@ -130,7 +133,12 @@ class RunAlerts:
 
     def _unsettled_slots(self, recent: DataFrame, now: datetime) -> DataFrame:
         resume = recent.groupBy("gateway_id").agg(shifted(F.max("slot"), MINUTE).alias("resume_at"))
-        runs = self._runs.read()
+        ended = F.col("finished_at") <= instant(now)
+        runs = (
+            self._runs.read()
+            .where(F.col("first_seen") <= instant(now))
+            .withColumns({name: F.when(ended, F.col(name)) for name in ("finished_at", "status")})
+        )
         oldest = recent.agg(F.unix_micros(F.min("slot"))).first()[0]
         if oldest is not None:
             # A gateway without state can only have a first run that was still pending last time.

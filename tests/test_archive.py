@@ -174,6 +174,19 @@ def test_a_stop_at_any_move_leaves_all_or_nothing(spark, tmp_path, monkeypatch,
     assert rows_of(spark.read.parquet(archive.path), "serial_number", "joules_produced") == expected
 
 
+def test_an_exchange_rewrites_only_partitions_that_lose_a_row(spark, tmp_path):
+    archive = archive_of(spark, tmp_path, reading("A", DECEMBER), reading("B", JANUARY))
+    january = in_month(data_files(tmp_path), 1)
+    moved = frame(spark, [reading("A", JANUARY)], READINGS)
+
+    for _ in range(2):
+        archive.exchange(archive.read().where("month = 12"), moved, change="once")
+
+    assert rows_of(archive.read(), "serial_number", "month") == [("A", 1), ("B", 1)]
+    assert archive.partitions() == ["year=2026/month=1"]
+    assert january.items() < data_files(tmp_path).items()
+
+
 def test_publishing_sends_only_what_changed(spark, tmp_path):
     archive = archive_of(spark, tmp_path / "a", reading("A", JANUARY), reading("B", FEBRUARY, 1))
     published = [reading("A", JANUARY), reading("B", FEBRUARY, 2), reading("K", DECEMBER)]
