@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sunledger.functions.file_names import name_stem
-from sunledger.functions.times import HOUR, time_bucket
+from sunledger.functions.times import floor_div
 from sunledger.functions.values import computed_once
 from sunledger.schema import ENVELOPE_FIELDS, INVERTER_KIND, JsonField
 
 Fields = Sequence[JsonField]
 
 _SOURCE = ["gateway_id", "site_id", "group"]
+_LARGE_BODY_BYTES = 32 * 1024
 _END_MARK = "end of response"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # ``from_json`` holds numbers and booleans to their type, but reads any value as a string.
@@ -44,13 +45,9 @@ def timed(polls: DataFrame) -> DataFrame:
 def fold_repeats(polls: DataFrame) -> DataFrame:
     """One row per distinct body, with its ``polls`` in poll order. A repeated row is listed once.
 
-    Polls are folded within a gateway's hour, and only those whose names agree up to their last
-    four digits, which limits a group to 10,000 polls whatever the data. Repeats collapse before
-    the shuffle, and a group stays together after it, so folding its devices needs no other.
+    Repeats collapse before the shuffle, and each of the small groups that polls are folded in
+    stays together after it, so folding its devices needs no other.
     """
-    folder = F.col("folder") if "folder" in polls.columns else F.lit(None).cast("string")
-    stem = name_stem(F.col("source_file"))
-    group = F.struct(folder.alias("folder"), stem, time_bucket("poll_time", HOUR))
     untimed = F.col("poll_time").isNull().alias("untimed")
     poll = F.struct(untimed, "poll_time", "source_file", "landed_at").alias("poll")
     sighting = F.struct(poll, F.xxhash64("body").alias("digest"))
@@ -66,7 +63,7 @@ def fold_repeats(polls: DataFrame) -> DataFrame:
         return F.struct(response.body.alias("body"), own.poll.alias("polls"))
 
     return (
-        polls.withColumn("group", group)
+        polls.withColumn("group", _fold_group(polls))
         .groupBy(*_SOURCE)
         .agg(bodies.alias("bodies"), F.sort_array(F.collect_set(sighting)).alias("sightings"))
         .select(*_SOURCE, F.inline_outer(F.transform(responses, with_polls)))
@@ -74,6 +71,17 @@ def fold_repeats(polls: DataFrame) -> DataFrame:
     )
 
 
+def _fold_group(polls: DataFrame) -> Column:
+    """An hour of a gateway's polls, or as much less as keeps a group of large bodies small.
+
+    The stem of the file name limits a group to 10,000 polls whatever their times are.
+    """
+    folder = F.col("folder") if "folder" in polls.columns else F.lit(None).cast("string")
+    groups_per_hour = F.ceil(F.octet_length("body") / _LARGE_BODY_BYTES)
+    period = floor_div(F.unix_seconds("poll_time") * groups_per_hour, 3600)
+    return F.struct(folder.alias("folder"), name_stem(F.col("source_file")), period)
+
+
 def each_poll(rows: DataFrame) -> DataFrame:
     """Repeat each row for every one of its polls."""
     return rows.select("*", F.inline_outer("polls")).drop("polls", "untimed")
@@ -108,13 +116,13 @@ def split_payloads(responses: DataFrame) -> DataFrame:
     document = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":0}}]'))
     whole = (F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _END_MARK)
 
+    members, typed = F.get(values, 0), F.from_json(body, "map<string, variant>")
+    no_strings = F.map_zip_with(members, typed, lambda _, text, v: F.when(~_is_string(v), text))
     envelope = [field.path for field in ENVELOPE_FIELDS]
-    objects = F.map_filter(
-        F.get(values, 0), lambda name, text: text.startswith("{") & ~name.isin(envelope)
+    devices = F.map_filter(
+        F.when(whole, F.when(_may_quote_json(body), no_strings).otherwise(members)),
+        lambda name, text: text.startswith("{") & ~name.isin(envelope),
     )
-    members = F.from_json(body, "map<string, variant>")
-    proven = F.map_filter(objects, lambda name, _: ~_is_string(members[name]))
-    devices = F.when(whole, F.when(_may_quote_json(body), proven).otherwise(objects))
 
     parsed = computed_once(responses, values=_from_json(document, "array<map<string, string>>"))
     return parsed.withColumn("devices", devices).drop("body", "values")

@@ -87,6 +87,12 @@ def test_limits_pass_and_one_past_them_does_not(spark):
     ]
 
 
+def test_huge_payloads_and_repeated_member_names(spark):
+    huge = payload(*[inverter(f"{{{n}}}") for n in range(3000)])
+    twice = payload(inverter("{twice}"), inverter("{twice}")).replace('"101"', '"100"')
+    assert normalise(polls_of(spark, huge, huge, twice)).n_rows_loaded == 3001
+
+
 def test_strict_mode_fails_on_what_would_have_been_kept(spark):
     good, invalid = payload(inverter()), payload(inverter(channelTemp="25"))
     assert normalise(polls_of(spark, good, invalid), strict=True).n_rows_loaded == 1
