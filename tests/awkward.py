@@ -60,7 +60,7 @@ def _device(rng: random.Random, serial: str, time: int) -> object:
     return made
 
 
-def body(rng: random.Random, gateway: int, time: int) -> str | None:
+def dirty_body(rng: random.Random, gateway: int, time: int) -> str | None:
     """A response that is usually a payload, with something wrong in many of its devices."""
     serials = [SERIALS[(gateway * 2 + n) % len(SERIALS)] for n in range(rng.choice([2, 3, 3, 3]))]
     members = {str(9 + n): _device(rng, serial, time) for n, serial in enumerate(serials)}
@@ -75,7 +75,7 @@ def _polls(rng: random.Random) -> list[dict]:
     for gateway in GATEWAY_IDS:
         time, text = NOW - rng.choice([3 * DAY, 4 * HOUR]), None
         while time < NOW:
-            text = text if text and rng.random() < 0.5 else body(rng, gateway, time)
+            text = text if text and rng.random() < 0.5 else dirty_body(rng, gateway, time)
             landed = time + rng.choice([0.5, 300, 300, 3 * HOUR])
             name = rng.choice([f"{time}.json.gz"] * 6 + [f"b_{time}.json", f"copy {time}.json"])
             rows[gateway, name] = poll(text, None if " " in name else time, gateway, landed, name)
@@ -92,7 +92,7 @@ def _files(rng: random.Random) -> list[dict]:
                 time = NOW - age + 60 * n
                 name = rng.choice(["{}.json.gz", "_{}.json", "a%20:{}.json", ".é.json", "{}.JSON"])
                 name = (name if n else "{}.json").format(time)
-                text = (body(rng, gateway, time) or "").encode()
+                text = (dirty_body(rng, gateway, time) or "").encode()
                 content = gzip.compress(text) if name.endswith(".gz") else text
                 rows[gateway, folder, name] = {
                     "gateway_id": gateway,
@@ -115,6 +115,8 @@ def _archive(rng: random.Random) -> list[dict]:
                 sensors = {
                     "ac_voltage_mv": rng.choice([240_000] * 6 + [0, 216_000, 215_999, 264_001]),
                     "ac_frequency_mhz": rng.choice([50_000] * 8 + [50_500, 50_501]),
+                    "dc_voltage_mv": rng.choice([30_000] * 4 + [0, 41_000]),
+                    "dc_current_ma": rng.choice([1000] * 4 + [0, 9000]),
                     "inverter_temperature_celsius": rng.choice([-128, -1, 0, 25, 127]),
                 }
             gateway = rng.choice([home] * 9 + GATEWAY_IDS[5:])
@@ -176,7 +178,7 @@ def write_snapshot(folder: Path, seed: int) -> str:
     """Write all tables of a snapshot and return their folder."""
     rng = random.Random(seed)
     archive = _archive(rng)
-    altered = [r | {"dc_current_ma": rng.choice([1000] * 30 + [1])} for r in archive]
+    altered = [r | {"ac_current_ma": rng.choice([0] * 9 + [1])} for r in archive]
     bucket = [r for r in archive if r["year"] < 2000] + [r for r in altered if r["year"] == 2025]
     settings = zip([1, 2, 3, 4, 11, 12, 77], [None, 15, 30, 30, 0, 3000, 5], [-600, None, 345] * 3)
     gateways = [dict(zip(GATEWAYS.names, (g, g // 10, *rest))) for g, *rest in settings]

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from sunledger.session import build_session
+from tests.awkward import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,15 @@ def spark(tmp_path_factory):
 def snapshot():
     """The folder of a small fleet's tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """The folder of a snapshot full of nulls, repeats, ties and limits."""
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session", params=["snapshot", "awkward"])
+def tables(request):
+    """Each of the two folders above."""
+    return request.getfixturevalue(request.param)

@@ -23,8 +23,8 @@ from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def archived(snapshot):
-    readings = pd.read_parquet(table_path(snapshot, "reading_archive"))
+def archived(tables):
+    readings = pd.read_parquet(table_path(tables, "reading_archive"))
     return readings.assign(day=readings.period_end_time.dt.date)
 
 
@@ -39,8 +39,8 @@ def assert_quantiles(values, estimates, slack):
         assert (values <= estimate).mean() >= fraction - slack
 
 
-def test_active_inverters(spark, snapshot, archived):
-    rows = rows_of(analytics.approx_active_inverters(spark, snapshot))
+def test_active_inverters(spark, tables, archived):
+    rows = rows_of(analytics.approx_active_inverters(spark, tables))
     assert len(rows) == archived.groupby(["site_id", "day"]).ngroups
     sites = dict(list(archived.groupby("site_id")))
     for site, day, n_readings, in_day, in_week in rows:
@@ -63,17 +63,17 @@ def test_daily_sketches_combine_over_any_range_of_a_large_site(spark):
         assert estimate.first().n_inverters == about(n_inverters)
 
 
-def test_distinct_readings(spark, snapshot):
-    polls = pq.read_table(table_path(snapshot, "raw_polls")).to_pylist()
+def test_distinct_readings(spark, tables):
+    polls = pq.read_table(table_path(tables, "raw_polls")).to_pylist()
     rows = pd.DataFrame(by_hand.inverter_rows(polls))[["site_id", "serial_number", "created"]]
-    assert rows_of(analytics.approx_distinct_readings(spark, snapshot)) == [
+    assert rows_of(analytics.approx_distinct_readings(spark, tables)) == [
         (site, len(copies), about(len(copies.drop_duplicates())))
         for site, copies in rows.dropna().groupby("site_id")
     ]
 
 
-def test_electrical_quantiles(spark, snapshot, archived):
-    rows = rows_of(analytics.approx_electrical_quantiles(spark, snapshot))
+def test_electrical_quantiles(spark, tables, archived):
+    rows = rows_of(analytics.approx_electrical_quantiles(spark, tables))
     groups = archived.groupby(["site_id", "year", "month"])
     assert len(rows) == 4 * groups.ngroups
     for *group, measure, n_readings, p01, p50, p99 in rows:
@@ -124,9 +124,9 @@ def test_peers_tie_by_serial_and_need_to_vary_over_the_shared_hours(spark):
 
 
 @pytest.mark.parametrize("minutes", [2, 25])
-def test_flush_batches_do_not_depend_on_where_the_history_is_split(spark, snapshot, minutes):
-    tables = read_tables(spark, snapshot, "raw_polls", "gateways")
-    assert_matches_sql(flush_batches(*tables, minutes * 60_000_000), "flush_batches", snapshot)
+def test_flush_batches_do_not_depend_on_where_the_history_is_split(spark, tables, minutes):
+    inputs = read_tables(spark, tables, "raw_polls", "gateways")
+    assert_matches_sql(flush_batches(*inputs, minutes * 60_000_000), "flush_batches", tables)
 
 
 def test_each_planted_fault_gets_its_diagnosis(spark):
@@ -152,3 +152,10 @@ def test_each_planted_fault_gets_its_diagnosis(spark):
     found = diagnose_inverter_faults(frame(spark, rows, FLEET_READINGS), frame(spark, [], GATEWAYS))
 
     assert dict(rows_of(found, "serial_number", "diagnosis")) == planted | {"alone": "no_peers"}
+
+
+def test_every_inverter_with_power_gets_one_diagnosis(spark, tables, archived):
+    usable = archived[(archived.period_duration > 0) & (archived.year >= 2000)]
+    found = analytics.diagnose_inverter_faults(spark, tables).dropna(subset="diagnosis")
+    inverters = sorted(set(zip(usable.site_id, usable.serial_number)))
+    assert rows_of(found, "site_id", "serial_number") == inverters

@@ -26,8 +26,7 @@ def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
-@pytest.fixture(scope="module")
-def powered(snapshot):
+def powered_readings(snapshot):
     """The snapshot's readings that have a power, with their local hour."""
     readings, gateways = (
         pd.read_parquet(table_path(snapshot, name)) for name in ("reading_archive", "gateways")
@@ -37,7 +36,8 @@ def powered(snapshot):
     return rows.assign(watts=rows.joules_produced / rows.period_duration * 1e6, hour=local.dt.hour)
 
 
-def test_power_model_beats_the_mean_fourfold(spark, snapshot, powered):
+def test_power_model_beats_the_mean_fourfold(spark, snapshot):
+    powered = powered_readings(snapshot)
     scored = as_pandas(models.power_model(spark, snapshot))
     earlier = powered.period_end_time < models.CUTOFF
     assert len(scored) == (~earlier).sum() and (scored.predicted_watts >= 0).all()
@@ -76,7 +76,8 @@ def test_features_of_a_day_do_not_change_when_it_and_later_days_are_removed(spar
     assert_same_rows(with_future, without)
 
 
-def test_profile_clusters_are_a_good_fixed_point(spark, snapshot, powered):
+def test_profile_clusters_are_a_good_fixed_point(spark, snapshot):
+    powered = powered_readings(snapshot)
     hourly = powered.pivot_table("watts", "serial_number", "hour", fill_value=0)
     hourly = hourly[(hourly > 0).sum(axis=1) >= 8]
     shapes = hourly.div(hourly.sum(axis=1), axis=0)
@@ -92,14 +93,23 @@ def test_profile_clusters_are_a_good_fixed_point(spark, snapshot, powered):
     assert (found.distance**2).sum() <= 0.5 * ((shapes - shapes.mean()) ** 2).to_numpy().sum()
 
 
-def test_anomaly_scores_are_mahalanobis_distances(spark, snapshot, powered):
-    scores = as_pandas(models.reading_anomaly_scores(spark, snapshot)).sort_values(KEY).score
+def test_anomaly_scores_are_mahalanobis_distances(spark, tables):
+    powered = powered_readings(tables)
+    scores = as_pandas(models.reading_anomaly_scores(spark, tables)).sort_values(KEY).score
     features = powered.sort_values(KEY)[anomalies.FEATURES].to_numpy(float)
     centred = features - features.mean(axis=0)
     expected = (centred @ np.linalg.inv(np.cov(centred.T, bias=True)) * centred).sum(axis=1)
     np.testing.assert_allclose(scores, expected, rtol=1e-7)
 
 
+@pytest.mark.parametrize(
+    "plan", [models.power_model, models.energy_forecast, models.fault_risk, models.profile_clusters]
+)
+def test_odd_readings_give_finite_scores_that_are_not_negative(spark, awkward, plan):
+    scores = as_pandas(plan(spark, awkward)).iloc[:, -1]
+    assert len(scores) and np.isfinite(scores).all() and (scores >= 0).all()
+
+
 def test_models_cope_with_too_little_data(spark):
     rows = [
         reading(end=NOON + n, joules=n**2, ac_voltage_mv=n**3, dc_voltage_mv=n, dc_current_ma=3 * n)
@@ -125,8 +135,8 @@ def assert_totals_are_reproduced(cells):
         np.testing.assert_allclose(totals.expected_wh, totals.energy_wh, rtol=1e-4)
 
 
-def test_expected_energy_reproduces_every_total(spark, snapshot):
-    assert_totals_are_reproduced(as_pandas(models.expected_daily_energy(spark, snapshot)))
+def test_expected_energy_reproduces_every_total(spark, tables):
+    assert_totals_are_reproduced(as_pandas(models.expected_daily_energy(spark, tables)))
 
 
 def test_expected_energy_is_exact_on_a_long_weak_chain(spark):
@@ -150,9 +160,9 @@ def test_a_site_too_large_for_one_task_gets_the_same_fit(spark):
         for day in range(6)
         if n % 7 != day
     ]
-    tables = frame(spark, rows, FLEET_READINGS), frame(spark, [], GATEWAYS)
+    inputs = frame(spark, rows, FLEET_READINGS), frame(spark, [], GATEWAYS)
     local, swept = (
-        as_pandas(expected_daily_energy(*tables, limit).orderBy("serial_number", "local_date"))
+        as_pandas(expected_daily_energy(*inputs, limit).orderBy("serial_number", "local_date"))
         for limit in (1000, 30)
     )
     assert_totals_are_reproduced(swept)

@@ -12,7 +12,8 @@ from sunledger.errors import InvalidInput
 from sunledger.jobs.ingest import normalise_poll_files, quarantine_rejects
 from sunledger.operators.normalise import inspect_polls, normalise
 from sunledger.schema import POLLS, READING_COLUMNS, READINGS
-from tests import awkward, by_hand
+from tests import by_hand
+from tests.awkward import BAD_BODIES, dirty_body
 from tests.builders import (
     NOON,
     channel,
@@ -134,8 +135,8 @@ def test_dirty_payloads_are_judged_as_in_plain_python(spark):
     almost_json = [good + "]", good + ",", "﻿" + good, '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
     tricky = [quoted, quoted.replace('"{', '"\\u007b'), good.replace('"sn"', '"s\\u006e"')]
     cut = [good[:n] + good[n + 1 :] for n in range(len(good))]
-    dirty = [awkward.body(rng, n, NOON + 900 * n) for n in range(1000)]
-    bodies = [*awkward.BAD_BODIES, *almost_json, *tricky, payload(inverter('{"x"}')), *cut, *dirty]
+    dirty = [dirty_body(rng, n, NOON + 900 * n) for n in range(1000)]
+    bodies = [*BAD_BODIES, *almost_json, *tricky, payload(inverter('{"x"}')), *cut, *dirty]
     assert_agrees_with_plain_python(spark, bodies)
 
 

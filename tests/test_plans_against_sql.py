@@ -3,18 +3,12 @@
 import pytest
 
 from sunledger.plans import catalogue, sql
-from tests.awkward import write_snapshot
 from tests.comparison import assert_matches_sql
 
 PLANS = catalogue.plans()
 REPORTS = [n for n in sql.names() if PLANS[n].__module__.endswith(("monitoring", "analytics"))]
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_snapshot(tmp_path_factory.mktemp("awkward"), seed=1)
-
-
 @pytest.mark.parametrize("name", sql.names())
 def test_plan_on_an_awkward_snapshot(spark, awkward, name):
     assert_matches_sql(PLANS[name](spark, awkward), name, awkward)
