@@ -102,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sunledger")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )

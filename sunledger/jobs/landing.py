@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.file_names import poll_time_from_name
 from sunledger.functions.times import instant
 from sunledger.jobs.run import job_run
-from sunledger.operators.joins import absent_from, first_per_key
+from sunledger.operators.joins import absent_from, attach, first_per_key
 from sunledger.operators.normalise import inspect_polls, is_rejected, is_valid
 from sunledger.operators.payloads import each_poll
 from sunledger.schema import KEY, MONTH
@@ -68,7 +68,9 @@ def _decide(inspected: DataFrame, archive: Archive) -> DataFrame:
     columns = ["gateway_id", "polls", "device_id", "reasons", *KEY, *MONTH]
     rows = materialise(inspected.select(*columns))
     valid = rows.where(is_valid())
-    unarchived = absent_from(valid, archive.read(archive.partitions_of(valid)), KEY)
+    keys = materialise(valid.select(*KEY, *MONTH).distinct())
+    missing = absent_from(keys, archive.read(archive.partitions_of(keys)), KEY)
+    unarchived = attach(valid, missing, KEY, "left_semi")
     n_missing = F.count_distinct(F.when(is_valid(), F.struct(*KEY)))
     decision = (
         F.when(F.bool_or(is_rejected()), "keep_bad")

@@ -71,34 +71,36 @@ def publish_archive(
 def _publish(source: Archive, target: Archive, verify: bool) -> list[PublishedMonth]:
     source.recover()
     target.recover()
+    # Everything below works from this one listing, so a receipt names exactly what was sent.
+    files = {month: source.files(month) for month in source.partitions()}
     receipts, published = _Receipts(source, target), set(target.partitions())
-    outcomes, new_files, doubtful, settled = [], [], published.copy() if verify else set(), []
-    for month in source.partitions():
-        unsent = receipts.unsent(month) if month in published else source.files(month)
-        if verify or unsent is None:
-            doubtful.add(month)
-        elif unsent:
-            new_files += [f"{month}/{name}" for name in unsent]
-            action = "extended" if month in published else "added"
-            outcomes.append(PublishedMonth(*month_of(month), action))
-        else:
-            outcomes.append(PublishedMonth(*month_of(month), "unchanged"))
-            continue
-        settled.append(month)
+    unsent = {
+        month: receipts.unsent(month, names) if month in published else names
+        for month, names in files.items()
+    }
+    known = {} if verify else {m: names for m, names in unsent.items() if names is not None}
+    doubtful = files.keys() | published if verify else files.keys() - known.keys()
 
-    if new_files:
-        target.load(source.read_files(new_files))
+    outcomes = []
+    for month, names in known.items():
+        action = "extended" if month in published else "added"
+        outcomes.append(PublishedMonth(*month_of(month), action if names else "unchanged"))
+    if any(known.values()):
+        target.load(source.read_files(known))
     if doubtful:
-        outcomes += _replace_differing(source, target, doubtful)
-    for month in settled:
-        receipts.issue(month)
+        outcomes += _replace_differing(source, target, {m: files.get(m, []) for m in doubtful})
+    for month, names in files.items():
+        if month in doubtful or known[month]:
+            receipts.issue(month, names)
     return outcomes
 
 
-def _replace_differing(source: Archive, target: Archive, months: set[str]) -> list[PublishedMonth]:
+def _replace_differing(
+    source: Archive, target: Archive, files: dict[str, list[str]]
+) -> list[PublishedMonth]:
     ours, theirs = (
-        {(m.year, m.month): m for m in month_fingerprints(side.read(months)).collect()}
-        for side in (source, target)
+        {(month.year, month.month): month for month in month_fingerprints(side).collect()}
+        for side in (source.read_files(files), target.read(files))
     )
     outcomes = []
     for month in ours.keys() | theirs.keys():
@@ -110,7 +112,7 @@ def _replace_differing(source: Archive, target: Archive, months: set[str]) -> li
         counts = (side.n_rows if side else 0 for side in (here, there))
         outcomes.append(PublishedMonth(*month, action, *counts))
     if differing := PublishReport(outcomes).sent:
-        target.reload(source.read(differing))
+        target.reload(source.read_files({month: files[month] for month in differing}))
     return outcomes
 
 
@@ -118,26 +120,25 @@ class _Receipts:
     """Per month, the files that source and target had when they were last known to be equal."""
 
     def __init__(self, source: Archive, target: Archive):
-        self._source, self._target = source, target
+        self._fs, self._target = source.fs, target
         target_id = hashlib.sha256(target.path.encode()).hexdigest()[:16]
         self._folder = f"{source.path}/_journal/receipts/{target_id}"
 
-    def unsent(self, month: str) -> list[str] | None:
-        """The source's files added since the receipt, or None if it does not hold any more."""
-        path, fs = self._path(month), self._source.fs
-        if not fs.exists(path):
+    def unsent(self, month: str, files: list[str]) -> list[str] | None:
+        """Which of the source's ``files`` are newer than the receipt; None if it does not hold."""
+        if not self._fs.exists(self._path(month)):
             return None
         try:
-            receipt = json.loads(fs.read_text(path))
+            receipt = json.loads(self._fs.read_text(self._path(month)))
         except json.JSONDecodeError:
             return None
-        sent, present = set(receipt["source"]), set(self._source.files(month))
+        sent, present = set(receipt["source"]), set(files)
         holds = sent <= present and receipt["target"] == self._target.files(month)
         return sorted(present - sent) if holds else None
 
-    def issue(self, month: str) -> None:
-        receipt = {"source": self._source.files(month), "target": self._target.files(month)}
-        self._source.fs.write_text(self._path(month), json.dumps(receipt), overwrite=True)
+    def issue(self, month: str, files: list[str]) -> None:
+        receipt = {"source": files, "target": self._target.files(month)}
+        self._fs.write_text(self._path(month), json.dumps(receipt), overwrite=True)
 
     def _path(self, month: str) -> str:
         return f"{self._folder}/{month}.json"

@@ -26,7 +26,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFram
 
     A plain anti-join would always shuffle ``stored``. Narrowing it to the matches first lets
     Spark broadcast ``rows`` where their size allows; otherwise both joins share one partitioning.
-    ``rows`` is read twice, so it should be a stored or materialised table.
+    ``rows`` should be a stored or materialised table in which no key repeats much.
     """
     matches = stored.select(*keys).join(rows.select(*keys), keys, "left_semi")
     return rows.join(matches, keys, "left_anti").select(*rows.columns)

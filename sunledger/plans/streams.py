@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.file_names import INCOMING
 from sunledger.plans.snapshot import AS_OF, Sandbox
 from sunledger.schema import READING_COLUMNS
-from sunledger.session import LISTING_TASKS, session_setting
+from sunledger.session import SMALL_FILE_SETTINGS, session_settings
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.streaming import files, polls, readings, runs
@@ -43,7 +43,7 @@ def stream_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     buffers, ledger = Buffers(spark, box.path("buffers")), box.path("ledger")
     incoming = F.col("folder") == INCOMING
-    with session_setting(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with session_settings(spark, SMALL_FILE_SETTINGS):
         for arrived in (~incoming, incoming):
             buffers.unpack(box.table("buffer_files").where(arrived))
             query = files.start_consuming(spark, buffers.path, ledger, box.path("checkpoint"))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SMALL_FILE_SETTINGS = {
+    # Fits more tiny poll files into a task, and lets well-compressed landed polls have several.
+    "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # A file stream looks its new files up with a task for each, by default up to 10,000.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,10 +24,7 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Polls compress over a hundredfold, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(128 * 1024),
-    # A file stream looks its new files up with a task for each, by default up to 10,000.
-    LISTING_TASKS: "256",
+    **SMALL_FILE_SETTINGS,
     # Every batch of a stream runs the same plans; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows wide plans down.
@@ -41,14 +43,16 @@ def build_session(
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one runtime setting for the duration of a block."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the duration of a block."""
+    previous = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

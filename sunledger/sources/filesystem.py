@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.session import session_setting
+from sunledger.session import session_settings
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write zstd Parquet with microsecond UTC timestamps to a folder that must not exist yet."""
-    timestamps = "spark.sql.parquet.outputTimestampType"
-    with session_setting(rows.sparkSession, timestamps, "TIMESTAMP_MICROS"):
+    timestamps = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with session_settings(rows.sparkSession, timestamps):
         rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
 
 

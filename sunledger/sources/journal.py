@@ -48,7 +48,7 @@ class BatchLog:
 
     def write_unseen(self, batch: str, rows: DataFrame) -> None:
         """Record the rows that no earlier batch has recorded."""
-        seen = self.read(rows.schema).select(F.struct(*rows.columns).alias("seen"))
+        seen = self.read(rows.schema).select(F.struct(*rows.columns).alias("seen")).distinct()
         self.write_once(batch, rows.join(seen, F.struct(*rows.columns) == seen.seen, "left_anti"))
 
     def read(self, schema: StructType | str | None = None, batch: str | None = None) -> DataFrame:

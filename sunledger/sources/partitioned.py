@@ -12,7 +12,7 @@ No stored row is ever deleted. A table may have one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +32,7 @@ class PartitionedTable:
     """A table with a declared schema, one row per ``key``, and files sorted by that key.
 
     A partition is named by its folder, such as ``year=2026/month=1``. Partition columns are
-    calendar periods or hash buckets, so the list of partitions does not grow with the rows.
+    calendar periods, so the list of partitions does not grow with the rows.
     """
 
     def __init__(
@@ -87,9 +87,10 @@ class PartitionedTable:
                 scans.append(self._scan(root, sorted(chosen)))
         return reduce(lambda a, b: a.union(b), scans or [empty_frame(self.spark, self.schema)])
 
-    def read_files(self, files: list[str]) -> DataFrame:
-        """The rows of single files, each given as ``<partition>/<name>``."""
-        return self._scan(self.path, files)
+    def read_files(self, files: Mapping[str, list[str]]) -> DataFrame:
+        """The rows of single files, given as names by partition."""
+        paths = [f"{partition}/{name}" for partition, names in files.items() for name in names]
+        return self._scan(self.path, paths) if paths else empty_frame(self.spark, self.schema)
 
     def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
         """Add rows as new files, all or none. The caller vouches that their keys are new.

@@ -12,7 +12,7 @@ from sunledger.jobs.merge import merge_batches, merge_into_archive, prepare_merg
 from sunledger.jobs.publish import publish_archive
 from sunledger.operators.validation import accepted_readings, judge_deliveries
 from sunledger.schema import KEY, READING_COLUMNS, READINGS, STAGED_READINGS
-from sunledger.session import session_setting
+from sunledger.session import session_settings
 from sunledger.sources.archive import Archive
 from sunledger.sources.filesystem import FileSystem
 from sunledger.sources.journal import journal
@@ -135,7 +135,7 @@ def test_compaction_sorts_the_months_asked_for_into_disjoint_zstd_files(spark, t
         archive.append(frame(spark, rows, archive.schema))
     before, february = rows_of(archive.read()), in_month(data_files(tmp_path), 2)
 
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         compact_archive(spark, archive.path, [(2026, 1)])
 
     assert rows_of(archive.read()) == before
@@ -211,6 +211,21 @@ def test_publishing_sends_only_what_changed(spark, tmp_path):
     assert joules(bucket) == [("A", 100), ("B", 1), ("C", 100), ("K", 100)]
 
 
+def test_rows_merged_during_a_publish_go_out_with_the_next(spark, tmp_path, monkeypatch):
+    archive, bucket = archive_of(spark, tmp_path / "a", reading("A")), str(tmp_path / "b")
+    load = Archive.load
+
+    def load_while_merging(table, rows):
+        load(table, rows)
+        load(archive, frame(spark, [reading("B")], READINGS))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Archive, "load", load_while_merging)
+        publish_archive(spark, archive.path, bucket)
+    publish_archive(spark, archive.path, bucket)
+    assert joules(Archive(spark, bucket)) == [("A", 100), ("B", 100)]
+
+
 def test_a_failed_publish_is_recorded_and_caught_up(spark, tmp_path):
     archive = archive_of(spark, tmp_path / "archive", reading())
     (obstacle := tmp_path / "mount").write_text("a file where a folder should be")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sunledger.jobs.landing import land_raw_polls
 from sunledger.jobs.merge import PreparedMerge
 from sunledger.schema import CHECKINS, POLLS, STAGED_READINGS
 from sunledger.sources.archive import Archive
@@ -70,6 +71,24 @@ def test_a_replayed_ingest_batch_is_stored_journalled_and_published_once(spark,
     assert [n_appended for _, n_appended in merges] == [1, 0]
 
 
+def test_a_running_ingest_picks_up_polls_as_they_land(spark, tmp_path):
+    buffers, landed, archive, checkpoint = (str(tmp_path / name) for name in "abcd")
+
+    def land(serial, time):
+        write_poll_file(tmp_path / "a", f"{time}.json.gz", payload(inverter(serial)))
+        land_raw_polls(spark, buffers, landed)
+
+    land("first", NOON)
+    query = polls.start_ingest(spark, landed, archive, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+        land("second", NOON + 24 * HOUR)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(Archive(spark, archive).read(), "serial_number") == [("first",), ("second",)]
+
+
 def test_a_late_reading_joins_two_sessions_exactly_once(spark, tmp_path):
     stream = Stream(spark, tmp_path, readings.start_production_sessions)
     midnight = NOON + 12 * HOUR
