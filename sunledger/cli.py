@@ -42,6 +42,7 @@ COMMANDS: dict[str, Callable] = {
     "build-daily": daily_energy.build_daily_energy,
     "refresh-daily": daily_energy.refresh_daily_energy,
     "stream-files": files.start_consuming,
+    "stream-ingest-files": files.start_file_ingest,
     "stream-ingest": polls.start_ingest,
     "stream-latest": polls.start_latest_readings,
     "stream-bad-payloads": polls.start_bad_payload_rate,

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger import schema
+from sunledger.functions.file_names import INCOMING
 from sunledger.scratch import new_folder
+from sunledger.session import SMALL_FILE_SETTINGS, session_settings
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.filesystem import FileSystem, write_parquet
@@ -107,3 +109,14 @@ class Sandbox:
             fs.move(f"{outbox}/{part}", f"{inbox}/{part}")
             query = start(self.spark, inbox, output_path, self.path("checkpoint"), **options)
             query.awaitTermination()
+
+    def replay_files(
+        self, start: Callable[..., StreamingQuery], output_path: str, **options: object
+    ) -> None:
+        """Play all buffer files through a stream: sealed folders, then a restart, then the rest."""
+        buffers, incoming = Buffers(self.spark, self.path("buffers")), F.col("folder") == INCOMING
+        paths = buffers.path, output_path, self.path("checkpoint")
+        with session_settings(self.spark, SMALL_FILE_SETTINGS):
+            for arrived in (~incoming, incoming):
+                buffers.unpack(self.table("buffer_files").where(arrived))
+                start(self.spark, *paths, **options).awaitTermination()

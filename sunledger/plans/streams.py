@@ -3,14 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sunledger.functions.file_names import INCOMING
 from sunledger.plans.snapshot import AS_OF, Sandbox
 from sunledger.schema import READING_COLUMNS
-from sunledger.session import SMALL_FILE_SETTINGS, session_settings
 from sunledger.sources.archive import Archive
-from sunledger.sources.buffers import Buffers
 from sunledger.streaming import files, polls, readings, runs
 
 
@@ -39,16 +35,18 @@ def stream_bad_payload_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_consume_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of consumed files. Sealed folders appear first, the rest after a restart."""
+    """The ledger of consumed buffer files."""
     box = Sandbox(spark, data_dir)
-    buffers, ledger = Buffers(spark, box.path("buffers")), box.path("ledger")
-    incoming = F.col("folder") == INCOMING
-    with session_settings(spark, SMALL_FILE_SETTINGS):
-        for arrived in (~incoming, incoming):
-            buffers.unpack(box.table("buffer_files").where(arrived))
-            query = files.start_consuming(spark, buffers.path, ledger, box.path("checkpoint"))
-            query.awaitTermination()
-    return files.read_ledger(spark, ledger)
+    box.replay_files(files.start_consuming, box.path("ledger"))
+    return files.read_ledger(spark, box.path("ledger"))
+
+
+def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after buffer files were ingested, published and retired as they appeared."""
+    box = Sandbox(spark, data_dir)
+    archive, bucket = box.archive(), box.path("bucket")
+    box.replay_files(files.start_file_ingest, archive.path, target_path=bucket, retire=True)
+    return archive.read()
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Taking each buffer file into exactly one batch."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.file_names import poll_time_from_name
+from sunledger.jobs.ingest import ingest
 from sunledger.jobs.run import Run
 from sunledger.operators.joins import absent_from
 from sunledger.scratch import materialise
 from sunledger.sources import file_tasks
 from sunledger.sources.buffers import Buffers, as_polls, path_columns
-from sunledger.sources.journal import BatchLog
+from sunledger.sources.journal import BatchLog, journal
 from sunledger.streaming.runner import batch_number, file_stream, start_batches
 
 LEDGER = """
@@ -53,6 +55,25 @@ def start_consuming(
     return start_batches(_new_files(buffers), consume, ledger_path, checkpoint_path, every)
 
 
+def start_file_ingest(
+    spark: SparkSession,
+    buffer_path: str,
+    archive_path: str,
+    checkpoint_path: str,
+    every: str | None = None,
+    target_path: str | None = None,
+    retire: bool = False,
+) -> StreamingQuery:
+    """Ingest and publish poll files as they appear, without landing them first.
+
+    This suits a small fleet, since Spark's file source remembers every name it has seen. The
+    ledger is the archive's ``files`` journal.
+    """
+    ledger = journal(spark, archive_path, "files").path
+    store = partial(ingest, archive_path=archive_path, target_path=target_path)
+    return start_consuming(spark, buffer_path, ledger, checkpoint_path, every, store, retire)
+
+
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The consumed files, each with the number of the batch that took it."""
     return BatchLog(spark, ledger_path).read(LEDGER).drop("path", "batch")

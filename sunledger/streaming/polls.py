@@ -18,6 +18,7 @@ from sunledger.operators.normalise import (
     is_rejected,
     is_valid,
     rejects,
+    require_clean,
     timely_rows,
 )
 from sunledger.operators.payloads import each_poll, poll_order, timed
@@ -41,16 +42,20 @@ def start_ingest(
     checkpoint_path: str,
     every: str | None = None,
     target_path: str | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Normalise, validate, merge and publish polls as they land, say ``every="15 minutes"``.
 
     A new key takes its copy that landed first, which makes the archive independent of how polls
-    are cut into batches. Each batch journals its ``rejects`` and ``merges`` once.
+    are cut into batches. Each batch journals its ``rejects`` and ``merges`` once. If ``strict``,
+    a batch with bad input stops the stream instead, and does so again after a restart.
     """
 
     def ingest(polls: DataFrame, run: Run) -> None:
         replayed = journal(run.spark, archive_path, "merges").has(run.name)
         inspected = materialise(inspect_polls(polls))
+        if strict:
+            require_clean(inspected)
         run.record("rejects", rejects(inspected))
 
         valid = inspected.where(is_valid()).withColumn("landed_at", F.array_min("polls.landed_at"))

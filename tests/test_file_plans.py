@@ -10,6 +10,7 @@ import pytest
 
 from sunledger.plans import ingest, monitoring, steps, streams
 from sunledger.plans.snapshot import AS_OF, table_path
+from sunledger.schema import READING_COLUMNS
 from tests import by_hand
 from tests.awkward import write_snapshot
 from tests.builders import at, rows_of
@@ -147,3 +148,12 @@ def test_stream_consume_once(spark, fleet):
     usable = [poll for poll in fleet.polls() if poll["body"]]
     assert_rows(ledger.drop("batch_id"), [(*described(p)[:4], size(p["body"])) for p in usable])
     assert ledger.select("batch_id").distinct().count() > 1
+
+
+def test_stream_ingest_files(spark, fleet):
+    readings = [tuple(row[n] for n in READING_COLUMNS) for row in fleet.table("reading_archive")]
+    for incoming in (False, True):
+        batch = [poll for poll in fleet.polls() if (poll["folder"] == "incoming") == incoming]
+        readings += by_hand.normalised(batch)
+    first = {reading[:2]: reading for reading in reversed(readings)}
+    assert_rows(streams.stream_ingest_files(spark, fleet.path), first.values())

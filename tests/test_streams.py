@@ -71,6 +71,14 @@ def test_a_replayed_ingest_batch_is_stored_journalled_and_published_once(spark,
     assert [n_appended for _, n_appended in merges] == [1, 0]
 
 
+def test_a_strict_ingest_stops_before_it_writes(spark, tmp_path):
+    stream = Stream(spark, tmp_path, polls.start_ingest, strict=True)
+    deliver(stream.inbox, [poll(payload(inverter())), poll("[1]", NOON + 120)], POLLS)
+    with pytest.raises(StreamingQueryException, match="bad_payload"):
+        stream.drain()
+    assert not data_files(tmp_path / "output")
+
+
 def test_a_running_ingest_picks_up_polls_as_they_land(spark, tmp_path):
     buffers, landed, archive, checkpoint = (str(tmp_path / name) for name in "abcd")
 
