@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.joins import attach
-from sunledger.scratch import materialise
+from sunledger.scratch import materialise, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node that is its own root gets no row.
     """
-    links = _links(edges, "node", "other")
-    while not _only_stars(links):
-        links = _small_star(_large_star(links))
-    return links
+    with scratch_scope(edges.sparkSession) as keep:
+        links = _links(edges, "node", "other")
+        while not _only_stars(links):
+            links = _small_star(_large_star(links))
+        return keep(links)
 
 
 def _links(edges: DataFrame, one: str, other: str) -> DataFrame:

@@ -4,11 +4,14 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 gives the planner a measured size on which to base its choice of join.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +20,22 @@ from sunledger.sources.filesystem import FileSystem, write_parquet
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _single_machine_root() -> str:
+    """A folder that lasts as long as this process, for sessions without a cluster."""
+    folder = tempfile.mkdtemp(prefix="sunledger-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sunledger-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,26 +44,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return FileSystem(spark, root).qualified(f"{root}/sunledger-{purpose}-{uuid.uuid4().hex}")
 
 
+def _materialise_in(scope: str | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as read back from shared storage.
 
     Inside :func:`scratch_scope` the table lasts until the scope ends. Outside, it stays in the
     checkpoint folder as Spark's own checkpoints do, since the caller may read it at any time.
     """
-    spark = rows.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _materialise_in(_scope.get(), rows)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep the tables materialised in this block in a new folder, and remove it afterwards."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep the tables materialised in this block in a new folder, and remove it afterwards.
+
+    The block gets a function that materialises a result so that it outlives the block.
+    """
+    keep = partial(_materialise_in, _scope.get())
     folder = new_folder(spark, "scratch")
     token = _scope.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         FileSystem(spark, folder).remove(folder)

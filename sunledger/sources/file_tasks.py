@@ -23,7 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 _FILES_PER_BATCH = 1000
 
 
-def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system for a URI as Hadoop writes it, and the path within it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
@@ -49,7 +50,7 @@ def list_entries(root: str, recursive: bool, batches: Batches) -> Batches:
 
     An entry is a ``path`` with its ``file_bytes``, which are null for a folder.
     """
-    fs, base = _open(root)
+    fs, base = locate(root)
     for batch in batches:
         is_folder = batch["file_bytes"].is_null()
         yield batch.drop_null()
@@ -67,7 +68,7 @@ def list_entries(root: str, recursive: bool, batches: Batches) -> Batches:
 
 def read_bodies(root: str, batches: Batches) -> Batches:
     """Add the ``body`` of the file at each ``path``."""
-    fs, base = _open(root)
+    fs, base = locate(root)
     for batch in batches:
         for start in range(0, batch.num_rows, _FILES_PER_BATCH):
             files, bodies = batch.slice(start, _FILES_PER_BATCH), []
@@ -79,7 +80,7 @@ def read_bodies(root: str, batches: Batches) -> Batches:
 
 def write_files(root: str, batches: Batches) -> Batches:
     """Write each ``content`` to ``<gateway_path>/<folder>/<file_name>``."""
-    fs, base = _open(root)
+    fs, base = locate(root)
     for batch in batches:
         for file in batch.to_pylist():
             for name in (file["folder"], file["file_name"]):
@@ -94,7 +95,7 @@ def write_files(root: str, batches: Batches) -> Batches:
 
 def move_files(root: str, destination: str, batches: Batches) -> Batches:
     """Move the file at each ``path`` to the same path under the subfolder ``destination``."""
-    fs, base = _open(root)
+    fs, base = locate(root)
     for batch in batches:
         for path in batch["path"].to_pylist():
             target = f"{base}/{destination}/{path}"

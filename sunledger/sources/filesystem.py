@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.session import session_settings
 
+_WRITE_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write zstd Parquet with microsecond UTC timestamps to a folder that must not exist yet."""
-    timestamps = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    with session_settings(rows.sparkSession, timestamps):
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
 
 
