@@ -4,13 +4,16 @@ An inverter's energy on a day is modelled as its own factor times a factor of th
 such that the model reproduces every inverter's total and every day's total. Inverters miss days,
 so there is no closed form.
 
-Inverters that report on the same days act on the day factors as one, and are pooled into a
-*cohort*. A site whose table of cohorts by days is checked to be small is then solved in one task
-by Newton's method. Any other is solved by proportional fitting, with each sweep a Spark job.
+Given the day factors, each inverter's total is simply shared out among its days. What remains is
+a convex problem in the logarithms of the day factors, which Newton's method solves for all sites
+at once. Tasks work out the gradient and the day-by-day curvature for blocks of inverters, and
+only their sum, one small system per site, is solved in one place. Inverters that report on the
+same days act as one, and are pooled into a *cohort* first.
 """
 
-import math
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,114 +23,143 @@ from pyspark.sql import functions as F
 
 from sunledger.analytics.energy import site_inverter_days
 from sunledger.functions.readings import JOULES_PER_WH
-from sunledger.operators.joins import attach, spread
-from sunledger.scratch import materialise
+from sunledger.operators.joins import attach
+from sunledger.scratch import materialise, scratch_scope
 
 # Send these functions along with each task, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_CELLS_PER_TASK = 2_000_000
+COHORTS_PER_BLOCK = 1024
 
-_SITE_DAY = ["site_id", "local_date"]
 _INVERTER = ["site_id", "serial_number"]
-_MAX_STEPS = 2000
-_NEWTON_TOLERANCE = 1e-10
-_SWEEP_TOLERANCE = 1e-5
+_SYSTEM = "site_id long, days array<int>, logs array<double>, system array<double>"
+_FIT = "site_id long, days array<int>, logs array<double>, settled boolean"
+# A site is settled once no step moves two linked days apart by more than this, or once its daily
+# totals are met as closely as doubles allow.
+_STEP_TOLERANCE = 1e-5
+_ROUNDING = 1e-13
 
 
 def expected_daily_energy(
-    readings: DataFrame, gateways: DataFrame, max_cells: int = MAX_CELLS_PER_TASK
+    readings: DataFrame, gateways: DataFrame, block_size: int = COHORTS_PER_BLOCK
 ) -> DataFrame:
     """Per site, inverter and local day with any output: its energy and the energy expected."""
     # A window over an inverter has one row per day.
     inverter = Window.partitionBy(*_INVERTER)
-    cells = materialise(
-        site_inverter_days(readings, gateways)
-        .where(F.col("joules") > 0)
-        .withColumn("energy_wh", F.col("joules") / JOULES_PER_WH)
-        .withColumn("cohort", F.bit_xor(F.xxhash64("local_date")).over(inverter))
+    with scratch_scope(readings.sparkSession) as keep:
+        cells = keep(
+            site_inverter_days(readings, gateways)
+            .where(F.col("joules") > 0)
+            .withColumn("energy_wh", F.col("joules") / JOULES_PER_WH)
+            .withColumn("day", F.unix_date("local_date"))
+            .withColumn("cohort", F.bit_xor(F.xxhash64("day")).over(inverter))
+        )
+        logs = keep(_log_day_factors(cells, block_size))
+    scale = F.sum("energy_wh").over(inverter) / F.sum("factor").over(inverter)
+    return (
+        cells.join(logs, ["site_id", "day"])
+        .withColumn("factor", F.exp(F.col("log") - F.max("log").over(inverter)))
+        .withColumn("expected_wh", F.col("factor") * scale)
+        .select(*_INVERTER, "local_date", "energy_wh", "expected_wh")
     )
-    cohorts = cells.groupBy(*_SITE_DAY, "cohort").agg(F.sum("energy_wh").alias("energy_wh"))
-    cohorts = materialise(cohorts)
-
-    n_days = F.count_distinct("local_date")
-    n_cells = F.greatest(F.count_distinct("cohort"), n_days) * n_days
-    sites = cohorts.groupBy("site_id").agg(n_cells.alias("n_cells"))
-    large = materialise(sites.where(F.col("n_cells") > max_cells))
-    factors = (
-        spread(cohorts.join(large, "site_id", "left_anti"), "site_id")
-        .groupBy("site_id")
-        .applyInArrow(_solve_site, "site_id long, local_date date, factor double")
+
+
+def _log_day_factors(cells: DataFrame, block_size: int) -> DataFrame:
+    pooled = materialise(
+        cells.groupBy("site_id", "cohort", "day").agg(F.sum("energy_wh").alias("energy"))
     )
-    if not large.isEmpty():
-        factors = factors.unionByName(_fit_by_sweeps(cohorts.join(large, "site_id", "left_semi")))
-
-    fitted = _with_expected(attach(cells, factors, _SITE_DAY), _INVERTER)
-    return fitted.select(*_INVERTER, "local_date", "energy_wh", "expected_wh")
-
-
-def _with_expected(cells: DataFrame, owner: list[str]) -> DataFrame:
-    """Share out each owner's total among its days in proportion to their factors."""
-    days = Window.partitionBy(*owner)
-    scale = F.sum("energy_wh").over(days) / F.sum("factor").over(days)
-    return cells.withColumn("expected_wh", F.col("factor") * scale)
-
-
-def _fit_by_sweeps(cohorts: DataFrame) -> DataFrame:
-    cohorts = materialise(cohorts)
-    factors = materialise(cohorts.select(*_SITE_DAY, F.lit(1.0).alias("factor")).distinct())
-    last_step = math.inf
-    for _ in range(_MAX_STEPS):
-        correction = F.sum("energy_wh") / F.sum("expected_wh")
-        swept = materialise(
-            _with_expected(cohorts.join(factors, _SITE_DAY), ["site_id", "cohort"])
-            .groupBy(*_SITE_DAY)
-            .agg((F.max("factor") * correction).alias("factor"), correction.alias("correction"))
-        )
-        factors = swept.drop("correction")
-        step = swept.agg(F.max(F.abs(F.log("correction")))).first()[0]
-        # Steps shrink geometrically, so all those still to come add up to step / (1 - ratio).
-        if step <= max(_SWEEP_TOLERANCE * (1 - step / last_step), _NEWTON_TOLERANCE):
-            return factors
-        last_step = step
-    raise ArithmeticError(f"Day factors did not settle in {_MAX_STEPS} sweeps")
-
-
-def _solve_site(cells: pa.Table) -> pa.Table:
-    cohorts, row = np.unique(cells["cohort"].to_numpy(), return_inverse=True)
-    dates, column = np.unique(cells["local_date"].to_numpy(), return_inverse=True)
-    energy = np.zeros((len(cohorts), len(dates)))
-    energy[row, column] = cells["energy_wh"].to_numpy()
-    site = pa.repeat(cells["site_id"][0], len(dates))
-    return pa.table({"site_id": site, "local_date": dates, "factor": _day_factors(energy)})
-
-
-def _day_factors(energy: np.ndarray) -> np.ndarray:
-    """Newton's method on the logarithms of the factors, halving any step that overshoots."""
-    present, cohort_totals, day_totals = energy > 0, energy.sum(axis=1), energy.sum(axis=0)
-    scale = np.sqrt(day_totals)
-
-    def fit(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = present * np.exp(logs)
-        shares = weights / weights.sum(axis=1, keepdims=True)
-        return shares, cohort_totals @ shares
-
-    def misfit(logs: np.ndarray) -> float:
-        return np.linalg.norm((fit(logs)[1] - day_totals) / scale)
-
-    logs = np.zeros(len(day_totals))
-    for _ in range(_MAX_STEPS):
-        # A proportional sweep always helps, and brings Newton's method within its range.
-        logs += np.log(day_totals / fit(logs)[1])
-        shares, fitted = fit(logs)
-        if np.abs(fitted / day_totals - 1).max() < _NEWTON_TOLERANCE:
-            return np.exp(logs)
-        curvature = np.diag(fitted) - shares.T @ (shares * cohort_totals[:, None])
-        # Factors are fixed only up to a constant, which the small diagonal term pins down.
-        system = curvature / np.outer(scale, scale) + 1e-12 * np.eye(len(scale))
-        step = np.linalg.solve(system, (day_totals - fitted) / scale) / scale
-        step /= max(1.0, np.abs(step).max() / 2)
-        before = misfit(logs)
-        trials = (logs + step / 2**halvings for halvings in range(8))
-        logs = next((trial for trial in trials if misfit(trial) < before), logs)
-    raise ArithmeticError(f"Day factors did not settle in {_MAX_STEPS} steps")
+    sizes = pooled.groupBy("site_id").agg(
+        F.ceil(F.count_distinct("cohort") / block_size).alias("n_blocks")
+    )
+    blocks = materialise(
+        attach(pooled, sizes, ["site_id"])
+        .groupBy("site_id", F.pmod("cohort", "n_blocks").alias("block"))
+        .agg(F.collect_list(F.struct("cohort", "day", "energy")).alias("cells"))
+    )
+    fits = pooled.groupBy("site_id").agg(
+        F.sort_array(F.collect_set("day")).alias("days"),
+        F.array().cast("array<double>").alias("logs"),
+        F.lit(False).alias("settled"),
+    )
+    finished = fits.limit(0)
+    while not fits.isEmpty():
+        systems = blocks.join(fits, "site_id").mapInArrow(_block_systems, _SYSTEM)
+        by_site = systems.repartition("site_id").sortWithinPartitions("site_id")
+        stepped = materialise(by_site.mapInArrow(_step_sites, _FIT))
+        finished, fits = finished.union(stepped.where("settled")), stepped.where("NOT settled")
+    factors = finished.select("site_id", F.inline(F.arrays_zip("days", "logs")))
+    return factors.toDF("site_id", "day", "log")
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _one_row(row: pa.StructScalar, logs: np.ndarray, **last: object) -> pa.RecordBatch:
+    values = {"site_id": row["site_id"], "days": row["days"], "logs": logs, **last}
+    return pa.record_batch({name: [value] for name, value in values.items()})
+
+
+def _block_systems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block and day: its links to the other days, its gradient and its energy.
+
+    Without ``logs`` yet, the system is that of a least-squares fit to the energies' logarithms,
+    which starts Newton's method close to its goal.
+    """
+    for row in _rows(batches):
+        days, logs = (row[name].values.to_numpy() for name in ("days", "logs"))
+        cohort, day, values = (field.to_numpy() for field in row["cells"].values.flatten())
+        cohorts, index = np.unique(cohort, return_inverse=True)
+        energy = np.zeros((len(cohorts), len(days)))
+        energy[index, np.searchsorted(days, day)] = values
+        present, totals = energy > 0, energy.sum(axis=1, keepdims=True)
+        if len(logs):
+            own = np.where(present, logs, -np.inf)
+            weights = np.exp(own - own.max(axis=1, keepdims=True))
+            shares = weights / weights.sum(axis=1, keepdims=True)
+            pulls = energy - totals * shares
+        else:
+            shares, own = energy / totals, np.log(np.where(present, energy, 1))
+            pulls = energy * (own - (shares * own).sum(axis=1, keepdims=True))
+        links = shares.T @ (totals * shares)
+        system = np.column_stack([links, pulls.sum(axis=0), energy.sum(axis=0)])
+        yield _one_row(row, logs, system=system.ravel())
+
+
+def _step_sites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in groupby(_rows(batches), key=lambda row: row["site_id"]):
+        system = 0
+        for row in parts:
+            system = system + row["system"].values.to_numpy()
+        system = system.reshape(len(row["days"]), -1)
+        links, gradient, totals = system[:, :-2], system[:, -2], system[:, -1]
+        logs, step = row["logs"].values.to_numpy(), _solve(links, gradient)
+        if not len(logs):
+            yield _one_row(row, step, settled=False)
+            continue
+        # Over such a step the curvature changes by at most a factor of exp(reach). Shortened like
+        # this, it therefore always improves the fit, and it is the full step near the solution.
+        reach = np.abs(step[:, None] - step)[links > 0].max(initial=0)
+        length = np.log1p(reach) / reach if reach else 1
+        is_open = reach > _STEP_TOLERANCE and (np.abs(gradient) > _ROUNDING * totals).any()
+        yield _one_row(row, logs + length * step, settled=not is_open)
+
+
+def _solve(links: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve the system whose matrix is the Laplacian of ``links``, by eliminating day after day.
+
+    Each pivot is taken as the sum of the remaining links, so nothing is subtracted and the weakest
+    link keeps its precision. The last of any set of linked days has none left, and stays at 0.
+    """
+    links, gradient, eliminated = links.copy(), gradient.copy(), []
+    for day in range(len(links)):
+        weights = np.trim_zeros(links[day, day + 1 :], "b")
+        if len(weights):
+            later, pivot = slice(day + 1, day + 1 + len(weights)), weights.sum()
+            links[later, later] += np.outer(weights / pivot, weights)
+            gradient[later] += weights / pivot * gradient[day]
+            eliminated.append((day, later, weights, pivot))
+    step = np.zeros(len(links))
+    for day, later, weights, pivot in reversed(eliminated):
+        step[day] = (gradient[day] + weights @ step[later]) / pivot
+    return step

@@ -25,10 +25,14 @@ class Saved:
 
 @dataclass(frozen=True)
 class LinearModel(Saved):
-    """A weight per feature column, and an intercept."""
+    """A weight per feature column, and an intercept.
+
+    Where no fit exists, the weights are a rule of thumb, and ``not_fitted`` says why.
+    """
 
     weights: dict[str, float]
     intercept: float = 0.0
+    not_fitted: str | None = None
 
     def value(self) -> Column:
         """The weighted sum of the feature columns."""

@@ -19,11 +19,13 @@ HISTORY_DAYS = 14
 _ENERGY_FEATURES = ["previous_wh", "counter_wh", "usual_wh", "best_wh", "site_weather_wh"]
 _RISK_FEATURES = ["error_before", "error_rate", "error_log_seconds", "site_error_rate"]
 
-# Used when there is nothing to learn from: tomorrow is like the days before.
-_UNTRAINED_ENERGY = LinearModel({"usual_wh": 1.0})
-_UNTRAINED_RISK = LinearModel({"error_before": 1.0, "error_rate": 4.0}, -3.0)
-# Fewer examples than this would fit noise.
-_MIN_EXAMPLES = 50
+# Used only where no fit exists: tomorrow is like the days before.
+_UNTRAINED_ENERGY = LinearModel({"usual_wh": 1.0}, not_fitted="no day to learn from")
+_UNTRAINED_RISK = LinearModel(
+    {"error_before": 1.0, "error_rate": 4.0}, -3.0, not_fitted="no days with and without errors"
+)
+# The penalty on the weights counts as so many examples, which keeps a fit to few days sane.
+_PRIOR_EXAMPLES = 5
 # An inverter's error rate starts out as if it had had these errors on these days.
 _PRIOR_ERRORS, _PRIOR_DAYS = 0.2, 2.0
 
@@ -77,12 +79,19 @@ def _outcomes_before(features: DataFrame, cutoff: date) -> DataFrame:
 
 
 def fit_energy_forecast(features: DataFrame, cutoff: date) -> LinearModel:
-    """Learn from the days before ``cutoff`` how to blend yesterday, the norm and the site."""
-    examples = _outcomes_before(features, cutoff)
-    if examples.count() < _MIN_EXAMPLES:
+    """Learn from the days before ``cutoff`` how to blend yesterday, the norm and the site.
+
+    What is fitted is the departure from the usual day, so the penalty pulls towards that.
+    """
+    departure = F.col("energy_wh") - F.col("usual_wh")
+    examples = _outcomes_before(features, cutoff).withColumn("departure", departure)
+    n_examples, spread = examples.agg(F.count("*"), F.stddev_pop("departure")).first()
+    if not n_examples:
         return _UNTRAINED_ENERGY
-    estimator = LinearRegression(solver="normal", regParam=1.0)
-    return fit_linear(estimator, examples, _ENERGY_FEATURES, "energy_wh")
+    estimator = LinearRegression(solver="normal", regParam=spread * _PRIOR_EXAMPLES / n_examples)
+    fitted = fit_linear(estimator, examples, _ENERGY_FEATURES, "departure")
+    usual = {"usual_wh": fitted.weights["usual_wh"] + 1}
+    return LinearModel(fitted.weights | usual, fitted.intercept)
 
 
 def forecast_energy(features: DataFrame, model: LinearModel) -> DataFrame:
@@ -104,9 +113,9 @@ def fit_fault_risk(features: DataFrame, cutoff: date) -> LinearModel:
     """Learn from the days before ``cutoff`` the log odds of conversion errors."""
     examples = _outcomes_before(features, cutoff)
     n_examples, n_errors = examples.agg(F.count("*"), F.count_if("had_error")).first()
-    if n_examples < _MIN_EXAMPLES or n_errors in (0, n_examples):
+    if n_errors in (0, n_examples):
         return _UNTRAINED_RISK
-    estimator = LogisticRegression(regParam=0.02, tol=1e-4)
+    estimator = LogisticRegression(regParam=0.02 + _PRIOR_EXAMPLES / n_examples, tol=1e-4)
     return fit_linear(estimator, examples, _RISK_FEATURES, "had_error")
 
 

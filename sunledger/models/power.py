@@ -9,7 +9,7 @@ from sunledger.models.linear import LinearModel, fit_linear, rmse
 from sunledger.schema import KEY
 
 # Used when there is nothing to learn from: a typical conversion efficiency.
-_UNTRAINED = LinearModel({"dc_watts": 0.96})
+_UNTRAINED = LinearModel({"dc_watts": 0.96}, not_fitted="no reading with a power to learn from")
 # The response may bend at these DC powers, since inverters cap their output.
 _KNEES = (200, 250, 300, 350, 400)
 

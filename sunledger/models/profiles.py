@@ -1,5 +1,6 @@
 """Clustering inverters by the shape of their day, which reveals orientation and shading."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -57,12 +58,35 @@ class ProfileClusters(Saved):
         return nearest.select("serial_number", "nearest.cluster_no", "nearest.distance")
 
 
-def fit_profile_clusters(profiles: DataFrame, k: int = 4, n_starts: int = 3) -> ProfileClusters:
-    """The best of several k-means runs, each continued until no inverter changes its cluster."""
+def fit_profile_clusters(
+    profiles: DataFrame, k: int = 4, n_starts: int = 3, trial_steps: int = 30
+) -> ProfileClusters:
+    """The best of several short k-means runs, continued until no inverter changes its cluster.
+
+    Each step lowers the sum of squares, so that point is always reached, and the means are then
+    exactly those of their members.
+    """
     if profiles.isEmpty():
         return ProfileClusters([])
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    fits = (KMeans(k=k, seed=seed, tol=1e-12, maxIter=300).fit(vectors) for seed in range(n_starts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    means = sorted(best.clusterCenters(), key=lambda mean: mean @ list(HOURS))
-    return ProfileClusters([mean.tolist() for mean in means])
+    trials = (KMeans(k=k, seed=seed, tol=1e-12, maxIter=trial_steps) for seed in range(n_starts))
+    best = min((trial.fit(vectors) for trial in trials), key=lambda fit: fit.summary.trainingCost)
+    clusters, cost = ProfileClusters([mean.tolist() for mean in best.clusterCenters()]), math.inf
+    while True:
+        recentred, new_cost = _recentred(clusters, profiles)
+        if new_cost >= cost:
+            return clusters
+        clusters, cost = recentred, new_cost
+
+
+def _recentred(clusters: ProfileClusters, profiles: DataFrame) -> tuple[ProfileClusters, float]:
+    """The means of each cluster's members, and their sum of squares about the present means."""
+    mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
+    rows = (
+        profiles.withColumn("nearest", clusters.nearest())
+        .groupBy("nearest.cluster_no")
+        .agg(mean.alias("mean"), F.sum(F.pow("nearest.distance", 2)).alias("cost"))
+        .collect()
+    )
+    means = sorted((row.mean for row in rows), key=lambda shares: math.sumprod(shares, HOURS))
+    return ProfileClusters(means), math.fsum(row.cost for row in rows)

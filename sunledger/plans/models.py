@@ -1,90 +1,119 @@
 """Plans that fit a model, save it, and score the snapshot with the saved copy.
 
 Predictive models learn from what came before a cutoff and are scored on what came after. Their
-error there is logged and saved beside the model.
+error there is logged and saved beside the model. Given a ``model_path`` that holds a model
+already, a plan scores with that one and fits nothing.
 """
 
 import json
 import logging
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import instant
 from sunledger.models import anomalies, expected_energy, next_day, power, profiles
-from sunledger.models.linear import Saved
-from sunledger.plans.snapshot import Sandbox, read_tables
-from sunledger.scratch import materialise
+from sunledger.models.linear import LinearModel, Saved
+from sunledger.plans.snapshot import read_table, read_tables
+from sunledger.scratch import materialise, new_folder
 from sunledger.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
 CUTOFF = datetime(2026, 1, 29, tzinfo=UTC)
-CUTOFF_DATE = CUTOFF.date()
 N_SCORED_DAYS = 2
 
 
-def _saved[Model: Saved](box: Sandbox, model: Model) -> Model:
-    model.save(box.spark, box.path("model.json"))
-    return model.load(box.spark, box.path("model.json"))
+class _ModelFolder:
+    """Where a plan keeps its model and the model's latest error; by default a new folder."""
 
+    def __init__(self, spark: SparkSession, path: str | None):
+        self._spark, self._path = spark, path or new_folder(spark, "model")
+        self._fs = FileSystem(spark, self._path)
 
-def _report(box: Sandbox, quality: dict) -> None:
-    log.info("Model in %s: %s", box.root, quality)
-    FileSystem(box.spark, box.root).write_text(box.path("quality.json"), json.dumps(quality))
+    def model[Model: Saved](self, kind: type[Model], fit: Callable[[], Model]) -> Model:
+        """The saved model, which is fitted first if there is none."""
+        file = f"{self._path}/model.json"
+        if not self._fs.exists(file):
+            fit().save(self._spark, file)
+        return kind.load(self._spark, file)
 
+    def report(self, quality: dict) -> None:
+        log.info("Model in %s: %s", self._path, quality)
+        self._fs.write_text(f"{self._path}/quality.json", json.dumps(quality), overwrite=True)
 
-def _scored_days(features: DataFrame, cutoff: date) -> DataFrame:
-    in_range = F.col("local_date").between(cutoff, cutoff + timedelta(N_SCORED_DAYS - 1))
+
+def _readings_and_gateways(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "reading_archive", "gateways")
+
+
+def _scored_days(features: DataFrame, cutoff: datetime) -> DataFrame:
+    first_day = cutoff.date()
+    in_range = F.col("local_date").between(first_day, first_day + timedelta(N_SCORED_DAYS - 1))
     return features.where(in_range & F.col("energy_wh").isNotNull())
 
 
-def power_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def power_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """The true and the predicted AC power of each reading from the cutoff on."""
-    box = Sandbox(spark, data_dir)
-    readings, earlier = box.table("reading_archive"), F.col("period_end_time") < instant(cutoff)
-    model = _saved(box, power.fit_power_model(readings.where(earlier)))
+    folder = _ModelFolder(spark, model_path)
+    readings = read_table(spark, data_dir, "reading_archive")
+    earlier = F.col("period_end_time") < instant(cutoff)
+    model = folder.model(LinearModel, lambda: power.fit_power_model(readings.where(earlier)))
     scored = power.predict_power(readings.where(~earlier), model)
-    _report(box, power.power_error(scored).first().asDict())
+    folder.report(power.power_error(scored).first().asDict())
     return scored
 
 
-def energy_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DATE) -> DataFrame:
+def energy_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """Each inverter's forecast and true energy on the two days from the cutoff."""
-    box = Sandbox(spark, data_dir)
-    features = next_day.next_day_features(box.table("reading_archive"), box.table("gateways"))
-    model = _saved(box, next_day.fit_energy_forecast(features, cutoff))
+    folder = _ModelFolder(spark, model_path)
+    features = next_day.next_day_features(*_readings_and_gateways(spark, data_dir))
+    model = folder.model(LinearModel, lambda: next_day.fit_energy_forecast(features, cutoff.date()))
     forecasts = next_day.forecast_energy(_scored_days(features, cutoff), model)
-    _report(box, next_day.forecast_error(forecasts).first().asDict())
+    folder.report(next_day.forecast_error(forecasts).first().asDict())
     return forecasts
 
 
-def fault_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DATE) -> DataFrame:
+def fault_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """Each inverter's risk of conversion errors on the two days from the cutoff."""
-    box = Sandbox(spark, data_dir)
-    features = next_day.next_day_features(box.table("reading_archive"), box.table("gateways"))
-    model = _saved(box, next_day.fit_fault_risk(features, cutoff))
+    folder = _ModelFolder(spark, model_path)
+    features = next_day.next_day_features(*_readings_and_gateways(spark, data_dir))
+    model = folder.model(LinearModel, lambda: next_day.fit_fault_risk(features, cutoff.date()))
     scored = next_day.score_fault_risk(_scored_days(features, cutoff), model)
-    _report(box, {"area_under_roc": next_day.risk_auc(scored)})
+    folder.report({"area_under_roc": next_day.risk_auc(scored)})
     return scored
 
 
-def profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_clusters(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Inverters in four clusters by the shape of their day."""
-    box = Sandbox(spark, data_dir)
-    shapes = materialise(profiles.day_profiles(box.table("reading_archive"), box.table("gateways")))
-    return _saved(box, profiles.fit_profile_clusters(shapes)).assign(shapes)
+    shapes = materialise(profiles.day_profiles(*_readings_and_gateways(spark, data_dir)))
+    model = _ModelFolder(spark, model_path).model(
+        profiles.ProfileClusters, lambda: profiles.fit_profile_clusters(shapes)
+    )
+    return model.assign(shapes)
 
 
-def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_anomaly_scores(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """How unusual each reading's combination of measurements is."""
-    box = Sandbox(spark, data_dir)
-    readings = box.table("reading_archive")
-    return _saved(box, anomalies.fit_anomaly_model(readings)).score(readings)
+    readings = read_table(spark, data_dir, "reading_archive")
+    model = _ModelFolder(spark, model_path).model(
+        anomalies.AnomalyModel, lambda: anomalies.fit_anomaly_model(readings)
+    )
+    return model.score(readings)
 
 
 def expected_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inverter's daily energy beside what its quality and its site's weather explain."""
-    tables = read_tables(spark, data_dir, "reading_archive", "gateways")
-    return expected_energy.expected_daily_energy(*tables)
+    return expected_energy.expected_daily_energy(*_readings_and_gateways(spark, data_dir))

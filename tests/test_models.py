@@ -1,5 +1,6 @@
 """The models are accurate on held-out data and learn nothing from it."""
 
+import json
 import random
 from datetime import date
 
@@ -64,10 +65,10 @@ def test_fault_risk_ranks_days_with_errors_higher(spark, snapshot):
 def test_features_of_a_day_do_not_change_when_it_and_later_days_are_removed(spark, snapshot):
     readings, gateways = read_tables(spark, snapshot, "reading_archive", "gateways")
     day = F.col("local_date")
-    past = with_local_time(readings, gateways).where(day < models.CUTOFF_DATE)
+    past = with_local_time(readings, gateways).where(day < models.CUTOFF.date())
     with_future, without = (
         next_day.next_day_features(rows, gateways)
-        .where(day == models.CUTOFF_DATE)
+        .where(day == models.CUTOFF.date())
         .drop("energy_wh", "had_error")
         .toArrow()
         for rows in (readings, past)
@@ -125,7 +126,7 @@ def test_models_cope_with_too_little_data(spark):
     shapes = profiles.day_profiles(collinear, gateways)
     assert profiles.fit_profile_clusters(shapes).assign(shapes).isEmpty()
     features = next_day.next_day_features(collinear, gateways)
-    model = next_day.fit_fault_risk(features, models.CUTOFF_DATE)
+    model = next_day.fit_fault_risk(features, models.CUTOFF.date())
     assert 0 < next_day.score_fault_risk(features, model).first().risk < 1
 
 
@@ -152,18 +153,48 @@ def test_expected_energy_is_exact_on_a_long_weak_chain(spark):
     np.testing.assert_allclose(cells.expected_wh, cells.energy_wh, rtol=1e-2)
 
 
-def test_a_site_too_large_for_one_task_gets_the_same_fit(spark):
+def test_expected_energy_settles_on_a_year_of_week_long_histories_in_any_blocks(spark):
     rng = random.Random(10)
     rows = [
-        reading(str(n), NOON + DAY * day, rng.randrange(10**6, 10**7), site_id=n // 12)
-        for n in range(13)
-        for day in range(6)
-        if n % 7 != day
+        reading(str(n), NOON + DAY * (3 * n + day), rng.randrange(10**5, 10**7), site_id=n // 122)
+        for n in range(123)
+        for day in range(7)
     ]
     inputs = frame(spark, rows, FLEET_READINGS), frame(spark, [], GATEWAYS)
-    local, swept = (
-        as_pandas(expected_daily_energy(*inputs, limit).orderBy("serial_number", "local_date"))
-        for limit in (1000, 30)
+    whole, in_blocks = (
+        as_pandas(expected_daily_energy(*inputs, size).orderBy("serial_number", "local_date"))
+        for size in (1000, 10)
     )
-    assert_totals_are_reproduced(swept)
-    np.testing.assert_allclose(swept.expected_wh, local.expected_wh, rtol=1e-4)
+    assert_totals_are_reproduced(in_blocks)
+    np.testing.assert_allclose(in_blocks.expected_wh, whole.expected_wh, rtol=1e-6)
+
+
+@pytest.mark.parametrize("n_days", [1, 2, 6])
+def test_next_day_models_fit_whatever_examples_exist(spark, n_days):
+    rows = [
+        reading(end=NOON - DAY * (9 + n), joules=360_000, power_conversion_error_seconds=n % 2)
+        for n in range(n_days)
+    ]
+    inputs = frame(spark, rows, FLEET_READINGS), frame(spark, [], GATEWAYS)
+    features = next_day.next_day_features(*inputs)
+    energy = next_day.fit_energy_forecast(features, models.CUTOFF.date())
+    risk = next_day.fit_fault_risk(features, models.CUTOFF.date())
+    assert (bool(energy.not_fitted), bool(risk.not_fitted)) == (n_days < 2, n_days < 3)
+    forecast = next_day.forecast_energy(features, energy).first().forecast_wh
+    assert forecast == pytest.approx(10 if energy.not_fitted else 100)
+
+
+def test_clusters_reach_their_fixed_point_however_short_the_trials(spark):
+    shapes = np.random.default_rng(3).random((40, 24))
+    rows = [{"serial_number": f"{n:02}", "profile": list(each)} for n, each in enumerate(shapes)]
+    table = frame(spark, rows, "serial_number string, profile array<double>")
+    model = profiles.fit_profile_clusters(table, n_starts=1, trial_steps=0)
+    clusters = np.array([row[1] for row in rows_of(model.assign(table))])
+    np.testing.assert_allclose(model.means, [shapes[clusters == n].mean(axis=0) for n in range(4)])
+
+
+def test_a_saved_model_scores_without_being_fitted_again(spark, awkward, tmp_path):
+    (tmp_path / "model.json").write_text(json.dumps({"weights": {}, "intercept": 7.0}))
+    scored = models.power_model(spark, awkward, model_path=str(tmp_path))
+    assert set(rows_of(scored, "predicted_watts")) == {(7.0,)}
+    assert json.loads((tmp_path / "quality.json").read_text())["rmse"] > 0
