@@ -34,9 +34,11 @@ _CEILING_RATIO = 0.995
 
 @dataclass(frozen=True)
 class Thresholds:
-    """How strong each mark has to be to count as a finding."""
+    """How large a loss has to be to matter, and how strong each mark to count as a finding."""
 
+    # A yield below this share of the peers' is a loss; with a cause, the second is enough.
     relative_yield: float = 0.9
+    explained_yield: float = 0.95
     error_share: float = 0.05
     dead_share: float = 0.1
     dip_depth: float = 0.2
@@ -44,6 +46,7 @@ class Thresholds:
     decline_fit: float = 0.6
     decline_days: int = 5
     hourly_tilt: float = 0.05
+    tilt_fit: float = 0.6
     ceiling_share: float = 0.1
 
 
@@ -55,9 +58,9 @@ def diagnose_inverter_faults(
 ) -> DataFrame:
     """One row per site and inverter: the evidence, all ``findings``, and one ``diagnosis``.
 
-    The diagnosis is the first finding in the order above, which puts first what can be fixed.
-    Without a finding it is ``unexplained`` if the yield is low, ``healthy`` if not, and
-    ``no_peers`` if the site is too small to tell.
+    Only an inverter with a measured loss is ``underperforming``. Its diagnosis is the first
+    finding in the order above, which puts first what can be fixed, or else ``unexplained``. Any
+    other is ``healthy`` whatever its findings, or ``no_peers`` if the site is too small to tell.
     """
     usable = readings.where(has_power() & ~clock_unset())
     hours = (
@@ -79,12 +82,15 @@ def diagnose_inverter_faults(
         | (F.col("dead_share") >= limits.dead_share),
         "shading": F.col("dip_depth") >= limits.dip_depth,
         "soiling": steady & (F.col("daily_trend") <= -limits.daily_decline),
-        "orientation": F.abs("hourly_tilt") >= limits.hourly_tilt,
+        "orientation": (F.abs("hourly_tilt") >= limits.hourly_tilt)
+        & (F.col("tilt_fit") >= limits.tilt_fit),
         "clipping": F.col("ceiling_share") >= limits.ceiling_share,
     }
-    low = F.col("relative_yield") < limits.relative_yield
-    otherwise = F.when(low, "unexplained").when(~low, "healthy").otherwise("no_peers")
-    diagnosis = F.coalesce(*[F.when(found, name) for name, found in findings.items()], otherwise)
+    cause = F.coalesce(*[F.when(found, name) for name, found in findings.items()])
+    enough = F.when(cause.isNull(), limits.relative_yield).otherwise(limits.explained_yield)
+    low = F.col("relative_yield") < enough
+    named = F.coalesce(cause, F.lit("unexplained"))
+    diagnosis = F.when(low, named).when(~low, "healthy").otherwise("no_peers")
     return evidence.select(
         *_INVERTER,
         low.alias("underperforming"),
@@ -137,6 +143,7 @@ def _shape_of_day(hours: DataFrame) -> DataFrame:
             F.max("dip").alias("dip_depth"),
             F.max_by(F.when(F.col("dip") > 0, F.col("local_hour")), "dip").alias("dip_hour"),
             F.when(F.count("*") >= 4, tilt).alias("hourly_tilt"),
+            F.regr_r2("ratio", "local_hour").alias("tilt_fit"),
         )
     )
 

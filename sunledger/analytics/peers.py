@@ -122,9 +122,19 @@ def _correlations(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     varies_a, varies_b = (np.nanmax(m, axis=1) > np.nanmin(m, axis=1) for m in (a, b))
     eligible = (n >= MIN_SHARED_HOURS) & varies_a[:, None] & varies_b
     r = np.where(eligible, np.clip(r, -1, 1), -np.inf)
-    # Where the shared hours hardly vary, the sums cancel out; those pairs are done one by one.
+    # Where the shared hours hardly vary, the sums cancel out; those pairs are centred on their own.
     delicate = eligible & ((var_x <= 1e-4 * sum_xx) | (var_y <= 1e-4 * sum_yy))
-    for i, j in zip(*np.nonzero(delicate)):
-        pair = np.stack([a[i], b[j]])[:, np.isfinite(a[i] + b[j])]
-        r[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else -np.inf
+    for row in np.flatnonzero(delicate.any(axis=1)):
+        r[row, delicate[row]] = _careful_correlations(a[row], b[delicate[row]])
     return n, r
+
+
+def _careful_correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Pearson's r of one series with each of several, about the means of their shared hours."""
+    shared = np.isfinite(one + others)
+    sides = np.where(shared, one, np.nan), np.where(shared, others, np.nan)
+    varies = np.all([np.nanmax(side, axis=1) > np.nanmin(side, axis=1) for side in sides], axis=0)
+    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in sides)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        r = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return np.where(varies, np.clip(r, -1, 1), -np.inf)

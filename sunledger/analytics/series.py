@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sunledger.analytics.energy import QUARTER_HOUR, with_local_time
-from sunledger.functions.readings import JOULES_PER_WH, has_power, period_start, seconds, watts
+from sunledger.functions.readings import JOULES_PER_WH, has_power, period_start, watts
 from sunledger.functions.times import (
     HOUR,
     MINUTE,
+    SECOND,
     elapsed,
     floor_div,
     floor_time,
@@ -21,20 +22,19 @@ _SERIAL, _END = KEY
 
 def inverter_power_series(readings: DataFrame) -> DataFrame:
     """The power of each reading, its mean over the trailing hour, and its rate of change."""
+    summed = "joules_produced", "period_duration"
 
     def trailing(series: WindowSpec) -> dict[str, Column]:
         step = elapsed(F.lag(_END).over(series), _END)
         change = F.col("watts") - F.lag("watts").over(series)
-        joules, duration = (sliding_sum(n, series, HOUR) for n in ("joules_produced", "seconds"))
+        joules, micros = (sliding_sum(name, series, HOUR).cast("double") for name in summed)
         return {
-            "watts_1h": joules / duration,
+            "watts_1h": joules / (micros / SECOND),
             "ramp_watts_per_minute": F.when(step <= HOUR, change / (step / MINUTE)),
         }
 
-    points = readings.where(has_power()).select(
-        *KEY, watts().alias("watts"), "joules_produced", seconds().alias("seconds")
-    )
-    return with_lookback(points, [_SERIAL], _END, HOUR, trailing).drop("joules_produced", "seconds")
+    points = readings.where(has_power()).select(*KEY, watts().alias("watts"), *summed)
+    return with_lookback(points, [_SERIAL], _END, HOUR, trailing).drop(*summed)
 
 
 def chart_downsample(readings: DataFrame, width: int = 6 * HOUR) -> DataFrame:

@@ -65,20 +65,19 @@ def inverters_between(sketches: DataFrame, first: date, last: date) -> DataFrame
 
 
 def approx_distinct_readings(polls: DataFrame) -> DataFrame:
-    """Per site, the inverter rows in a backlog of polls and about how many readings they are."""
-    responses = polls.groupBy("site_id", "body").agg(F.count("*").alias("n_polls"))
-    devices = (
-        split_payloads(responses)
-        .withColumn("device", F.explode_outer(F.map_values("devices")))
-        .groupBy("site_id", "device")
-        .agg(F.sum("n_polls").alias("n_polls"))
+    """Per site, the inverter rows in a backlog of polls and about how many readings they are.
+
+    Polls are parsed where they are read, for three fields, and only sketches are shuffled.
+    """
+    devices = split_payloads(polls.select("site_id", "body")).select(
+        "site_id", F.explode_outer(F.map_values("devices")).alias("device")
     )
     return (
         explode_channels(only_inverters(parse_devices(devices, IDENTITY_FIELDS)), [CREATED_FIELD])
         .dropna(subset=REPORT_KEY)
         .groupBy("site_id")
         .agg(
-            F.sum("n_polls").alias("n_copies"),
+            F.count("*").alias("n_copies"),
             F.hll_sketch_estimate(_distinct_sketch(*REPORT_KEY)).alias("n_readings"),
         )
     )

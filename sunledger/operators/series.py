@@ -56,13 +56,14 @@ def with_lookback(
 
 
 def sliding_sum(column: str, window: WindowSpec, length: int) -> Column:
-    """The sum over a row and those less than ``length`` before it.
+    """The exact sum of an integer column over a row and those less than ``length`` before it.
 
     Spark adds up a sliding frame anew for every row, which is quadratic on a dense series. The
-    difference of two running sums is linear.
+    difference of two running sums is linear. These are decimals, which neither round nor overflow.
     """
+    total = F.sum(F.col(column).cast("decimal(20,0)"))
     up_to_now, expired = (window.rangeBetween(Window.unboundedPreceding, n) for n in (0, -length))
-    return F.sum(column).over(up_to_now) - F.zeroifnull(F.sum(column).over(expired))
+    return total.over(up_to_now) - F.zeroifnull(total.over(expired))
 
 
 def with_neighbour(
@@ -227,19 +228,25 @@ def _with_period_start(spans: DataFrame, partition: list[str], gap: int) -> Data
 
 
 def merge_periods(
-    spans: DataFrame, keys: list[str], sums: Sequence[str], gap: int = 0, width: int = DAY
+    spans: DataFrame,
+    keys: list[str],
+    sums: Sequence[str],
+    gap: int = 0,
+    width: int = DAY,
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
-    """Chain spans that lie at most ``gap`` apart into one row each, adding up their ``sums``.
+    """Chain spans that lie at most ``gap`` apart into one row each, with ``sums`` and ``peaks``.
 
     Spans run from ``start_time`` to ``end_time``. Only the disjoint chains of each bucket meet
     across buckets, and the gap limits their number.
     """
+    totals = [*(F.sum(n).alias(n) for n in sums), *(F.max(n).alias(n) for n in peaks)]
 
     def chain(rows: DataFrame, partition: list[str]) -> DataFrame:
         return (
             _with_period_start(rows, partition, gap)
             .groupBy(*partition, F.col("period_start").alias("start_time"))
-            .agg(F.max("end_time").alias("end_time"), *[F.sum(name).alias(name) for name in sums])
+            .agg(F.max("end_time").alias("end_time"), *totals)
         )
 
     return chain(chain(_bucketed(spans, keys, "start_time", width), [*keys, "_bucket"]), keys)

@@ -159,3 +159,33 @@ def test_every_inverter_with_power_gets_one_diagnosis(spark, tables, archived):
     found = analytics.diagnose_inverter_faults(spark, tables).dropna(subset="diagnosis")
     inverters = sorted(set(zip(usable.site_id, usable.serial_number)))
     assert rows_of(found, "site_id", "serial_number") == inverters
+
+
+def test_noisy_healthy_inverters_are_seldom_given_a_fault(spark):
+    rng, rows = random.Random(12), []
+    peaks = [rng.uniform(80, 300) for _ in range(7)]
+    for serial in range(100):
+        quality, tilt = rng.gauss(1, 0.02), rng.gauss(0, 0.03)
+        for day, peak in enumerate(peaks):
+            for hour in (6 + quarter / 4 for quarter in range(1, 48) if rng.random() < 0.9):
+                sun = peak * math.sin((hour - 6) / 12 * math.pi) * (1 + tilt * (hour - 12))
+                joules = round(sun * quality * rng.uniform(0.7, 1.3) * 900)
+                rows.append(reading(str(serial), NOON + day * DAY + (hour - 12) * HOUR, joules))
+
+    found = diagnose_inverter_faults(frame(spark, rows, FLEET_READINGS), frame(spark, [], GATEWAYS))
+
+    assert found.where("findings != ''").count() > 2
+    assert found.where("diagnosis != 'healthy'").count() <= 2
+
+
+def test_only_an_inverter_with_a_loss_has_a_fault(spark, snapshot):
+    found = analytics.diagnose_inverter_faults(spark, snapshot).dropna(subset="relative_yield")
+    for diagnosis, low, share in rows_of(found, "diagnosis", "underperforming", "relative_yield"):
+        assert (diagnosis != "healthy") == low and (share < 0.95 or not low)
+
+
+@pytest.mark.parametrize("long_seconds", [2**31 - 1, 10**12])
+def test_a_very_long_period_does_not_blur_later_trailing_means(spark, long_seconds):
+    rows = [reading(seconds=long_seconds), reading(end=NOON + 2 * HOUR, joules=3, seconds=1e-6)]
+    series = inverter_power_series(frame(spark, rows, FLEET_READINGS))
+    assert rows_of(series, "watts_1h") == [(100 / long_seconds,), (3_000_000,)]
