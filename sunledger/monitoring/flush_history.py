@@ -7,23 +7,19 @@ summarised as a table from way in to way out, then the tables of a gateway are c
 each day, now knowing its way in, is cut on its own.
 """
 
-import sys
-from bisect import bisect_left
-
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import DAY, MINUTE, time_bucket
+from sunledger.functions.values import computed_once, let
 from sunledger.monitoring.buffers import flush_interval
 from sunledger.scratch import materialise
 
-# Send these functions along with each task, so that executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DAY_KEY = ["gateway_id", "day"]
-_WAYS = "struct<head: array<bigint>, exits: array<struct<n_opened: bigint, open: bigint>>>"
-_ENTRIES = "array<struct<day: bigint, n_carried: int, n_batches: bigint>>"
+_CHAIN = """struct<
+    entries: array<struct<day: bigint, n_carried: int, n_batches: bigint>>,
+    n_batches: bigint, open_since: bigint
+>"""
 
 
 def flush_batches(polls: DataFrame, gateways: DataFrame, width: int = DAY) -> DataFrame:
@@ -34,25 +30,26 @@ def flush_batches(polls: DataFrame, gateways: DataFrame, width: int = DAY) -> Da
         .agg(F.count_distinct("source_file").alias("n_polls"))
     )
     moment = F.struct(F.unix_micros("poll_time").alias("time"), "n_polls")
-    days = materialise(
+    days = computed_once(
         moments.groupBy("gateway_id", time_bucket("poll_time", width).alias("day"))
         .agg(F.sort_array(F.collect_list(moment)).alias("moments"))
-        .join(gateways, "gateway_id", "left")
-        .select(*_DAY_KEY, "moments.time", "moments.n_polls", _closing_distance().alias("reach"))
+        .join(gateways, "gateway_id", "left"),
+        time=F.col("moments.time"),
+        reach=_closing_distance(),
+    )
+    # For a batch that opens at each time, the index after its last. An open one is past the end.
+    stops = F.transform("time", lambda time: _n_before(F.col("time"), time + F.col("reach")) + 1)
+    days = materialise(
+        days.select(*_DAY_KEY, "time", "moments.n_polls", "reach", stops.alias("stops"))
     )
 
-    ways = F.udf(_ways_through, _WAYS, useArrow=True)("time", "reach")
-    chain = F.udf(_chain_days, _ENTRIES, useArrow=True)
     entries = (
-        days.select("gateway_id", "reach", F.struct("day", ways.alias("ways")).alias("summary"))
-        .groupBy("gateway_id", "reach")
-        .agg(F.collect_list("summary").alias("summaries"))
-        .select("gateway_id", F.inline(chain("summaries", "reach")))
+        days.groupBy("gateway_id", "reach")
+        .agg(F.sort_array(F.collect_list(_ways_through())).alias("summaries"))
+        .select("gateway_id", F.inline(_chain_days(F.col("summaries"))))
     )
-
-    cut = F.udf(_cut_day, "array<struct<start: int, stop: int>>", useArrow=True)
     pieces = days.join(entries, _DAY_KEY).select(
-        "*", F.posexplode_outer(cut("time", "reach", "n_carried")).alias("piece_no", "piece")
+        "*", F.posexplode_outer(_cut_day(F.col("n_carried"))).alias("piece_no", "piece")
     )
     start, stop, size = F.col("piece.start"), F.col("piece.stop"), F.size("time")
     counts = F.slice("n_polls", start + 1, stop - start)
@@ -75,32 +72,84 @@ def _closing_distance() -> Column:
     return F.greatest(minutes * MINUTE + MINUTE // 2 + half_rounds_down, F.lit(1))
 
 
-def _cut_day(times: list[int], reach: int, n_carried: int) -> list[tuple[int, int]]:
-    """Index ranges of a day's batches, the carried one first. An open one stops past the end."""
-    pieces = [(0, n_carried)]
-    while (start := pieces[-1][1]) < len(times):
-        pieces.append((start, bisect_left(times, times[start] + reach, start) + 1))
-    return pieces
+def _n_before(times: Column, limit: Column) -> Column:
+    """How many of some ascending times are before a limit, by binary search."""
+
+    def advance(n: Column, exponent: Column) -> Column:
+        further = n + F.call_function("shiftleft", F.lit(1), exponent)
+        return F.when(F.get(times, further - 1) < limit, further).otherwise(n)
+
+    highest = F.ceil(F.log2(F.size(times) + 1)).cast("int")
+    return F.aggregate(F.sequence(highest, F.lit(0)), F.lit(0), advance)
+
+
+def _piece(start: Column, stop: Column, n_opened: Column) -> Column:
+    """A batch's range of indices in a day, and the number of batches opened that day so far."""
+    return F.struct(start.alias("start"), stop.alias("stop"), n_opened.alias("n_opened"))
+
 
+def _following(piece: Column) -> Column:
+    """The day's next batch; null after its last."""
+    start = piece["stop"]
+    following = _piece(start, F.get("stops", start), piece["n_opened"] + 1)
+    return F.when(start < F.size("time"), following)
 
-def _ways_through(times: list[int], reach: int) -> tuple[list[int], list[tuple]]:
+
+def _turns() -> Column:
+    """An element for each batch that can open in a day."""
+    span = F.element_at("time", -1) - F.element_at("time", 1)
+    most = F.least(F.call_function("div", span, F.col("reach")) + 1, F.size("time"))
+    return F.array_repeat(F.lit(0), most.cast("int"))
+
+
+def _cut_day(n_carried: Column) -> Column:
+    """A day's batches, the carried one first."""
+
+    def extend(pieces: Column, _: Column) -> Column:
+        following = _following(F.element_at(pieces, -1))
+        return F.when(following.isNull(), pieces).otherwise(F.array_append(pieces, following))
+
+    return F.aggregate(_turns(), F.array(_piece(F.lit(0), n_carried, F.lit(0))), extend)
+
+
+def _ways_through() -> Column:
     """A day's first interval and, for each number of times carried into it, how the day ends."""
-    head = times[: bisect_left(times, times[0] + reach)]
-    exits = []
-    for n_carried in range(min(len(head) + 1, len(times)) + 1):
-        pieces = _cut_day(times, reach, n_carried)
-        start, stop = pieces[-1]
-        exits.append((len(pieces) - 1, times[start] if stop > len(times) else None))
-    return head, exits
 
+    def way_out(n_carried: Column) -> Column:
+        return F.aggregate(
+            _turns(),
+            _piece(F.lit(0), n_carried, F.lit(0)),
+            lambda piece, _: F.coalesce(_following(piece), piece),
+            lambda last: F.struct(
+                last["n_opened"].alias("n_opened"),
+                F.when(last["stop"] > F.size("time"), F.get("time", last["start"])).alias("open"),
+            ),
+        )
+
+    first_stop = F.col("stops")[0]
+    exits = F.transform(F.sequence(F.lit(0), F.least(first_stop, F.size("time"))), way_out)
+    return F.struct("day", F.slice("time", 1, first_stop - 1).alias("head"), exits.alias("exits"))
 
-def _chain_days(summaries: list, reach: int) -> list[tuple[int, int, int]]:
+
+def _chain_days(summaries: Column) -> Column:
     """For each day, how many times the carried batch takes, and how many batches came before."""
-    entries, n_batches, open_since = [], 0, None
-    for day, (head, exits) in sorted(summaries, key=lambda summary: summary[0]):
-        n_carried = 0 if open_since is None else bisect_left(head, open_since + reach) + 1
-        entries.append((day, n_carried, n_batches))
-        if n_carried < len(exits):
-            n_opened, open_since = exits[n_carried]
-            n_batches += n_opened
-    return entries
+
+    def enter(chain: Column, day: Column) -> Column:
+        def through(n_carried: Column) -> Column:
+            way_out = F.get(day["exits"], n_carried)
+            entry = F.struct(
+                day["day"].alias("day"),
+                n_carried.alias("n_carried"),
+                chain["n_batches"].alias("n_batches"),
+            )
+            return F.struct(
+                F.array_append(chain["entries"], entry),
+                chain["n_batches"] + F.coalesce(way_out["n_opened"], F.lit(0)),
+                F.when(way_out.isNull(), chain["open_since"]).otherwise(way_out["open"]),
+            ).cast(_CHAIN)
+
+        closing = _n_before(day["head"], chain["open_since"] + F.col("reach")) + 1
+        return let(F.when(chain["open_since"].isNull(), 0).otherwise(closing), through)
+
+    outset = F.struct(F.array(), F.lit(0), F.lit(None)).cast(_CHAIN)
+    return F.aggregate(summaries, outset, enter)["entries"]

@@ -11,6 +11,7 @@ they are split into devices, and equal devices again before their fields are rea
 carries the list of ``polls`` that it stands for, so nothing is lost.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,8 @@ Fields = Sequence[JsonField]
 
 _SOURCE = ["gateway_id", "site_id", "group"]
 _LARGE_BODY_BYTES = 32 * 1024
-_END_MARK = "end of response"
+# Drawn afresh by each process, so that no response can contain it.
+_END_MARK = uuid.uuid4().hex
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # ``from_json`` holds numbers and booleans to their type, but reads any value as a string.
 _PARSED_AS = {"BIGINT": T.LongType(), "BOOLEAN": T.BooleanType(), "STRING": T.VariantType()}

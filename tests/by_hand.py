@@ -6,10 +6,24 @@ import re
 import zlib
 from decimal import Decimal
 
-from sunledger.schema import EPOCH_SECONDS, INT32, RANGES, READING_FIELDS
 from tests.builders import at
 
-_LIMITS = RANGES | {"period_end_time": EPOCH_SECONDS, "period_duration": INT32}
+# Where each reading column comes from within a channel, and the limits of its source.
+_SOURCES = {
+    "period_end_time": ("lastReading.endDate", 0, 253_402_300_799),
+    "period_duration": ("lastReading.duration", -2_147_483_648, 2_147_483_647),
+    "joules_produced": ("lastReading.joulesProduced", 0, 4_294_967_295),
+    "ac_voltage_mv": ("lastReading.acVoltageINmV", 0, 4_294_967_295),
+    "ac_current_ma": ("lastReading.acCurrentInmA", 0, 4_294_967_295),
+    "dc_voltage_mv": ("lastReading.dcVoltageINmV", 0, 4_294_967_295),
+    "dc_current_ma": ("lastReading.dcCurrentINmA", 0, 4_294_967_295),
+    "ac_frequency_mhz": ("lastReading.acFrequencyINmHz", 0, 4_294_967_295),
+    "inverter_temperature_celsius": ("lastReading.channelTemp", -128, 127),
+    "power_conversion_error_seconds": ("lastReading.pwrConvErrSecs", -(2**31), 2**31 - 1),
+    "power_conversion_max_error_cycles": ("lastReading.pwrConvMaxErrCycles", -(2**31), 2**31 - 1),
+    "flags": ("lastReading.flags_hex", None, None),
+    "watt_hours_today": ("wattHours.today", 0, 65_535),
+}
 
 
 def file_as_poll(file: dict) -> dict | None:
@@ -65,7 +79,7 @@ def normalised(polls: list[dict]) -> list[tuple]:
     """The readings of some polls, as tuples of the 16 columns."""
     readings = []
     for row in first_copies([row for row in inverter_rows(polls) if not row["reasons"]]):
-        end, seconds, *measurements = (row[field.name] for field in READING_FIELDS)
+        end, seconds, *measurements = (row[name] for name in _SOURCES)
         end = at(end)
         readings.append(
             (row["serial_number"], end, seconds * 10**6, *measurements, end.year, end.month)
@@ -80,12 +94,12 @@ def _poll_order(poll: dict) -> tuple:
 
 def _values(channel: object) -> dict:
     values = {"created": field(channel, "created", int)}
-    for name, path, _ in READING_FIELDS:
+    for name, (path, low, high) in _SOURCES.items():
         if name == "flags":
             text = field(channel, path, str) or ""
             well_formed = re.fullmatch("0x[0-9a-fA-F]{1,16}", text)
             values[name] = Decimal(int(text, 16)) if well_formed else None
         else:
-            value, (low, high) = field(channel, path, int), _LIMITS[name]
+            value = field(channel, path, int)
             values[name] = value if value is not None and low <= value <= high else None
     return values

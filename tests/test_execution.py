@@ -62,6 +62,22 @@ def test_reports_prune_columns_and_shuffle_little(
     assert unread not in plan and "SinglePartition" not in plan
 
 
+def test_estimating_readings_shuffles_only_sketches(spark, snapshot, plan_of):
+    plan = plan_of(analytics.approx_distinct_readings(spark, snapshot))
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert re.sub(r"#\w+", "", shuffled) == "site_id, count, buf"
+
+
+def test_cutting_flush_batches_needs_no_python(spark, snapshot, plan_of):
+    assert "Python" not in plan_of(monitoring.flush_batches(spark, snapshot))
+
+
+def test_a_result_can_outlive_its_scratch_scope(spark):
+    with scratch_scope(spark) as keep:
+        result = keep(materialise(spark.range(3)))
+    assert result.count() == 3
+
+
 def test_scratch_tables_end_with_their_scope(spark):
     with scratch_scope(spark):
         table = materialise(spark.range(3))
