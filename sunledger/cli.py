@@ -4,12 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.jobs import daily_energy, flush, ingest, landing, maintenance, merge, publish
+from sunledger.jobs import (
+    adoption,
+    daily_energy,
+    flush,
+    ingest,
+    landing,
+    maintenance,
+    merge,
+    publish,
+    recovery,
+)
 from sunledger.plans import catalogue
 from sunledger.session import build_session
 from sunledger.sources.filesystem import write_parquet
@@ -18,16 +28,36 @@ from sunledger.streaming import files, polls, readings, runs
 log = logging.getLogger(__name__)
 
 
-def report(spark: SparkSession, name: str, data_dir: str, as_of: datetime) -> DataFrame:
-    """Run a named plan on a snapshot of a fleet's tables."""
+def report(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    as_of: datetime,
+    since: datetime | None = None,
+    cutoff: datetime | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Run a named plan on a snapshot of a fleet's tables.
+
+    Unless told otherwise, ``since`` is two days before ``as_of``, and the ``cutoff`` between a
+    model's training and its scoring three.
+    """
     plan = catalogue.plans()[name]
-    timed = "as_of" in inspect.signature(plan).parameters
-    return plan(spark, data_dir, as_of=as_of) if timed else plan(spark, data_dir)
+    accepted = inspect.signature(plan).parameters.keys()
+    given = {"since": since, "cutoff": cutoff, "model_path": model_path}
+    given = {option: value for option, value in given.items() if value is not None}
+    if unused := sorted(given.keys() - accepted):
+        raise ValueError(f"{name} takes no {' or '.join(unused)}")
+    defaults = {"as_of": as_of, "since": as_of - timedelta(2), "cutoff": as_of - timedelta(3)}
+    options = {option: value for option, value in (defaults | given).items() if option in accepted}
+    return plan(spark, data_dir, **options)
 
 
 COMMANDS: dict[str, Callable] = {
     "flush": flush.flush_live_buffers,
-    "recover": flush.recover_stranded_batches,
+    "recover": recovery.recover_stranded_batches,
+    "unblock": recovery.unblock_failed_gateways,
+    "drain": landing.drain_buffers,
     "land": landing.land_raw_polls,
     "retire": landing.retire_archived_polls,
     "normalise": ingest.normalise_poll_files,
@@ -35,6 +65,8 @@ COMMANDS: dict[str, Callable] = {
     "rebuild": ingest.rebuild_archive,
     "replay": ingest.replay_after_schema_change,
     "merge": merge.merge_into_archive,
+    "adopt": adoption.adopt_archive,
+    "assign-origins": adoption.assign_reading_origins,
     "publish": publish.publish_archive,
     "compact": maintenance.compact_archive,
     "restore": maintenance.restore_from_bucket,
@@ -80,15 +112,21 @@ _OPTIONS = {
     "checkins_path": ("--checkins", {"help": "folder in which check-ins arrive"}),
     "staged": ("--staged", {"help": "Parquet table of staged readings"}),
     "gateways": ("--gateways", {"help": "Parquet table of gateway settings"}),
+    "readings": ("--readings", {"help": "Parquet table of readings without an origin"}),
+    "known": ("--known", {"help": "Parquet table of readings with their gateway and site"}),
+    "telemetry_path": ("--telemetry", {"help": "folder for the runs' check-ins and metrics"}),
+    "model_path": ("--model", {"help": "folder of a saved model, or in which to save one"}),
     "archive_path": ("--archive", {"help": "the monthly archive"}),
     "target_path": ("--target", {"help": "the published copy of the archive"}),
     "daily_path": ("--daily", {"help": "table of daily energy"}),
-    "table_path": ("--table", {"help": "table that the stream keeps current"}),
+    "table_path": ("--table", {"help": "table to write or keep current"}),
     "ledger_path": ("--ledger", {"help": "table of consumed files"}),
     "quarantine_path": ("--quarantine", {"help": "table for rejects"}),
     "checkpoint_path": ("--checkpoint", {"help": "where the stream saves its progress"}),
     "every": ("--every", {"help": "such as '15 minutes'; without it, drain and stop"}),
     "as_of": ("--as-of", {"type": _moment, "default": "now", "help": "ISO time, UTC by default"}),
+    "since": ("--since", {"type": _moment, "help": "ISO time from which to read"}),
+    "cutoff": ("--cutoff", {"type": _moment, "help": "ISO time at which training ends"}),
     "months": ("--month", {"type": _month, "action": "append", "metavar": "YYYY-MM"}),
     "alternatives": ("--renamed", {"type": _renames, "metavar": "OLD=NEW,..."}),
     "flush_minutes": ("--flush-minutes", {"type": int, "help": "default flush interval"}),
@@ -96,7 +134,7 @@ _OPTIONS = {
     "verify": ("--verify", {"action": "store_true", "help": "compare every month by content"}),
     "retire": ("--retire", {"action": "store_true", "help": "set consumed files aside"}),
 }
-_TABLE_OPTIONS = ("staged", "gateways")
+_TABLE_OPTIONS = ("staged", "gateways", "readings", "known")
 
 
 def build_parser() -> argparse.ArgumentParser:

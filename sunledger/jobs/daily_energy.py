@@ -10,6 +10,7 @@ from sunledger.operators.validation import invalid_staged, valid_staged
 from sunledger.scratch import materialise
 from sunledger.sources.archive import Archive
 from sunledger.sources.partitioned import PartitionedTable
+from sunledger.sources.quarantine import INVALID_READINGS
 
 DAY_KEY = ["serial_number", "utc_date"]
 
@@ -48,7 +49,7 @@ def refresh_daily_energy(staged: DataFrame, archive_path: str, daily_path: str)
     with job_run(spark, archive_path, "refresh daily energy") as run:
         table.recover()
         batch = valid_staged(staged)
-        run.quarantine("invalid_readings", invalid_staged(staged))
+        run.quarantine(INVALID_READINGS, invalid_staged(staged))
         merged = prepare_merge(archive_path, batch).commit(run)
 
         days = materialise(_by_day(batch).select(*DAY_KEY).distinct())

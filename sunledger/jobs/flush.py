@@ -4,40 +4,43 @@ Files are retired last, so a run that stops early leaves them for the next one,
 finds their readings stored already.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.file_names import INCOMING, SEALED_PREFIX, sealed_at
+from sunledger.functions.file_names import INCOMING, is_poll_file
 from sunledger.jobs.merge import MergeReport, prepare_merge
-from sunledger.jobs.publish import PublishReport, publish_archive
-from sunledger.jobs.run import job_run
+from sunledger.jobs.publish import PublishReport, owed_months, publish_archive
+from sunledger.jobs.run import Run, job_run
+from sunledger.jobs.telemetry import Telemetry
 from sunledger.monitoring.buffers import DEFAULT_FLUSH_MINUTES, flush_due
-from sunledger.operators.normalise import (
-    dedupe_polls,
-    inspect_polls,
-    is_bad_payload,
-    rejects,
-    strict_failures,
-)
+from sunledger.operators.normalise import dedupe_polls, inspect_polls, rejects, strict_failures
 from sunledger.schema import GATEWAYS
 from sunledger.scratch import materialise
 from sunledger.session import empty_frame
+from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
+from sunledger.sources.quarantine import REJECTS
+
+log = logging.getLogger(__name__)
 
 GATEWAY = ["gateway_id"]
-FOLDER = ["gateway_id", "folder"]
 
 
 @dataclass(frozen=True)
 class FlushReport:
-    """The age, counts and outcome per gateway, and what the run merged and published."""
+    """The age, counts and outcome per gateway, and what the run merged and published.
+
+    A flush without new keys publishes nothing, so an earlier failure may leave ``owed_months``.
+    """
 
     gateways: DataFrame
     merge: MergeReport
     publish: PublishReport | None
+    owed_months: list[str]
 
 
 def flush_live_buffers(
@@ -48,35 +51,60 @@ def flush_live_buffers(
     as_of: datetime,
     gateways: DataFrame | None = None,
     flush_minutes: int = DEFAULT_FLUSH_MINUTES,
+    telemetry_path: str | None = None,
 ) -> FlushReport:
     """Flush every overdue ``incoming`` folder, retire its files and publish the change.
 
     Only the files of due gateways are opened. Each gateway is validated strictly and on its own;
     its ``outcome`` is ``clock_error``, ``not_due``, ``failed`` (it adds nothing and keeps its
     files), ``unchanged`` or ``written``. ``gateways`` may give each its own flush interval.
+
+    With ``telemetry_path``, each gateway's run is recorded there for the health reports.
     """
     buffers = Buffers(spark, buffer_path)
-    settings = empty_frame(spark, GATEWAYS) if gateways is None else gateways
     with job_run(spark, archive_path, "flush") as run:
-        waiting = buffers.poll_files().where(F.col("folder") == INCOMING)
-        backlog = flush_due(waiting, settings, as_of, flush_minutes)
-        backlog = materialise(backlog.where(F.col("n_pending") > 0))
-        due = waiting.join(backlog.where("due"), GATEWAY, "left_semi")
-
-        inspected = materialise(inspect_polls(buffers.polls(due)))
-        failed = materialise(strict_failures(inspected, GATEWAY).select(*GATEWAY).distinct())
-        readings = dedupe_polls(inspected, GATEWAY).join(failed, GATEWAY, "left_anti")
-        readings = materialise(readings)
-        merge = prepare_merge(archive_path, readings)
-
-        run.quarantine("rejects", rejects(inspected))
-        counts = merge.contributions(readings, GATEWAY)
-        outcomes = run.record("flushes", _outcomes(backlog, failed, counts))
-        merged = merge.commit(run)
-        buffers.retire(due.join(failed, GATEWAY, "left_anti"), run.name)
-        if merged.changed and target_path:
-            return FlushReport(outcomes, merged, publish_archive(spark, archive_path, target_path))
-        return FlushReport(outcomes, merged, None)
+        backlog, due = due_files(buffers.files(), as_of, gateways, flush_minutes)
+        if telemetry_path is None:
+            return _flush(run, buffers, backlog, due, target_path)
+        telemetry = Telemetry(spark, telemetry_path)
+        with telemetry.runs(backlog, as_of) as record_outcomes:
+            was_empty = Archive(spark, archive_path).latest_month().isEmpty()
+            report = _flush(run, buffers, backlog, due, target_path)
+            record_outcomes(report.gateways, was_empty)
+        return report
+
+
+def due_files(
+    files: DataFrame, as_of: datetime, gateways: DataFrame | None, flush_minutes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The backlog of each gateway with waiting polls, and the files of those that are due."""
+    settings = empty_frame(files.sparkSession, GATEWAYS) if gateways is None else gateways
+    waiting = files.where((F.col("folder") == INCOMING) & is_poll_file(F.col("file_name")))
+    backlog = flush_due(waiting, settings, as_of, flush_minutes)
+    backlog = materialise(backlog.where(F.col("n_pending") > 0))
+    return backlog, waiting.join(backlog.where("due"), GATEWAY, "left_semi")
+
+
+def _flush(
+    run: Run, buffers: Buffers, backlog: DataFrame, due: DataFrame, target_path: str | None
+) -> FlushReport:
+    inspected = materialise(inspect_polls(buffers.polls(due)))
+    failed = materialise(strict_failures(inspected, GATEWAY).select(*GATEWAY).distinct())
+    readings = materialise(dedupe_polls(inspected, GATEWAY).join(failed, GATEWAY, "left_anti"))
+    merge = prepare_merge(run.path, readings)
+
+    run.quarantine(REJECTS, rejects(inspected))
+    counts = merge.contributions(readings, GATEWAY)
+    counts = counts.join(merge.rows_beside(readings, GATEWAY), GATEWAY)
+    outcomes = run.record("flushes", _outcomes(backlog, failed, counts))
+    merged = merge.commit(run)
+    buffers.retire(due.join(failed, GATEWAY, "left_anti"), run.name)
+    if target_path is None:
+        return FlushReport(outcomes, merged, None, [])
+    published = publish_archive(run.spark, run.path, target_path) if merged.changed else None
+    if owed := owed_months(run.spark, run.path, target_path):
+        log.warning("%s still lacks changes to %s; run publish", target_path, ", ".join(owed))
+    return FlushReport(outcomes, merged, published, owed)
 
 
 def _outcomes(backlog: DataFrame, failed: DataFrame, counts: DataFrame) -> DataFrame:
@@ -95,40 +123,7 @@ def _outcomes(backlog: DataFrame, failed: DataFrame, counts: DataFrame) -> DataF
             held_back.when(F.col("n_new") > 0, "written").otherwise("unchanged").alias("outcome"),
             F.when(flushed, F.zeroifnull("n_readings")).alias("n_readings"),
             F.when(flushed, F.zeroifnull("n_new")).alias("n_new"),
+            F.when(flushed, F.zeroifnull("n_archived")).alias("n_archived"),
             "age_seconds",
         )
     )
-
-
-def recover_stranded_batches(spark: SparkSession, buffer_path: str, archive_path: str) -> DataFrame:
-    """Merge the sealed folders that stopped flushes left behind, and report on each.
-
-    A bad file is often why the flush stopped, so here it is quarantined and blocks nothing.
-    """
-    buffers = Buffers(spark, buffer_path)
-    with job_run(spark, archive_path, "recover") as run:
-        stranded = buffers.poll_files().where(F.col("folder").startswith(SEALED_PREFIX))
-        inspected = materialise(inspect_polls(buffers.polls(stranded)))
-        readings = materialise(dedupe_polls(inspected, FOLDER))
-        merge = prepare_merge(archive_path, readings)
-
-        files = stranded.groupBy(*FOLDER).agg(F.count("*").alias("n_files"))
-        bad = inspected.where(is_bad_payload())
-        bad_files = bad.groupBy(*FOLDER).agg(F.sum(F.size("polls")).alias("n_bad_files"))
-        summary = (
-            files.join(bad_files, FOLDER, "left")
-            .join(merge.contributions(readings, FOLDER), FOLDER, "left")
-            .select(
-                *FOLDER,
-                sealed_at(F.col("folder")).alias("sealed_at"),
-                "n_files",
-                F.zeroifnull("n_bad_files").alias("n_bad_files"),
-                F.zeroifnull("n_readings").alias("n_readings"),
-                F.zeroifnull("n_new").alias("n_recovered"),
-            )
-        )
-        run.quarantine("rejects", rejects(inspected))
-        recovered = run.record("recoveries", summary)
-        merge.commit(run)
-        buffers.retire(stranded, run.name)
-        return recovered

@@ -1,6 +1,6 @@
 """From polls to the archive: the regular ingest, a rebuild, and a replay after a format change.
 
-Bad payloads and invalid rows go to the ``rejects`` journal with their origin and reasons.
+Bad payloads and invalid rows go to the ``rejects`` quarantine with their origin and reasons.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.jobs.merge import MergeReport, prepare_merge
-from sunledger.jobs.publish import PublishReport, publish_archive
+from sunledger.jobs.publish import PublishReport, publish_if_owed
 from sunledger.jobs.run import job_run
 from sunledger.operators.normalise import (
     Normalised,
@@ -24,10 +24,11 @@ from sunledger.operators.normalise import (
 )
 from sunledger.operators.payloads import union_polls
 from sunledger.schema import KEY, READING_COLUMNS
-from sunledger.scratch import materialise
+from sunledger.scratch import materialise, scratch_scope
 from sunledger.sources.buffers import Buffers
-from sunledger.sources.journal import BatchLog, new_batch_name
+from sunledger.sources.journal import new_batch_name
 from sunledger.sources.landed import read_polls
+from sunledger.sources.quarantine import REJECTS, Quarantine
 
 
 @dataclass(frozen=True)
@@ -60,29 +61,28 @@ def normalise_poll_files(
 
 def quarantine_rejects(polls: DataFrame, quarantine_path: str) -> DataFrame:
     """Add the rejects among ``polls`` to a quarantine table, each once, and return that table."""
-    return _quarantine(rejects(inspect_polls(polls)), quarantine_path)
+    with scratch_scope(polls.sparkSession):
+        return _quarantine(materialise(rejects(inspect_polls(polls))), quarantine_path)
 
 
 def _quarantine(rejected: DataFrame, path: str) -> DataFrame:
-    table = BatchLog(rejected.sparkSession, path)
-    table.write_unseen(new_batch_name(), rejected)
-    return table.read(rejected.schema)
+    table = Quarantine(rejected.sparkSession, path, REJECTS)
+    table.add(rejected, new_batch_name())
+    return table.read()
 
 
 def ingest(
     polls: DataFrame, archive_path: str, target_path: str | None = None, strict: bool = False
 ) -> IngestReport:
-    """Normalise polls as one batch, merge them and, if that changed the archive, publish it."""
+    """Normalise polls as one batch, merge them, and publish what this or an earlier run owes."""
     spark = polls.sparkSession
     with job_run(spark, archive_path, "ingest") as run:
         inspected = materialise(inspect_polls(polls))
         if strict:
             require_clean(inspected)
-        run.quarantine("rejects", rejects(inspected))
+        run.quarantine(REJECTS, rejects(inspected))
         merged = prepare_merge(archive_path, dedupe_polls(inspected)).commit(run)
-        if merged.changed and target_path:
-            return IngestReport(merged, publish_archive(spark, archive_path, target_path))
-        return IngestReport(merged, None)
+        return IngestReport(merged, publish_if_owed(spark, archive_path, target_path))
 
 
 def ingest_polls(

@@ -11,15 +11,31 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.file_names import poll_time_from_name
 from sunledger.functions.times import instant
-from sunledger.jobs.run import job_run
-from sunledger.operators.joins import absent_from, attach, first_per_key
-from sunledger.operators.normalise import inspect_polls, is_rejected, is_valid
+from sunledger.jobs.merge import prepare_merge
+from sunledger.jobs.publish import publish_if_owed
+from sunledger.jobs.run import Run, job_run
+from sunledger.operators.joins import absent_from, attach, counts_per_key, first_per_key
+from sunledger.operators.normalise import (
+    dedupe_polls,
+    inspect_polls,
+    is_rejected,
+    is_valid,
+    rejects,
+)
 from sunledger.operators.payloads import each_poll
+from sunledger.operators.spans import daily_spans, within_spans
 from sunledger.schema import KEY, MONTH
 from sunledger.scratch import materialise
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
-from sunledger.sources.landed import POLL_KEY, UNDATED, landed_polls, with_poll_date
+from sunledger.sources.landed import (
+    POLL_KEY,
+    UNDATED,
+    landed_polls,
+    retired_poll_keys,
+    with_poll_date,
+)
+from sunledger.sources.quarantine import REJECTS
 
 
 def land_raw_polls(
@@ -27,22 +43,13 @@ def land_raw_polls(
 ) -> DataFrame:
     """Append the buffers' poll files that have not landed yet, and return them as stored.
 
-    No body is parsed or shuffled, and files that landed before are not even opened. A damaged
-    file lands with a null body. Of equal names in a gateway's folders, the first folder counts.
+    No body is parsed or shuffled, and files that landed before are not even opened, also if they
+    were retired since. A damaged file lands with a null body. Of equal names in a gateway's
+    folders, the first folder counts. All poll files are then set aside, with their bytes.
     """
-    buffers, table = Buffers(spark, buffer_path), landed_polls(spark, polls_path)
+    buffers = Buffers(spark, buffer_path)
     with job_run(spark, polls_path, "land") as run:
-        table.recover()
-        files = buffers.poll_files().withColumnRenamed("file_name", "source_file")
-        files = files.withColumn("poll_time", poll_time_from_name(F.col("source_file")))
-        files = with_poll_date(files)
-        dates = [*table.partitions_of(files), UNDATED]
-        unseen = absent_from(files, table.read(dates), POLL_KEY)
-        landed = run.record("landings", first_per_key(unseen, POLL_KEY, ["folder", "path"]))
-        if not landed.isEmpty():
-            now = instant(landed_at or datetime.now(UTC))
-            table.load(buffers.with_bodies(landed).withColumn("landed_at", now))
-    return table.read(dates).join(landed, POLL_KEY, "left_semi")
+        return _land(run, buffers, buffers.poll_files(), landed_at)
 
 
 def retire_archived_polls(spark: SparkSession, polls_path: str, archive_path: str) -> DataFrame:
@@ -55,13 +62,74 @@ def retire_archived_polls(spark: SparkSession, polls_path: str, archive_path: st
     table = landed_polls(spark, polls_path)
     with job_run(spark, polls_path, "retire") as run:
         table.recover()
-        inspected = inspect_polls(table.read())
-        decisions = run.record("retirements", _decide(inspected, Archive(spark, archive_path)))
-        retire = F.col("decision") == "retire"
-        if dates := table.partitions_of(decisions.where(retire)):
-            kept = table.read(dates).join(decisions.where(~retire), POLL_KEY, "left_semi")
-            table.replace(kept, dates)
-        return decisions.drop("poll_date")
+        return _retire(run, inspect_polls(table.read()), archive_path)
+
+
+def drain_buffers(
+    spark: SparkSession,
+    buffer_path: str,
+    polls_path: str,
+    archive_path: str,
+    target_path: str | None = None,
+) -> DataFrame:
+    """Land and empty the buffers, ingest the landed polls, and retire those that are archived.
+
+    Polls are parsed once for the last two steps. Each step finds its own work, so a run that
+    stops anywhere is completed by the next. Returns, per gateway, the poll files found
+    (``n_files``), the polls landed and retired, and its keys that the archive gained (``n_new``).
+    """
+    buffers, table = Buffers(spark, buffer_path), landed_polls(spark, polls_path)
+    with job_run(spark, polls_path, "drain") as run:
+        files = buffers.poll_files()
+        # Retiring moves the table's files, so what is counted later has to be stored now.
+        landed = materialise(_land(run, buffers, files).select("gateway_id"))
+
+        inspected = materialise(inspect_polls(table.read()))
+        on_archive = Run(spark, archive_path, run.name)
+        on_archive.quarantine(REJECTS, rejects(inspected))
+        merge = prepare_merge(archive_path, dedupe_polls(inspected))
+        merge.commit(on_archive)
+        decisions = _retire(run, inspected, archive_path)
+        publish_if_owed(spark, archive_path, target_path)
+
+        keys = inspected.where(is_valid()).select("gateway_id", *KEY).distinct()
+        counted = {
+            "n_files": files,
+            "n_landed": landed,
+            "n_new": keys.join(merge.new_rows, KEY, "left_semi"),
+            "n_retired": decisions.where(F.col("decision") == "retire"),
+        }
+        return run.record("drains", counts_per_key(["gateway_id"], **counted))
+
+
+def _land(
+    run: Run, buffers: Buffers, files: DataFrame, landed_at: datetime | None = None
+) -> DataFrame:
+    table, retired = landed_polls(run.spark, run.path), retired_poll_keys(run.spark, run.path)
+    table.recover()
+    named = files.withColumnRenamed("file_name", "source_file")
+    named = with_poll_date(named.withColumn("poll_time", poll_time_from_name(F.col("source_file"))))
+    dates = [*table.partitions_of(named), UNDATED]
+    seen = table.read(dates).select(*POLL_KEY).union(retired.read(dates).select(*POLL_KEY))
+    unseen = absent_from(named, seen, POLL_KEY)
+    landed = run.record("landings", first_per_key(unseen, POLL_KEY, ["folder", "path"]))
+    if not landed.isEmpty():
+        now = instant(landed_at or datetime.now(UTC))
+        table.load(buffers.with_bodies(landed).withColumn("landed_at", now))
+    buffers.retire(files, run.name)
+    return table.read(dates).join(landed, POLL_KEY, "left_semi")
+
+
+def _retire(run: Run, inspected: DataFrame, archive_path: str) -> DataFrame:
+    table = landed_polls(run.spark, run.path)
+    decisions = run.record("retirements", _decide(inspected, Archive(run.spark, archive_path)))
+    retire = F.col("decision") == "retire"
+    if dates := table.partitions_of(decisions.where(retire)):
+        # Keys first: at no time is a poll missing from both tables, so it cannot land again.
+        retired_poll_keys(run.spark, run.path).insert_new(decisions.where(retire))
+        kept = table.read(dates).join(decisions.where(~retire), POLL_KEY, "left_semi")
+        table.replace(kept, dates)
+    return decisions.drop("poll_date")
 
 
 def _decide(inspected: DataFrame, archive: Archive) -> DataFrame:
@@ -69,7 +137,9 @@ def _decide(inspected: DataFrame, archive: Archive) -> DataFrame:
     rows = materialise(inspected.select(*columns))
     valid = rows.where(is_valid())
     keys = materialise(valid.select(*KEY, *MONTH).distinct())
-    missing = absent_from(keys, archive.read(archive.partitions_of(keys)), KEY)
+    at_their_times = within_spans("period_end_time", daily_spans(keys, "period_end_time"))
+    stored = archive.read(archive.partitions_of(keys)).where(at_their_times)
+    missing = absent_from(keys, stored, KEY)
     unarchived = attach(valid, missing, KEY, "left_semi")
     n_missing = F.count_distinct(F.when(is_valid(), F.struct(*KEY)))
     decision = (

@@ -1,8 +1,8 @@
 """The insert-only merge into the archive.
 
 An archived row always wins, so merging anything twice changes nothing. There is no cutoff for
-late or future readings: a batch is checked against exactly the months it touches, and its new
-rows are appended to them as new files.
+late or future readings: a batch is checked against the stored rows of its own times, day by day,
+and its new rows are appended as new files. Of a month's other files only the footers are read.
 """
 
 import logging
@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.errors import InvalidInput
-from sunledger.functions.times import from_micros, month_floor
+from sunledger.functions.times import DAY, from_micros, month_floor, time_bucket
 from sunledger.jobs.run import Run, job_run
 from sunledger.operators.joins import absent_from
 from sunledger.operators.merge import dedupe_primary_key, successive_merge_metrics
+from sunledger.operators.spans import within_spans
 from sunledger.operators.validation import has_fault, invalid_staged, require_schema, valid_staged
 from sunledger.schema import KEY, MONTH, ORIGINS
 from sunledger.scratch import materialise
+from sunledger.session import small_frame
 from sunledger.sources.archive import Archive, month_partition
 from sunledger.sources.partitioned import PartitionedTable
+from sunledger.sources.quarantine import INVALID_READINGS
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +104,7 @@ class PreparedMerge:
         """Journal the counts, then append. In that order a replay cannot report them as zero."""
         run.note("merges", self.report.entry(), MERGES)
         if self.report.changed:
-            self.archive.append(self.new_rows, self.report.n_rows_appended)
+            self.archive.append(self.new_rows)
         log.info("Appended %d readings to %s", self.report.n_rows_appended, self.archive.path)
         return self.report
 
@@ -115,6 +118,13 @@ class PreparedMerge:
             .agg(F.sum("n_readings").alias("n_readings"), F.count("new").alias("n_new"))
         )
 
+    def rows_beside(self, readings: DataFrame, sources: list[str]) -> DataFrame:
+        """Per source, ``n_archived``: the rows stored beforehand in the months of its readings."""
+        months = [month._asdict() for month in self.report.months]
+        sizes = small_frame(readings.sparkSession, months, "year int, month int, n_before bigint")
+        touched = readings.select(*sources, *MONTH).distinct().join(sizes, MONTH)
+        return touched.groupBy(*sources).agg(F.sum("n_before").alias("n_archived"))
+
 
 def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> PreparedMerge:
     """Validate a batch and find its new rows. Of equal keys the first by ``preference`` wins."""
@@ -126,32 +136,37 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
     distinct = dedupe_primary_key(readings, *preference, n_copies=F.count("*"))
     batch = materialise(distinct.select(*columns, "n_copies"))
 
-    micros = F.unix_micros("period_end_time").alias("micros")
-    touched = (
-        batch.groupBy(*MONTH)
+    micros = F.unix_micros("period_end_time")
+    days = (
+        batch.groupBy(*MONTH, time_bucket("period_end_time", DAY))
         .agg(
             F.sum("n_copies").alias("n_rows"),
             F.count_if(has_fault()).alias("n_invalid"),
-            F.min(micros).alias("oldest"),
+            F.min(micros).alias("first"),
+            F.max(micros).alias("last"),
         )
         .collect()
     )
-    if n_invalid := sum(month.n_invalid for month in touched):
+    if n_invalid := sum(day.n_invalid for day in days):
         raise InvalidInput(f"{n_invalid} readings have nulls or values out of range")
 
-    stored = archive.read(month_partition(month.year, month.month) for month in touched)
-    # Files appended before the batch's oldest reading are skipped by their statistics.
-    oldest = F.timestamp_micros(F.lit(min((month.oldest for month in touched), default=0)))
-    rivals = stored.where(F.col("period_end_time") >= oldest)
+    stored = archive.read(month_partition(day.year, day.month) for day in days)
+    rivals = stored.where(within_spans("period_end_time", [(day.first, day.last) for day in days]))
     new_rows = materialise(absent_from(batch, rivals, KEY).select(*columns))
+    added = new_rows.select(*MONTH, micros.alias("start_micros"), micros.alias("end_micros"))
     months = (
-        stored.select(*MONTH, micros, F.lit(False).alias("new"))
-        .unionByName(new_rows.select(*MONTH, micros, F.lit(True).alias("new")))
+        archive.file_extents(stored.inputFiles())
+        .unionByName(added, allowMissingColumns=True)
         .groupBy(*MONTH)
-        .agg(F.count_if(~F.col("new")), F.count_if("new"), F.min("micros"), F.max("micros"))
+        .agg(
+            F.zeroifnull(F.sum("n_rows")),
+            F.count_if(F.col("n_rows").isNull()),
+            F.min("start_micros"),
+            F.max("end_micros"),
+        )
         .collect()
     )
-    n_loaded = sum(month.n_rows for month in touched)
+    n_loaded = sum(day.n_rows for day in days)
     report = MergeReport(n_loaded, sorted(MergedMonth(*month) for month in months))
     return PreparedMerge(archive, new_rows, report)
 
@@ -161,7 +176,7 @@ def merge_into_archive(staged: DataFrame, archive_path: str) -> MergeReport:
     spark = staged.sparkSession
     with job_run(spark, archive_path, "merge") as run:
         merge = prepare_merge(archive_path, valid_staged(staged))
-        run.quarantine("invalid_readings", invalid_staged(staged))
+        run.quarantine(INVALID_READINGS, invalid_staged(staged))
         return merge.commit(run)
 
 
@@ -179,6 +194,6 @@ def merge_batches(staged: DataFrame, archive_path: str, metrics_path: str) -> Da
             spark, metrics_path, metrics.schema, ["batch_time"], ["batch_month"]
         )
         table.insert_new(metrics)
-        run.quarantine("invalid_readings", invalid_staged(staged))
+        run.quarantine(INVALID_READINGS, invalid_staged(staged))
         merge.commit(run)
     return table.read().drop("batch_month")

@@ -1,8 +1,12 @@
 """Keeping a second copy of the archive, such as a public bucket, up to date.
 
-After a month is published, a receipt notes which files both sides then had. While the receipt
-still holds, only the rows of newer files are sent. Otherwise, as after a compaction, a failure
-or on first use, the month is compared by content and replaced if it differs.
+Every change to a month gives it a new revision, and every publish leaves a receipt with the
+revision that it sent. So the months owed are on record from the moment of their merge, and no
+other month is listed, read or written.
+
+The receipt also notes which files both sides then had. While that still holds, only the rows of
+newer files are sent. Otherwise, as after a compaction, a failure or on first use, the month is
+compared by content and replaced if it differs.
 """
 
 import hashlib
@@ -15,7 +19,9 @@ from pyspark.sql import SparkSession
 
 from sunledger.jobs.run import Run
 from sunledger.operators.compare import month_fingerprints
+from sunledger.schema import KEY, MONTH
 from sunledger.sources.archive import Archive, month_of, month_partition
+from sunledger.sources.filesystem import append_parquet
 from sunledger.sources.journal import new_batch_name
 
 log = logging.getLogger(__name__)
@@ -58,7 +64,8 @@ def publish_archive(
     the next publish catches up. ``verify`` compares all months by content, trusting no receipt.
     """
     try:
-        months = _publish(Archive(spark, archive_path), Archive(spark, target_path), verify)
+        source, target = Archive(spark, archive_path), Archive(spark, target_path)
+        months = _publish(source, target, _Receipts(source, target_path), verify)
         report = PublishReport(sorted(months))
     except Exception as error:
         log.warning("Publishing to %s failed: %s", target_path, error)
@@ -68,30 +75,56 @@ def publish_archive(
     return report
 
 
-def _publish(source: Archive, target: Archive, verify: bool) -> list[PublishedMonth]:
+def owed_months(spark: SparkSession, archive_path: str, target_path: str) -> list[str]:
+    """The months that changed since they last reached a target, which need not be reachable."""
+    source = Archive(spark, archive_path)
+    source.recover()
+    receipts = _Receipts(source, target_path)
+    return [m for m in source.partitions() if receipts.revisions(m)[:1] != [source.revision(m)]]
+
+
+def publish_if_owed(
+    spark: SparkSession, archive_path: str, target_path: str | None
+) -> PublishReport | None:
+    """Publish if there is a target and any month is owed to it."""
+    if target_path and owed_months(spark, archive_path, target_path):
+        return publish_archive(spark, archive_path, target_path)
+    return None
+
+
+def _publish(
+    source: Archive, target: Archive, receipts: "_Receipts", verify: bool
+) -> list[PublishedMonth]:
     source.recover()
     target.recover()
+    revisions = {month: source.revision(month) for month in source.partitions()}
+    published = set(target.partitions())
+    settled = {
+        month
+        for month in published & revisions.keys()
+        if not verify and receipts.revisions(month) == [revisions[month], target.revision(month)]
+    }
     # Everything below works from this one listing, so a receipt names exactly what was sent.
-    files = {month: source.files(month) for month in source.partitions()}
-    receipts, published = _Receipts(source, target), set(target.partitions())
+    files = {month: source.files(month) for month in revisions.keys() - settled}
     unsent = {
-        month: receipts.unsent(month, names) if month in published else names
+        month: receipts.unsent(month, names, target) if month in published else names
         for month, names in files.items()
     }
     known = {} if verify else {m: names for m, names in unsent.items() if names is not None}
     doubtful = files.keys() | published if verify else files.keys() - known.keys()
 
-    outcomes = []
+    outcomes = [PublishedMonth(*month_of(month), "unchanged") for month in settled]
     for month, names in known.items():
         action = "extended" if month in published else "added"
         outcomes.append(PublishedMonth(*month_of(month), action if names else "unchanged"))
     if any(known.values()):
-        target.load(source.read_files(known))
+        # What a stop leaves of this has no receipt, so the next publish compares those months.
+        rows = source.read_files(known).sortWithinPartitions(*MONTH, *KEY)
+        append_parquet(rows, target.path, MONTH)
     if doubtful:
         outcomes += _replace_differing(source, target, {m: files.get(m, []) for m in doubtful})
     for month, names in files.items():
-        if month in doubtful or known[month]:
-            receipts.issue(month, names)
+        receipts.issue(month, revisions[month], names, target)
     return outcomes
 
 
@@ -117,28 +150,28 @@ def _replace_differing(
 
 
 class _Receipts:
-    """Per month, the files that source and target had when they were last known to be equal."""
+    """Per month, the state of source and target when they were last known to be equal."""
 
-    def __init__(self, source: Archive, target: Archive):
-        self._fs, self._target = source.fs, target
-        target_id = hashlib.sha256(target.path.encode()).hexdigest()[:16]
-        self._folder = f"{source.path}/_journal/receipts/{target_id}"
+    def __init__(self, source: Archive, target_path: str):
+        target_id = hashlib.sha256(target_path.rstrip("/").encode()).hexdigest()[:16]
+        self._fs, self._folder = source.fs, f"{source.path}/_journal/receipts/{target_id}"
 
-    def unsent(self, month: str, files: list[str]) -> list[str] | None:
+    def revisions(self, month: str) -> list[str]:
+        """The revisions of source and target; none without a receipt."""
+        return (self._fs.read_text_if_any(f"{self._folder}/{month}.revisions") or "").split()
+
+    def unsent(self, month: str, files: list[str], target: Archive) -> list[str] | None:
         """Which of the source's ``files`` are newer than the receipt; None if it does not hold."""
-        if not self._fs.exists(self._path(month)):
-            return None
         try:
-            receipt = json.loads(self._fs.read_text(self._path(month)))
+            receipt = json.loads(self._fs.read_text_if_any(f"{self._folder}/{month}.json") or "")
         except json.JSONDecodeError:
             return None
         sent, present = set(receipt["source"]), set(files)
-        holds = sent <= present and receipt["target"] == self._target.files(month)
+        holds = sent <= present and receipt["target"] == target.files(month)
         return sorted(present - sent) if holds else None
 
-    def issue(self, month: str, files: list[str]) -> None:
-        receipt = {"source": files, "target": self._target.files(month)}
-        self._fs.write_text(self._path(month), json.dumps(receipt), overwrite=True)
-
-    def _path(self, month: str) -> str:
-        return f"{self._folder}/{month}.json"
+    def issue(self, month: str, revision: str, files: list[str], target: Archive) -> None:
+        receipt = {"source": files, "target": target.files(month)}
+        self._fs.write_text(f"{self._folder}/{month}.json", json.dumps(receipt), overwrite=True)
+        revisions = f"{revision} {target.revision(month)}"
+        self._fs.write_text(f"{self._folder}/{month}.revisions", revisions, overwrite=True)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.scratch import scratch_scope
 from sunledger.session import small_table
 from sunledger.sources.journal import journal, new_batch_name
+from sunledger.sources.quarantine import Topic, quarantine
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +36,9 @@ class Run:
         """Store a one-row report once."""
         journal(self.spark, self.path, topic).write_once(self.name, small_table([entry], ddl))
 
-    def quarantine(self, topic: str, rejects: DataFrame) -> None:
-        """Store the rejects that no earlier run has stored."""
-        journal(self.spark, self.path, topic).write_unseen(self.name, rejects)
+    def quarantine(self, topic: Topic, refused: DataFrame) -> None:
+        """Store the refused rows that no earlier run has stored."""
+        quarantine(self.spark, self.path, topic).add(refused, self.name)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Joins and reductions that stay spread out when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ def first_per_key(
     return grouped.select(*keys, "_first.*", *totals).select(*rows.columns, *totals)
 
 
+def counts_per_key(keys: list[str], **tables: DataFrame) -> DataFrame:
+    """For each key in any of the tables, its number of rows in each, in one small shuffle."""
+    tagged = (rows.select(*keys, F.lit(name).alias("table")) for name, rows in tables.items())
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """The ``rows`` whose key is not in the usually far larger table ``stored``.
 
@@ -43,9 +51,9 @@ def attach(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inn
     return rows.join(materialise(summary), keys, how)
 
 
-def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal small rows that each stand for much work out to all cores.
+def spread(rows: DataFrame, *by: Column | str, min_tasks: int = 1) -> DataFrame:
+    """Deal small rows that each stand for much work out to all cores, or to more tasks.
 
     Adaptive execution sizes tasks by bytes and would give all such rows to one.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks), *by)

@@ -37,7 +37,7 @@ from sunledger.schema import (
     READING_FIELDS,
     REPORTED_COLUMNS,
 )
-from sunledger.scratch import materialise
+from sunledger.scratch import materialise, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -169,10 +169,12 @@ def normalise(polls: DataFrame, strict: bool = False) -> Normalised:
     Bad payloads and invalid rows are returned as rejects; if ``strict``, those that would have
     ended up among the readings raise :class:`InvalidInput` instead.
     """
-    inspected = materialise(inspect_polls(polls))
-    if strict:
-        require_clean(inspected)
-    readings = materialise(dedupe_polls(inspected).select(*READING_COLUMNS))
+    with scratch_scope(polls.sparkSession) as keep:
+        inspected = materialise(inspect_polls(polls))
+        if strict:
+            require_clean(inspected)
+        readings = keep(dedupe_polls(inspected).select(*READING_COLUMNS))
+        refused = keep(rejects(inspected))
     n_rows = require_valid(readings)
     log.info("Loaded %d readings from polls", n_rows)
-    return Normalised(readings, n_rows, rejects(inspected))
+    return Normalised(readings, n_rows, refused)

@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.jobs import daily_energy, maintenance, merge, publish
+from sunledger.jobs import adoption, daily_energy, maintenance, merge, publish
 from sunledger.operators import compare, validation
 from sunledger.operators import merge as merging
 from sunledger.plans.snapshot import AS_OF, Sandbox, read_tables, table_path
-from sunledger.schema import MONTH, READING_COLUMNS
+from sunledger.schema import KEY, MONTH, READING_COLUMNS
 from sunledger.session import small_frame
 from sunledger.sources.archive import Archive
 from sunledger.sources.filesystem import write_parquet
@@ -123,3 +123,22 @@ def repair_clock_faults(spark: SparkSession, data_dir: str, as_of: datetime = AS
     """Each archived reading with an impossible date, and where it was moved on what evidence."""
     archive, polls = Sandbox(spark, data_dir).archive(), table_path(data_dir, "raw_polls")
     return maintenance.repair_clock_faults(spark, archive.path, polls, as_of)
+
+
+def adopt_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-alone collectors' archive after it was taken over and merged into."""
+    box = Sandbox(spark, data_dir)
+    archive = box.legacy_archive()
+    adoption.adopt_archive(spark, archive.path, box.table("staged_readings"))
+    return archive.read()
+
+
+def assign_reading_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway and site given to each adopted or published reading, and on what basis."""
+    box = Sandbox(spark, data_dir)
+    adopted = box.legacy_archive()
+    adoption.adopt_archive(spark, adopted.path)
+    readings = adopted.read().unionByName(box.table("bucket_readings"))
+    known, table = box.table("reading_archive"), box.path("attributed")
+    attributed = adoption.assign_reading_origins(readings, known, table)
+    return attributed.select(*KEY, "gateway_id", "site_id", "basis")

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.jobs import flush, ingest, landing
+from sunledger.jobs import flush, ingest, landing, recovery
+from sunledger.jobs.telemetry import Telemetry
 from sunledger.plans.snapshot import AS_OF, Sandbox, table_path
 
 # Some firmware spells the AC current field like the other electrical fields.
@@ -61,13 +62,36 @@ def flush_live_buffers(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     box = Sandbox(spark, data_dir)
     paths = box.buffers().path, box.archive().path, box.path("bucket")
     report = flush.flush_live_buffers(spark, *paths, as_of, box.table("gateways"))
-    return report.gateways.drop("age_seconds")
+    return report.gateways.drop("n_archived", "age_seconds")
+
+
+def record_run_telemetry(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The check-ins and metrics that flushing the fleet's buffers recorded for each gateway."""
+    box = Sandbox(spark, data_dir)
+    paths = box.buffers().path, box.archive().path, box.path("bucket")
+    folder = box.path("telemetry")
+    flush.flush_live_buffers(spark, *paths, as_of, box.table("gateways"), telemetry_path=folder)
+    recorded = Telemetry(spark, folder)
+    checkins = recorded.checkins().selectExpr("gateway_id", "'checkin' AS kind", "status AS name")
+    metrics = recorded.metrics().selectExpr(
+        "gateway_id", "'metric' AS kind", "metric_name AS name", "metric_value AS value", "unit"
+    )
+    return checkins.unionByName(metrics, allowMissingColumns=True)
+
+
+def unblock_failed_gateways(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """What was archived and quarantined from each buffer that a bad poll kept from flushing."""
+    box = Sandbox(spark, data_dir)
+    paths = box.buffers().path, box.archive().path
+    return recovery.unblock_failed_gateways(spark, *paths, as_of, box.table("gateways"))
 
 
 def recover_stranded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was recovered from each sealed folder that a stopped flush left behind."""
     box = Sandbox(spark, data_dir)
-    return flush.recover_stranded_batches(spark, box.buffers().path, box.archive().path)
+    return recovery.recover_stranded_batches(spark, box.buffers().path, box.archive().path)
 
 
 def land_raw_polls(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

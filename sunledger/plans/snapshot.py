@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger import schema
 from sunledger.functions.file_names import INCOMING
 from sunledger.scratch import new_folder
-from sunledger.session import SMALL_FILE_SETTINGS, session_settings
+from sunledger.sources import file_tasks
 from sunledger.sources.archive import Archive
-from sunledger.sources.buffers import Buffers
+from sunledger.sources.buffers import Buffers, for_each_file
 from sunledger.sources.filesystem import FileSystem, write_parquet
 from sunledger.sources.landed import landed_polls, with_poll_date
 
@@ -72,6 +73,18 @@ class Sandbox:
         archive.load(self.table(name))
         return archive
 
+    def legacy_archive(self) -> Archive:
+        """Restore the files of the stand-alone collectors' archive, byte for byte."""
+        archive = self.empty_archive("legacy_archive")
+        files = self.spark.read.parquet(table_path(self.data_dir, "legacy_files")).select(
+            F.format_string("year=%s", "year").alias("home"),
+            F.format_string("month=%s", "month").alias("folder"),
+            F.format_string("%s.parquet", "file_id").alias("file_name"),
+            "content",
+        )
+        for_each_file(files, partial(file_tasks.write_files, archive.path))
+        return archive
+
     def buffers(self) -> Buffers:
         """Restore the buffer folders and their files."""
         buffers = Buffers(self.spark, self.path("buffers"))
@@ -116,7 +129,6 @@ class Sandbox:
         """Play all buffer files through a stream: sealed folders, then a restart, then the rest."""
         buffers, incoming = Buffers(self.spark, self.path("buffers")), F.col("folder") == INCOMING
         paths = buffers.path, output_path, self.path("checkpoint")
-        with session_settings(self.spark, SMALL_FILE_SETTINGS):
-            for arrived in (~incoming, incoming):
-                buffers.unpack(self.table("buffer_files").where(arrived))
-                start(self.spark, *paths, **options).awaitTermination()
+        for arrived in (~incoming, incoming):
+            buffers.unpack(self.table("buffer_files").where(arrived))
+            start(self.spark, *paths, **options).awaitTermination()

@@ -290,11 +290,14 @@ def write_if_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged readings merged twice: what each attempt appended, and whether it wrote."""
     box = Sandbox(spark, data_dir)
     archive, attempts = box.archive(), []
+
+    def revisions() -> list[str]:
+        return [archive.revision(month) for month in archive.partitions()]
+
     for attempt in (1, 2):
-        before = set(archive.read().inputFiles())
+        before = revisions()
         report = merge_into_archive(box.table("staged_readings"), archive.path)
-        wrote = set(archive.read().inputFiles()) != before
-        attempts.append(report.entry() | {"attempt": attempt, "wrote": wrote})
+        attempts.append(report.entry() | {"attempt": attempt, "wrote": revisions() != before})
     return small_frame(spark, attempts, "attempt int, n_rows_appended bigint, wrote boolean")
 
 

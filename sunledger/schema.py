@@ -66,6 +66,8 @@ RANGES = {
 
 # Who sent a reading and, for a staged one, in which batch.
 ORIGINS = {"gateway_id": T.LongType(), "site_id": T.LongType(), "batch_time": T.TimestampType()}
+# The gateway and site of a single collector, and of any reading whose origin is not known.
+DEFAULT_ORIGIN = 0
 
 # Typed readings sent in for merging: not validated yet, so every integer is a bigint.
 STAGED_READINGS = _struct(

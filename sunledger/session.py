@@ -9,13 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SMALL_FILE_SETTINGS = {
-    # Fits more tiny poll files into a task, and lets well-compressed landed polls have several.
-    "spark.sql.files.openCostInBytes": str(128 * 1024),
-    # A file stream looks its new files up with a task for each, by default up to 10,000.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,7 +17,10 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    **SMALL_FILE_SETTINGS,
+    # Lets a small file of well-compressed landed polls have several tasks.
+    "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # A file stream looks its new files up with a task for each, by default up to 10,000.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Every batch of a stream runs the same plans; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows wide plans down.

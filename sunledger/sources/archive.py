@@ -1,14 +1,19 @@
 """The archive: validated readings as Parquet in ``year=<y>/month=<m>`` folders."""
 
+import uuid
+from collections.abc import Iterable
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.times import instant
 from sunledger.operators.joins import attach
-from sunledger.schema import KEY, MONTH, ORIGINS, READINGS, extended
-from sunledger.sources.partitioned import PartitionedTable
+from sunledger.schema import DEFAULT_ORIGIN, KEY, MONTH, ORIGINS, READINGS, extended
+from sunledger.session import small_frame
+from sunledger.sources import parquet_tasks
+from sunledger.sources.partitioned import ACTIONS, PartitionedTable
 
 
 def month_partition(year: int, month: int) -> str:
@@ -35,7 +40,9 @@ class Archive(PartitionedTable):
     """One row per inverter and period end.
 
     Beside the 16 reading columns, merges store each row's ``ORIGINS`` as far as they are known.
-    These are visible with ``origins=True``, as reports by site need, and are never published.
+    These are visible with ``origins=True``, as reports by site need, and are never published. An
+    unknown gateway or site reads as ``DEFAULT_ORIGIN``, so that those reports count every row.
+
     Files are sorted by inverter first: one inverter's values change slowly and compress well.
     """
 
@@ -43,6 +50,25 @@ class Archive(PartitionedTable):
         schema = extended(READINGS, **ORIGINS) if origins else READINGS
         super().__init__(spark, path, schema, KEY, MONTH)
 
+    def revision(self, partition: str) -> str:
+        """A mark that changes whenever the month does. The month's folder is not opened for it."""
+        mark = self.fs.read_text_if_any(f"{self.path}/_revisions/{partition}")
+        return "original" if mark is None else mark
+
+    def file_extents(self, files: Iterable[str]) -> DataFrame:
+        """The month, ``n_rows``, ``start_micros`` and ``end_micros`` of files, from their footers.
+
+        ``files`` are URIs as ``DataFrame.inputFiles`` gives them.
+        """
+        rows = []
+        for uri in map(unquote, files):
+            year, month = month_of("/".join(uri.split("/")[-3:-1]))
+            rows.append({"year": year, "month": month, "uri": uri})
+        return small_frame(self.spark, rows, "year int, month int, uri string").mapInArrow(
+            parquet_tasks.extents,
+            "year int, month int, n_rows long, start_micros long, end_micros long",
+        )
+
     def latest_month(self) -> DataFrame:
         """The calendar month of the newest reading. No older folder is opened."""
         for partition in sorted(self.partitions(), key=month_of, reverse=True):
@@ -79,3 +105,16 @@ class Archive(PartitionedTable):
         return attach(rows, offsets, [*MONTH, "file_name"]).select(
             *self.schema.names, (F.col("offset") + F.col("row_index") + 1).alias("position")
         )
+
+    def _scan(self, root: str, parts: list[str]) -> DataFrame:
+        ids = {"gateway_id", "site_id"} & set(self.schema.names)
+        known = {name: F.coalesce(name, F.lit(DEFAULT_ORIGIN)) for name in ids}
+        return super()._scan(root, parts).withColumns(known)
+
+    def _move_in(self, pending: str, history: str) -> None:
+        # Marking comes first and is part of the commit, so no stop can hide a change.
+        for action in ACTIONS:
+            for partition in self._partitions_in(f"{pending}/{action}"):
+                mark = f"{self.path}/_revisions/{partition}"
+                self.fs.write_text(mark, uuid.uuid4().hex, overwrite=True)
+        super()._move_in(pending, history)

@@ -11,24 +11,33 @@ latter, so here the listing is a DataFrame that tasks fill, and filters apply be
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.file_names import is_poll_file, name_stem, poll_time_from_name
 from sunledger.operators.joins import spread
+from sunledger.schema import DEFAULT_ORIGIN
 from sunledger.scratch import materialise
 from sunledger.sources import file_tasks
 from sunledger.sources.filesystem import FileSystem
 
 RETIRED = "_retired"
 
+_FILES_PER_TASK = 10_000
+
 
 def path_columns(path: Column) -> dict[str, Column]:
-    """The gateway, site, folder and file name that a path within a buffer stands for."""
+    """The gateway, site, folder and file name that a path within a buffer stands for.
+
+    An id that is not a number raises, as the polls of two gateways could not be told apart.
+    """
 
     def number(name: str) -> Column:
         digits = F.regexp_extract(path, rf"(?:\A|/){name}=(-?[0-9]+)/", 1)
-        return F.coalesce(digits.try_cast("long"), F.lit(0))
+        refusal = F.raise_error(F.concat(F.lit(f"The {name} is not a 64-bit integer in "), path))
+        has_level = path.rlike(rf"(?:\A|/){name}=[^/]*/")
+        given = F.coalesce(digits.try_cast("long"), refusal)
+        return F.when(has_level, given).otherwise(DEFAULT_ORIGIN)
 
     parts = F.split(path, "/")
     return {
@@ -59,6 +68,7 @@ class Buffers:
         self.spark = spark
         self._fs = FileSystem(spark, path)
         self.path = self._fs.qualified(path)
+        self._n_listed = 0
 
     def files(self) -> DataFrame:
         """Every file as of now: gateway, site, folder, name, relative ``path`` and size.
@@ -76,7 +86,10 @@ class Buffers:
         sites = self._descend(entries).where(F.col("path") != RETIRED)
         gateways = self._descend(spread(sites, "path"))
         files = self._descend(spread(gateways, "path"), recursive=True)
-        return materialise(files.withColumns(path_columns(F.col("path"))))
+        counted = files.observe(size := Observation(), F.count("*").alias("n_files"))
+        listing = materialise(counted.withColumns(path_columns(F.col("path"))))
+        self._n_listed = size.get["n_files"]
+        return listing
 
     def poll_files(self) -> DataFrame:
         """The files that hold polls."""
@@ -89,7 +102,7 @@ class Buffers:
         """
         schema = files.withColumn("body", F.lit(None).cast("string")).schema
         read = partial(file_tasks.read_bodies, self.path)
-        return spread(files, name_stem(F.col("path"))).mapInArrow(read, schema)
+        return self._deal(files, name_stem(F.col("path"))).mapInArrow(read, schema)
 
     def polls(self, files: DataFrame | None = None) -> DataFrame:
         """The polls in ``files``. By default those in all folders, where there must be one."""
@@ -102,20 +115,34 @@ class Buffers:
     def retire(self, files: DataFrame, batch: str) -> int:
         """Set files aside under ``_retired/<batch>``, where they are kept but no job looks."""
         move = partial(file_tasks.move_files, self.path, f"{RETIRED}/{batch}")
-        return _count_files(spread(files.select("path"), "path"), move)
+        return for_each_file(self._deal(files.select("path"), "path"), move)
+
+    def seal(self, files: DataFrame, name: str) -> int:
+        """Rename the folders of some files to ``name``, which none of their gateways may have yet.
+
+        Collectors go on writing into a new, empty folder under the old name.
+        """
+        folders = files.select(F.regexp_replace("path", r"/[^/]*\z", "").alias("path")).distinct()
+        rename = partial(file_tasks.seal_folders, self.path, name)
+        return for_each_file(spread(folders, "path"), rename)
 
     def unpack(self, packed: DataFrame) -> int:
         """Write out a table of files: gateway, site, folder, file name and ``content``."""
         self._fs.make_folder(self.path)
         home = F.format_string("site_id=%s/gateway_id=%s", "site_id", "gateway_id")
-        files = packed.select(home.alias("gateway_path"), "folder", "file_name", "content")
+        files = packed.select(home.alias("home"), "folder", "file_name", "content")
         write = partial(file_tasks.write_files, self.path)
-        return _count_files(spread(files, "gateway_path", "file_name"), write)
+        return for_each_file(spread(files, "home", "file_name"), write)
+
+    def _deal(self, files: DataFrame, by: Column | str) -> DataFrame:
+        """Spread files of the latest listing over as many tasks as its length calls for."""
+        return spread(files, by, min_tasks=self._n_listed // _FILES_PER_TASK)
 
     def _descend(self, entries: DataFrame, recursive: bool = False) -> DataFrame:
         lister = partial(file_tasks.list_entries, self.path, recursive)
         return entries.mapInArrow(lister, "path string, file_bytes long")
 
 
-def _count_files(files: DataFrame, action: Callable) -> int:
+def for_each_file(files: DataFrame, action: Callable) -> int:
+    """Run one of the ``file_tasks`` that write or move, and count what it handled."""
     return files.mapInArrow(action, "n_files long").agg(F.sum("n_files")).first()[0] or 0

@@ -40,11 +40,6 @@ def decode(name: str, content: bytes) -> str | None:
         return None
 
 
-def decode_all(names: pa.Array, contents: pa.Array) -> pa.Array:
-    """:func:`decode` for a column of files."""
-    return pa.array(map(decode, names.to_pylist(), contents.to_pylist()), pa.string())
-
-
 def list_entries(root: str, recursive: bool, batches: Batches) -> Batches:
     """Replace each folder by what it holds; if ``recursive``, by all the files below it.
 
@@ -79,20 +74,33 @@ def read_bodies(root: str, batches: Batches) -> Batches:
 
 
 def write_files(root: str, batches: Batches) -> Batches:
-    """Write each ``content`` to ``<gateway_path>/<folder>/<file_name>``."""
+    """Write each ``content`` to ``<home>/<folder>/<file_name>``."""
     fs, base = locate(root)
     for batch in batches:
         for file in batch.to_pylist():
             for name in (file["folder"], file["file_name"]):
                 if name in ("", ".", "..") or "/" in name:
                     raise ValueError(f"{name!r} is not a valid file or folder name")
-            folder = f"{base}/{file['gateway_path']}/{file['folder']}"
+            folder = f"{base}/{file['home']}/{file['folder']}"
             fs.create_dir(folder)
             with fs.open_output_stream(f"{folder}/{file['file_name']}", compression=None) as out:
                 out.write(file["content"])
         yield pa.record_batch({"n_files": [batch.num_rows]})
 
 
+def seal_folders(root: str, name: str, batches: Batches) -> Batches:
+    """Rename the folder at each ``path`` to ``name``, and put an empty one in its place."""
+    fs, base = locate(root)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            folder = f"{base}/{path}"
+            sealed = posixpath.join(posixpath.dirname(folder), name)
+            if fs.get_file_info(sealed).type == arrow_fs.FileType.NotFound:
+                fs.move(folder, sealed)
+            fs.create_dir(folder)
+        yield pa.record_batch({"n_files": [batch.num_rows]})
+
+
 def move_files(root: str, destination: str, batches: Batches) -> Batches:
     """Move the file at each ``path`` to the same path under the subfolder ``destination``."""
     fs, base = locate(root)

@@ -17,6 +17,13 @@ def write_parquet(rows: DataFrame, path: str, partition_by: list[str] | None = N
         rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
 
 
+def append_parquet(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Add such files to a folder. Each task moves its own in, so a stop may leave some."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        writer.parquet(path, mode="append", partitionBy=partition_by, compression="zstd")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
@@ -34,12 +41,12 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
-    def children(self, folder: str) -> list[str]:
-        """Sorted names in a folder, without those Spark treats as hidden; none if it is missing."""
+    def children(self, folder: str, hidden: bool = False) -> list[str]:
+        """Sorted names in a folder, by default without those Spark hides; none if missing."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
@@ -65,6 +72,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_text_if_any(self, path: str) -> str | None:
+        return self.read_text(path) if self.exists(path) else None
+
     def write_bytes(self, path: str, content: bytes, overwrite: bool = False) -> None:
         stream = self._fs.create(self._path(path), overwrite)
         try:

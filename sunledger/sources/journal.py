@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from sunledger.schema import extended
@@ -46,11 +45,6 @@ class BatchLog:
             write_parquet(rows, staged)
         self._fs.move(staged, f"{self.path}/batch={batch}")
 
-    def write_unseen(self, batch: str, rows: DataFrame) -> None:
-        """Record the rows that no earlier batch has recorded."""
-        seen = self.read(rows.schema).select(F.struct(*rows.columns).alias("seen")).distinct()
-        self.write_once(batch, rows.join(seen, F.struct(*rows.columns) == seen.seen, "left_anti"))
-
     def read(self, schema: StructType | str | None = None, batch: str | None = None) -> DataFrame:
         """The rows of one or all batches. A log that may be empty needs its ``schema``."""
         reader = self.spark.read.option("basePath", self.path)

@@ -17,11 +17,19 @@ def landed_polls(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schema, POLL_KEY, ["poll_date"])
 
 
+def retired_poll_keys(spark: SparkSession, path: str) -> PartitionedTable:
+    """The polls that were retired from the table at ``path``, which must not land again."""
+    schema = "gateway_id bigint, source_file string, poll_date date"
+    return PartitionedTable(spark, f"{path}/_state/retired", schema, POLL_KEY, ["poll_date"])
+
+
 def with_poll_date(polls: DataFrame) -> DataFrame:
     """Add the UTC date of each poll; null for a poll without a time."""
     return polls.withColumn("poll_date", utc_date("poll_time"))
 
 
 def read_polls(spark: SparkSession, path: str) -> DataFrame:
-    """Polls from a table of landed polls or any other Parquet table with their columns."""
-    return spark.read.schema(POLLS).parquet(path).select(*POLLS.names)
+    """Polls from a table of landed polls, even in mid-change, or any Parquet with their columns."""
+    table = landed_polls(spark, path)
+    polls = table.read() if table.partitions() else spark.read.schema(POLLS).parquet(path)
+    return polls.select(*POLLS.names)

@@ -25,7 +25,7 @@ from sunledger.session import empty_frame
 from sunledger.sources.filesystem import FileSystem, write_parquet
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FEW_ROWS = 100_000
+ACTIONS = ("replace", "append")
 
 
 class PartitionedTable:
@@ -92,17 +92,17 @@ class PartitionedTable:
         paths = [f"{partition}/{name}" for partition, names in files.items() for name in names]
         return self._scan(self.path, paths) if paths else empty_frame(self.spark, self.schema)
 
-    def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
-        """Add rows as new files, all or none. The caller vouches that their keys are new.
+    def has_applied(self, change: str) -> bool:
+        """Whether the change with this name is done. Ask after :meth:`recover`."""
+        return self.fs.exists(f"{self.path}/_history/{change}")
 
-        Rows that were counted and are too few to split make one file per partition.
-        """
-        few = n_rows is not None and n_rows <= _FEW_ROWS
-        self.load(rows.coalesce(1) if few else self._in_key_ranges(rows))
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, all or none. The caller vouches that their keys are new."""
+        self.load(self._in_key_ranges(rows))
 
-    def load(self, rows: DataFrame) -> None:
+    def load(self, rows: DataFrame, change: str | None = None) -> None:
         """Append in bulk, without a shuffle: each task writes a file per partition it meets."""
-        self._commit({"append": rows})
+        self._commit({"append": rows}, change=change)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions and leave the others alone.
@@ -120,8 +120,8 @@ class PartitionedTable:
         self.recover()
         stored = self.read(self.partitions_of(rows))
         new = materialise(absent_from(rows, stored, self.key))
-        if n_new := new.count():
-            self.append(new, n_new)
+        if not new.isEmpty():
+            self.append(new)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of any with equal keys, rewriting only their partitions."""
@@ -137,7 +137,7 @@ class PartitionedTable:
         that is given a name is applied at most once.
         """
         self.recover()
-        if change and self.fs.exists(f"{self.path}/_history/{change}"):
+        if change and self.has_applied(change):
             return
         added = materialise(added.select(*self.schema.names))
         shrinking = self.partitions_of(removed)
@@ -156,16 +156,7 @@ class PartitionedTable:
         for change in self.fs.children(f"{self.path}/_pending"):
             pending = f"{self.path}/_pending/{change}"
             history = f"{self.path}/_history/{change}/{uuid.uuid4().hex}"
-            for partition in self._partitions_in(f"{pending}/append"):
-                for name in self.fs.children(f"{pending}/append/{partition}"):
-                    if not self.fs.exists(live := f"{self.path}/{partition}/{name}"):
-                        self.fs.move(f"{pending}/append/{partition}/{name}", live)
-            for partition in self._partitions_in(f"{pending}/replace"):
-                live, new = f"{self.path}/{partition}", f"{pending}/replace/{partition}"
-                if self.fs.exists(live):
-                    self.fs.move(live, f"{history}/replaced/{partition}")
-                if self.fs.children(new):
-                    self.fs.move(new, live)
+            self._move_in(pending, history)
             self.fs.move(pending, f"{history}/committed")
 
     def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
@@ -181,15 +172,35 @@ class PartitionedTable:
             write_parquet(in_order, f"{staged}/{action}", self.partition_by)
         for partition in cleared:
             self.fs.make_folder(f"{staged}/replace/{partition}")
+        self._apply(staged, change or uuid.uuid4().hex)
+
+    def _apply(self, staged: str, change: str) -> None:
         self.recover()
-        self.fs.move(staged, f"{self.path}/_pending/{change or uuid.uuid4().hex}")
+        self.fs.move(staged, f"{self.path}/_pending/{change}")
         self.recover()
 
+    def _move_in(self, pending: str, history: str) -> None:
+        for partition in self._partitions_in(f"{pending}/append"):
+            live, new = f"{self.path}/{partition}", f"{pending}/append/{partition}"
+            if not self.fs.exists(live):
+                self.fs.move(new, live)
+            for name in self.fs.children(new):
+                if not self.fs.exists(f"{live}/{name}"):
+                    self.fs.move(f"{new}/{name}", f"{live}/{name}")
+        for partition in self._partitions_in(f"{pending}/replace"):
+            live, new = f"{self.path}/{partition}", f"{pending}/replace/{partition}"
+            if self.fs.exists(live):
+                self._set_aside(partition, f"{history}/replaced")
+            if self.fs.children(new):
+                self.fs.move(new, live)
+
+    def _set_aside(self, partition: str, folder: str) -> None:
+        self.fs.move(f"{self.path}/{partition}", f"{folder}/{partition}")
+
     def _roots(self) -> list[str]:
         pending = f"{self.path}/_pending"
         changes = self.fs.children(pending)
-        actions = ("replace", "append")
-        return [*(f"{pending}/{c}/{action}" for c in changes for action in actions), self.path]
+        return [*(f"{pending}/{c}/{action}" for c in changes for action in ACTIONS), self.path]
 
     def _partitions_in(self, root: str) -> list[str]:
         folders = [""]

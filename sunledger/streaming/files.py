@@ -1,4 +1,8 @@
-"""Taking each buffer file into exactly one batch."""
+"""Taking each buffer file into exactly one batch.
+
+Spark's file source would remember every name in one process, and hides some. So each batch lists
+the buffers once, in tasks, and takes what a ledger of consumed files does not have for those dates.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -12,17 +16,16 @@ from sunledger.jobs.ingest import ingest
 from sunledger.jobs.run import Run
 from sunledger.operators.joins import absent_from
 from sunledger.scratch import materialise
-from sunledger.sources import file_tasks
-from sunledger.sources.buffers import Buffers, as_polls, path_columns
-from sunledger.sources.journal import BatchLog, journal
-from sunledger.streaming.runner import batch_number, file_stream, start_batches
+from sunledger.sources.buffers import Buffers, as_polls
+from sunledger.sources.journal import journal
+from sunledger.sources.landed import with_poll_date
+from sunledger.sources.partitioned import PartitionedTable
+from sunledger.streaming.runner import batch_number, start_batches, ticks
 
-LEDGER = """
+_LEDGER = """
     gateway_id bigint, folder string, file_name string, poll_time timestamp, body_bytes bigint,
-    batch_id bigint, path string
+    batch_id bigint, path string, poll_date date
 """
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_COLUMNS = ["gateway_id", "site_id", "folder", "file_name", "path"]
 
 
 def start_consuming(
@@ -37,22 +40,33 @@ def start_consuming(
     """Watch the buffers and enter each readable, non-empty poll file in a ledger, once.
 
     ``store`` is given each batch's polls before that, for instance to ingest them. With
-    ``retire``, the files are then set aside. Empty and damaged files stay where they are.
+    ``retire``, the files are then set aside, which keeps the listing short. Empty and damaged
+    files stay where they are and are tried again, as they may still have been being written.
     """
-    buffers = Buffers(spark, buffer_path)
-
-    def consume(batch: DataFrame, run: Run) -> None:
-        ledger = BatchLog(run.spark, ledger_path)
-        if not ledger.has(run.name):
-            batch = batch.unionByName(_overlooked_files(buffers, ledger)).where(F.col("body") != "")
-            if store:
-                batch = materialise(batch)
-                store(as_polls(batch))
-            ledger.write_once(run.name, _ledger_entries(batch, batch_number(run)))
+
+    def consume(_: DataFrame, run: Run) -> None:
+        buffers, ledger = Buffers(run.spark, buffer_path), _ledger(run.spark, ledger_path)
+        ledger.recover()
+        poll_time = poll_time_from_name(F.col("file_name"))
+        files = with_poll_date(buffers.poll_files().withColumn("poll_time", poll_time))
+        dates = ledger.partitions_of(files)
+        if not ledger.has_applied(run.name):
+            unseen = buffers.with_bodies(absent_from(files, ledger.read(dates), ["path"]))
+            entries = unseen.where(F.col("body") != "").withColumns(
+                {
+                    "body_bytes": F.octet_length("body").cast("long"),
+                    "batch_id": F.lit(batch_number(run)).cast("long"),
+                }
+            )
+            entries = materialise(entries if store else entries.drop("body"))
+            if not entries.isEmpty():
+                if store:
+                    store(as_polls(entries))
+                ledger.load(entries, change=run.name)
         if retire:
-            buffers.retire(ledger.read(LEDGER, run.name), run.name)
+            buffers.retire(files.join(ledger.read(dates), "path", "left_semi"), run.name)
 
-    return start_batches(_new_files(buffers), consume, ledger_path, checkpoint_path, every)
+    return start_batches(ticks(spark), consume, ledger_path, checkpoint_path, every)
 
 
 def start_file_ingest(
@@ -66,8 +80,7 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Ingest and publish poll files as they appear, without landing them first.
 
-    This suits a small fleet, since Spark's file source remembers every name it has seen. The
-    ledger is the archive's ``files`` journal.
+    The ledger is kept in the archive's journal, under ``files``.
     """
     ledger = journal(spark, archive_path, "files").path
     store = partial(ingest, archive_path=archive_path, target_path=target_path)
@@ -76,38 +89,8 @@ def start_file_ingest(
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """The consumed files, each with the number of the batch that took it."""
-    return BatchLog(spark, ledger_path).read(LEDGER).drop("path", "batch")
-
-
-def _new_files(buffers: Buffers) -> DataFrame:
-    decode = F.arrow_udf(file_tasks.decode_all, "string")
-    return (
-        file_stream(buffers.spark, _BINARY_FILE)
-        .load(buffers.path, format="binaryFile", pathGlobFilter="*.{json,json.gz}")
-        .where(~F.col("_metadata.file_name").contains(":"))
-        .withColumn("path", F.substr("path", F.lit(len(buffers.path) + 2)))
-        .withColumns(path_columns(F.col("path")))
-        .select(*_FILE_COLUMNS, decode("file_name", "content").alias("body"))
-    )
-
-
-def _overlooked_files(buffers: Buffers, ledger: BatchLog) -> DataFrame:
-    """New files that Spark's source hides for a leading ``_`` or ``.``, or fails on for a colon."""
-    hidden = F.col("path").rlike(r"(\A|/)(\.|_[^=/]*(/|\z))")
-    files = buffers.poll_files().where(hidden | F.col("file_name").contains(":"))
-    files = files.select(*_FILE_COLUMNS)
-    if files.isEmpty():
-        return files.withColumn("body", F.lit(None))
-    return buffers.with_bodies(absent_from(files, ledger.read(LEDGER), ["path"]))
-
-
-def _ledger_entries(files: DataFrame, batch_id: int) -> DataFrame:
-    return files.select(
-        "gateway_id",
-        "folder",
-        "file_name",
-        poll_time_from_name(F.col("file_name")).alias("poll_time"),
-        F.octet_length("body").cast("long").alias("body_bytes"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        "path",
-    )
+    return _ledger(spark, ledger_path).read().drop("path", "poll_date")
+
+
+def _ledger(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, _LEDGER, ["path"], ["poll_date"])

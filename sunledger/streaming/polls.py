@@ -22,11 +22,14 @@ from sunledger.operators.normalise import (
     timely_rows,
 )
 from sunledger.operators.payloads import each_poll, poll_order, timed
+from sunledger.operators.spans import daily_spans, within_spans
 from sunledger.schema import KEY, POLLS, READINGS, extended
 from sunledger.scratch import materialise
 from sunledger.sources.journal import journal
 from sunledger.sources.landed import POLL_KEY, with_poll_date
+from sunledger.sources.live import LiveTable
 from sunledger.sources.partitioned import PartitionedTable
+from sunledger.sources.quarantine import REJECTS
 from sunledger.streaming.runner import parquet_stream, start_batches
 
 WINDOW_MINUTES = 15
@@ -47,7 +50,7 @@ def start_ingest(
     """Normalise, validate, merge and publish polls as they land, say ``every="15 minutes"``.
 
     A new key takes its copy that landed first, which makes the archive independent of how polls
-    are cut into batches. Each batch journals its ``rejects`` and ``merges`` once. If ``strict``,
+    are cut into batches. Each reject and each batch's counts are stored once. If ``strict``,
     a batch with bad input stops the stream instead, and does so again after a restart.
     """
 
@@ -56,7 +59,7 @@ def start_ingest(
         inspected = materialise(inspect_polls(polls))
         if strict:
             require_clean(inspected)
-        run.record("rejects", rejects(inspected))
+        run.quarantine(REJECTS, rejects(inspected))
 
         valid = inspected.where(is_valid()).withColumn("landed_at", F.array_min("polls.landed_at"))
         landed_first = F.filter("polls", lambda poll: poll.landed_at == F.col("landed_at"))
@@ -66,14 +69,15 @@ def start_ingest(
         if target_path and (merged.changed or replayed):
             publish_archive(run.spark, archive_path, target_path)
 
-    stream = parquet_stream(spark, polls_path, POLLS)
+    # Retiring moves files away. Their polls are then archived, or come again in a new file.
+    stream = parquet_stream(spark, polls_path, POLLS, ignoreMissingFiles=True)
     return start_batches(stream, ingest, archive_path, checkpoint_path, every)
 
 
 def latest_readings_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Each inverter's newest reading and the poll it came from.
 
-    It is partitioned by the reading's month, so inverters that fell silent are not rewritten.
+    It is partitioned by the reading's date, so inverters that fell silent are not rewritten.
     """
     schema = extended(
         READINGS,
@@ -83,8 +87,9 @@ def latest_readings_table(spark: SparkSession, path: str) -> PartitionedTable:
         folder=T.StringType(),
         device_id=T.StringType(),
         channel=T.IntegerType(),
+        reading_date=T.DateType(),
     )
-    return PartitionedTable(spark, path, schema, ["serial_number"], ["year", "month"])
+    return LiveTable(spark, path, schema, ["serial_number"], ["reading_date"])
 
 
 def start_latest_readings(
@@ -101,10 +106,14 @@ def start_latest_readings(
         table.recover()
         newest = (-F.unix_micros("period_end_time")).alias("newest")
         arrived = first_copies(timely_rows(inspect_polls(timed(polls))), table.key, newest)
-        arrived = materialise(arrived.select(*table.schema.names))
-        stored = table.read().join(arrived, table.key, "left_semi")
-        winners = first_per_key(arrived.unionByName(stored), table.key, [newest, *poll_order()])
-        table.exchange(stored, winners)
+        arrived = arrived.withColumn("reading_date", utc_date("period_end_time"))
+        arrived = materialise(arrived.select(*table.schema.names, F.lit(True).alias("is_new")))
+        # The table has one row per inverter, so this lookup does not grow with time.
+        stored = materialise(table.read().join(arrived, table.key, "left_semi"))
+        rivals = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
+        winners = first_per_key(rivals, table.key, [newest, *poll_order(), "is_new"])
+        newer = materialise(winners.where("is_new"))
+        table.exchange(stored.join(newer, table.key, "left_semi"), newer)
 
     stream = parquet_stream(spark, polls_path, POLLS)
     return start_batches(stream, update, table_path, checkpoint_path, every)
@@ -116,7 +125,7 @@ def bad_payload_rate_table(spark: SparkSession, path: str) -> PartitionedTable:
         site_id bigint, window_start timestamp, n_polls bigint, n_bad bigint, n_invalid bigint,
         bad_share double, window_date date
     """
-    return PartitionedTable(spark, path, schema, _WINDOW_KEY, ["window_date"])
+    return LiveTable(spark, path, schema, _WINDOW_KEY, ["window_date"])
 
 
 def start_bad_payload_rate(
@@ -139,10 +148,13 @@ def start_bad_payload_rate(
         verdicts.insert_new(judged)
 
         touched = materialise(_in_windows(judged).select(*_WINDOW_KEY).distinct())
-        ends = F.array("window_start", shifted("window_start", WINDOW_MINUTES * MINUTE - 1))
+        last_instant = WINDOW_MINUTES * MINUTE - 1
+        ends = F.array("window_start", shifted("window_start", last_instant))
         reach = with_poll_date(touched.select(F.explode(ends).alias("poll_time")))
+        in_reach = within_spans("poll_time", daily_spans(touched, "window_start"), last_instant)
         counted = (
-            _in_windows(verdicts.read(verdicts.partitions_of(reach)))
+            _in_windows(verdicts.read(verdicts.partitions_of(reach)).where(in_reach))
+            .join(touched, _WINDOW_KEY, "left_semi")
             .groupBy(*_WINDOW_KEY)
             .agg(
                 F.count("*").alias("n_polls"),
@@ -150,7 +162,6 @@ def start_bad_payload_rate(
                 F.count_if(F.col("rejected") & ~F.col("bad")).alias("n_invalid"),
                 (F.count_if("rejected") / F.count("*")).alias("bad_share"),
             )
-            .join(touched, _WINDOW_KEY)
             .withColumn("window_date", utc_date("window_start"))
         )
         bad_payload_rate_table(run.spark, table_path).upsert(counted)

@@ -1,23 +1,27 @@
 """Streams over staged readings, which must arrive in ``batch_time`` order.
 
 A key counts once, with the values of the first batch that carries it. The memory of what has
-been seen is an archive, so a repeat is recognised after any length of time.
+been seen is a stored table, so a repeat is recognised after any length of time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.functions.times import DAY, HOUR, MINUTE, elapsed, floor_time, month_floor
-from sunledger.jobs.merge import PreparedMerge, prepare_merge
+from sunledger.functions.times import DAY, HOUR, MINUTE, elapsed, floor_time, shifted, utc_date
+from sunledger.jobs.merge import prepare_merge
 from sunledger.jobs.run import Run
-from sunledger.operators.joins import attach
+from sunledger.operators.joins import absent_from
+from sunledger.operators.merge import dedupe_primary_key
 from sunledger.operators.series import merge_periods
+from sunledger.operators.spans import daily_spans, within_spans
 from sunledger.operators.validation import invalid_staged, valid_staged
-from sunledger.schema import MONTH, STAGED_READINGS
+from sunledger.schema import KEY, MONTH, STAGED_READINGS
 from sunledger.scratch import materialise
 from sunledger.sources.journal import journal
+from sunledger.sources.live import LiveTable
 from sunledger.sources.partitioned import PartitionedTable
+from sunledger.sources.quarantine import INVALID_READINGS
 from sunledger.streaming.runner import parquet_stream, start_batches
 
 LATE_AFTER = DAY
@@ -28,11 +32,27 @@ ARRIVALS = """
     oldest_end timestamp
 """
 _HOUR_KEY = ["site_id", "hour_start"]
+_END = "period_end_time"
 
 
-def _prepare(staged: DataFrame, run: Run, archive_path: str) -> PreparedMerge:
-    run.record("invalid_readings", invalid_staged(staged))
-    return prepare_merge(archive_path, valid_staged(staged), "batch_time")
+def _seen_readings(run: Run) -> PartitionedTable:
+    """The readings that a live table has counted, by the UTC date of their end."""
+    schema = """
+        serial_number string, period_end_time timestamp, site_id bigint, joules_produced bigint,
+        end_date date
+    """
+    return PartitionedTable(run.spark, f"{run.path}/_state/seen", schema, KEY, ["end_date"])
+
+
+def _unseen(staged: DataFrame, run: Run, seen: PartitionedTable) -> DataFrame:
+    """The batch's valid readings that are not in ``seen``, each once. The rest is quarantined."""
+    run.quarantine(INVALID_READINGS, invalid_staged(staged))
+    seen.recover()
+    distinct = dedupe_primary_key(valid_staged(staged), "batch_time")
+    batch = materialise(distinct.withColumn("end_date", utc_date(_END)).select(*seen.schema.names))
+    at_its_times = within_spans(_END, daily_spans(batch, _END))
+    rivals = seen.read(seen.partitions_of(batch)).where(at_its_times)
+    return materialise(absent_from(batch, rivals, KEY))
 
 
 def start_merging(
@@ -45,7 +65,8 @@ def start_merging(
     """Store each reading once, in the month of its period's end, however late or early it is."""
 
     def merge_batch(staged: DataFrame, run: Run) -> None:
-        merge = _prepare(staged, run, archive_path)
+        run.quarantine(INVALID_READINGS, invalid_staged(staged))
+        merge = prepare_merge(archive_path, valid_staged(staged), "batch_time")
         arrivals = merge.new_rows.groupBy("batch_time", *MONTH).agg(
             F.count("*").alias("n_added"),
             F.sum("joules_produced").alias("joules_added"),
@@ -71,9 +92,9 @@ def site_energy_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Readings, inverters and energy per site and UTC hour."""
     schema = """
         site_id bigint, hour_start timestamp, n_readings bigint, n_inverters bigint, joules bigint,
-        month_start date
+        hour_date date
     """
-    return PartitionedTable(spark, path, schema, _HOUR_KEY, ["month_start"])
+    return LiveTable(spark, path, schema, _HOUR_KEY, ["hour_date"])
 
 
 def start_site_energy(
@@ -86,37 +107,69 @@ def start_site_energy(
     """Keep hourly energy per site current. The hours that gain a reading are recounted."""
 
     def by_hour(readings: DataFrame) -> DataFrame:
-        return readings.withColumn("hour_start", floor_time("period_end_time", HOUR))
+        return readings.withColumn("hour_start", floor_time(_END, HOUR))
 
     def update(staged: DataFrame, run: Run) -> None:
-        merge = _prepare(staged, run, f"{table_path}/_state/readings")
-        changed = by_hour(merge.new_rows).select(*_HOUR_KEY).distinct()
-        readings = by_hour(merge.archive.read(merge.report.partitions).unionByName(merge.new_rows))
+        seen = _seen_readings(run)
+        new = _unseen(staged, run, seen)
+        if not (dates := seen.partitions_of(new)):
+            return
+        changed = materialise(by_hour(new).select(*_HOUR_KEY).distinct())
+        in_those_hours = within_spans(_END, daily_spans(changed, "hour_start"), HOUR - 1)
         hours = (
-            attach(readings, changed, _HOUR_KEY)
+            by_hour(seen.read(dates).where(in_those_hours).unionByName(new))
+            .join(changed, _HOUR_KEY, "left_semi")
             .groupBy(*_HOUR_KEY)
             .agg(
                 F.count("*").alias("n_readings"),
                 F.count_distinct("serial_number").alias("n_inverters"),
                 F.sum("joules_produced").alias("joules"),
             )
-            .withColumn("month_start", month_floor("hour_start"))
+            .withColumn("hour_date", utc_date("hour_start"))
         )
         # Readings become "seen" last, so that a replay still finds the hours to recount.
         site_energy_table(run.spark, table_path).upsert(hours)
-        merge.commit(run)
+        seen.append(new)
 
     stream = parquet_stream(spark, staged_path, STAGED_READINGS)
     return start_batches(stream, update, table_path, checkpoint_path, every)
 
 
 def sessions_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Each inverter's stretches of production, by the month in which they began."""
+    """Each inverter's stretches of production, by the UTC date on which they last produced.
+
+    The rare ones that last over a day have no date. Any session near a given time is therefore
+    filed under that day, one next to it, or none.
+    """
     schema = """
         serial_number string, first_end timestamp, last_end timestamp, n_readings bigint,
-        joules bigint, month_start date
+        joules bigint, last_date date
     """
-    return PartitionedTable(spark, path, schema, ["serial_number", "first_end"], ["month_start"])
+    return LiveTable(spark, path, schema, ["serial_number", "first_end"], ["last_date"])
+
+
+def _sessions_near(table: PartitionedTable, readings: DataFrame) -> DataFrame:
+    extents = materialise(
+        readings.groupBy("serial_number", "end_date").agg(
+            shifted(F.min(_END), -SESSION_GAP).alias("earliest"),
+            shifted(F.max(_END), SESSION_GAP).alias("latest"),
+        )
+    )
+    dates = F.sequence(utc_date("earliest"), utc_date(shifted("latest", DAY)))
+    sought = extents.select(
+        F.col("serial_number").alias("sought_serial"),
+        F.explode(F.array_append(dates, None)).alias("sought_date"),
+        "earliest",
+        "latest",
+    )
+    is_near = (
+        (F.col("serial_number") == F.col("sought_serial"))
+        & F.col("last_date").eqNullSafe(F.col("sought_date"))
+        & (F.col("last_end") >= F.col("earliest"))
+        & (F.col("first_end") <= F.col("latest"))
+    )
+    stored = table.read(table.partitions_of(sought.withColumnRenamed("sought_date", "last_date")))
+    return materialise(stored.join(sought, is_near, "left_semi"))
 
 
 def start_production_sessions(
@@ -133,30 +186,26 @@ def start_production_sessions(
     """
 
     def update(staged: DataFrame, run: Run) -> None:
-        table = sessions_table(run.spark, table_path)
+        table, seen = sessions_table(run.spark, table_path), _seen_readings(run)
         table.recover()
-        merge = _prepare(staged, run, f"{table_path}/_state/readings")
-        end = F.col("period_end_time")
-        extents = merge.new_rows.groupBy("serial_number").agg(
-            F.min(end).alias("earliest"), F.max(end).alias("latest")
-        )
-        distance = F.greatest(elapsed("last_end", "earliest"), elapsed("latest", "first_end"))
-        near = attach(table.read(), extents, ["serial_number"]).where(distance <= SESSION_GAP)
-        near = materialise(near)
-
+        new = _unseen(staged, run, seen)
+        if new.isEmpty():
+            return
+        near = _sessions_near(table, new)
         spans = (
             near.select("serial_number", "first_end", "last_end", "n_readings", "joules")
-            .union(merge.new_rows.select("serial_number", end, end, F.lit(1), "joules_produced"))
+            .union(new.select("serial_number", _END, _END, F.lit(1), "joules_produced"))
             .toDF("serial_number", "start_time", "end_time", "n_readings", "joules")
         )
+        is_short = elapsed("first_end", "last_end") <= DAY
         sessions = (
             merge_periods(spans, ["serial_number"], ["n_readings", "joules"], SESSION_GAP)
             .withColumnsRenamed({"start_time": "first_end", "end_time": "last_end"})
-            .withColumn("month_start", month_floor("first_end"))
+            .withColumn("last_date", F.when(is_short, utc_date("last_end")))
         )
         # Adding to stored totals must not happen twice, hence the named change.
         table.exchange(near, sessions, change=run.name)
-        merge.commit(run)
+        seen.append(new)
 
     stream = parquet_stream(spark, staged_path, STAGED_READINGS)
     return start_batches(stream, update, table_path, checkpoint_path, every)

@@ -1,29 +1,32 @@
 """What all streams share: a Parquet source, a trigger, and batches that are safe to replay.
 
 Late rows count however late they are, so no stream can use a watermark, and without one Spark's
-state store would grow for ever. The streams therefore keep their state in partitioned tables, of
-which a batch reads only the partitions it touches. ``foreachBatch`` may run a batch twice; every
+state store would grow for ever. The streams therefore keep their state in tables by day, of
+which a batch reads only the days that it touches. ``foreachBatch`` may run a batch twice; every
 step either changes nothing the second time or is applied once under the batch's name.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sunledger.jobs.run import Run
 from sunledger.scratch import scratch_scope
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader of new files at any depth. By default Spark would ignore those over a week old."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+def parquet_stream(
+    spark: SparkSession, path: str, schema: StructType, **options: object
+) -> DataFrame:
+    """The rows of Parquet files as they appear at any depth under ``path``, however old."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.options(**options).parquet(path)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of Parquet files as they appear under ``path``."""
-    return file_stream(spark, schema).parquet(path)
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row per trigger, for a stream whose batches find their own input."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
 def start_batches(

@@ -29,8 +29,10 @@ from sunledger.monitoring.runs import (
     label_slots,
     track_incidents,
 )
+from sunledger.operators.joins import attach
 from sunledger.schema import CHECKINS
 from sunledger.scratch import materialise, scratch_scope
+from sunledger.sources.live import LiveTable
 from sunledger.sources.partitioned import PartitionedTable
 from sunledger.streaming.runner import parquet_stream, start_batches
 
@@ -41,23 +43,48 @@ def runs_table(spark: SparkSession, path: str) -> PartitionedTable:
         gateway_id bigint, check_in_id bigint, started_at timestamp, finished_at timestamp,
         status string, run_seconds double, first_seen timestamp, run_date date
     """
-    return PartitionedTable(spark, path, schema, RUN_KEY, ["run_date"])
+    return LiveTable(spark, path, schema, RUN_KEY, ["run_date"])
+
+
+def _id_ranges(runs: PartitionedTable) -> PartitionedTable:
+    """The lowest and highest id among each gateway's runs of a date: one row for 1,440 runs."""
+    schema = "gateway_id bigint, lowest bigint, highest bigint, run_date date"
+    path = f"{runs.path}/_state/id_ranges"
+    return LiveTable(runs.spark, path, schema, ["gateway_id", "run_date"], ["run_date"])
 
 
 def _record_checkins(table: PartitionedTable, checkins: DataFrame) -> None:
+    """Combine check-ins with the stored runs that they belong to, which may be of any age.
+
+    Only the dates whose range of ids has one of theirs are read. That is exact for any ids, and
+    is just the current date where a gateway's ids rise with time.
+    """
+    ranges = _id_ranges(table)
     table.recover()
-    arrived = checkins_as_runs(checkins)
-    # A run may be of any age. Where ids grow with time, their range skips the older files.
-    ids = checkins.agg(F.min("check_in_id"), F.max("check_in_id")).first()
-    candidates = table.read().where(F.col("check_in_id").between(*ids))
-    keys = checkins.select(*RUN_KEY).distinct()
-    stored = materialise(candidates.join(keys, RUN_KEY, "left_semi"))
+    ranges.recover()
+    arrived = materialise(combine_runs(checkins_as_runs(checkins)))
+    ids = F.col("check_in_id")
+    reach = arrived.groupBy("gateway_id").agg(F.min(ids).alias("first"), F.max(ids).alias("last"))
+    overlapping = (F.col("lowest") <= F.col("last")) & (F.col("highest") >= F.col("first"))
+    reached = ranges.read().join(reach, "gateway_id").where(overlapping)
+    in_range = ids.between(F.col("lowest"), F.col("highest"))
+    dates = table.partitions_of(reached.join(arrived, "gateway_id").where(in_range))
+    stored = materialise(table.read(dates).join(arrived, RUN_KEY, "left_semi"))
     runs = combine_runs(arrived.unionByName(stored.select(*arrived.columns))).withColumns(
         {
             "run_seconds": elapsed("started_at", "finished_at") / SECOND,
             "run_date": utc_date("first_seen"),
         }
     )
+    runs = materialise(runs)
+
+    # Ranges widen first, so that no stored run is ever outside them.
+    points = runs.select("gateway_id", ids.alias("lowest"), ids.alias("highest"), "run_date")
+    ranges.replace(
+        points.unionByName(ranges.read(ranges.partitions_of(runs)))
+        .groupBy(*ranges.key)
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    )
     table.exchange(stored, runs)
 
 
@@ -87,7 +114,7 @@ class RunAlerts:
     def __init__(self, spark: SparkSession, path: str, policy: RunPolicy = DEFAULT_POLICY):
         def slot_table(folder: str, columns: str) -> PartitionedTable:
             schema = f"gateway_id bigint, slot timestamp, {columns}, slot_date date"
-            return PartitionedTable(spark, folder, schema, SLOT_KEY, ["slot_date"])
+            return LiveTable(spark, folder, schema, SLOT_KEY, ["slot_date"])
 
         self.policy = policy
         self._alerts = slot_table(path, "alert string")
@@ -112,18 +139,16 @@ class RunAlerts:
         with scratch_scope(self._alerts.spark):
             recent = self._recent.read()
             slots = self._unsettled_slots(recent, now)
-            history = Window.partitionBy("gateway_id").orderBy("slot")
             if not skip_pending:
-                waiting = F.bool_or(F.col("status") == "pending").over(history)
-                slots = slots.withColumn("waiting", waiting).where(~F.col("waiting"))
+                slots = _before_first_pending(materialise(slots))
             settled = decided(slots).select(*SLOT_KEY, "failed")
             settled = settled.unionByName(recent, allowMissingColumns=True)
 
-            n_carried = max(self.policy.failures_to_open, self.policy.successes_to_close)
+            history = Window.partitionBy("gateway_id").orderBy("slot")
             tracked = track_incidents(settled, self.policy).withColumns(
                 {
                     "slot_date": utc_date("slot"),
-                    "carried": F.lead("slot", n_carried).over(history).isNull(),
+                    "carried": F.lead("slot", self.policy.longest_streak).over(history).isNull(),
                 }
             )
             tracked = materialise(tracked.where(F.col("carried") | F.col("alert").isNotNull()))
@@ -133,17 +158,18 @@ class RunAlerts:
 
     def _unsettled_slots(self, recent: DataFrame, now: datetime) -> DataFrame:
         resume = recent.groupBy("gateway_id").agg(shifted(F.max("slot"), MINUTE).alias("resume_at"))
-        ended = F.col("finished_at") <= instant(now)
-        runs = (
-            self._runs.read()
-            .where(F.col("first_seen") <= instant(now))
-            .withColumns({name: F.when(ended, F.col(name)) for name in ("finished_at", "status")})
-        )
         oldest = recent.agg(F.unix_micros(F.min("slot"))).first()[0]
-        if oldest is not None:
+        if oldest is None:
+            runs = self._runs.read()
+        else:
             # A gateway without state can only have a first run that was still pending last time.
-            horizon = oldest - (self.policy.max_runtime_minutes + 1) * MINUTE
-            runs = runs.where(F.col("run_date") >= utc_date(F.timestamp_micros(F.lit(horizon))))
+            horizon = from_micros(oldest - (self.policy.max_runtime_minutes + 1) * MINUTE)
+            dates = [day for day in self._runs.partitions() if day >= f"run_date={horizon.date()}"]
+            runs = self._runs.read(dates).where(F.col("first_seen") >= instant(horizon))
+        ended = F.col("finished_at") <= instant(now)
+        runs = runs.where(F.col("first_seen") <= instant(now)).withColumns(
+            {name: F.when(ended, F.col(name)) for name in ("finished_at", "status")}
+        )
         first_runs = runs.groupBy("gateway_id").agg(F.min("first_seen").alias("first_seen"))
         first_slots = resume.join(first_runs, "gateway_id", "full").select(
             "gateway_id",
@@ -152,6 +178,13 @@ class RunAlerts:
         return label_slots(first_slots, runs, now, self.policy)
 
 
+def _before_first_pending(slots: DataFrame) -> DataFrame:
+    pending = slots.where(F.col("status") == "pending")
+    firsts = pending.groupBy("gateway_id").agg(F.min("slot").alias("first_pending"))
+    is_before = F.coalesce(F.col("slot") < F.col("first_pending"), F.lit(True))
+    return attach(slots, firsts, ["gateway_id"], "left").where(is_before)
+
+
 def start_run_alerts(
     spark: SparkSession,
     checkins_path: str,

@@ -9,11 +9,12 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from sunledger.plans.snapshot import AS_OF, TABLES, table_path
 from sunledger.schema import GATEWAYS, REPORTED_COLUMNS
-from tests.builders import DAY, HOUR, arrow_table, at, channel, poll, reading
+from tests.builders import DAY, HOUR, arrow_table, at, channel, legacy_file, poll, reading
 
 NOW = int(AS_OF.timestamp())
 SERIALS = ["A", "a", "A ", "", "000", "010", "é", "Ａ", "\U0001f31e"]
@@ -174,6 +175,20 @@ def _checkins(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _legacy_files(rng: random.Random, archive: list[dict]) -> list[dict]:
+    files = []
+    for month in sorted({(row["year"], row["month"]) for row in archive}):
+        own = [row for row in archive if (row["year"], row["month"]) == month]
+        one, other = own[0]["period_end_time"], own[min(1, len(own) - 1)]["period_end_time"]
+        halfway = own[0] | {"period_end_time": one + (other - one) / 2}
+        altered = [row | {"ac_current_ma": 2**32 - 1} for row in rng.choices(own, k=5)]
+        strangers = [row | {"serial_number": rng.choice([*SERIALS, "0042"])} for row in own[::7]]
+        sound = [legacy_file(rows) for rows in (own[::2], [halfway, *altered, *strangers], [])]
+        for content in (*sound, legacy_file(own)[:-20], b""):
+            files.append(dict(file_id=len(files), year=month[0], month=month[1], content=content))
+    return files
+
+
 def write_snapshot(folder: Path, seed: int) -> str:
     """Write all tables of a snapshot and return their folder."""
     rng = random.Random(seed)
@@ -195,4 +210,6 @@ def write_snapshot(folder: Path, seed: int) -> str:
     for name, rows in tables.items():
         shuffled = rng.sample(rows, len(rows))
         pq.write_table(arrow_table(shuffled, TABLES[name]), table_path(str(folder), name))
+    legacy = pa.Table.from_pylist(_legacy_files(rng, archive))
+    pq.write_table(legacy, table_path(str(folder), "legacy_files"))
     return str(folder)

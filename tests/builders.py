@@ -1,6 +1,11 @@
-"""Builders of small inputs. Every serial, payload and reading here is made up for the tests."""
+"""Builders of small inputs.
+
+Payloads have the gateway's real field names, with plain nominal values such as 240 V at 50 Hz.
+Serials and times are made up for the tests.
+"""
 
 import gzip
+import io
 import json
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -116,6 +121,36 @@ def write_poll_file(root: Path, name: str, body: str | bytes, gateway=1, folder=
     return path
 
 
+def legacy_file(readings: list[dict], **other_types: pa.DataType) -> bytes:
+    """Readings as a stand-alone collector writes them, unless some types are overridden."""
+    electrical = "ac_voltage_mV ac_current_mA dc_voltage_mV dc_current_mA ac_frequency_mHz"
+    types = {
+        "serial_number": pa.dictionary(pa.uint32(), pa.string()),
+        "period_end_time": pa.timestamp("us", "UTC"),
+        "period_duration": pa.duration("us"),
+        **dict.fromkeys(["joules_produced", *electrical.split()], pa.uint32()),
+        "inverter_temperature_Celsius": pa.int8(),
+        "power_conversion_error_seconds": pa.int32(),
+        "power_conversion_max_error_cycles": pa.int32(),
+        "flags": pa.uint64(),
+        "watt_hours_today": pa.uint16(),
+        "year": pa.uint16(),
+        "month": pa.uint8(),
+    } | other_types
+    values = [row | {"flags": int(row["flags"])} for row in readings]
+    columns = {n: pa.array([row[n.lower()] for row in values], kind) for n, kind in types.items()}
+    pq.write_table(pa.table(columns), file := io.BytesIO(), compression="zstd")
+    return file.getvalue()
+
+
+def spoil_rows(file: Path) -> None:
+    """Overwrite a Parquet file's pages but not its footer, so that any scan of its rows fails."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Sorted tuples, with timestamps in UTC and nulls last."""
     table = result.select(*columns or result.columns).toArrow()

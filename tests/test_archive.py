@@ -6,17 +6,33 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from sunledger.analytics.performance import underperforming_inverters
 from sunledger.errors import InvalidInput, SchemaMismatch
+from sunledger.jobs import publish as publishing
+from sunledger.jobs.adoption import adopt_archive
 from sunledger.jobs.maintenance import compact_archive, restore_from_bucket
 from sunledger.jobs.merge import merge_batches, merge_into_archive, prepare_merge
-from sunledger.jobs.publish import publish_archive
+from sunledger.jobs.publish import owed_months, publish_archive
+from sunledger.operators.compare import tables_equal
 from sunledger.operators.validation import accepted_readings, judge_deliveries
-from sunledger.schema import KEY, READING_COLUMNS, READINGS, STAGED_READINGS
+from sunledger.schema import GATEWAYS, KEY, READING_COLUMNS, READINGS, STAGED_READINGS
 from sunledger.session import session_settings
 from sunledger.sources.archive import Archive
 from sunledger.sources.filesystem import FileSystem
 from sunledger.sources.journal import journal
-from tests.builders import DAY, NOON, arrow_table, at, data_files, frame, reading, rows_of
+from sunledger.sources.quarantine import DAMAGED_FILES, INVALID_READINGS, quarantine
+from tests.builders import (
+    DAY,
+    NOON,
+    arrow_table,
+    at,
+    data_files,
+    frame,
+    legacy_file,
+    reading,
+    rows_of,
+    spoil_rows,
+)
 
 DECEMBER, JANUARY, FEBRUARY = NOON - 40 * DAY, NOON, NOON + DAY
 
@@ -96,7 +112,7 @@ def test_a_merge_only_adds_and_a_second_one_writes_nothing(spark, tmp_path):
 
     assert not merge_into_archive(batch, archive.path).changed
     assert data_files(tmp_path) == files
-    quarantined = journal(spark, archive.path, "invalid_readings").read()
+    quarantined = quarantine(spark, archive.path, INVALID_READINGS).read()
     assert rows_of(quarantined, "reasons") == [("joules_produced:range",)]
 
 
@@ -213,14 +229,14 @@ def test_publishing_sends_only_what_changed(spark, tmp_path):
 
 def test_rows_merged_during_a_publish_go_out_with_the_next(spark, tmp_path, monkeypatch):
     archive, bucket = archive_of(spark, tmp_path / "a", reading("A")), str(tmp_path / "b")
-    load = Archive.load
+    send = publishing.append_parquet
 
-    def load_while_merging(table, rows):
-        load(table, rows)
-        load(archive, frame(spark, [reading("B")], READINGS))
+    def send_while_merging(*arguments):
+        send(*arguments)
+        archive.load(frame(spark, [reading("B")], READINGS))
 
     with monkeypatch.context() as patch:
-        patch.setattr(Archive, "load", load_while_merging)
+        patch.setattr(publishing, "append_parquet", send_while_merging)
         publish_archive(spark, archive.path, bucket)
     publish_archive(spark, archive.path, bucket)
     assert joules(Archive(spark, bucket)) == [("A", 100), ("B", 100)]
@@ -248,3 +264,91 @@ def test_restoring_adds_lost_rows_once_and_leaves_the_bucket_alone(spark, tmp_pa
     assert not restore_from_bucket(spark, archive.path, bucket.path).changed
     assert joules(archive) == [("A", 1), ("B", 100)]
     assert data_files(tmp_path / "b") == published
+
+
+def test_a_merge_scans_no_rows_of_other_times_and_still_counts_them(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    for days_ago in range(1, 7):
+        rows = [reading(serial, JANUARY - days_ago * DAY) for serial in "AB"]
+        archive.append(frame(spark, rows, READINGS))
+    for name in data_files(tmp_path):
+        spoil_rows(tmp_path / name)
+    batch = staged(spark, reading(end=JANUARY), reading(end=JANUARY - 20 * DAY), reading(end=5))
+
+    report = merge_into_archive(batch, archive.path)
+
+    assert [month[:4] for month in report.months] == [(1970, 1, 0, 1), (2026, 1, 12, 2)]
+    assert report.time_range == (at(5), at(JANUARY))
+    again = merge_into_archive(staged(spark, reading(end=JANUARY + 1)), archive.path)
+    assert again.time_range == (at(JANUARY - 20 * DAY), at(JANUARY + 1))
+
+
+def test_files_without_statistics_are_counted_too(spark, tmp_path):
+    old = frame(spark, [reading(end=JANUARY - DAY), reading(end=JANUARY + 5)], READINGS)
+    with session_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        old.write.partitionBy("year", "month").parquet(path := str(tmp_path / "an archive"))
+    report = merge_into_archive(staged(spark, reading()), path)
+    assert report.n_rows_after_merging == 3
+    assert report.time_range == (at(JANUARY - DAY), at(JANUARY + 5))
+
+
+def test_a_publish_does_not_list_months_that_are_not_owed(spark, tmp_path, monkeypatch):
+    archive = archive_of(spark, tmp_path / "a", reading("A", JANUARY), reading("B", FEBRUARY))
+    publish_archive(spark, archive.path, bucket := str(tmp_path / "b"))
+    merge_into_archive(staged(spark, reading("A", JANUARY), reading("C", FEBRUARY)), archive.path)
+    listed, children = [], FileSystem.children
+    monkeypatch.setattr(FileSystem, "children", lambda fs, f: listed.append(f) or children(fs, f))
+
+    assert owed_months(spark, archive.path, bucket) == ["year=2026/month=2"]
+    assert publish_archive(spark, archive.path, bucket).sent == ["year=2026/month=2"]
+
+    assert owed_months(spark, archive.path, bucket) == []
+    assert not [folder for folder in listed if "month=1" in folder]
+
+
+def test_adoption_sets_damaged_files_aside_and_changes_no_sound_row(spark, tmp_path):
+    extreme = reading("007", joules=2**32 - 1, flags=2**64 - 1, watt_hours_today=65_535)
+    sound = [extreme, extreme, reading("A", joules=1)]
+    files = {
+        "month=1/sound.parquet": legacy_file(sound),
+        "month=1/no rows.parquet": legacy_file([]),
+        "month=3/misfiled.parquet": legacy_file([reading("M", FEBRUARY)]),
+        # These four are damaged on purpose.
+        "month=1/cut.parquet": legacy_file(sound)[:-9],
+        "month=1/empty.parquet": b"",
+        "month=1/null.parquet": legacy_file([reading(None)]),
+        "month=1/signed.parquet": legacy_file([reading("S")], joules_produced=pa.int32()),
+    }
+    for name, content in files.items():
+        (file := tmp_path / "year=2026" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    batch = staged(spark, reading("A", joules=2), reading("S"))
+
+    first, second = (adopt_archive(spark, str(tmp_path), batch) for _ in range(2))
+
+    assert (first.n_rows_adopted, first.n_damaged_files, first.n_rows_after_merging) == (4, 4, 5)
+    assert first.merge.n_rows_appended == 1 and not (second.merge.changed or second.n_damaged_files)
+    rows = [*sound, reading("M", FEBRUARY), reading("S")]
+    expected = [tuple(row[name] for name in READING_COLUMNS) for row in rows]
+    assert rows_of(Archive(spark, str(tmp_path)).read()) == expected
+    assert (tmp_path / "year=2026/month=1/sound.parquet").read_bytes() == legacy_file(sound)
+    reasons = rows_of(quarantine(spark, str(tmp_path), DAMAGED_FILES).read(), "path", "reasons")
+    assert reasons[2][1] == "Nulls in serial_number" and "joules_produced" in reasons[3][1]
+    for path, _ in reasons:
+        (kept,) = (tmp_path / "_damaged").glob(f"*/{path}")
+        assert kept.read_bytes() == files[path.removeprefix("year=2026/")]
+
+
+def test_site_reports_count_restored_rows_that_have_no_origin(spark, tmp_path):
+    bucket = archive_of(spark, tmp_path / "b", reading("A"), reading("B"), reading("C", joules=1))
+    restore_from_bucket(spark, str(tmp_path / "a"), bucket.path)
+    readings = Archive(spark, str(tmp_path / "a"), origins=True).read()
+    lagging = underperforming_inverters(readings, frame(spark, [], GATEWAYS))
+    assert rows_of(lagging, "site_id", "serial_number") == [(0, "C")]
+
+
+def test_tables_are_equal_in_any_order_but_not_with_one_other_value(spark):
+    one, other, changed = reading("A"), reading("B"), reading("B", flags=1)
+    table = frame(spark, [one, other], READINGS)
+    assert rows_of(tables_equal(table, frame(spark, [other, one], READINGS))) == [(True, 0)]
+    assert rows_of(tables_equal(table, frame(spark, [one, changed], READINGS))) == [(False, 1)]

@@ -36,3 +36,11 @@ def test_flushing_the_buffer_of_a_single_collector(spark, tmp_path):
 def test_a_report_is_shown(spark, snapshot, capsys):
     cli.main(["report", "flush_due", "--data", snapshot, "--as-of", "2026-02-01T02:00"], spark)
     assert "age_minutes" in capsys.readouterr().out
+
+
+def test_a_report_takes_its_own_options_and_no_others(spark, snapshot, tmp_path):
+    since = ["--data", snapshot, "--since", "2030-01-01", "--output", str(tmp_path / "out")]
+    cli.main(["report", "filter_since", *since], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).isEmpty()
+    with pytest.raises(ValueError, match="flush_due takes no since"):
+        cli.main(["report", "flush_due", *since], spark)

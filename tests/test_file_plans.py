@@ -1,19 +1,22 @@
 """The plans that read files, which SQL cannot unzip, against the rules worked out by hand."""
 
 import hashlib
+import io
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger.plans import ingest, monitoring, steps, streams
+from sunledger.plans import archive, ingest, monitoring, sql, steps, streams
 from sunledger.plans.snapshot import AS_OF, table_path
 from sunledger.schema import READING_COLUMNS
 from tests import by_hand
 from tests.awkward import write_snapshot
 from tests.builders import at, rows_of
+from tests.comparison import run_sql
 
 
 @dataclass
@@ -32,6 +35,41 @@ class Fleet:
             grouped[poll["gateway_id"], poll["folder"]].append(poll)
         return grouped
 
+    def readings(self, name: str) -> list[tuple]:
+        return [tuple(row[column] for column in READING_COLUMNS) for row in self.table(name)]
+
+    def legacy_readings(self) -> list[tuple]:
+        rows = []
+        for file in self.table("legacy_files"):
+            try:
+                table = pq.read_table(io.BytesIO(file["content"]))
+            except pa.ArrowInvalid:
+                continue
+            table = table.set_column(2, "micros", table["period_duration"].cast(pa.int64()))
+            rows += [tuple(row.values()) for row in table.to_pylist()]
+        return rows
+
+    def flushes(self) -> list[tuple]:
+        """For each gateway with waiting polls: its id, those polls, their age and the outcome."""
+        intervals = {g["gateway_id"]: g["flush_minutes"] for g in self.table("gateways")}
+        flushes = []
+        for (gateway, folder), polls in self.folders().items():
+            if folder != "incoming":
+                continue
+            times = [poll["poll_time"] for poll in polls if poll["poll_time"]]
+            age = (AS_OF - min(times)).total_seconds() if times else None
+            interval = 15 if intervals.get(gateway) is None else intervals[gateway]
+            faults = [by_hand.devices(poll["body"]) is None for poll in polls]
+            faults += [row["reasons"] for row in by_hand.first_copies(by_hand.inverter_rows(polls))]
+            if times and age < 0:
+                outcome = "clock_error"
+            elif not times or round(age / 60) <= interval:
+                outcome = "not_due"
+            else:
+                outcome = "failed" if any(faults) else "flushed"
+            flushes.append((gateway, polls, age, outcome))
+        return flushes
+
     def archived_keys(self) -> set[tuple]:
         return {(r["serial_number"], r["period_end_time"]) for r in self.table("reading_archive")}
 
@@ -107,29 +145,80 @@ def test_land_raw_polls(spark, fleet):
 
 
 def test_flush_live_buffers(spark, fleet):
-    intervals = {g["gateway_id"]: g["flush_minutes"] for g in fleet.table("gateways")}
     archived, expected = fleet.archived_keys(), []
-    for (gateway, folder), polls in fleet.folders().items():
-        if folder != "incoming":
-            continue
-        ages = [(AS_OF - poll["poll_time"]).total_seconds() for poll in polls if poll["poll_time"]]
-        interval = 15 if intervals.get(gateway) is None else intervals[gateway]
-        faults = [by_hand.devices(poll["body"]) is None for poll in polls]
-        faults += [row["reasons"] for row in by_hand.first_copies(by_hand.inverter_rows(polls))]
-        if ages and max(ages) < 0:
-            outcome = "clock_error", None, None
-        elif not ages or round(max(ages) / 60) <= interval:
-            outcome = "not_due", None, None
-        elif any(faults):
-            outcome = "failed", None, None
-        else:
+    for gateway, polls, _, outcome in fleet.flushes():
+        counts = None, None
+        if outcome == "flushed":
             readings = by_hand.normalised(polls)
             new = {reading[:2] for reading in readings} - archived
-            outcome = "written" if new else "unchanged", len(readings), len(new)
-        expected.append((gateway, len(polls), *outcome))
+            outcome, counts = "written" if new else "unchanged", (len(readings), len(new))
+        expected.append((gateway, len(polls), outcome, *counts))
     assert_rows(ingest.flush_live_buffers(spark, fleet.path), expected)
 
 
+def test_record_run_telemetry(spark, fleet):
+    archived, expected = fleet.archived_keys(), []
+    month_sizes = Counter(reading[-2:] for reading in fleet.readings("reading_archive"))
+    for gateway, polls, age, outcome in fleet.flushes():
+        status = "error" if outcome in ("failed", "clock_error") else "ok"
+        expected += [(gateway, "checkin", name, None, None) for name in ("in_progress", status)]
+        if age is not None:
+            expected.append((gateway, "metric", "live_buffer.age", age, "seconds"))
+        if outcome == "flushed":
+            readings = by_hand.normalised(polls)
+            n_new = len({reading[:2] for reading in readings} - archived)
+            n_stored = sum(month_sizes[month] for month in {reading[-2:] for reading in readings})
+            counts = {
+                "loaded_from_json": len(readings),
+                "appended_after_de_dupe": n_new,
+                "loaded_from_parquet_archive": n_stored,
+                "after_merging": n_stored + n_new,
+            }
+            for name, count in counts.items():
+                expected.append((gateway, "metric", f"dataframe.n_rows_{name}", count, "rows"))
+    assert_rows(ingest.record_run_telemetry(spark, fleet.path), expected)
+
+
+def test_unblock_failed_gateways(spark, fleet):
+    archived, expected = fleet.archived_keys(), []
+    for gateway, polls, _, outcome in fleet.flushes():
+        if outcome == "failed":
+            n_bad = sum(by_hand.devices(poll["body"]) is None for poll in polls)
+            n_invalid = sum(bool(row["reasons"]) for row in by_hand.inverter_rows(polls))
+            readings = by_hand.normalised(polls)
+            new = {reading[:2] for reading in readings} - archived
+            expected.append((gateway, len(polls), n_bad, n_invalid, len(readings), len(new), 0))
+    assert expected
+    assert_rows(ingest.unblock_failed_gateways(spark, fleet.path), expected)
+
+
+def test_adopt_archive(spark, fleet):
+    legacy = fleet.legacy_readings()
+    keys = {reading[:2] for reading in legacy}
+    staged = run_sql(sql.statement("scan_empty_archive"), fleet.path).to_pylist()
+    added = [reading for row in staged if (reading := tuple(row.values()))[:2] not in keys]
+    assert_rows(archive.adopt_archive(spark, fleet.path), legacy + added)
+
+
+def test_assign_reading_origins(spark, fleet):
+    histories, expected = defaultdict(list), []
+    for row in fleet.table("reading_archive"):
+        histories[row["serial_number"]].append(row)
+    readings = fleet.legacy_readings() + fleet.readings("bucket_readings")
+    for serial, end in {reading[:2] for reading in readings}:
+        candidates = [
+            (abs(row["period_end_time"] - end), row["period_end_time"], row)
+            for row in histories[serial]
+        ]
+        if candidates:
+            distance, _, row = min(candidates)
+            basis = "nearest" if distance else "archived"
+            expected.append((serial, end, row["gateway_id"], row["site_id"], basis))
+        else:
+            expected.append((serial, end, 0, 0, "default"))
+    assert_rows(archive.assign_reading_origins(spark, fleet.path), expected)
+
+
 def test_recover_stranded_batches(spark, fleet):
     archived, expected = fleet.archived_keys(), []
     for (gateway, folder), polls in fleet.folders().items():
@@ -151,7 +240,7 @@ def test_stream_consume_once(spark, fleet):
 
 
 def test_stream_ingest_files(spark, fleet):
-    readings = [tuple(row[n] for n in READING_COLUMNS) for row in fleet.table("reading_archive")]
+    readings = fleet.readings("reading_archive")
     for incoming in (False, True):
         batch = [poll for poll in fleet.polls() if (poll["folder"] == "incoming") == incoming]
         readings += by_hand.normalised(batch)

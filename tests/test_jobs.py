@@ -1,16 +1,23 @@
 """What the jobs do to files and tables, and what happens when they run again."""
 
 import gzip
+import re
+from contextlib import nullcontext
 
 import pytest
 
-from sunledger.jobs import daily_energy, flush, ingest, landing
+from sunledger.jobs import daily_energy, flush, ingest, landing, recovery
 from sunledger.jobs.maintenance import repair_clock_faults
+from sunledger.jobs.telemetry import Telemetry
+from sunledger.plans import monitoring
 from sunledger.plans.ingest import RENAMED_FIELDS
 from sunledger.schema import POLLS, READINGS, STAGED_READINGS
 from sunledger.sources.archive import Archive
+from sunledger.sources.buffers import Buffers
+from sunledger.sources.filesystem import FileSystem
 from sunledger.sources.journal import journal
-from sunledger.sources.landed import landed_polls, with_poll_date
+from sunledger.sources.landed import landed_polls, read_polls, with_poll_date
+from sunledger.sources.quarantine import REJECTS, quarantine
 from tests.builders import (
     DAY,
     HOUR,
@@ -58,8 +65,8 @@ def test_a_flush_retires_only_what_it_stored(spark, tmp_path, monkeypatch):
     outcomes = rows_of(run().gateways, "gateway_id", "outcome", "age_seconds")
     assert outcomes == [(1, "written", 930), (2, "not_due", 929), (3, "failed", 930)]
     assert serials(spark, archive) == serials(spark, bucket) == ["due"]
-    for table, sender in ((archive, 1), (bucket, None)):
-        assert rows_of(Archive(spark, str(table), origins=True).read(), "gateway_id") == [(sender,)]
+    assert rows_of(Archive(spark, str(archive), origins=True).read(), "gateway_id") == [(1,)]
+    assert spark.read.parquet(str(bucket)).columns == READINGS.names
     assert not due.exists() and all(path.exists() for path in kept)
     assert len(list((buffers / "_retired").rglob(due.name))) == 1
     runs = rows_of(journal(spark, str(archive), "runs").read(), "batch", "status")
@@ -78,12 +85,12 @@ def test_recovery_takes_sealed_folders_once_despite_bad_files(spark, tmp_path):
     write_poll_file(buffers, "a.json", payload(inverter("sealed")), folder=sealed)
     write_poll_file(buffers, "b.json.gz", gzip.compress(b"{}")[:-3], folder=sealed)
 
-    first = flush.recover_stranded_batches(spark, str(buffers), archive)
+    first = recovery.recover_stranded_batches(spark, str(buffers), archive)
 
     assert rows_of(first) == [(1, sealed, at(NOON), 2, 1, 1, 1)]
-    assert flush.recover_stranded_batches(spark, str(buffers), archive).isEmpty()
+    assert recovery.recover_stranded_batches(spark, str(buffers), archive).isEmpty()
     assert serials(spark, archive) == ["sealed"] and waiting.exists()
-    rejected = rows_of(journal(spark, archive, "rejects").read(), "source_file", "reasons")
+    rejected = rows_of(quarantine(spark, archive, REJECTS).read(), "source_file", "reasons")
     assert rejected == [("b.json.gz", "bad_payload")]
 
 
@@ -175,3 +182,118 @@ def test_misdated_readings_move_back_only_on_clear_evidence(spark, tmp_path):
     ]
     assert archive.read().count() == len(rows + twin + polled + sound) - 1
     assert rows_of(archive.read().where("year != 2026"), "serial_number") == [("clash",), ("twin",)]
+
+
+def test_an_id_that_is_no_number_is_refused(spark, tmp_path):
+    (folder := tmp_path / "gateway_id=roof" / "incoming").mkdir(parents=True)
+    (folder / "a.json").write_text("{}")
+    with pytest.raises(Exception, match="gateway_id is not a 64-bit integer"):
+        Buffers(spark, str(tmp_path)).files()
+
+
+def test_draining_survives_a_stop_at_every_move(spark, tmp_path, monkeypatch):
+    buffers, polls, archive, bucket = (str(tmp_path / name) for name in "abcd")
+    bodies = {f"{NOON}.json": payload(inverter("A")), f"{NOON + 60}.json": "[1]"}
+    move, stopped_at = FileSystem.move, set()
+
+    def stop_once_at_each_kind_of_move(fs, source, target):
+        kind = re.sub(r"[0-9a-f]{32}|batch=[^/]*|part-[^/]*", "*", f"{source} {target}")
+        if kind not in stopped_at and "batch=" not in target:
+            stopped_at.add(kind)
+            raise OSError("stopped")
+        move(fs, source, target)
+
+    def cycle():
+        files = [write_poll_file(tmp_path / "a", name, body) for name, body in bodies.items()]
+        while True:
+            try:
+                counts = landing.drain_buffers(spark, buffers, polls, archive, bucket)
+            except OSError as error:
+                assert str(error) == "stopped"
+                names = [name for (name,) in rows_of(read_polls(spark, polls), "source_file")]
+                assert len(names) == len(set(names))
+                assert files[1].name in names or files[1].exists()
+            else:
+                assert not any(file.exists() for file in files)
+                return rows_of(counts)
+
+    monkeypatch.setattr(FileSystem, "move", stop_once_at_each_kind_of_move)
+    cycle()
+    assert len(stopped_at) >= 12
+    assert cycle() == [(1, 2, 0, 0, 0)]
+
+    assert serials(spark, archive) == serials(spark, bucket) == ["A"]
+    assert rows_of(read_polls(spark, polls), "body") == [("[1]",)]
+    assert quarantine(spark, archive, REJECTS).read().count() == 1
+
+
+def test_a_rerun_publishes_what_a_stop_after_the_merge_left_owing(spark, tmp_path, monkeypatch):
+    polls = deliver(tmp_path / "polls", [poll(payload(inverter()))], POLLS)
+    archive, bucket = str(tmp_path / "archive"), str(tmp_path / "bucket")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(ingest, "publish_if_owed", stop)
+        ingest.ingest_polls(spark, polls, archive, bucket)
+
+    (tmp_path / "buffers").mkdir()
+    idle = flush.flush_live_buffers(spark, str(tmp_path / "buffers"), archive, bucket, at(NOON))
+    assert idle.publish is None and idle.owed_months == ["year=2026/month=1"]
+
+    assert not ingest.ingest_polls(spark, polls, archive, bucket).merge.changed
+    assert serials(spark, bucket) == ["A"]
+    assert ingest.ingest_polls(spark, polls, archive, bucket).publish is None
+
+
+def test_an_unblocked_gateway_flushes_again_even_after_a_stop(spark, tmp_path, monkeypatch):
+    root, now = tmp_path / "buffers", NOON + HOUR
+    paths = str(root), str(tmp_path / "archive")
+    write_poll_file(root, f"{NOON}.json", payload(inverter("good")))
+    write_poll_file(root, f"{NOON + 60}.json", "<html>")
+    untouched = [
+        write_poll_file(root, "a.json", payload(inverter("sealed")), folder=f"processing_{now}"),
+        write_poll_file(root, f"{NOON}.json", payload(inverter("other")), gateway=2),
+    ]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Archive, "append", stop)
+        recovery.unblock_failed_gateways(spark, *paths, at(now))
+
+    for expected in ([(1, 2, 1, 0, 1, 1, 0)], []):
+        assert rows_of(recovery.unblock_failed_gateways(spark, *paths, at(now))) == expected
+
+    assert all(file.exists() for file in untouched) and serials(spark, paths[1]) == ["good"]
+    (kept,) = (root / "_retired").rglob(f"processing_{now + 1}/{NOON + 60}.json")
+    assert kept.read_text() == "<html>" and quarantine(spark, paths[1], REJECTS).read().count() == 1
+    write_poll_file(root, f"{now}.json", payload(inverter("later")))
+    report = flush.flush_live_buffers(spark, *paths, None, at(now + HOUR))
+    assert rows_of(report.gateways, "outcome") == [("written",)] * 2
+
+
+def test_the_health_reports_can_watch_the_flush(spark, tmp_path, monkeypatch):
+    buffers, archive, folder = (str(tmp_path / name) for name in "abc")
+    write_poll_file(tmp_path / "a", f"{NOON - HOUR}.json", payload(inverter()))
+
+    def run(minute, failure=None):
+        def fail(*_):
+            raise failure
+
+        with monkeypatch.context() as patch, pytest.raises(failure) if failure else nullcontext():
+            if failure:
+                patch.setattr(Archive, "append", fail)
+            as_of = at(NOON + 60 * minute)
+            flush.flush_live_buffers(spark, buffers, archive, None, as_of, telemetry_path=folder)
+
+    run(0, SystemExit)
+    run(1, OSError)
+    run(1, OSError)
+    run(2)
+
+    slots = monitoring.run_status(spark, folder, at(NOON + 660))
+    statuses = [status for _, status in rows_of(slots, "slot", "status")]
+    assert statuses[:4] == ["timeout", "error", "ok", "missed"]
+    recorded = Telemetry(spark, folder)
+    assert recorded.checkins().count() == 5
+    assert rows_of(recorded.metrics(), "metric_name", "metric_value") == [
+        ("dataframe.n_rows_after_merging", 1),
+        ("dataframe.n_rows_appended_after_de_dupe", 1),
+        ("dataframe.n_rows_loaded_from_json", 1),
+        *[("live_buffer.age", HOUR + 60 * minute) for minute in range(3)],
+    ]

@@ -11,7 +11,8 @@ from sunledger.functions.times import SECOND, time_bucket
 from sunledger.operators import series
 from sunledger.operators.components import connected_components
 from sunledger.operators.medians import exact_medians
-from tests.builders import at, frame, rows_of
+from sunledger.operators.spans import daily_spans, within_spans
+from tests.builders import DAY, at, frame, rows_of
 
 WIDTHS = [1 * SECOND, 7 * SECOND, 10_000 * SECOND]
 
@@ -126,3 +127,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     table = frame(spark, [{"node": a, "other": b} for a, b in edges], "node long, other long")
     expected = [(n, -20) for n in range(-19, 20)] + [(n, 100) for n in (*range(101, 140), 150)]
     assert rows_of(connected_components(table)) == expected
+
+
+def test_spans_cover_every_time_and_leave_out_the_widest_gaps(spark):
+    def table(days):
+        return frame(spark, [{"time": at(day * DAY)} for day in days], "time timestamp")
+
+    days = [n * n for n in range(100)]
+    covering = within_spans("time", daily_spans(table(days), "time"))
+    assert table(days).where(covering).count() == 100
+    assert table([day - 1 for day in days[-31:]]).where(covering).isEmpty()

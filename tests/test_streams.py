@@ -5,20 +5,24 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sunledger.jobs.landing import land_raw_polls
+from sunledger.jobs.landing import land_raw_polls, retire_archived_polls
 from sunledger.jobs.merge import PreparedMerge
 from sunledger.schema import CHECKINS, POLLS, STAGED_READINGS
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.journal import journal
+from sunledger.sources.live import LiveTable
 from sunledger.sources.partitioned import PartitionedTable
+from sunledger.sources.quarantine import REJECTS, quarantine
 from sunledger.streaming import files, polls, readings, runs
 from tests.builders import (
+    DAY,
     HOUR,
     NOON,
     at,
     data_files,
     deliver,
+    frame,
     inverter,
     payload,
     poll,
@@ -66,7 +70,7 @@ def test_a_replayed_ingest_batch_is_stored_journalled_and_published_once(spark,
 
     assert (data_files(tmp_path / "output"), data_files(bucket)) == stored
     assert rows_of(Archive(spark, str(bucket)).read(), "joules_produced") == [(100,)]
-    assert journal(spark, stream.output, "rejects").read().count() == 1
+    assert quarantine(spark, stream.output, REJECTS).read().count() == 1
     merges = rows_of(journal(spark, stream.output, "merges").read(), "batch", "n_rows_appended")
     assert [n_appended for _, n_appended in merges] == [1, 0]
 
@@ -107,7 +111,7 @@ def test_a_late_reading_joins_two_sessions_exactly_once(spark, tmp_path):
     assert table.read().count() == 2
 
     deliver(stream.inbox, [reading(end=midnight), *apart], STAGED_READINGS)
-    with stopping(PreparedMerge, "commit", after=False):
+    with stopping(PartitionedTable, "append", after=False):
         stream.drain()
     stream.drain()
 
@@ -118,7 +122,7 @@ def test_a_late_reading_joins_two_sessions_exactly_once(spark, tmp_path):
 def test_site_energy_is_not_doubled_by_a_replay(spark, tmp_path):
     stream = Stream(spark, tmp_path, readings.start_site_energy)
     deliver(stream.inbox, [reading("A"), reading("B")], STAGED_READINGS)
-    with stopping(PreparedMerge, "commit", after=False):
+    with stopping(PartitionedTable, "append", after=False):
         stream.drain()
     stream.drain()
     hours = readings.site_energy_table(spark, stream.output).read()
@@ -165,3 +169,89 @@ def test_a_silent_collector_is_reported_live_and_cleared_across_restarts(spark,
     deliver(stream.inbox, good_runs(1, range(23, 26)) + good_runs(2, range(23, 26)), CHECKINS)
     stream.drain()
     assert rows_of(alerts.read()) == [opened, resolved]
+
+
+def test_a_lone_file_with_a_hidden_name_is_consumed_after_a_restart(spark, tmp_path):
+    stream = Stream(spark, tmp_path, files.start_consuming)
+    write_poll_file(stream.inbox, "a.json", "1")
+    stream.drain()
+    write_poll_file(stream.inbox, f"_{NOON}.json", "2")
+    stream.drain()
+    stream.drain()
+    ledger = rows_of(files.read_ledger(spark, stream.output), "file_name", "batch_id")
+    assert ledger == [(f"_{NOON}.json", 1), ("a.json", 0)]
+
+
+def test_polls_that_a_retirement_keeps_are_not_rejected_twice(spark, tmp_path):
+    stream = Stream(spark, tmp_path, polls.start_ingest)
+    write_poll_file(tmp_path / "buffers", f"{NOON}.json", payload(inverter()))
+    write_poll_file(tmp_path / "buffers", f"{NOON + 60}.json", "[1]")
+    land_raw_polls(spark, str(tmp_path / "buffers"), str(stream.inbox))
+    stream.drain()
+    retire_archived_polls(spark, str(stream.inbox), stream.output)
+    stream.drain()
+    assert quarantine(spark, stream.output, REJECTS).read().count() == 1
+
+
+def _staged_at(time):
+    return [reading(end=time, batch_time=at(time))]
+
+
+def _polls_at(time):
+    return [poll(payload(inverter(str(time // DAY), time)), time)]
+
+
+def _checkins_at(time):
+    return [dict(zip(CHECKINS.names, (time + 10**12 * n, n, at(time), "ok"))) for n in (1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("start", "rows_at", "schema"),
+    [
+        (readings.start_site_energy, _staged_at, STAGED_READINGS),
+        (readings.start_production_sessions, _staged_at, STAGED_READINGS),
+        (polls.start_bad_payload_rate, _polls_at, POLLS),
+        (polls.start_latest_readings, _polls_at, POLLS),
+        (runs.start_checkin_pairs, _checkins_at, CHECKINS),
+        (runs.start_run_alerts, _checkins_at, CHECKINS),
+    ],
+)
+def test_a_batch_reads_and_rewrites_only_its_own_days(spark, tmp_path, start, rows_at, schema):
+    stream, output = Stream(spark, tmp_path, start), tmp_path / "output"
+    history = [row for days_ago in (70, 40, 9, 3, 0) for row in rows_at(NOON - days_ago * DAY)]
+    deliver(stream.inbox, history, schema)
+    stream.drain()
+    older = [file for file in output.rglob("*.parquet") if "2026-01-31" not in str(file)]
+    # Tables with a row per inverter, or per gateway and day, are read whole but not rewritten.
+    if start is not polls.start_latest_readings:
+        for file in older:
+            if "id_ranges" not in str(file):
+                file.write_bytes(b"made unreadable for the test")
+    written = [file.stat().st_mtime_ns for file in older]
+
+    deliver(stream.inbox, rows_at(NOON + 900), schema)
+    stream.drain()
+
+    assert len(older) >= 4 and [file.stat().st_mtime_ns for file in older] == written
+    assert not [file for file in output.rglob("*.parquet") if "_history" in str(file)]
+
+
+def test_a_run_is_matched_with_an_end_that_comes_months_later(spark, tmp_path):
+    stream = Stream(spark, tmp_path, runs.start_checkin_pairs)
+    for run_id, days_ago, status in ((5, 70, "in_progress"), (9, 30, "ok"), (5, 0, "error")):
+        values = run_id, 1, at(NOON - days_ago * DAY), status
+        deliver(stream.inbox, [dict(zip(CHECKINS.names, values))], CHECKINS)
+        stream.drain()
+    stored = runs.runs_table(spark, stream.output).read()
+    assert rows_of(stored, "check_in_id", "run_seconds") == [(5, 70 * DAY), (9, None)]
+
+
+def test_a_live_table_never_removes_a_file_that_it_did_not_write(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), "n long, day int", ["n"], ["day"])
+    table.upsert(frame(spark, [{"n": 1, "day": 1}], table.schema))
+    (tmp_path / "day=1" / "_notes.txt").write_text("left here by a user")
+    for n in (2, 3):
+        table.upsert(frame(spark, [{"n": n, "day": 1}], table.schema))
+    assert rows_of(table.read(), "n") == [(1,), (2,), (3,)]
+    (kept,) = tmp_path.glob("_history/*/*/replaced/day=1")
+    assert (kept / "_notes.txt").exists()
