@@ -64,6 +64,7 @@ _KNOWN_DIGEST = re.compile(
 )
 # One part of a path or of a snake_case or kebab-case name: a word, camelCase words or a number.
 _NAME_PART = re.compile(r"([A-Z]+|[a-z]*+([A-Z][a-z]{2,}+)*+)[0-9]*")
+_BARE_LETTERS = re.compile("[a-z]+|[A-Z]+")
 
 # How the byte-level vocabularies cut text into pieces before merging.
 _PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,7 +73,7 @@ _STRETCH = 1024
 
 
 def find_secrets(
-    docs: DataFrame, ranks_path: str, *, min_length: int = 20, max_chars_per_token: float = 1.9
+    docs: DataFrame, ranks_path: str, *, min_length: int = 20, max_chars_per_token: float = 1.8
 ) -> DataFrame:
     """For each row, ``doc_id`` and the ``spans`` of its secrets, by start, in code points.
 
@@ -80,8 +81,9 @@ def find_secrets(
     is added for runs of at least ``min_length`` base64 characters that no such match covers, and
     that have fewer than ``max_chars_per_token`` under the tiktoken ranks at ``ranks_path``.
 
-    Every row is scanned whole and on its own, without a shuffle, so repeated rows and null ids
-    come back as they are. Null and empty texts have no spans. Other columns are ignored.
+    Every text is scanned whole, however long, and without a shuffle. Repeated rows and null ids
+    come back as they are, and no rows give no rows. Null and empty texts have no spans. Other
+    columns are ignored.
     """
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
     task = partial(_scan, ranks, min_length, max_chars_per_token)
@@ -89,7 +91,10 @@ def find_secrets(
 
 
 def is_known_identifier(candidate: str) -> bool:
-    """Whether a string is a digest, or a name or path made of words, numbers and digests."""
+    """Whether a string is a digest, or a name or path made of words, numbers and digests.
+
+    A bare run of letters in one case has no such structure. Its tokens tell if it is a word.
+    """
 
     def is_name(segment: str) -> bool:
         parts = re.split("[_-]", segment)
@@ -97,6 +102,8 @@ def is_known_identifier(candidate: str) -> bool:
 
     if _KNOWN_DIGEST.fullmatch(candidate):
         return True
+    if _BARE_LETTERS.fullmatch(candidate):
+        return False
     return all(_KNOWN_DIGEST.fullmatch(each) or is_name(each) for each in candidate.split("/"))
 
 
@@ -110,6 +117,8 @@ def _encoding(rank_file: str) -> tiktoken.Encoding:
 
 
 def _chars_per_token(encoding: tiktoken.Encoding, text: str) -> float:
+    # Vocabularies know few words in capitals, which would make any shouted word look random.
+    text = text.lower() if _BARE_LETTERS.fullmatch(text) else text
     stretches = (text[start : start + _STRETCH] for start in range(0, len(text), _STRETCH))
     return len(text) / sum(len(encoding.encode_ordinary(stretch)) for stretch in stretches)
 

@@ -26,7 +26,8 @@ def shaped_spans(text):
 
 def test_shapes_match_plain_patterns(spark):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "toKen", "=", ": ", '"', " ", "😀", "AKIA", "AB12CD34", "0fa9" * 3]
+    parts = ["token", "API_KEY", "to\u212aen", "=", ": ", '"', " ", "😀"]
+    parts += ["AKIA", "AB12CD34", "0fa9" * 3]
     rows = awkward_rows(["".join(rng.choices(parts, k=60)) for _ in range(200)])
     found = [
         (row.doc_id, [span[:3] for span in row.spans if span.kind != "random"])
@@ -39,6 +40,7 @@ def test_shapes_match_plain_patterns(spark):
 def test_random_strings_are_exposed_but_digests_and_identifiers_are_not(spark):
     rng, alphabet = random.Random(1), string.ascii_letters + string.digits
     keys = ["".join(rng.choices(alphabet, k=rng.randint(20, 60))) for _ in range(300)]
+    keys.append("gkfhjwyznfztjgksbihxl")
     harmless = [
         hashlib.sha256(b"x").hexdigest().upper(),
         str(uuid.UUID(int=rng.getrandbits(128))),
@@ -49,6 +51,8 @@ def test_random_strings_are_exposed_but_digests_and_identifiers_are_not(spark):
         "usr/lib/x86_64-linux-gnu/libgcc_s",
         "commit/" + hashlib.sha1(b"x").hexdigest(),
         "Donaudampfschifffahrtsgesellschaft",
+        "INTERNATIONALISATIONS",
+        "counterrevolutionaries",
         "2026-02-01_0200_000017_0042",
     ]
     texts = [f"é use {each} now" for each in keys + harmless]
@@ -58,7 +62,7 @@ def test_random_strings_are_exposed_but_digests_and_identifiers_are_not(spark):
         for span in row.spans
         if span.kind == "random"
     }
-    assert flagged <= set(keys) and len(flagged) >= 0.98 * len(keys)
+    assert flagged <= set(keys) and len(flagged) >= 0.98 * len(keys) and keys[-1] in flagged
 
 
 def test_no_rows_give_no_rows(spark):
