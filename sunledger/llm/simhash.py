@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.values import let
 from sunledger.llm.batches import Batches, flat, map_batches, owners, slices
-from sunledger.llm.columns import WORD, let, lower_ascii, matches, row_key, whole_text, word_windows
+from sunledger.llm.columns import WORD, lower_ascii, matches, row_key, whole_text, word_windows
 from sunledger.operators.components import connected_components
 from sunledger.operators.joins import attach
 from sunledger.scratch import materialise, scratch_scope
@@ -37,9 +38,10 @@ def near_duplicates(
     smallest id that links reach. ``cell_size`` bounds the fingerprints compared in one place and
     has no effect on the result.
 
-    A text shorter than a shingle is one shingle. Null and empty texts have fingerprint 0 and link
-    like any other. Repeated rows come back repeated. A null id is never a ``component_id``,
-    unless its group has no other. Other columns are ignored.
+    Every shingle of a text votes, however long it is, and a shorter text is one shingle. Null and
+    empty texts have fingerprint 0 and link like any other. Repeated rows come back repeated, and
+    no rows give no rows. A null id is never a ``component_id``, unless its group has no other.
+    Other columns are ignored.
     """
     with scratch_scope(docs.sparkSession) as keep:
         rows = keep(fingerprints(docs, shingle_words).drop("row_key"))
@@ -116,21 +118,22 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """
     n_sets = max_distance + 1
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    pending = distinct.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
-    settled = []
+    subcell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    all_bits = _deal_bits(F.lit(-1).cast("long"), n_sets)
+    unsplit, settled = distinct.withColumns({"cell": F.lit(0), "masks": all_bits}), []
     while True:
+        dealt = unsplit.withColumn("mask", F.explode("masks"))
+        cells = materialise(dealt.select(subcell.alias("cell"), "fingerprint"))
         crowded = materialise(
-            pending.groupBy("cell")
+            cells.groupBy("cell")
             .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where((F.col("size") > cell_size) & (F.bit_count("varying") >= n_sets))
             .select("cell", _deal_bits(F.col("varying"), n_sets).alias("masks"))
         )
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, pending)
-        settled.append(pending.join(crowded, "cell", "left_anti"))
-        dealt = pending.join(crowded, "cell").withColumn("mask", F.explode("masks"))
-        subcell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        pending = materialise(dealt.select(subcell.alias("cell"), "fingerprint"))
+            return reduce(DataFrame.unionByName, settled, cells)
+        settled.append(cells.join(crowded, "cell", "left_anti"))
+        unsplit = cells.join(crowded, "cell")
 
 
 def _deal_bits(mask: Column, n_sets: int) -> Column:
