@@ -38,6 +38,7 @@ from sunledger.llm.vocabularies import broadcast_vocabulary, ignores_spacing
 
 # Byte-level symbols lie below this code point. A symbol that ends a word is moved up by it.
 _WORD_END_SHIFT = 0x200
+_MAX_CACHED_LENGTH = 64
 
 
 class PrefixEncoder:
@@ -118,6 +119,7 @@ class Codec:
         model, library = settings["model"], Tokenizer.from_str(tokenizer_file)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         encoder = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._encode_long_word = encoder.encode
         self._encode_word = lru_cache(maxsize=1 << 16)(encoder.encode)
         self._normalise = library.normalizer.normalize_str if library.normalizer else str
         self._cut = library.pre_tokenizer.pre_tokenize_str
@@ -136,7 +138,8 @@ class Codec:
                 ids.append(self._added[part])
             elif part:
                 for word, _ in self._cut(self._normalise(part)):
-                    ids += self._encode_word(word)
+                    is_long = len(word) > _MAX_CACHED_LENGTH
+                    ids += self._encode_long_word(word) if is_long else self._encode_word(word)
         return ids
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
@@ -180,8 +183,9 @@ _codec = lru_cache(maxsize=1)(Codec)
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """For each row, ``doc_id`` and the ``ids`` of its whole text, without a shuffle.
 
-    No token is added, cut off or padded. Null and empty texts have no ids. Repeated rows and null
-    ids come back as they are, and other columns are ignored.
+    No token is added or padded, and none is cut off however long the text. Null and empty texts
+    have no ids. Repeated rows and null ids come back as they are, and no rows give no rows. Other
+    columns are ignored.
     """
     task = partial(_encode, broadcast_vocabulary(docs.sparkSession, tokenizer_path))
     return map_batches(ids_and_texts(docs), task, "doc_id long, ids array<int>")

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.functions.values import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -14,9 +16,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`whole_text` for Python, which unlike Spark cannot hold invalid UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
 
 
 def row_key(*others: Column) -> Column:
@@ -24,15 +31,6 @@ def row_key(*others: Column) -> Column:
     return F.concat_ws(":", F.col("doc_id"), F.xxhash64(whole_text(), *others))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once.
-
-    Spark evaluates an expression anew wherever it stands, and so for every element if it stands
-    in the function of ``transform`` or ``filter``.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     is_ascii = F.octet_length(text) == F.length(text)
@@ -46,7 +44,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def word_windows(words: Column, width: int) -> Column:
-    """Every run of ``width`` words, joined by spaces. ``words`` must be bound with :func:`let`."""
+    """Every run of ``width`` words, joined by spaces. ``words`` must be bound with ``let``."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
     return F.transform(
         firsts, lambda first, i: F.concat_ws(" ", first, *[words[i + k] for k in range(1, width)])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Batches, map_batches, slices
-from sunledger.llm.columns import row_key, whole_text
+from sunledger.llm.columns import row_key, valid_text
 from sunledger.llm.templates import KIND_BITS, NAME, NUMBER, template_windows
 from sunledger.operators.joins import attach
 from sunledger.scratch import materialise, scratch_scope
@@ -57,8 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     windows, the ``slot_consistency``, and ``n_changed_slots``, which is 0 for a verbatim copy.
 
     Case, spacing and punctuation do not matter. Texts of fewer tokens than a window, such as null
-    and empty ones, match nothing, and nor does an empty benchmark. Repeated rows and null ids come
-    back as they are. Other columns are ignored.
+    and empty ones, match nothing, and nor does an empty benchmark. Long texts are searched whole.
+    Repeated rows and null ids come back as they are, and no rows give no rows. Other columns are
+    ignored.
     """
     with scratch_scope(docs.sparkSession) as keep:
         scanned, found = _search(docs, benchmark, rules)
@@ -99,7 +100,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[Da
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         row_key().alias("row_key"),
-        whole_text().alias("text"),
+        valid_text().alias("text"),
     )
     scan = partial(_document_hits, bloom, rules.window)
     scanned = materialise(map_batches(texts, scan, f"doc_id long, row_key string, hits {_WINDOWS}"))
@@ -118,7 +119,7 @@ def _item_templates(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
     A copy that has lost its capitals, or has nothing else, shows no names and fits the latter.
     """
-    spellings = F.array_distinct(F.array(whole_text(), F.lower(whole_text())))
+    spellings = F.array_distinct(F.array(valid_text(), F.lower(valid_text())))
     texts = benchmark.select(
         F.col("item_id").cast("long").alias("item_id"), F.explode(spellings).alias("text")
     ).distinct()

@@ -35,7 +35,7 @@ from sunledger.llm.batches import (
     packed,
     slices,
 )
-from sunledger.llm.columns import ids_and_texts, whole_text
+from sunledger.llm.columns import ids_and_texts, valid_text
 from sunledger.llm.hidden_markov import SYMBOL_TYPE, Chain, baum_welch
 from sunledger.scratch import materialise, scratch_scope
 
@@ -95,7 +95,7 @@ def train(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> Languag
     """
     if _N_CLASSES + settings.n_own_symbols > np.iinfo(SYMBOL_TYPE).max:
         raise ValueError(f"{settings.n_own_symbols} symbols do not fit into 16 bits")
-    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    spark, texts = docs.sparkSession, docs.select(valid_text().alias("text"))
     counted = map_batches(texts, _count_words, "word string, class short, count long")
     word_counts = materialise(counted.groupBy("word", "class").agg(F.sum("count").alias("count")))
     lexicon = _lexicon(word_counts, settings)
@@ -128,8 +128,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``base_score``: under the smoothed counts alone, which is a unigram model.
     - ``score``: under the hidden Markov model, exactly, by the scaled forward recursion.
 
-    A null or empty text is just the end token. Repeated rows and null ids come back as they are,
-    and other columns are ignored.
+    A null or empty text is just the end token, and scaling keeps the longest from underflowing.
+    Repeated rows and null ids come back as they are, and no rows give no rows. Other columns are
+    ignored.
     """
     spark, k = docs.sparkSession, model.smoothing
     shared = spark.sparkContext.broadcast((model.lexicon, model.class_totals, model.chain))

@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.columns import let, lower_ascii, matches, positions, whole_text
+from sunledger.functions.values import let
+from sunledger.llm.columns import lower_ascii, matches, positions, whole_text
 from sunledger.llm.licence_templates import LICENCE_NAMES, TEMPLATES, Template
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -64,8 +65,9 @@ def scan_licences(
     - ``labels``: the distinct labels of both, sorted.
     - ``score``: the best notice's, from 0 to 1; 0 without one.
 
-    Null and empty texts have no words. Repeated rows and null ids come back as they are, and each
-    counts towards the document frequencies. Other columns are ignored.
+    Null and empty texts have no words, and long ones are searched whole. Repeated rows and null
+    ids come back as they are, and each counts towards the document frequencies; equally rare words
+    rank by their spelling. No rows give no rows, and other columns are ignored.
     """
     words = matches(lower_ascii(whole_text()), _WORD)
     idf = _inverse_frequencies(docs, words, {w for each in templates for w in _words(each.text)})

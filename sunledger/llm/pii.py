@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.columns import let, matches, running, whole_text
+from sunledger.functions.values import let
+from sunledger.llm.columns import matches, running, whole_text
 from sunledger.operators.joins import attach
 from sunledger.scratch import materialise, scratch_scope
 
@@ -121,9 +122,9 @@ def sanitise(
     ``generalised`` and ``removed`` terms. Entities of different kinds may overlap.
 
     A revealing term is replaced wherever it stands in a document that mentions its entity.
-    Documents without entities keep their text, also if it is null or empty. Every row counts as
-    a document, whatever its id, and so do repeated rows. All columns are kept, except that
-    ``spans`` and ``sanitised`` replace any of those names.
+    Documents without entities keep their text, also if it is null or empty. Long texts are
+    searched whole. Every row counts as a document, whatever its id, and so do repeated rows; no
+    rows give no rows. All columns are kept, except any named ``spans`` or ``sanitised``.
     """
     mentions = F.concat(*[_mentions(whole_text(), kind, rule) for kind, rule in rules.items()])
     rows = docs.drop("spans", "sanitised").select(

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.llm.columns import WORD, let, matches, row_key, whole_text, word_windows
+from sunledger.functions.values import let
+from sunledger.llm.columns import WORD, matches, row_key, whole_text, word_windows
 from sunledger.operators.joins import attach
 from sunledger.scratch import materialise, scratch_scope
 
@@ -63,8 +64,9 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
     A language's reference is the mean of its typical documents in ``docs``, with copies counted
     once. Rows with a null language, or all if there is no such column, form one group that is
-    judged by characters only. Null and empty texts have no words and fail. Repeated rows and
-    null ids come back as they are, and other columns are ignored.
+    judged by characters only. Null and empty texts have no words and fail, and long ones are
+    measured whole. Repeated rows and null ids come back as they are, and no rows give no rows.
+    Other columns are ignored.
     """
     return _verdicts(docs, rules).drop("row_key")
 

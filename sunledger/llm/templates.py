@@ -48,7 +48,7 @@ _KINDS = {
     **{name + plural: UNIT for name in _UNIT_NAMES.split() for plural in ("", "s")},
 }
 
-_UNSPACED_SCRIPTS = "぀-ヿ㐀-鿿"
+_UNSPACED_SCRIPTS = "\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(
     rf"""
       [^\W\d_{_UNSPACED_SCRIPTS}]+

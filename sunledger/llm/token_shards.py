@@ -42,9 +42,10 @@ def write_token_shards(
 ) -> "TokenShards":
     """Tokenise every whole text, append ``end_id`` to each, and write shards to a new folder.
 
-    A shard ends with the document that takes it to ``shard_tokens``. Every row is a document: a
-    null or empty text is just the end id, null ids come first, and rows that share an id are
-    ordered by a hash of their text. Other columns are ignored, and no rows give no shard.
+    A shard ends with the document that takes it to ``shard_tokens``, however long that is. Every
+    row is a document: a null or empty text is just the end id, null ids come first, and rows that
+    share an id are ordered by a hash of their text. Other columns are ignored, and no rows give no
+    shard.
     """
     if not 0 <= end_id < 1 << 31:
         raise ValueError(f"{end_id} is not a token id")

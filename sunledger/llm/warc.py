@@ -53,8 +53,8 @@ def write_warc(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     id is a response, and the others revisit it. Rows that tie for that id, and rows without an
-    id, are all responses. Null html is an empty payload, and a null url or id is left out. Other
-    columns are ignored, and a table without rows gives no file.
+    id, are all responses. Null html is an empty payload, and a null url or id is left out. A
+    payload of any length is written whole. Other columns are ignored, and no rows give no file.
     """
     spark = pages.sparkSession
     folder = FileSystem(spark, folder).qualified(folder)

@@ -1,9 +1,9 @@
 """The file format of a token shard: a wavelet matrix with a table of its documents.
 
-A wavelet matrix (Claude, Navarro and Ordóñez, 2015) stores one plane per bit of the ids, the most
-significant first. Each plane holds that bit of every token, after which the tokens are stably
-sorted by it for the next plane. Rank and select on the planes follow a position down or up, so
-the same bits that store the tokens also count and locate them.
+A wavelet matrix ("The wavelet matrix", Information Systems 47, 2015) stores one plane per bit of
+the ids, the most significant first. Each plane holds that bit of every token, after which the
+tokens are stably sorted by it for the next plane. Rank and select on the planes follow a position
+down or up, so the same bits that store the tokens also count and locate them.
 
 Layout, little-endian:
 

@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "  Two  WORDS\n",
-    "non breaking spaces\x1cand\x85controls\x00here",
-    "İstanbul ΟΔΟΣ ǅ Straße é J̌ ﻿ ﬁ K",
+    "non\u00a0breaking\u2003spaces\x1cand\x85controls\x00here",
+    "İstanbul ΟΔΟΣ ǅ Straße e\u0301 J\u030c \ufeff ﬁ \u212a",
     "😀 日本語のテキスト 𝔘𝔫𝔦 it's we'll 3.14 <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>",
     "x" * 5000,
 ]

@@ -73,3 +73,11 @@ def test_a_model_with_dropout_is_refused(codec_and_library):
     random_model["model"]["dropout"] = 0.1
     with pytest.raises(ValueError, match="dropout"):
         bpe.Codec(json.dumps(random_model))
+
+
+def test_invalid_utf8_is_encoded_as_the_replacement_character(spark, codec_and_library):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(x'61ff' AS string) AS text")
+    assert bpe.encode(docs, vocabulary_path(WORD_BPE)).first().ids == (
+        codec_and_library[1].encode("a\ufffd").ids
+    )

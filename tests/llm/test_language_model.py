@@ -41,7 +41,8 @@ def test_likelihoods_and_counts_are_those_of_all_paths():
 
 def test_counts_summed_across_partitions_train_as_one_machine_does(spark):
     rows = [(np.array(sequence, "<u2").tobytes(),) for sequence in SEQUENCES]
-    trained, expected = baum_welch(spark.createDataFrame(rows, "symbols binary"), CHAIN, 2, 0.1), CHAIN
+    trained = baum_welch(spark.createDataFrame(rows, "symbols binary"), CHAIN, 2, 0.1)
+    expected = CHAIN
     for _ in range(2):
         expected = Chain.from_counts(expected.expected_counts(SYMBOLS, OFFSETS), 0.1)
     assert trained.emission == pytest.approx(expected.emission)

@@ -1,4 +1,4 @@
-"""Licence names against plain Python, and notices against texts that quote or only resemble them."""
+"""Licence names against plain Python, and notices against texts that quote or resemble them."""
 
 import random
 import re
@@ -26,7 +26,7 @@ def notices(spark, texts):
 
 def test_names_match_plain_python(spark):
     rng = random.Random(0)
-    parts = ["MIT ", "mit-", "License.", "license\n", "apache ", "general public ", "é", "licensed "]
+    parts = ["MIT ", "mit-", "License.", "license\n", "apache ", "general public ", "é", "licenses"]
     rows = awkward_rows(["".join(rng.choices(parts, k=25)) for _ in range(100)])
     found = scan_licences(documents(spark, rows, "score", "n_words", "word")).collect()
     assert bag((row.doc_id, row.n_words, row.mentions) for row in found) == bag(

@@ -41,9 +41,14 @@ def test_another_file_is_not_taken_for_a_shard():
 
 def test_the_word_memo_gives_the_same_after_forgetting(monkeypatch):
     monkeypatch.setattr(batches, "_MEMO_BYTES", 60)
-    memo = batches.WordMemo(lambda ws: pa.array([list(w.encode()) for w in ws], pa.list_(pa.int32())))
+
+    def letters(texts):
+        codes = [list(text.replace(" ", "").encode()) for text in texts]
+        return pa.array(codes, pa.list_(pa.int32()))
+
+    memo = batches.WordMemo(letters)
     for texts in (["a bb", ""], [" bb ccc "], ["dddd a", "a"], ["bb"]):
-        assert memo(pa.array(texts)).to_pylist() == [list(t.replace(" ", "").encode()) for t in texts]
+        assert memo(pa.array(texts)) == letters(texts)
 
 
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
@@ -58,11 +63,12 @@ def test_a_corpus_round_trips_and_can_be_searched(spark, tmp_path, name):
         (n, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows
     )
     assert [row.doc_id for row in stored] == [None, *sorted(n for n, _ in rows if n is not None)]
-    assert [row.start for row in stored[1:]] == np.cumsum([r.n_tokens for r in stored[:-1]]).tolist()
+    lengths = [len(row.ids) for row in stored]
+    assert [row[1:3] for row in stored] == list(zip(np.cumsum([0, *lengths]), lengths))
 
     corpus = [token for row in stored for token in row.ids]
     assert dict(shards.count([2, 60_000]).collect()) == {2: corpus.count(2), 60_000: 0}
-    ends = [(r.start + i, r.doc_id, i) for r in stored for i, token in enumerate(r.ids) if token == 2]
+    ends = [(r.start + i, r.doc_id, i) for r in stored for i, n in enumerate(r.ids) if n == 2]
     assert bag(shards.find(2).collect()) == bag(ends)
     wanted = spark.range(-97, len(corpus) + 200, 97).toDF("position")
     assert dict(shards.tokens_at(wanted).collect()) == dict(list(enumerate(corpus))[::97])
