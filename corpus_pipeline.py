@@ -1,10 +1,15 @@
 """From raw documents to token ids: filter, de-duplicate, decontaminate, sanitise and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns that they were given, whatever these are called. A table without rows
-stays one. ``sf_dir`` holds the Parquet tables ``documents`` and ``benchmark``.
+the last return the columns that they were given, whatever these are called, nulls included. Texts
+of any length are processed whole, and a table without rows stays one. Repeated rows share their
+fate, except that de-duplication keeps only one of them.
+
+``sf_dir`` holds the Parquet tables ``documents`` and ``benchmark``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,8 @@ from sunledger.llm import bpe, decontamination, pii, quality, simhash
 from sunledger.llm.reports import read_table
 from sunledger.llm.vocabularies import WORD_BPE, vocabulary_path
 from sunledger.scratch import scratch_scope
+from sunledger.session import build_session
+from sunledger.sources.filesystem import write_parquet
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope(spark) as keep:
                 docs = keep(stage(spark, docs, sf_dir))
         return keep_result(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        write_parquet(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
