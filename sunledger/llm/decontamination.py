@@ -44,6 +44,8 @@ class LeakRules:
     # A match has this share of the item's distinct windows; of a long item, so many are enough.
     min_coverage: float = 0.3
     enough_windows: int = 40
+    # Or it is an excerpt with so many windows that no other item has: 13 tokens in a row.
+    excerpt_windows: int = 6
     # Windows line up if insertions and deletions have moved them by at most so many tokens.
     drift: int = 6
     min_slot_consistency: float = 0.8
@@ -91,11 +93,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """Every document's ``doc_id`` and ``row_key``, and the matches."""
     items = _item_templates(benchmark, rules)
-    windows = materialise(
-        items.select(
-            "template", "n_probes", F.explode(F.array_distinct("windows.hash")).alias("hash")
-        )
-    )
+    windows = _item_index(items)
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(windows))
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -109,8 +107,10 @@ def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[Da
         scanned.where(F.size("hits") > 0).select("row_key", "hits").dropDuplicates(["row_key"])
     )
     hashes = suspects.select("row_key", F.explode(F.array_distinct("hits.hash")).alias("hash"))
-    pairs = hashes.join(_probes(windows), "hash").select("row_key", "template").distinct()
-    evidence = pairs.join(suspects, "row_key").join(items, "template")
+    pairs = hashes.join(windows.where("is_probe"), "hash").select("row_key", "template").distinct()
+    own = F.collect_list(F.when(F.col("is_own"), F.col("hash"))).alias("own_hashes")
+    described = items.join(windows.groupBy("template").agg(own), "template")
+    evidence = attach(pairs.join(suspects, "row_key"), described, ["template"])
     return scanned.drop("hits"), map_batches(evidence, partial(_verify, rules), _MATCHES)
 
 
@@ -138,12 +138,21 @@ def _item_templates(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
 
 
-def _probes(windows: DataFrame) -> DataFrame:
-    """Each template's ``n_probes`` windows that the fewest other templates share."""
-    shared = attach(windows, windows.groupBy("hash").count(), ["hash"])
-    rarity = F.row_number().over(Window.partitionBy("template").orderBy("count", "hash"))
-    rarest = shared.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("n_probes"))
-    return materialise(rarest.select("hash", "template"))
+def _item_index(items: DataFrame) -> DataFrame:
+    """Each template's distinct windows, and whether each ``is_own`` to its item and ``is_probe``.
+
+    The probes are its own windows, and its ``n_probes`` that the fewest other templates share.
+    """
+    each = F.explode(F.array_distinct("windows.hash")).alias("hash")
+    windows = items.select("template", "item_id", "n_probes", each)
+    sharing = windows.groupBy("hash").agg(
+        F.count("*").alias("n_templates"),
+        F.min("item_id").eqNullSafe(F.max("item_id")).alias("is_own"),
+    )
+    rarity = F.row_number().over(Window.partitionBy("template").orderBy("n_templates", "hash"))
+    is_probe = (F.col("is_own") | (rarity <= F.col("n_probes"))).alias("is_probe")
+    shared = attach(windows, sharing, ["hash"])
+    return materialise(shared.select("template", "hash", "is_own", is_probe))
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -197,9 +206,14 @@ def _verify(rules: LeakRules, batches: Batches) -> Iterator[Sequence]:
 def _matches(pair: dict, rules: LeakRules) -> Iterator[tuple[float, float, int]]:
     """Coverage, consistency and minus the changed slots of each occurrence that is a match."""
     first_by_hash = {window["hash"]: window for window in reversed(pair["windows"])}
+    own = set(pair["own_hashes"])
+
+    def suffices(hashes: set[int]) -> bool:
+        return len(hashes) >= pair["n_needed"] or len(hashes & own) >= rules.excerpt_windows
+
     for occurrence in _occurrences(pair["hits"], first_by_hash, rules.drift):
         matched = {window["hash"] for window, _ in occurrence}
-        if len(matched) < pair["n_needed"]:
+        if not suffices(matched):
             continue
         verbatim = {hit["hash"] for window, hit in occurrence if window["tokens"] == hit["tokens"]}
         slots = {
@@ -209,7 +223,7 @@ def _matches(pair: dict, rules: LeakRules) -> Iterator[tuple[float, float, int]]
             if original & KIND_BITS >= NUMBER
         }
         consistency = slot_consistency(list(slots.values()))
-        if consistency >= rules.min_slot_consistency or len(verbatim) >= pair["n_needed"]:
+        if consistency >= rules.min_slot_consistency or suffices(verbatim):
             n_changed = sum(original != filler for original, filler in slots.values())
             yield len(matched) / len(first_by_hash), consistency, -n_changed
 

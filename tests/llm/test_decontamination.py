@@ -51,12 +51,13 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     assert bag(row[:2] for row in kept.collect()) == bag(r for r in rows if r not in rows[:7])
 
 
-def test_an_instruction_that_all_items_share_is_no_leak(spark):
-    instruction = prose(5, 12)
-    items = [(n, f"{instruction} {prose(100 + n, 40)}") for n in range(50)]
-    docs = documents(spark, [(1, f"{instruction} {prose(9, 40)}"), (2, items[7][1])])
-    found = decontamination.find_leaks(docs, benchmark(spark, items)).collect()
-    assert {row.doc_id: (row.n_items, row.item_id) for row in found} == {1: (0, None), 2: (1, 7)}
+def test_a_short_excerpt_is_a_leak_unless_it_is_an_instruction_that_items_share(spark):
+    instruction = prose(5, 24)
+    items = [(n, f"{instruction} {prose(100 + n, 80)}") for n in range(50)]
+    texts = [f"{instruction} 1 {prose(9, 40)}", items[7][1], prose(108, 13), prose(108, 12)]
+    docs = documents(spark, list(enumerate(texts)))
+    found = decontamination.find_leaks(docs, benchmark(spark, items)).orderBy("doc_id").collect()
+    assert [(row.n_items, row.item_id) for row in found] == [(0, None), (1, 7), (1, 8), (0, None)]
 
 
 def test_an_empty_benchmark_or_corpus_has_no_leaks(spark):
