@@ -43,11 +43,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def word_windows(words: Column, width: int) -> Column:
-    """Every run of ``width`` words, joined by spaces. ``words`` must be bound with ``let``."""
+def word_windows(words: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine(*run)`` for every run of ``width`` words. ``words`` must be bound with ``let``."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
     return F.transform(
-        firsts, lambda first, i: F.concat_ws(" ", first, *[words[i + k] for k in range(1, width)])
+        firsts, lambda first, i: combine(first, *[words[i + k] for k in range(1, width)])
     )
 
 

@@ -7,6 +7,7 @@ noise, tables and keyword lists lie far off, as measured by the Jensen-Shannon d
 Everything here is DataFrame functions. Texts are read twice and never shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -136,13 +137,18 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _common_words(rows: DataFrame, n_words: int) -> DataFrame:
-    """Per language, the words that most documents hold, so that no one text can sway the list."""
+    """Per language, the words that most documents hold, joined by commas and having none.
+
+    Counting documents instead of occurrences keeps any one text from swaying the list.
+    """
     word = F.explode(F.array_distinct(matches(F.col("text"), WORD)))
-    counts = rows.select("lang", word.alias("word")).groupBy("lang", "word").count()
+    present = rows.select("lang", word.alias("word")).where(~F.col("word").contains(","))
+    counts = present.groupBy("lang", "word").count()
     # Spark keeps only the leading rows of each task before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     leading = counts.withColumn("place", place).where(F.col("place") <= n_words)
-    return leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words"))
+    listed = F.array_join(F.sort_array(F.collect_list("word")), ",")
+    return leading.groupBy("lang").agg(listed.alias("common_words"))
 
 
 def _measure(rows: DataFrame, rules: QualityRules) -> DataFrame:
@@ -189,24 +195,37 @@ def _measure(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _n_repeat_words(words: Column, width: int) -> Column:
-    def repeated_starts(ordered: Column) -> Column:
-        def equals(window: Column, index: Column) -> Column:
-            return window["text"] == F.get(ordered, index)["text"]
+    """Windows are compared by 32 bits of a hash first, and by their words only where that ties."""
 
-        repeats = F.filter(ordered, lambda window, i: equals(window, i - 1) | equals(window, i + 1))
-        return F.sort_array(repeats["start"])
+    def suspects(hashes: Column) -> Column:
+        tagged = F.sort_array(F.transform(hashes, lambda high_bits, start: high_bits + start))
+        tied = _with_equal_neighbour(tagged, lambda tag: F.shiftright(tag, 32))
+        starts = F.transform(tied, lambda tag: tag.bitwiseAND(0xFFFF_FFFF).cast("int"))
+        has_ties = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_ties, starts).otherwise(F.array())
+
+    def spelt_out(start: Column) -> Column:
+        text = F.array_join(F.slice(words, start + 1, width), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(width)))
         return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("text"), i.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        n_covered = let(let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(has_repeats, n_covered).otherwise(0)
+    hashes = word_windows(words, width, lambda *run: F.shiftleft(F.xxhash64(*run), 32))
+    windows = F.sort_array(F.transform(let(hashes, suspects), spelt_out))
+    repeats = _with_equal_neighbour(windows, lambda window: window["text"])
+    return let(F.sort_array(repeats["start"]), covered)
+
 
-    return let(word_windows(words, width), count)
+def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def search(values: Column) -> Column:
+        def ties(value: Column, index: Column) -> Column:
+            return key(value) == key(F.get(values, index))
+
+        return F.filter(values, lambda value, i: ties(value, i - 1) | ties(value, i + 1))
+
+    return let(ordered, search)
 
 
 def _class_counts(text: Column, classes: tuple[str, ...] = _CHARACTER_CLASSES) -> Column:
@@ -222,21 +241,19 @@ def _class_counts(text: Column, classes: tuple[str, ...] = _CHARACTER_CLASSES) -
 
 
 def _word_counts(words: Column, common_words: Column, n_bins: int) -> Column:
-    def bins_of(common: Column) -> Column:
-        return F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0)
-
     def histogram(bins: Column) -> Column:
-        numbers = F.sequence(F.lit(1).cast("long"), F.lit(n_bins))
+        numbers = F.sequence(F.lit(1), F.lit(n_bins))
         return F.transform(numbers, lambda n: F.size(bins) - F.size(F.array_remove(bins, n)))
 
-    known = F.coalesce(common_words, F.array().cast("array<string>"))
-    return let(let(known, bins_of), histogram)
+    known = F.coalesce(common_words, F.lit(""))
+    bins = F.transform(words, lambda word: F.find_in_set(word, known))
+    return let(F.array_remove(bins, 0), histogram)
 
 
 def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's mean histograms over the documents that lie near its median one."""
 
-    def per_bin(summarise, shares: str, n_bins: int) -> Column:
+    def per_bin(summarise: Callable[[Column], Column], shares: str, n_bins: int) -> Column:
         return F.array(*[summarise(F.col(shares)[index]) for index in range(n_bins)])
 
     def median(share: Column) -> Column:

@@ -77,7 +77,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def shingles(words: Column) -> Column:
         is_short = F.size(words).between(1, shingle_words - 1)
         whole = F.array(F.array_join(words, " "))
-        return F.when(is_short, whole).otherwise(word_windows(words, shingle_words))
+        runs = word_windows(words, shingle_words, partial(F.concat_ws, " "))
+        return F.when(is_short, whole).otherwise(runs)
 
     each = let(matches(lower_ascii(whole_text()), WORD), shingles)
     hashed = docs.select(
