@@ -25,7 +25,9 @@ from sunledger.functions.values import let
 from sunledger.llm.columns import lower_ascii, matches, positions, whole_text
 from sunledger.llm.licence_templates import LICENCE_NAMES, TEMPLATES, Template
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tests listed characters with one lookup, but ranges one after another.
+_SEPARATORS = [code for code in range(128) if not (chr(code).isdigit() or chr(code).islower())]
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in _SEPARATORS) + "]+"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _MAX_CONSTANT_BYTES = 8 << 20
 
