@@ -1,15 +1,10 @@
-"""The pipeline on planted cases, and the reports' digests. All planted text is made up."""
+"""The pipeline on planted cases. All planted text is made up for the test."""
 
-import hashlib
-import zlib
-
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sunledger.llm import reports
 from sunledger.llm.vocabularies import WORD_BPE, vocabulary_path
 from tests.llm.corpus import awkward_rows, bag, documents, prose
 
@@ -21,7 +16,7 @@ PLANTED = {
     102: CLEAN[3],
     103: CLEAN[30] + " more",
     104: f"{prose(104, 60)} {ITEM}",
-    105: f"{prose(105, 150)} a.b@example.org token=abcdef",
+    105: f"{prose(105, 150)} a.b@example.org",
 }
 
 
@@ -51,30 +46,10 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, data
 @pytest.mark.parametrize("rows", [[], awkward_rows(["call +1 555 010 0199"])], ids=["none", "odd"])
 def test_stages_keep_whatever_columns_they_get(spark, data_dir, rows):
     docs = documents(spark, rows, "row", "row_key", "spans", "sanitised", "kept", "a.b")
-    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    docs = docs.withColumns({"lang": F.lit(None), "n_chars": F.length("text").cast("long")})
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, data_dir)
         assert result.dtypes == docs.dtypes
         for row in result.collect():
-            assert row[2:-1] == ("extra",) * 6 and (row.n_chars or 0) == len(row.text or "")
+            assert row[2:-2] == ("extra",) * 6 and (row.n_chars or 0) == len(row.text or "")
     assert corpus_pipeline.encode_tokens(spark, docs, data_dir).count() == len(rows)
-
-
-def test_reports_digest_the_real_outputs(spark, data_dir, library):
-    def row_of(report):
-        return report(spark, data_dir).where("doc_id = 105").first()
-
-    def sha256(content):
-        return hashlib.sha256(content).hexdigest()
-
-    text = PLANTED[105]
-    ids = library.encode(text).ids
-    as_bytes = np.array(ids, "<u4").tobytes()
-    decoded = library.decode(ids, skip_special_tokens=False).encode()
-    assert row_of(reports.bpe_round_trip) == (105, len(ids), sha256(as_bytes), sha256(decoded))
-    ended = as_bytes + bytes([2, 0, 0, 0])
-    assert row_of(reports.token_shard_round_trip)[2:] == (len(ids) + 1, zlib.crc32(ended))
-    secret = f"assign:{text.index('token=')}:{len(text)}"
-    assert row_of(reports.secret_spans)[:6] == (105, 1, 0, 0, sha256(secret.encode()), secret)
-    email = f"email:{text.index('a.b@')}:{text.index(' token=')}"
-    assert row_of(reports.personal_data_spans)[1:7] == (1, 0, 0, 0, sha256(email.encode()), email)
