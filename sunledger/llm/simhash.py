@@ -182,18 +182,20 @@ def close_pairs(
     """The indices of the close pairs within each cell, in portions no longer than the input.
 
     Rows are sorted by cell and first pivot. Each is then held against its first, second, ...
-    successor for as long as that coordinate allows a match.
+    successor for as long as that coordinate allows a match. Large cells come first, so that the
+    rows still in play are one stretch of the table.
     """
     table = np.bitwise_count(_PIVOTS[:, None] ^ prints).astype(np.int8)
-    sweep = cells * 256 + table[0]
+    sweep = np.argsort(np.argsort(-np.bincount(cells)))[cells] * 256 + table[0]
     order = np.argsort(sweep, kind="stable")
-    sweep, table = sweep[order], table[1:, order]
+    sweep, table = sweep[order], table[1:].take(order, axis=1)
     n_partners = np.searchsorted(sweep, sweep + max_distance, "right") - np.arange(len(sweep)) - 1
-    rows = np.arange(len(sweep))
+    most_from_the_end = np.maximum.accumulate(n_partners[::-1])
     for lag in range(1, n_partners.max(initial=0) + 1):
-        rows = rows[n_partners[rows] >= lag]
-        lower_bound = np.abs(table.take(rows, axis=1) - table.take(rows + lag, axis=1)).max(axis=0)
-        survivors = rows[lower_bound <= max_distance]
+        n_rows = len(sweep) - np.searchsorted(most_from_the_end, lag)
+        lower_bound = np.abs(table[:, :n_rows] - table[:, lag : lag + n_rows]).max(axis=0)
+        survivors = np.flatnonzero(lower_bound <= max_distance)
+        survivors = survivors[n_partners[survivors] >= lag]
         one, other = order[survivors], order[survivors + lag]
         is_close = np.bitwise_count(prints[one] ^ prints[other]) <= max_distance
         yield one[is_close], other[is_close]
