@@ -11,6 +11,7 @@ So reading has three steps:
 import base64
 import io
 import itertools
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
@@ -206,7 +207,8 @@ def _describe(fields: dict[str, str], block: bytes) -> tuple:
 
 
 def _integer(text: str | None) -> int | None:
-    return int(text) if text and text.removeprefix("-").isdecimal() else None
+    is_number = text and re.fullmatch("-?[0-9]{1,19}", text)
+    return int(text) if is_number and -(1 << 63) <= int(text) < 1 << 63 else None
 
 
 def _write_files(
