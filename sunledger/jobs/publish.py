@@ -96,6 +96,8 @@ def _publish(
     source: Archive, target: Archive, receipts: "_Receipts", verify: bool
 ) -> list[PublishedMonth]:
     source.recover()
+    # A target that cannot be reached must fail here, and not pass for an empty one.
+    target.fs.make_folder(target.path)
     target.recover()
     revisions = {month: source.revision(month) for month in source.partitions()}
     published = set(target.partitions())
@@ -113,6 +115,8 @@ def _publish(
     known = {} if verify else {m: names for m, names in unsent.items() if names is not None}
     doubtful = files.keys() | published if verify else files.keys() - known.keys()
 
+    for month in files:
+        receipts.reopen(month)
     outcomes = [PublishedMonth(*month_of(month), "unchanged") for month in settled]
     for month, names in known.items():
         action = "extended" if month in published else "added"
@@ -170,6 +174,10 @@ class _Receipts:
         holds = sent <= present and receipt["target"] == target.files(month)
         return sorted(present - sent) if holds else None
 
+    def reopen(self, month: str) -> None:
+        """Count a month as owed until its next receipt, whatever a stop leaves behind."""
+        self._fs.write_text(f"{self._folder}/{month}.revisions", "", overwrite=True)
+
     def issue(self, month: str, revision: str, files: list[str], target: Archive) -> None:
         receipt = {"source": files, "target": target.files(month)}
         self._fs.write_text(f"{self._folder}/{month}.json", json.dumps(receipt), overwrite=True)

@@ -306,6 +306,23 @@ def test_a_publish_does_not_list_months_that_are_not_owed(spark, tmp_path, monke
     assert not [folder for folder in listed if "month=1" in folder]
 
 
+def test_a_publish_that_stops_half_way_is_repaired_by_the_next(spark, tmp_path, monkeypatch):
+    archive = archive_of(spark, tmp_path / "a", reading("A"))
+    publish_archive(spark, archive.path, bucket := str(tmp_path / "b"))
+    archive.append(frame(spark, [reading("B"), reading("C")], READINGS))
+    send = publishing.append_parquet
+
+    def send_half(rows, *arguments):
+        send(rows.limit(1), *arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(publishing, "append_parquet", send_half)
+        assert publish_archive(spark, archive.path, bucket).error
+    assert publish_archive(spark, archive.path, bucket).months[0].action == "replaced"
+    assert joules(Archive(spark, bucket)) == joules(archive)
+
+
 def test_adoption_sets_damaged_files_aside_and_changes_no_sound_row(spark, tmp_path):
     extreme = reading("007", joules=2**32 - 1, flags=2**64 - 1, watt_hours_today=65_535)
     sound = [extreme, extreme, reading("A", joules=1)]
