@@ -1,7 +1,9 @@
 """Estimates from summaries of bounded size, which tasks combine before any shuffle."""
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,17 +69,26 @@ def inverters_between(sketches: DataFrame, first: date, last: date) -> DataFrame
 def approx_distinct_readings(polls: DataFrame) -> DataFrame:
     """Per site, the inverter rows in a backlog of polls and about how many readings they are.
 
-    Polls are parsed where they are read, for three fields, and only sketches are shuffled.
+    Polls are parsed where they are read, and only sketches are shuffled. Equal bodies that are
+    read together are parsed once.
     """
-    devices = split_payloads(polls.select("site_id", "body")).select(
-        "site_id", F.explode_outer(F.map_values("devices")).alias("device")
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([([], "count_all")]).to_batches()
+
+    bodies = polls.select("site_id", "body")
+    responses = bodies.mapInArrow(fold, "site_id long, body string, count_all long")
+    devices = split_payloads(responses).select(
+        "site_id", "count_all", F.explode_outer(F.map_values("devices")).alias("device")
     )
     return (
         explode_channels(only_inverters(parse_devices(devices, IDENTITY_FIELDS)), [CREATED_FIELD])
         .dropna(subset=REPORT_KEY)
         .groupBy("site_id")
         .agg(
-            F.count("*").alias("n_copies"),
+            F.sum("count_all").alias("n_copies"),
             F.hll_sketch_estimate(_distinct_sketch(*REPORT_KEY)).alias("n_readings"),
         )
     )

@@ -65,7 +65,7 @@ def test_reports_prune_columns_and_shuffle_little(
 def test_estimating_readings_shuffles_only_sketches(spark, snapshot, plan_of):
     plan = plan_of(analytics.approx_distinct_readings(spark, snapshot))
     (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
-    assert re.sub(r"#\w+", "", shuffled) == "site_id, count, buf"
+    assert re.sub(r"#\w+", "", shuffled) == "site_id, sum, buf"
 
 
 def test_cutting_flush_batches_needs_no_python(spark, snapshot, plan_of):
