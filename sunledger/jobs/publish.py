@@ -68,8 +68,9 @@ def publish_archive(
         months = _publish(source, target, _Receipts(source, target_path), verify)
         report = PublishReport(sorted(months))
     except Exception as error:
-        log.warning("Publishing to %s failed: %s", target_path, error)
-        report = PublishReport([], f"{type(error).__name__}: {error}")
+        message, _, _ = str(error).partition("\n\tat ")
+        report = PublishReport([], f"{type(error).__name__}: {message}")
+        log.warning("Publishing to %s failed: %s", target_path, report.error)
     entry = {"target": target_path, "months_sent": report.sent, "error": report.error}
     Run(spark, archive_path, new_batch_name()).note("publishes", entry, PUBLISHES)
     return report

@@ -1,4 +1,8 @@
-"""Shared fixtures. The session runs far from UTC, to show that no result depends on its zone."""
+"""Shared fixtures.
+
+The session runs far from UTC, to show that no result depends on its zone, and retries a failed
+task once, as a cluster would.
+"""
 
 import os
 
@@ -12,7 +16,7 @@ from tests.awkward import write_snapshot
 def spark(tmp_path_factory):
     session = build_session(
         "sunledger tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
