@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.values import let
-from sunledger.llm.columns import WORD, matches, row_key, whole_text, word_windows
+from sunledger.llm.columns import WORD, matches, whole_text, word_windows
 from sunledger.operators.joins import attach
 from sunledger.scratch import materialise, scratch_scope
 
@@ -69,15 +69,17 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     measured whole. Repeated rows and null ids come back as they are, and no rows give no rows.
     Other columns are ignored.
     """
-    return _verdicts(docs, rules).drop("row_key")
+    verdicts = _verdicts(docs, F.struct("doc_id"), rules)
+    return verdicts.select("row.doc_id", *verdicts.columns[1:])
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`assess` keeps, with all their columns."""
-    with scratch_scope(docs.sparkSession) as keep:
-        rejected = keep(_verdicts(docs, rules).where(~F.col("kept")).select("row_key").distinct())
-    keyed = docs.select(row_key(_language(docs)).alias("row_key"), F.struct("*").alias("row"))
-    return keyed.join(rejected, "row_key", "left_anti").select("row.*")
+    """The rows that :func:`assess` keeps, with all their columns.
+
+    Rows are stored beside their measurements until the references are known, which costs less
+    than shuffling them to meet their verdicts.
+    """
+    return _verdicts(docs, F.struct("*"), rules).where("kept").select("row.*")
 
 
 def jensen_shannon(one: Column, other: Column) -> Column:
@@ -95,13 +97,8 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(given.cast("string"), F.lit(_UNKNOWN_LANGUAGE))
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    rows = docs.select(
-        "doc_id",
-        row_key(_language(docs)).alias("row_key"),
-        _language(docs).alias("lang"),
-        whole_text().alias("text"),
-    )
+def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    rows = docs.select(carried, _language(docs), whole_text()).toDF("row", "lang", "text")
     with scratch_scope(docs.sparkSession) as keep:
         common = _common_words(rows, rules.n_common_words)
         measured = keep(_measure(attach(rows, common, ["lang"], "left"), rules))
@@ -132,7 +129,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return (
         measured.join(references, "lang", "left")
         .withColumns(distances)
-        .select("doc_id", *COUNTS, "base_failed", (~rejected).alias("kept"), *distances, "row_key")
+        .select("row", *COUNTS, "base_failed", (~rejected).alias("kept"), *distances)
     )
 
 
@@ -172,8 +169,7 @@ def _measure(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counted = rows.select(
-        "doc_id",
-        "row_key",
+        "row",
         "lang",
         F.length(text).alias("n_chars"),
         F.size(matches(text, _SYMBOLS)).alias("n_symbols"),
@@ -183,8 +179,7 @@ def _measure(rows: DataFrame, rules: QualityRules) -> DataFrame:
     n_words, n_repeats = F.col("n_words").cast("long"), F.col("n_repeat_words").cast("long")
     failed = (n_words < rules.min_words) | (100 * n_repeats > rules.max_repeat_percent * n_words)
     return counted.select(
-        "doc_id",
-        "row_key",
+        "row",
         "lang",
         "n_chars",
         *[F.col(name).cast("long").alias(name) for name in COUNTS],
