@@ -20,7 +20,7 @@ from sunledger.sources.filesystem import FileSystem
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES, _MEMO_SLICES = 64 << 20, 1000
 
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -53,6 +53,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.record_batch(list(map(typed, columns, schema.types)), schema=schema)
+        # The worker now idles until its next task, and should not sit on freed memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 
@@ -122,22 +124,23 @@ class WordMemo:
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._numbers = pa.array([], pa.string()), self._convert([])
+        self._known = self._converted(pa.array([], pa.string()))
+
+    def _converted(self, words: pa.StringArray) -> pa.Table:
+        return pa.table({"word": words, "numbers": self._convert(words.to_pylist())})
 
     def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
         # Probing with the known words hashes only the far smaller set of those asked for.
-        asked = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        slots = np.full(len(distinct), -1)
-        slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
-        new_words = distinct.take(missing)
-        numbers = pa.concat_arrays([self._numbers, self._convert(new_words.to_pylist())])
-        self._words, self._numbers = pa.concat_arrays([self._words, new_words]), numbers
-        return numbers.take(slots)
+        asked = pc.index_in(self._known["word"], value_set=distinct)
+        found = asked.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = self._converted(distinct.take(missing))
+        numbers = [*self._known["numbers"].filter(asked.is_valid()).chunks, *new["numbers"].chunks]
+        self._known = pa.concat_tables([self._known, new])
+        return pa.concat_arrays(numbers).take(np.argsort(np.append(found, missing)))
 
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
-        if self._words.nbytes + self._numbers.nbytes > _MEMO_BYTES:
+        if self._known.nbytes > _MEMO_BYTES or self._known["word"].num_chunks > _MEMO_SLICES:
             self._forget()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         encoded = words.flatten().dictionary_encode()
