@@ -1,8 +1,10 @@
 """Running Python over texts in Arrow slices of bounded size, and words as NumPy arrays."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -19,10 +21,13 @@ from sunledger.sources.filesystem import FileSystem
 
 Batches = Iterable[pa.RecordBatch]
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _MEMO_BYTES, _MEMO_SLICES = 64 << 20, 1000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: WeakSet = WeakSet()
+_kept_by_worker: dict[tuple, object] = {}
 
 
 def _supply_package(spark: SparkSession) -> None:
@@ -43,8 +48,15 @@ def _supply_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], ddl: str
 ) -> DataFrame:
-    """``mapInArrow`` for a task that yields the columns of ``ddl`` as arrays or lists."""
-    _supply_package(rows.sparkSession)
+    """``mapInArrow`` for a task that yields the columns of ``ddl`` as arrays or lists.
+
+    Spark holds several copies of a batch outside its heap. So if the session does not limit the
+    bytes per batch, a limit is set, and it stays because the result may be computed at any time.
+    """
+    spark = rows.sparkSession
+    _supply_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def typed(values: Sequence, kind: pa.DataType) -> pa.Array:
@@ -59,17 +71,25 @@ def map_batches(
     return rows.mapInArrow(run, ddl)
 
 
+def kept_by_worker[Value](make: Callable[..., Value], *arguments: object) -> Value:
+    """``make(*arguments)``, kept from task to task until the worker is asked for something else."""
+    key = make, *arguments
+    if key not in _kept_by_worker:
+        _kept_by_worker.clear()
+        gc.collect()
+        _kept_by_worker[key] = make(*arguments)
+    return _kept_by_worker[key]
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``size`` bytes or elements of a column, or one row."""
+    """Cut batches evenly, into about ``size`` bytes or elements of a column and one row more."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         offsets = offsets_of(measure(values).fill_null(0).to_numpy())
-        start = 0
-        while start < batch.num_rows:
-            stop = max(start + 1, np.searchsorted(offsets, offsets[start] + size, "right") - 1)
+        marks = np.linspace(0, offsets[-1], max(round(offsets[-1] / size), 1), endpoint=False)
+        for start, stop in pairwise(np.union1d(np.searchsorted(offsets, marks), [batch.num_rows])):
             yield batch.slice(start, stop - start)
-            start = stop
 
 
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:

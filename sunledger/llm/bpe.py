@@ -27,6 +27,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from sunledger.llm.batches import (
     Batches,
     WordMemo,
+    kept_by_worker,
     list_offsets,
     map_batches,
     nested,
@@ -176,10 +177,6 @@ def _require_supported(settings: dict) -> None:
         raise ValueError(f"Added tokens with {', '.join(options)} are not supported")
 
 
-# Python workers outlive their tasks, so each builds the automaton once.
-_codec = lru_cache(maxsize=1)(Codec)
-
-
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """For each row, ``doc_id`` and the ``ids`` of its whole text, without a shuffle.
 
@@ -214,14 +211,14 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _encode(tokenizer: Broadcast, batches: Batches) -> Iterator[Sequence]:
     for batch in slices(batches, "text"):
-        yield batch["doc_id"], _codec(tokenizer.value).encode(batch["text"])
+        yield batch["doc_id"], kept_by_worker(Codec, tokenizer.value).encode(batch["text"])
 
 
 def _decode(tokenizer: Broadcast, batches: Batches) -> Iterator[Sequence]:
     for batch in slices(batches, "ids", 1 << 20):
-        yield batch["doc_id"], _codec(tokenizer.value).decode(batch["ids"])
+        yield batch["doc_id"], kept_by_worker(Codec, tokenizer.value).decode(batch["ids"])
 
 
 def _round_trip(tokenizer: Broadcast, batches: Batches) -> Iterator[Sequence]:
     for doc_ids, ids in _encode(tokenizer, batches):
-        yield doc_ids, packed(ids), _codec(tokenizer.value).decode(ids)
+        yield doc_ids, packed(ids), kept_by_worker(Codec, tokenizer.value).decode(ids)

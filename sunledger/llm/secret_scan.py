@@ -10,7 +10,7 @@ import base64
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from sunledger.llm.batches import Batches, map_batches, slices
+from sunledger.llm.batches import Batches, kept_by_worker, map_batches, slices
 from sunledger.llm.columns import ids_and_texts
 from sunledger.llm.vocabularies import broadcast_vocabulary
 
@@ -107,7 +107,6 @@ def is_known_identifier(candidate: str) -> bool:
     return all(_KNOWN_DIGEST.fullmatch(each) or is_name(each) for each in candidate.split("/"))
 
 
-@lru_cache(maxsize=1)
 def _encoding(rank_file: str) -> tiktoken.Encoding:
     lines = map(str.split, rank_file.strip().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -134,7 +133,7 @@ def _matches(texts: pa.StringArray, pattern: str) -> Iterator[tuple[int, re.Matc
 def _scan(
     ranks: Broadcast, min_length: int, max_chars_per_token: float, batches: Batches
 ) -> Iterator[Sequence]:
-    encoding = _encoding(ranks.value)
+    encoding = kept_by_worker(_encoding, ranks.value)
     for batch in slices(batches, "text"):
         texts = batch["text"]
         spans: list[list[tuple]] = [[] for _ in range(batch.num_rows)]

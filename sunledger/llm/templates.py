@@ -6,14 +6,13 @@ A token is one 64-bit integer: a hash of its case-folded text, with its kind in
 
 import re
 import unicodedata
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from sunledger.llm.batches import WordMemo, flat, nested, offsets_of, owners
+from sunledger.llm.batches import WordMemo, flat, kept_by_worker, nested, offsets_of, owners
 
 WORD, FUNCTION_WORD, NUMBER, NAME, UNIT = range(5)
 KIND_BITS = 0b0111
@@ -111,7 +110,7 @@ def template_tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     What a number counts is its unit, as in "5 apples". Adjacent placeholders of one kind, as in
     "Mary Ann" or "twenty five", are one token.
     """
-    tokens, offsets = flat(_memo()(texts))
+    tokens, offsets = flat(kept_by_worker(WordMemo, _tokens_of_words)(texts))
     kinds, text = tokens & KIND_BITS, owners(offsets)
     runs_on = (tokens[:-1] & _CLOSED_BIT == 0) & (text[:-1] == text[1:])
     kinds[1:][runs_on & (kinds[:-1] == NUMBER) & (kinds[1:] == WORD)] = UNIT
@@ -131,11 +130,6 @@ def _combine(columns: list[np.ndarray]) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-@lru_cache(maxsize=1)
-def _memo() -> WordMemo:
-    return WordMemo(_tokens_of_words)
-
-
 def _tokens_of_words(words: list[str]) -> pa.ListArray:
     tokens, offsets = [], [0]
     for word in words:

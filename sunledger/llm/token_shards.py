@@ -5,7 +5,7 @@ shard holds whole documents; :mod:`sunledger.llm.wavelet` describes its format.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -20,6 +20,7 @@ from sunledger.llm.batches import (
     Batches,
     WordMemo,
     flat,
+    kept_by_worker,
     map_batches,
     nested,
     offsets_of,
@@ -155,9 +156,8 @@ def _tokens_at(shard: Shard, row: dict) -> Iterator[Sequence]:
     yield row["start"] + within, shard.access(within)
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> Callable[[pa.StringArray], pa.ListArray]:
-    """A function from texts to their ids. Python workers keep it from task to task."""
+    """A function from texts to their ids."""
     tokenizer = Tokenizer.from_str(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -180,7 +180,7 @@ def _encoder(tokenizer_file: str) -> Callable[[pa.StringArray], pa.ListArray]:
 
 def _tokenised(tokenizer: Broadcast, end_id: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        ids, offsets = flat(_encoder(tokenizer.value)(batch["text"]))
+        ids, offsets = flat(kept_by_worker(_encoder, tokenizer.value)(batch["text"]))
         ended = nested(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
