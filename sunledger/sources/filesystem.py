@@ -41,12 +41,12 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
-    def children(self, folder: str, hidden: bool = False) -> list[str]:
-        """Sorted names in a folder, by default without those Spark hides; none if missing."""
+    def children(self, folder: str) -> list[str]:
+        """Sorted names in a folder, without those Spark treats as hidden; none if it is missing."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
@@ -61,9 +61,9 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a working folder. Only for folders that the caller created in this run."""
-        self._fs.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for those that the caller created in this run."""
+        self._fs.delete(self._path(path), True)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -11,8 +11,8 @@ _written_here: defaultdict[str, set[str]] = defaultdict(set)
 class LiveTable(PartitionedTable):
     """A partitioned table that does not keep a copy of a partition for every rewrite.
 
-    A replaced partition is removed if the running process wrote every file in it. Anything else,
-    such as what the stream left before a restart, goes to ``_history`` as in any other table.
+    Of a replaced partition, the files that the running process wrote itself are removed. Anything
+    else, such as what the stream left before a restart, goes to ``_history`` as in any other table.
     """
 
     def _apply(self, staged: str, change: str) -> None:
@@ -24,9 +24,7 @@ class LiveTable(PartitionedTable):
 
     def _set_aside(self, partition: str, folder: str) -> None:
         live = f"{self.path}/{partition}"
-        names = self.fs.children(live, hidden=True)
-        if _written_here[live].issuperset(names):
-            self.fs.remove(live)
-        else:
-            super()._set_aside(partition, folder)
-        _written_here[live].difference_update(names)
+        for name in _written_here[live].intersection(self.files(partition)):
+            self.fs.remove(f"{live}/{name}")
+            _written_here[live].remove(name)
+        super()._set_aside(partition, folder)

@@ -253,5 +253,4 @@ def test_a_live_table_never_removes_a_file_that_it_did_not_write(spark, tmp_path
     for n in (2, 3):
         table.upsert(frame(spark, [{"n": n, "day": 1}], table.schema))
     assert rows_of(table.read(), "n") == [(1,), (2,), (3,)]
-    (kept,) = tmp_path.glob("_history/*/*/replaced/day=1")
-    assert (kept / "_notes.txt").exists()
+    assert [file.name for file in tmp_path.glob("_history/*/*/replaced/day=1/*")] == ["_notes.txt"]
