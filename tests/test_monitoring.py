@@ -1,9 +1,12 @@
 """Health reports on small histories whose answers are worked out by hand."""
 
-from sunledger.monitoring import polls, runs
+import json
+
+from sunledger.monitoring import devices, polls, runs
 from sunledger.monitoring.flush_history import flush_batches
+from sunledger.monitoring.gateway_groups import gateway_groups
 from sunledger.operators.normalise import inspect_polls, rejects
-from sunledger.schema import CHECKINS, GATEWAYS, POLLS
+from sunledger.schema import BUFFER_FILES, CHECKINS, GATEWAYS, POLLS
 from tests.builders import DAY, HOUR, NOON, at, frame, inverter, payload, poll, rows_of
 
 MIDNIGHT = NOON + 12 * HOUR
@@ -71,3 +74,63 @@ def test_a_payload_cannot_pass_off_trailing_text_as_its_end(spark):
     forged = payload(inverter()) + ',{"end of response":0}]'
     rejected = rejects(inspect_polls(frame(spark, [poll(forged)], POLLS)))
     assert rows_of(rejected, "reasons") == [("bad_payload",)]
+
+
+def test_a_poll_vouches_for_a_run_up_to_a_second_on_either_side(spark):
+    checkins = [dict(zip(CHECKINS.names, (n, 1, at(NOON + 60 * n), "ok"))) for n in range(3)]
+    kept = [poll("{}", time) for time in (NOON - 1, NOON + 61, NOON + 122)]
+    tables = frame(spark, checkins, CHECKINS), frame(spark, kept, POLLS)
+    lost = runs.runs_without_polls(*tables, frame(spark, [], BUFFER_FILES), at(NOON + HOUR))
+    assert rows_of(lost, "check_in_id", "previous_poll") == [(2, at(NOON + 61))]
+
+
+def test_copies_of_one_reading_are_redundant_delayed_and_may_conflict(spark):
+    same, other = payload(inverter()), payload(inverter(joulesProduced=7, flags_hex="0x00"))
+    first = poll(same, NOON + 60, landed=NOON + 900)
+    rows = [first, first, poll(same, NOON + 120), poll(other, NOON + 180), poll("", NOON + 240)]
+    table = frame(spark, rows, POLLS)
+    assert rows_of(polls.poll_redundancy(table)) == [(1, at(NOON), 4, 3, 1, 3, 2 / 3)]
+    delays = "n_polls", "poll_delay_seconds", "landing_delay_seconds"
+    assert rows_of(polls.reading_latency(table), *delays) == [(3, 60, 120)]
+    assert rows_of(polls.conflicting_copies(table)) == [("A", NOON, 3, 2, "joules_produced")]
+
+
+def test_each_kind_of_clock_fault_and_the_limit_of_tolerance(spark):
+    body = payload(
+        inverter("tolerated", NOON + 300),
+        inverter("future", NOON + 301),
+        inverter("restamped", NOON, created=NOON + 1),
+        inverter("unset", 5, created=NOON),
+    )
+    faults = polls.clock_faults(frame(spark, [poll(body, NOON)], POLLS))
+    expected = [(name, name) for name in ("future", "restamped", "unset")]
+    assert rows_of(faults, "serial_number", "fault") == expected
+
+
+def test_a_swapped_inverter_shows_in_the_change_log_and_the_inventory(spark):
+    bodies = [payload(inverter("old"))] * 2 + ["<html>", payload(inverter("new"))]
+    table = frame(spark, [poll(body, NOON + 60 * n) for n, body in enumerate(bodies)], POLLS)
+    before, swapped = at(NOON + 60), at(NOON + 180)
+    assert rows_of(devices.device_set_changes(table)) == [
+        (1, swapped, "new", "joined", before),
+        (1, swapped, "old", "left", before),
+    ]
+    columns = "version", "serial_number", "valid_to", "n_polls"
+    history = rows_of(devices.device_state_history(table), *columns)
+    assert history == [(1, "old", swapped, 2), (2, "new", None, 1)]
+
+
+def test_a_payload_is_short_if_it_lists_fewer_devices_than_it_declares(spark):
+    bodies = [
+        json.dumps({"1": {}, "deviceCount": count, "deviceDataLimit": limit})
+        for count, limit in ((1, 1), (4, 1), (2, 50), ("9", 1))
+    ]
+    table = frame(spark, [poll(body, NOON + n) for n, body in enumerate(bodies)], POLLS)
+    assert rows_of(devices.incomplete_payloads(table)) == [(1, 3, 2, 1, 3)]
+
+
+def test_gateways_are_grouped_through_chains_but_not_through_placeholders(spark):
+    heard = {1: ["A"], 2: ["A", "B"], 3: ["B", "000"], 4: ["000"]}
+    rows = [poll(payload(*map(inverter, serials)), gateway=n) for n, serials in heard.items()]
+    groups = gateway_groups(frame(spark, rows, POLLS))
+    assert rows_of(groups) == [(1, 1, 3, 2), (2, 1, 3, 2), (3, 1, 3, 2), (4, 4, 1, 0)]
