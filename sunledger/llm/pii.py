@@ -44,6 +44,8 @@ class EntityRule:
     # The form under which differently written mentions count as one entity.
     identity: Callable[[Column], Column]
     is_valid: Callable[[Column], Column] = lambda mention: F.lit(True)
+    # The kind whose mask and entities these mentions share, if not their own.
+    counts_as: str | None = None
 
 
 def _digits(mention: Column) -> Column:
@@ -66,7 +68,7 @@ def _passes_luhn(mention: Column) -> Column:
 
 # The look-arounds and possessive repeats keep matching linear on very long runs. A card number is
 # a whole chain of digits, never a part of a longer one.
-ENTITY_RULES = {
+BASE_RULES = {
     "email": EntityRule(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         clue="@",
@@ -91,6 +93,23 @@ ENTITY_RULES = {
         is_valid=lambda mention: F.length(_digits(mention)).between(8, 15),
     ),
 }
+# A number that runs into another, as a card does into its expiry date, is too long for the rules
+# above. These recognise it by its own grouping.
+ENTITY_RULES = BASE_RULES | {
+    "joined_card": EntityRule(
+        r"(?<=[0-9][\x20-])[0-9]{16,19}(?![0-9])|(?<![0-9])[0-9]{16,19}(?=[\x20-][0-9])",
+        clue="[0-9]{16}",
+        identity=_digits,
+        is_valid=_passes_luhn,
+        counts_as="card",
+    ),
+    "joined_phone": EntityRule(
+        r"\+[0-9]{1,3}\x20?\([0-9]{2,4}\)\x20?[0-9]{3,4}[\x20-][0-9]{4}(?=[\x20().-]++[0-9])",
+        clue=r"\+[0-9]",
+        identity=_digits,
+        counts_as="phone",
+    ),
+}
 
 
 def initials(term: Column) -> Column:
@@ -174,13 +193,15 @@ def _located(text: Column, pattern: str) -> Column:
 
 
 def _mentions(text: Column, kind: str, rule: EntityRule) -> Column:
+    family = rule.counts_as or kind
+
     def describe(match: Column) -> Column:
         return F.struct(
             F.lit(kind).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
-            F.lit(f"[{kind.upper()}]").alias("replacement"),
-            F.concat(F.lit(f"{kind}:"), rule.identity(match["value"])).alias("entity"),
+            F.lit(f"[{family.upper()}]").alias("replacement"),
+            F.concat(F.lit(f"{family}:"), rule.identity(match["value"])).alias("entity"),
         )
 
     valid = F.filter(_located(text, rule.pattern), lambda match: rule.is_valid(match["value"]))

@@ -71,7 +71,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data and revealing terms in each document, and a digest of what remains."""
     return pii.sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
-        *_span_summary(pii.ENTITY_RULES),
+        *_span_summary(pii.BASE_RULES),
         _n_spans(pii.GENERALISED),
         _n_spans(pii.REMOVED),
         F.sha2("sanitised", 256).alias("sanitised_sha256"),

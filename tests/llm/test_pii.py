@@ -42,7 +42,7 @@ def test_entities_match_plain_patterns_and_only_they_are_replaced(spark):
     parts += [" 4111-1111-1111-1111", "10.0.0.256", "x"]
     rows = awkward_rows(["".join(rng.choices(parts, k=40)) for _ in range(300)])
     docs = documents(spark, rows, "spans", "row", "key", "mentions", "odd.name")
-    found = pii.sanitise(docs, NO_TERMS).collect()
+    found = pii.sanitise(docs, NO_TERMS, pii.BASE_RULES).collect()
 
     assert bag((row.doc_id, row.text) for row in found) == bag(rows)
     assert {span.kind for row in found for span in row.spans} == set(PLAIN_RULES)
@@ -75,6 +75,20 @@ def test_revealing_terms_are_generalised_or_removed_where_their_entity_is(spark)
     assert all(row.sanitised == row.text for n, row in found.items() if n == 7 or n > 8)
 
 
+def test_numbers_that_run_into_each_other_are_masked_too(spark):
+    card, phone = "4111111111111111", "+1 (555) 010-0199"
+    masked = {
+        f"{phone} {card}": "[PHONE] [CARD]",
+        f"10.0.0.200 {card} 12-29": "[IP] [CARD] 12-29",
+        f"{phone}. 192.168.0.1 x": "[PHONE]. [IP] x",
+        f"{card} or {phone}": "[CARD] or [PHONE]",
+        "2026 4111111111111112": "2026 4111111111111112",
+    }
+    found = pii.sanitise(documents(spark, list(enumerate(masked))), NO_TERMS).collect()
+    assert {row.text: row.sanitised for row in found} == masked
+    assert all(len(row.spans) == row.sanitised.count("[") for row in found)
+
+
 def test_other_entities_can_be_protected(spark):
     rules = {"illness": pii.EntityRule("(?i)measles", "(?i)measles", F.lower)}
     found = pii.sanitise(documents(spark, [(1, "Has Measles.")]), rules=rules).first()
