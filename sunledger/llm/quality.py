@@ -30,6 +30,8 @@ _CHARACTER_CLASSES = (
 _N_CLASSES = len(_CHARACTER_CLASSES) + 2
 _SYMBOLS = r"[#*$%&|<>]"
 _UNKNOWN_LANGUAGE = ""
+# Scripts that put spaces between words have about twice this share of white space.
+_MIN_SPACE_SHARE = 0.08
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -47,8 +49,8 @@ class QualityRules:
     # A histogram of fewer characters or words than this says too little and is not judged.
     min_judged_characters: int = 200
     min_judged_words: int = 100
-    # Nor is a language with fewer typical documents than this.
-    min_reference_docs: int = 20
+    # In a language's character reference, that of its script weighs as much as so many documents.
+    script_weight: int = 20
 
 
 def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -64,10 +66,13 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
       what chance alone adds to the distance of a small sample.
 
     A language's reference is the mean of its typical documents in ``docs``, with copies counted
-    once. Rows with a null language, or all if there is no such column, form one group that is
-    judged by characters only. Null and empty texts have no words and fail, and long ones are
-    measured whole. Repeated rows and null ids come back as they are, and no rows give no rows.
-    Other columns are ignored.
+    once. Its characters are drawn towards those of all languages in its script, the more so the
+    fewer documents it has, so that a language of any size is judged.
+
+    Rows with a null language, or all if there is no such column, form one group that is judged by
+    characters only. Null and empty texts have no words and fail, and long ones are measured whole.
+    Repeated rows and null ids come back as they are, and no rows give no rows. Other columns are
+    ignored.
     """
     verdicts = _verdicts(docs, F.struct("doc_id"), rules)
     return verdicts.select("row.doc_id", *verdicts.columns[1:])
@@ -245,8 +250,22 @@ def _word_counts(words: Column, common_words: Column, n_bins: int) -> Column:
     return let(F.array_remove(bins, 0), histogram)
 
 
+def _script(class_shares: Column) -> Column:
+    """The kind of script, as far as the character classes tell scripts apart."""
+    lower, capitals, caseless, spaces = (class_shares[i] for i in (0, 1, 3, _N_CLASSES - 1))
+    return (
+        F.when(lower + capitals >= caseless, "cased")
+        .when(spaces >= _MIN_SPACE_SHARE, "caseless")
+        .otherwise("unspaced")
+    )
+
+
 def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's mean histograms over the documents that lie near its median one."""
+    """Each language's mean histograms over the documents that lie near its median one.
+
+    The median is drawn towards the script's as the mean is, or a few junk texts would be typical
+    of a language that has no others.
+    """
 
     def per_bin(summarise: Callable[[Column], Column], shares: str, n_bins: int) -> Column:
         return F.array(*[summarise(F.col(shares)[index]) for index in range(n_bins)])
@@ -255,20 +274,43 @@ def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
         # Rounding leaves the exact median at most 1,001 values to keep count of.
         return F.median(F.round(share, 3))
 
+    def typical_sum(share: Column) -> Column:
+        return F.sum(F.when(F.col("is_typical"), share).otherwise(0.0))
+
+    def typical_mean(share: Column) -> Column:
+        return F.coalesce(F.avg(F.when(F.col("is_typical"), share)), F.avg(share))
+
+    def pooled_mean(total: Column) -> Column:
+        return F.try_divide(F.sum(total), F.sum("n_docs"))
+
+    def shrunk(sums: Column, prior: Column) -> Column:
+        weight = rules.script_weight
+        return F.zip_with(sums, prior, lambda s, p: (s + weight * p) / (F.col("n_docs") + weight))
+
     usable = ~F.col("base_failed") & (F.col("n_chars") >= rules.min_judged_characters)
     distinct = materialise(
         measured.where(usable).select("lang", "class_shares", "word_shares").distinct()
     )
-    medians = distinct.groupBy("lang").agg(per_bin(median, "class_shares", _N_CLASSES).alias("mid"))
-    is_typical = jensen_shannon(F.col("class_shares"), F.col("mid")) <= rules.max_character_distance
-    return (
-        attach(distinct, medians, ["lang"])
-        .where(is_typical)
-        .groupBy("lang")
+    mid = per_bin(median, "class_shares", _N_CLASSES)
+    languages = distinct.groupBy("lang").agg(mid.alias("mid"), F.count("*").alias("n_docs"))
+    placed = attach(distinct, languages.withColumn("script", _script(F.col("mid"))), ["lang"])
+    scripts = placed.groupBy("script").agg(mid.alias("script_mid"))
+    centre = shrunk(F.transform("mid", lambda share: share * F.col("n_docs")), F.col("script_mid"))
+    is_typical = jensen_shannon(F.col("class_shares"), centre) <= rules.max_character_distance
+    own = materialise(
+        attach(placed, scripts, ["script"])
+        .withColumn("is_typical", is_typical)
+        .groupBy("lang", "script", "script_mid")
         .agg(
-            per_bin(F.avg, "class_shares", _N_CLASSES).alias("usual_classes"),
-            per_bin(F.avg, "word_shares", rules.n_common_words + 1).alias("usual_words"),
-            F.count("*").alias("n_docs"),
+            per_bin(typical_sum, "class_shares", _N_CLASSES).alias("sums"),
+            per_bin(typical_mean, "word_shares", rules.n_common_words + 1).alias("usual_words"),
+            F.count_if("is_typical").alias("n_docs"),
         )
-        .where(F.col("n_docs") >= rules.min_reference_docs)
     )
+    pooled = (
+        own.where(F.col("n_docs") > 0)
+        .groupBy("script")
+        .agg(per_bin(pooled_mean, "sums", _N_CLASSES).alias("script_mean"))
+    )
+    usual = shrunk(F.col("sums"), F.coalesce("script_mean", "script_mid")).alias("usual_classes")
+    return own.join(pooled, "script", "left").select("lang", usual, "usual_words")

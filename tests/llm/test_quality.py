@@ -51,13 +51,36 @@ def test_junk_goes_and_prose_stays_although_a_third_of_the_rows_are_one_junk_tex
         " ".join(token for token in tokens if token not in FUNCTION_WORDS),
     ]
     good = [(prose(seed, 10 + 6 * seed), "en") for seed in range(60)]
-    good += [(prose(99, 50), None), (junk[0], "a language without a reference")]
+    good += [(prose(99, 50), None)]
     texts = good + [(text, "en") for text in junk + [junk[1]] * 33]
+    texts += [(junk[0], "a language of one text")]
     rows = [(n, *each) for n, each in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert bag(quality.keep_good(docs).collect()) == bag(rows[: len(good)])
 
 
+def test_small_and_null_languages_are_judged_and_keep_their_prose_in_any_script(spark):
+    def noisy(seed):
+        return " ".join(token + "%%%" for token in words(prose(seed, 150)))
+
+    def respelt(seed, first_letter, space):
+        letters = {ord("a") + n: first_letter + n for n in range(26)}
+        return prose(seed, 150).lower().translate(letters | {ord(" "): space, ord("."): ". "})
+
+    # Made up for the test: symbol noise, and prose respelt in Hebrew letters and in Han.
+    good = [(prose(seed, 150), "en") for seed in range(40)]
+    good += [(prose(40 + n, 150), lang) for n, lang in enumerate(["es", "es", "fi", None])]
+    good += [(respelt(seed, 0x4E00, ""), "zh") for seed in range(30)]
+    good += [(respelt(30, 0x05D0, " "), "he")]
+    junk = [(noisy(50), "es"), (noisy(51), None), *[(noisy(52), "copies")] * 100]
+    junk += [(noisy(seed), "only noise") for seed in range(53, 58)]
+    rows = [(n, *each) for n, each in enumerate(good + junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality.assess(docs).collect()
+    assert sorted(row.doc_id for row in found if row.kept) == list(range(len(good)))
+    assert not any(row.base_failed or row.character_distance is None for row in found)
+
+
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, snapshot):
     verdicts = quality.assess(spark.read.parquet(f"{snapshot}/documents.parquet"))
     labelled = verdicts.join(spark.read.parquet(f"{snapshot}/labels.parquet"), "doc_id")
