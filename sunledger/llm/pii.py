@@ -11,6 +11,9 @@ The probabilities are document counts over the whole corpus. A term co-occurs wi
 it stands near a mention, which keeps the pairs linear in the text. A term that discloses too much
 is replaced by a broader one if that is safe, and else removed.
 
+No entity or term is too rare to be scored. ``p(entity | term)`` is smoothed against chance
+meetings, except for a term that the entity itself spells out, as an address does its owner's name.
+
 Everything here is DataFrame functions. Only documents with personal data are stored or shuffled.
 """
 
@@ -122,8 +125,9 @@ class DisclosurePolicy:
     """When a term reveals too much of an entity, and what may stand in its place."""
 
     max_disclosure: float = 0.9
-    # Every rare word beside a lone mention "reveals" it. Evidence takes so many documents.
-    min_documents: int = 3
+    # A rare word may meet an entity by chance. So each term counts as seen in so many further
+    # documents, which mention the entity at its usual rate. 0 takes the counts as they are.
+    smoothing: float = 1.0
     context_chars: int = 60
     # A broader term for a lower-case term, or null if there is none.
     generalise: Callable[[Column], Column] = initials
@@ -231,38 +235,44 @@ def _entities(exposed: DataFrame) -> DataFrame:
     return exposed.select("key", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
 
 
+def _spelt_terms(entity: Column) -> Column:
+    """The terms within an entity, with and without their digits."""
+    value = F.lower(F.regexp_replace(entity, "^[^:]*:", ""))
+    return F.array_union(matches(value, _TERM), matches(value, r"[\p{L}\p{M}]+"))
+
+
 def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The ``(entity, term)`` that disclose too much, with a ``broader`` term where one is safe."""
     n_docs = docs.count()
     terms = docs.select(
         F.explode(F.array_distinct(matches(F.lower(whole_text()), _TERM))).alias("term")
     )
-    # A rarer term cannot stand beside an entity often enough.
-    frequent = materialise(
+    vocabulary = materialise(
         terms.groupBy("term")
         .agg(F.count("*").alias("n_term"))
-        .where(F.col("n_term") >= policy.min_documents)
         .withColumn("broader", policy.generalise(F.col("term")).cast("string"))
     )
     pairs = materialise(
         _nearby_terms(exposed, policy.context_chars)
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= policy.min_documents)
     )
     entities = _entities(exposed).groupBy("entity").agg(F.count("*").alias("n_entity"))
 
-    def discloses(n_both: str, n_term: str) -> Column:
+    def discloses(n_both: str, n_term: str, smoothing: Column | float = 0.0) -> Column:
         """An entity that every document mentions has no information to disclose."""
         prior = F.col("n_entity") / max(n_docs, 1)
-        posterior = F.least(F.col(n_both) / F.col(n_term), F.lit(1.0))
+        estimate = (F.col(n_both) + prior * smoothing) / (F.col(n_term) + smoothing)
+        posterior = F.least(estimate, F.lit(1.0))
         return (prior < 1) & (F.log(posterior / prior) > -F.log(prior) * policy.max_disclosure)
 
-    counted = attach(pairs, entities, ["entity"]).join(frequent, "term")
-    revealing = counted.where(discloses("n_both", "n_term"))
+    counted = attach(pairs, entities, ["entity"]).join(vocabulary, "term")
+    is_spelt = F.array_contains(_spelt_terms(F.col("entity")), F.col("term"))
+    smoothing = F.when(is_spelt, 0.0).otherwise(policy.smoothing)
+    revealing = counted.where(discloses("n_both", "n_term", smoothing))
     # A broader term is in at least as many documents as any term that it stands for, and beside
     # the entity in at most all of the entity's. That bounds its disclosure from above.
-    widest = frequent.groupBy("broader").agg(F.max("n_term").alias("n_broader"))
+    widest = vocabulary.groupBy("broader").agg(F.max("n_term").alias("n_broader"))
     safe = F.when(~discloses("n_entity", "n_broader"), F.col("broader"))
     bounded = attach(revealing, widest, ["broader"], "left")
     return bounded.select("entity", "term", safe.alias("broader"))

@@ -24,7 +24,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
-NO_TERMS = pii.DisclosurePolicy(min_documents=10**6)
+NO_TERMS = pii.DisclosurePolicy(max_disclosure=2.0)
 
 
 def plain_spans(text):
@@ -75,6 +75,19 @@ def test_revealing_terms_are_generalised_or_removed_where_their_entity_is(spark)
     assert all(row.sanitised == row.text for n, row in found.items() if n == 7 or n > 8)
 
 
+def test_people_in_one_or_two_documents_are_protected_too(spark):
+    texts = ["It is oxbow58@example.org Oxbow for that.", "An oxbow is a lake."]
+    texts += ["It is Quillon on q@example.org", "q@example.org is for Quillon"]
+    rows = list(enumerate(texts + [prose(n, 20) for n in range(2000)]))
+    found = pii.sanitise(documents(spark, rows)).where("doc_id < 4").orderBy("doc_id").collect()
+    assert [row.sanitised for row in found] == [
+        "It is [EMAIL] [REMOVED] for that.",
+        texts[1],
+        "It is [REMOVED] on [EMAIL]",
+        "[EMAIL] is for [REMOVED]",
+    ]
+
+
 def test_numbers_that_run_into_each_other_are_masked_too(spark):
     card, phone = "4111111111111111", "+1 (555) 010-0199"
     masked = {
