@@ -8,8 +8,12 @@ information content that the term reveals::
     disclosure = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
 The probabilities are document counts over the whole corpus. A term co-occurs with an entity if
-it stands near a mention, which keeps the pairs linear in the text. A term that discloses too much
-is replaced by a broader one if that is safe, and else removed.
+they stand anywhere in one document. A term that discloses too much is replaced by a broader one
+if that is safe, and else removed.
+
+Two things keep the pairs few, and neither loses one. Entities that stand in just the same documents
+have the same counts, and are scored once as a *cohort*. And a term is not paired with a cohort if
+it is too frequent to pass the limit even by standing in all of the cohort's documents.
 
 No entity or term is too rare to be scored. ``p(entity | term)`` is smoothed against chance
 meetings, except for a term that the entity itself spells out, as an address does its owner's name.
@@ -33,8 +37,6 @@ GENERALISED, REMOVED = "generalised", "removed"
 _SPANS = "array<struct<kind string, start int, end int, replacement string>>"
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_TERM_CHARACTERS}]+"
-# A term with something on both sides, so not one that the edge of an excerpt has cut.
-_WHOLE_TERM = f"(?<=[^{_TERM_CHARACTERS}]){_TERM}+(?=[^{_TERM_CHARACTERS}])"
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,6 @@ class DisclosurePolicy:
     # A rare word may meet an entity by chance. So each term counts as seen in so many further
     # documents, which mention the entity at its usual rate. 0 takes the counts as they are.
     smoothing: float = 1.0
-    context_chars: int = 60
     # A broader term for a lower-case term, or null if there is none.
     generalise: Callable[[Column], Column] = initials
 
@@ -212,23 +213,8 @@ def _mentions(text: Column, kind: str, rule: EntityRule) -> Column:
     return F.when(text.rlike(rule.clue), F.transform(valid, describe)).otherwise(F.array())
 
 
-def _nearby_terms(exposed: DataFrame, reach: int) -> DataFrame:
-    """The distinct ``(key, entity, term)`` with the term near a mention of the entity."""
-
-    def contexts(chars: Column) -> Column:
-        def around(mention: Column) -> Column:
-            before = F.slice(chars, mention["start"] + 1, reach)
-            after = F.slice(chars, mention["end"] + reach + 1, reach)
-            context = F.concat_ws("", before, F.lit(" "), after)
-            return F.struct(mention["entity"].alias("entity"), context.alias("context"))
-
-        return F.transform("mentions", around)
-
-    margin = F.lit(" " * reach)
-    padded = F.split(F.concat(margin, "text", margin), "")
-    excerpts = exposed.select("key", F.inline(let(padded, contexts)))
-    term = F.explode(matches(F.lower("context"), _WHOLE_TERM))
-    return excerpts.select("key", "entity", term.alias("term")).distinct()
+def _terms() -> Column:
+    return F.explode(F.array_distinct(matches(F.lower(whole_text()), _TERM))).alias("term")
 
 
 def _entities(exposed: DataFrame) -> DataFrame:
@@ -241,55 +227,61 @@ def _spelt_terms(entity: Column) -> Column:
     return F.array_union(matches(value, _TERM), matches(value, r"[\p{L}\p{M}]+"))
 
 
-def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The ``(entity, term)`` that disclose too much, with a ``broader`` term where one is safe."""
-    n_docs = docs.count()
-    terms = docs.select(
-        F.explode(F.array_distinct(matches(F.lower(whole_text()), _TERM))).alias("term")
+def _cohorts(exposed: DataFrame) -> DataFrame:
+    """Each entity's number of documents, and as its ``cohort`` a fingerprint of their keys."""
+    cohort = F.concat_ws(":", F.count("*"), F.min("key"), F.bit_xor(F.xxhash64("key")))
+    return (
+        _entities(exposed)
+        .groupBy("entity")
+        .agg(F.count("*").alias("n_entity"), cohort.alias("cohort"))
     )
-    vocabulary = materialise(
-        terms.groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-        .withColumn("broader", policy.generalise(F.col("term")).cast("string"))
-    )
-    pairs = materialise(
-        _nearby_terms(exposed, policy.context_chars)
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"))
-    )
-    entities = _entities(exposed).groupBy("entity").agg(F.count("*").alias("n_entity"))
+
+
+def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The ``(key, term)`` that reveal an entity of that document, with any safe ``broader`` one."""
+    prior = F.col("n_entity") / max(docs.count(), 1)
 
     def discloses(n_both: str, n_term: str, smoothing: Column | float = 0.0) -> Column:
         """An entity that every document mentions has no information to disclose."""
-        prior = F.col("n_entity") / max(n_docs, 1)
         estimate = (F.col(n_both) + prior * smoothing) / (F.col(n_term) + smoothing)
         posterior = F.least(estimate, F.lit(1.0))
         return (prior < 1) & (F.log(posterior / prior) > -F.log(prior) * policy.max_disclosure)
 
-    counted = attach(pairs, entities, ["entity"]).join(vocabulary, "term")
-    is_spelt = F.array_contains(_spelt_terms(F.col("entity")), F.col("term"))
-    smoothing = F.when(is_spelt, 0.0).otherwise(policy.smoothing)
-    revealing = counted.where(discloses("n_both", "n_term", smoothing))
+    vocabulary = materialise(
+        docs.select(_terms()).groupBy("term").agg(F.count("*").alias("n_term"))
+    )
+    cohorts = materialise(_cohorts(exposed))
+    members = materialise(_entities(exposed).join(cohorts, "entity").drop("entity").distinct())
+    candidates = materialise(
+        exposed.select("key", _terms())
+        .join(vocabulary, "term")
+        .join(members, "key")
+        .where(discloses("n_entity", "n_term"))
+    )
+    spelt = cohorts.select(
+        "cohort", F.explode(_spelt_terms(F.col("entity"))).alias("term"), F.lit(True).alias("spelt")
+    )
+    smoothing = F.when(F.col("spelt"), 0.0).otherwise(policy.smoothing)
+    generalised = policy.generalise(F.col("term")).cast("string").alias("broader")
+    revealing = (
+        candidates.groupBy("cohort", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"))
+        .join(spelt.distinct(), ["cohort", "term"], "left")
+        .where(discloses("n_both", "n_term", smoothing))
+        .select("cohort", "term", "n_entity", generalised)
+    )
     # A broader term is in at least as many documents as any term that it stands for, and beside
     # the entity in at most all of the entity's. That bounds its disclosure from above.
-    widest = vocabulary.groupBy("broader").agg(F.max("n_term").alias("n_broader"))
-    safe = F.when(~discloses("n_entity", "n_broader"), F.col("broader"))
-    bounded = attach(revealing, widest, ["broader"], "left")
-    return bounded.select("entity", "term", safe.alias("broader"))
+    widest = vocabulary.groupBy(generalised).agg(F.max("n_term").alias("n_broader"))
+    safe = F.when(~discloses("n_entity", "n_broader"), F.col("broader")).alias("broader")
+    bounded = attach(revealing, widest, ["broader"], "left").select("cohort", "term", safe)
+    # A term is removed unless its broader term is safe for every entity that it reveals here.
+    broader = F.when(F.count("broader") == F.count("*"), F.min("broader")).alias("broader")
+    return attach(candidates, bounded, ["cohort", "term"]).groupBy("key", "term").agg(broader)
 
 
-def _term_spans(exposed: DataFrame, revealing: DataFrame) -> DataFrame:
+def _term_spans(exposed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per ``key``, the ``edits`` of the terms that reveal an entity of that document."""
-    present = F.array_distinct(F.transform(matches(F.col("text"), _TERM), lambda t: F.lower(t)))
-    # A term is removed unless its broader term is safe for every entity that it reveals here.
-    broader = F.when(F.count("broader") == F.count("*"), F.min("broader"))
-    verdicts = materialise(
-        exposed.select("key", F.explode(present).alias("term"))
-        .join(revealing, "term")
-        .join(_entities(exposed), ["key", "entity"], "left_semi")
-        .groupBy("key", "term")
-        .agg(broader.alias("broader"))
-    )
     places = exposed.join(verdicts.select("key"), "key", "left_semi").select(
         "key", F.inline(_located(F.col("text"), _TERM))
     )

@@ -1,5 +1,6 @@
 """Personal data against plain regular expressions. Every address and number here is made up."""
 
+import math
 import random
 import re
 
@@ -88,6 +89,47 @@ def test_people_in_one_or_two_documents_are_protected_too(spark):
     ]
 
 
+def test_a_name_reveals_an_address_from_anywhere_in_the_document(spark):
+    filler = "it is for that " * 30
+    texts = [f"Quillon {filler} q@example.org"] * 10
+    texts += [f"{filler} Oxbow o@example.org"] * 3 + [f"Oxbow {filler} o@example.org"] * 7
+    rows = list(enumerate(texts + [prose(n, 40) for n in range(300)]))
+    found = pii.sanitise(documents(spark, rows)).where("doc_id < 20").orderBy("doc_id").collect()
+    masked = [re.sub(r"\S+@\S+", "[EMAIL]", text) for text in texts]
+    expected = [re.sub("Quillon|Oxbow", "[REMOVED]", text) for text in masked]
+    assert [row.sanitised for row in found] == expected
+
+
+def test_revealing_terms_match_scoring_every_pair_in_plain_python(spark):
+    rng, texts, holders = random.Random(0), [], {}
+    for n in range(300):
+        people = [int(rng.paretovariate(0.4)) for _ in range(rng.randint(0, 3))]
+        tokens = [f"n{each}" for each in people] + [f"w{rng.randrange(400)}" for _ in range(30)]
+        tokens += [f"{'nm'[each % 2]}{each}@example.org" for each in people if rng.random() < 0.9]
+        texts.append(" ".join(tokens))
+        for token in tokens + re.findall(r"\w+", texts[n]):
+            holders.setdefault(token, set()).add(n)
+
+    def reveals(term, entity):
+        prior, extra = len(holders[entity]) / len(texts), not entity.startswith(f"{term}@")
+        both = len(holders[term] & holders[entity]) + extra * prior
+        return math.log(both / (len(holders[term]) + extra) / prior) > -0.9 * math.log(prior)
+
+    found = pii.sanitise(documents(spark, list(enumerate(texts)))).collect()
+    for row in found:
+        entities = {token for token in row.text.split() if "@" in token}
+        terms = set(row.text.split()) - entities
+        edited = {row.text[span.start : span.end] for span in row.spans if span.kind != "email"}
+        assert edited == {term for term in terms if any(reveals(term, e) for e in entities)}
+    assert any(span.kind == "removed" for row in found for span in row.spans)
+
+
+def test_a_long_directory_does_not_pair_every_name_with_every_address(spark):
+    directory = "".join(f"name{n} name{n}@example.org " for n in range(10_000))
+    found = pii.sanitise(documents(spark, [(0, directory), (1, "other")])).where("doc_id = 0")
+    assert found.first().sanitised == "[REMOVED] [EMAIL] " * 10_000
+
+
 def test_numbers_that_run_into_each_other_are_masked_too(spark):
     card, phone = "4111111111111111", "+1 (555) 010-0199"
     masked = {
