@@ -6,6 +6,10 @@
 4. A pair matches if enough windows line up and the slots are filled consistently: what stands for
    "Tom" in one place must stand for it in the others.
 
+An item dense in names and numbers has a second, loose template, in which windows that are mostly
+placeholders match other values too. Such a match needs as many literal words, over all its windows,
+as any other window has alone. So a mere list of names or figures matches only verbatim.
+
 An item joins only by its rarest windows, but by so many that a match must have one of them. So an
 instruction that thousands of items share does not pair each of them with every page quoting it.
 """
@@ -20,9 +24,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import Batches, map_batches, slices
+from sunledger.llm.batches import Batches, list_offsets, map_batches, slices
 from sunledger.llm.columns import row_key, valid_text
-from sunledger.llm.templates import KIND_BITS, NAME, NUMBER, template_windows
+from sunledger.llm.templates import KIND_BITS, NAME, NUMBER, Windows, gathered, template_windows
 from sunledger.operators.joins import attach
 from sunledger.scratch import materialise, scratch_scope
 
@@ -124,7 +128,7 @@ def _item_templates(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         F.col("item_id").cast("long").alias("item_id"), F.explode(spellings).alias("text")
     ).distinct()
     task = partial(_item_windows, rules.window)
-    items = map_batches(texts, task, f"item_id long, windows {_WINDOWS}")
+    items = map_batches(texts, task, f"item_id long, windows {_WINDOWS}, min_literals int")
     n_windows = F.size(F.array_distinct("windows.hash"))
     n_needed = F.least(F.ceil(n_windows * rules.min_coverage), F.lit(rules.enough_windows))
     return materialise(
@@ -174,20 +178,29 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 
 def _item_windows(width: int, batches: Batches) -> Iterator[Sequence]:
     for batch in slices(batches, "text", 1 << 20):
-        windows = template_windows(batch["text"], width)
-        yield batch["item_id"], windows.per_text(np.arange(len(windows.hashes)))
+        strict, loose, n_literals = template_windows(batch["text"], width)
+        yield batch["item_id"], strict.per_text(), [0] * batch.num_rows
+
+        vague = loose.only((loose.hashes != strict.hashes) & (n_literals > 0))
+        dense = np.flatnonzero(np.diff(list_offsets(vague.per_text())))
+        windows = loose.only(n_literals > 0).per_text().take(dense)
+        yield batch["item_id"].take(dense), windows, [width - width // 2] * len(dense)
 
 
 def _document_hits(bloom: Broadcast, width: int, batches: Batches) -> Iterator[Sequence]:
     words = bloom.value
-    for batch in slices(batches, "text"):
-        windows = template_windows(batch["text"], width)
-        starts, hashes = np.arange(len(windows.hashes)), windows.hashes
+
+    def passing(windows: Windows) -> Windows:
         for shift in _FILTER_SHIFTS:
-            bits = (hashes >> shift) & (len(words) * 64 - 1)
-            passed = np.flatnonzero((words[bits >> 6] >> (bits & 63)) & 1)
-            starts, hashes = starts[passed], hashes[passed]
-        yield batch["doc_id"], batch["row_key"], windows.per_text(starts)
+            bits = (windows.hashes >> shift) & (len(words) * 64 - 1)
+            windows = windows.only(np.flatnonzero((words[bits >> 6] >> (bits & 63)) & 1))
+        return windows
+
+    for batch in slices(batches, "text"):
+        strict, loose, n_literals = template_windows(batch["text"], width)
+        vague = loose.only((loose.hashes != strict.hashes) & (n_literals > 0))
+        hits = [passing(strict), passing(vague)]
+        yield batch["doc_id"], batch["row_key"], gathered(hits, batch.num_rows)
 
 
 def _verify(rules: LeakRules, batches: Batches) -> Iterator[Sequence]:
@@ -216,12 +229,14 @@ def _matches(pair: dict, rules: LeakRules) -> Iterator[tuple[float, float, int]]
         if not suffices(matched):
             continue
         verbatim = {hit["hash"] for window, hit in occurrence if window["tokens"] == hit["tokens"]}
-        slots = {
+        aligned = {
             window["position"] + offset: (original, filler)
             for window, hit in occurrence
             for offset, (original, filler) in enumerate(zip(window["tokens"], hit["tokens"]))
-            if original & KIND_BITS >= NUMBER
         }
+        slots = {place: both for place, both in aligned.items() if both[0] & KIND_BITS >= NUMBER}
+        if len(aligned) - len(slots) < pair["min_literals"]:
+            continue
         consistency = slot_consistency(list(slots.values()))
         if consistency >= rules.min_slot_consistency or suffices(verbatim):
             n_changed = sum(original != filler for original, filler in slots.values())

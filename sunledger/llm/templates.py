@@ -6,6 +6,7 @@ A token is one 64-bit integer: a hash of its case-folded text, with its kind in
 
 import re
 import unicodedata
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -60,16 +61,22 @@ _TOKEN = re.compile(
 
 
 class Windows(NamedTuple):
-    """Every run of ``width`` tokens in some texts."""
+    """Runs of ``width`` tokens in some texts."""
 
     tokens: np.ndarray
     text_offsets: np.ndarray
     width: int
-    # One per token that starts a run, including runs that cross into the next text.
+    # The first token and the hash of each run, including runs that cross into the next text.
+    starts: np.ndarray
     hashes: np.ndarray
 
-    def per_text(self, starts: np.ndarray) -> pa.ListArray:
-        """For each text, its windows among ``starts`` as ``(position, hash, tokens)``."""
+    def only(self, chosen: np.ndarray) -> "Windows":
+        """The runs that a mask or some indices choose."""
+        return self._replace(starts=self.starts[chosen], hashes=self.hashes[chosen])
+
+    def per_text(self) -> pa.ListArray:
+        """For each text, its windows as ``(position, hash, tokens)``."""
+        starts = self.starts
         texts = np.searchsorted(self.text_offsets, starts, "right") - 1
         is_inside = starts + self.width <= self.text_offsets[texts + 1]
         starts, texts = starts[is_inside], texts[is_inside]
@@ -77,7 +84,7 @@ class Windows(NamedTuple):
         windows = pa.StructArray.from_arrays(
             [
                 pa.array(starts - self.text_offsets[texts], pa.int32()),
-                pa.array(self.hashes[starts].view(np.int64)),
+                pa.array(self.hashes[is_inside].view(np.int64)),
                 nested(tokens.ravel(), np.arange(len(starts) + 1) * self.width),
             ],
             ["position", "hash", "tokens"],
@@ -85,11 +92,12 @@ class Windows(NamedTuple):
         return nested(windows, offsets_of(np.bincount(texts, minlength=len(self.text_offsets) - 1)))
 
 
-def template_windows(texts: pa.StringArray, width: int) -> Windows:
-    """Hash every window of the texts' templates.
+def template_windows(texts: pa.StringArray, width: int) -> tuple[Windows, Windows, np.ndarray]:
+    """Every window of the texts' templates, hashed strictly and loosely, and its literal words.
 
-    A window of which more than half is placeholders would match any list of names or figures.
-    It is hashed with its values instead, and so matches only verbatim.
+    A window of which more than half is placeholders says little on its own. Its strict hash is
+    of its values, and so matches only verbatim. Its loose hash is of its placeholders, as both
+    hashes of any other window are.
     """
     tokens, offsets = template_tokens(texts)
     kinds = tokens & KIND_BITS
@@ -99,9 +107,21 @@ def template_windows(texts: pa.StringArray, width: int) -> Windows:
     n_windows = max(len(tokens) - width + 1, 0)
     hashes = _combine([masked[k : k + n_windows] for k in range(width)])
     slots_before = offsets_of(is_slot)
-    vague = np.flatnonzero(slots_before[width:] - slots_before[:n_windows] > width // 2)
-    hashes[vague] = _combine([values[vague + k] for k in range(width)])
-    return Windows(tokens, offsets, width, hashes)
+    n_slots = slots_before[width:] - slots_before[:n_windows]
+    vague = np.flatnonzero(n_slots > width // 2)
+    loose = Windows(tokens, offsets, width, np.arange(n_windows), hashes)
+    strict = loose._replace(hashes=hashes.copy())
+    strict.hashes[vague] = _combine([values[vague + k] for k in range(width)])
+    return strict, loose, width - n_slots
+
+
+def gathered(parts: Iterable[Windows], n_texts: int) -> pa.ListArray:
+    """For each text, its windows from all of one or more parts."""
+    lists = [part.per_text() for part in parts]
+    texts = np.concatenate([owners(each.offsets.to_numpy()) for each in lists])
+    windows = pa.concat_arrays([each.flatten() for each in lists])
+    counts = np.bincount(texts, minlength=n_texts)
+    return nested(windows.take(np.argsort(texts, kind="stable")), offsets_of(counts))
 
 
 def template_tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

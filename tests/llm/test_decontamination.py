@@ -60,6 +60,23 @@ def test_a_short_excerpt_is_a_leak_unless_it_is_an_instruction_that_items_share(
     assert [(row.n_items, row.item_id) for row in found] == [(0, None), (1, 7), (1, 8), (0, None)]
 
 
+def test_questions_dense_in_names_and_numbers_are_caught_with_other_values(spark):
+    items = [
+        (1, "Tom has 5 apples, Sue has 3 apples and Bob has 7 apples. Who has most?"),
+        (2, "Sort 4, 8, 15, 16, 23, 42, 7 and 9"),
+    ]
+    expected = {
+        "Ann has 8 pears, Raj has 2 pears and Max has 9 pears. Who has most?": 1,
+        "Ann has 8 pears, Ann has 2 figs and Ann has 9 plums. Who has most?": None,
+        items[1][1]: 2,
+        "Pages 1, 2, 3, 5, 6, 10, 11 and 12": None,
+    }
+    docs = documents(spark, list(enumerate(expected)))
+    found = decontamination.find_leaks(docs, benchmark(spark, items)).orderBy("doc_id").collect()
+    assert [row.item_id for row in found] == list(expected.values())
+    assert found[0][4:] == (1.0, 1.0, 9)
+
+
 def test_an_empty_benchmark_or_corpus_has_no_leaks(spark):
     found = decontamination.find_leaks(documents(spark, [(1, ITEM)]), benchmark(spark, []))
     assert [row.contaminated for row in found.collect()] == [False]
