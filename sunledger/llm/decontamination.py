@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.batches import Batches, list_offsets, map_batches, slices
 from sunledger.llm.columns import row_key, valid_text
-from sunledger.llm.templates import KIND_BITS, NAME, NUMBER, Windows, gathered, template_windows
+from sunledger.llm.templates import (
+    KIND_BITS,
+    NAME,
+    NUMBER,
+    Windows,
+    gathered,
+    template_windows,
+    verbatim_windows,
+)
 from sunledger.operators.joins import attach
 from sunledger.scratch import materialise, scratch_scope
 
@@ -62,10 +70,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     going to the lowest ``item_id``, and are null without one: the ``coverage`` of the item's
     windows, the ``slot_consistency``, and ``n_changed_slots``, which is 0 for a verbatim copy.
 
-    Case, spacing and punctuation do not matter. Texts of fewer tokens than a window, such as null
-    and empty ones, match nothing, and nor does an empty benchmark. Long texts are searched whole.
-    Repeated rows and null ids come back as they are, and no rows give no rows. Other columns are
-    ignored.
+    Case, spacing and punctuation do not matter. An item of fewer tokens than a window matches
+    where it stands whole and verbatim. Texts without any token, such as null and empty ones, match
+    nothing, and nor does an empty benchmark. Long texts are searched whole. Repeated rows and null
+    ids come back as they are, and no rows give no rows. Other columns are ignored.
     """
     with scratch_scope(docs.sparkSession) as keep:
         scanned, found = _search(docs, benchmark, rules)
@@ -104,7 +112,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[Da
         row_key().alias("row_key"),
         valid_text().alias("text"),
     )
-    scan = partial(_document_hits, bloom, rules.window)
+    lengths = items.where(F.col("short_width") > 0).select("short_width").distinct().collect()
+    scan = partial(_document_hits, bloom, rules.window, [row.short_width for row in lengths])
     scanned = materialise(map_batches(texts, scan, f"doc_id long, row_key string, hits {_WINDOWS}"))
 
     suspects = materialise(
@@ -122,13 +131,15 @@ def _item_templates(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The windows of each item, as written and in lower case.
 
     A copy that has lost its capitals, or has nothing else, shows no names and fits the latter.
+    An item too short for a window is one window of its own, of ``short_width`` plain tokens.
     """
     spellings = F.array_distinct(F.array(valid_text(), F.lower(valid_text())))
     texts = benchmark.select(
         F.col("item_id").cast("long").alias("item_id"), F.explode(spellings).alias("text")
     ).distinct()
     task = partial(_item_windows, rules.window)
-    items = map_batches(texts, task, f"item_id long, windows {_WINDOWS}, min_literals int")
+    columns = f"item_id long, windows {_WINDOWS}, min_literals int, short_width int"
+    items = map_batches(texts, task, columns)
     n_windows = F.size(F.array_distinct("windows.hash"))
     n_needed = F.least(F.ceil(n_windows * rules.min_coverage), F.lit(rules.enough_windows))
     return materialise(
@@ -177,17 +188,29 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 
 
 def _item_windows(width: int, batches: Batches) -> Iterator[Sequence]:
+    def templates(
+        ids: Sequence, windows: Sequence, min_literals: int = 0, short_width: int = 0
+    ) -> Sequence:
+        return ids, windows, [min_literals] * len(ids), [short_width] * len(ids)
+
     for batch in slices(batches, "text", 1 << 20):
         strict, loose, n_literals = template_windows(batch["text"], width)
-        yield batch["item_id"], strict.per_text(), [0] * batch.num_rows
+        ids, windows = batch["item_id"], strict.per_text()
+        yield templates(ids, windows)
 
         vague = loose.only((loose.hashes != strict.hashes) & (n_literals > 0))
         dense = np.flatnonzero(np.diff(list_offsets(vague.per_text())))
-        windows = loose.only(n_literals > 0).per_text().take(dense)
-        yield batch["item_id"].take(dense), windows, [width - width // 2] * len(dense)
+        loosened = loose.only(n_literals > 0).per_text().take(dense)
+        yield templates(ids.take(dense), loosened, min_literals=width - width // 2)
+
+        short = batch.filter(np.diff(list_offsets(windows)) == 0)
+        for whole in verbatim_windows(short["text"], None):
+            yield templates(short["item_id"], whole.per_text(), short_width=whole.width)
 
 
-def _document_hits(bloom: Broadcast, width: int, batches: Batches) -> Iterator[Sequence]:
+def _document_hits(
+    bloom: Broadcast, width: int, short_widths: list[int], batches: Batches
+) -> Iterator[Sequence]:
     words = bloom.value
 
     def passing(windows: Windows) -> Windows:
@@ -200,6 +223,8 @@ def _document_hits(bloom: Broadcast, width: int, batches: Batches) -> Iterator[S
         strict, loose, n_literals = template_windows(batch["text"], width)
         vague = loose.only((loose.hashes != strict.hashes) & (n_literals > 0))
         hits = [passing(strict), passing(vague)]
+        if short_widths:
+            hits += map(passing, verbatim_windows(batch["text"], short_widths))
         yield batch["doc_id"], batch["row_key"], gathered(hits, batch.num_rows)
 
 

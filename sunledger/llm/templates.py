@@ -6,7 +6,7 @@ A token is one 64-bit integer: a hash of its case-folded text, with its kind in
 
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ WORD, FUNCTION_WORD, NUMBER, NAME, UNIT = range(5)
 KIND_BITS = 0b0111
 _CLOSED_BIT = 0b1000  # punctuation follows, so the next token is no part of the same name
 _HASH_BITS = (1 << 63) - 16
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 # English words that are never names, although they open sentences, nor units after a number.
 _FUNCTION_WORDS = """
@@ -115,6 +116,26 @@ def template_windows(texts: pa.StringArray, width: int) -> tuple[Windows, Window
     return strict, loose, width - n_slots
 
 
+def verbatim_windows(texts: pa.StringArray, widths: Iterable[int] | None) -> Iterator[Windows]:
+    """For each width, every run of so many plain tokens; without widths, each text as one run.
+
+    Plain tokens have no kinds and never merge, so neither case nor neighbours change a hash.
+    """
+    tokens, offsets = flat(kept_by_worker(WordMemo, _tokens_of_words)(texts))
+    tokens, lengths = tokens & _HASH_BITS, np.diff(offsets)
+    # With running sums of a polynomial, a long run costs no more to hash than a short one.
+    powers, inverses = (
+        np.cumprod(np.full(len(tokens), pow(_MULTIPLIER, sign, 1 << 64), np.uint64))
+        for sign in (1, -1)
+    )
+    sums = np.append(np.uint64(0), np.cumsum(tokens.view(np.uint64) * powers))
+    for width in np.unique(lengths[lengths > 0]) if widths is None else widths:
+        whole = offsets[:-1][lengths == width]
+        starts = whole if widths is None else np.arange(len(tokens) - width + 1)
+        hashes = _combine([(sums[starts + width] - sums[starts]) * inverses[starts]])
+        yield Windows(tokens, offsets, width, starts, hashes)
+
+
 def gathered(parts: Iterable[Windows], n_texts: int) -> pa.ListArray:
     """For each text, its windows from all of one or more parts."""
     lists = [part.per_text() for part in parts]
@@ -146,7 +167,7 @@ def _combine(columns: list[np.ndarray]) -> np.ndarray:
     hashes = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
         hashes += column
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes *= np.uint64(_MULTIPLIER)
     return hashes ^ (hashes >> np.uint64(32))
 
 

@@ -77,6 +77,24 @@ def test_questions_dense_in_names_and_numbers_are_caught_with_other_values(spark
     assert found[0][4:] == (1.0, 1.0, 9)
 
 
+def test_items_shorter_than_a_window_are_caught_whole_and_verbatim(spark):
+    items = [(1, "What is the capital of New South Wales?"), (2, "Name Peru's capital"), (3, "?")]
+    expected = {
+        f"{prose(1, 30)} {items[0][1]} {prose(2, 30)}": 1,
+        items[0][1].upper(): 1,
+        items[1][1]: 2,
+        "Pub Quiz Name Peru's Capital Today": 2,
+        "What is the capital of Western Australia?": None,
+        "What is the capital of South New Wales?": None,
+        "Name Peru's": None,
+        "capital": None,
+    }
+    docs = documents(spark, list(enumerate(expected)))
+    found = decontamination.find_leaks(docs, benchmark(spark, items)).orderBy("doc_id").collect()
+    assert [row.item_id for row in found] == list(expected.values())
+    assert found[0][2:] == (1, 1, 1.0, 1.0, 0)
+
+
 def test_an_empty_benchmark_or_corpus_has_no_leaks(spark):
     found = decontamination.find_leaks(documents(spark, [(1, ITEM)]), benchmark(spark, []))
     assert [row.contaminated for row in found.collect()] == [False]
