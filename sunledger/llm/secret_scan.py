@@ -8,7 +8,7 @@ digest or identifier.
 
 import base64
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -65,6 +65,9 @@ _KNOWN_DIGEST = re.compile(
 # One part of a path or of a snake_case or kebab-case name: a word, camelCase words or a number.
 _NAME_PART = re.compile(r"([A-Z]+|[a-z]*+([A-Z][a-z]{2,}+)*+)[0-9]*")
 _BARE_LETTERS = re.compile("[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]{2,}|[A-Z]{2,}")
+# Abbreviations tokenise badly too, so a name may have so many letters in words that look random.
+_MAX_ABBREVIATED = 7
 
 # How the byte-level vocabularies cut text into pieces before merging.
 _PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,10 +93,11 @@ def find_secrets(
     return map_batches(ids_and_texts(docs), task, SECRETS)
 
 
-def is_known_identifier(candidate: str) -> bool:
+def is_known_identifier(candidate: str, looks_random: Callable[[str], bool]) -> bool:
     """Whether a string is a digest, or a name or path made of words, numbers and digests.
 
-    A bare run of letters in one case has no such structure. Its tokens tell if it is a word.
+    A bare run of letters in one case has no such structure. Its tokens tell if it is a word. Nor
+    is a string a name if its supposed words look random, be they one long run or many short ones.
     """
 
     def is_name(segment: str) -> bool:
@@ -104,7 +108,11 @@ def is_known_identifier(candidate: str) -> bool:
         return True
     if _BARE_LETTERS.fullmatch(candidate):
         return False
-    return all(_KNOWN_DIGEST.fullmatch(each) or is_name(each) for each in candidate.split("/"))
+    segments = [each for each in candidate.split("/") if not _KNOWN_DIGEST.fullmatch(each)]
+    if not all(map(is_name, segments)):
+        return False
+    words = _NAME_WORD.findall("/".join(segments))
+    return sum(map(len, filter(looks_random, words))) <= _MAX_ABBREVIATED
 
 
 def _encoding(rank_file: str) -> tiktoken.Encoding:
@@ -134,6 +142,10 @@ def _scan(
     ranks: Broadcast, min_length: int, max_chars_per_token: float, batches: Batches
 ) -> Iterator[Sequence]:
     encoding = kept_by_worker(_encoding, ranks.value)
+
+    def looks_random(word: str) -> bool:
+        return _chars_per_token(encoding, word) < max_chars_per_token
+
     for batch in slices(batches, "text"):
         texts = batch["text"]
         spans: list[list[tuple]] = [[] for _ in range(batch.num_rows)]
@@ -147,7 +159,7 @@ def _scan(
                     covered[row][slice(*match.span())] = True
         for row, match in _matches(texts, f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"):
             is_covered = row in covered and covered[row][slice(*match.span())].all()
-            if not is_covered and not is_known_identifier(match[0]):
+            if not is_covered and not is_known_identifier(match[0], looks_random):
                 efficiency = _chars_per_token(encoding, match[0])
                 if efficiency < max_chars_per_token:
                     spans[row].append((RANDOM, *match.span(), efficiency))

@@ -65,5 +65,17 @@ def test_random_strings_are_exposed_but_digests_and_identifiers_are_not(spark):
     assert flagged <= set(keys) and len(flagged) >= 0.98 * len(keys) and keys[-1] in flagged
 
 
+def test_random_letters_do_not_pass_for_the_words_of_a_name(spark):
+    # The keys are made up for the test.
+    key = "gkfhjwyznfztjgksbihxl"
+    keys = [f"{key}7", f"key_{key}", f"v1/{key.upper()}", "XKQZV-JHGFP-DMNBT-RLSYC-WQZXJ"]
+    keys.append("xkqz-jhgf-dmnb-rlsy-wqzx")
+    harmless = ["internationalisation_settings2", "2026-02-01_0200_000017_v2_tz"]
+    found = scan(spark, list(enumerate(keys + harmless)))
+    assert {row.doc_id: [span[:3] for span in row.spans] for row in found if row.spans} == {
+        n: [("random", 0, len(each))] for n, each in enumerate(keys)
+    }
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan(spark, []) == []
