@@ -26,10 +26,13 @@ from sunledger.operators.payloads import each_poll
 from sunledger.operators.spans import daily_spans, within_spans
 from sunledger.schema import KEY, MONTH
 from sunledger.scratch import materialise
+from sunledger.session import shuffles_sized_for, splits_of_at_most
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.landed import (
     POLL_KEY,
+    POLL_SPLIT_BYTES,
+    POLLS_PER_TASK,
     UNDATED,
     landed_polls,
     retired_poll_keys,
@@ -37,6 +40,8 @@ from sunledger.sources.landed import (
 )
 from sunledger.sources.quarantine import REJECTS
 
+_DECIDING = ["gateway_id", "polls", "device_id", "reasons", *KEY, *MONTH]
+
 
 def land_raw_polls(
     spark: SparkSession, buffer_path: str, polls_path: str, landed_at: datetime | None = None
@@ -62,7 +67,7 @@ def retire_archived_polls(spark: SparkSession, polls_path: str, archive_path: st
     table = landed_polls(spark, polls_path)
     with job_run(spark, polls_path, "retire") as run:
         table.recover()
-        return _retire(run, inspect_polls(table.read()), archive_path)
+        return _retire(run, _inspect(table.read(), *_DECIDING), archive_path)
 
 
 def drain_buffers(
@@ -84,7 +89,7 @@ def drain_buffers(
         # Retiring moves the table's files, so what is counted later has to be stored now.
         landed = materialise(_land(run, buffers, files).select("gateway_id"))
 
-        inspected = materialise(inspect_polls(table.read()))
+        inspected = _inspect(table.read(), "*")
         on_archive = Run(spark, archive_path, run.name)
         on_archive.quarantine(REJECTS, rejects(inspected))
         merge = prepare_merge(archive_path, dedupe_polls(inspected))
@@ -120,6 +125,15 @@ def _land(
     return table.read(dates).join(landed, POLL_KEY, "left_semi")
 
 
+def _inspect(polls: DataFrame, *columns: str) -> DataFrame:
+    """Parse stored polls once, in tasks small enough to fold their bodies without spilling."""
+    with (
+        shuffles_sized_for(polls, POLLS_PER_TASK),
+        splits_of_at_most(polls.sparkSession, POLL_SPLIT_BYTES),
+    ):
+        return materialise(inspect_polls(polls).select(*columns))
+
+
 def _retire(run: Run, inspected: DataFrame, archive_path: str) -> DataFrame:
     table = landed_polls(run.spark, run.path)
     decisions = run.record("retirements", _decide(inspected, Archive(run.spark, archive_path)))
@@ -127,14 +141,16 @@ def _retire(run: Run, inspected: DataFrame, archive_path: str) -> DataFrame:
     if dates := table.partitions_of(decisions.where(retire)):
         # Keys first: at no time is a poll missing from both tables, so it cannot land again.
         retired_poll_keys(run.spark, run.path).insert_new(decisions.where(retire))
-        kept = table.read(dates).join(decisions.where(~retire), POLL_KEY, "left_semi")
-        table.replace(kept, dates)
+        # Few polls stay. Measured on their own, their keys can be broadcast, and no body moves.
+        staying = decisions.where(~retire).select(*POLL_KEY)
+        kept = attach(table.read(dates), staying, POLL_KEY, "left_semi")
+        with splits_of_at_most(run.spark, POLL_SPLIT_BYTES):
+            table.reload(kept, dates)
     return decisions.drop("poll_date")
 
 
 def _decide(inspected: DataFrame, archive: Archive) -> DataFrame:
-    columns = ["gateway_id", "polls", "device_id", "reasons", *KEY, *MONTH]
-    rows = materialise(inspected.select(*columns))
+    rows = inspected.select(*_DECIDING)
     valid = rows.where(is_valid())
     keys = materialise(valid.select(*KEY, *MONTH).distinct())
     at_their_times = within_spans("period_end_time", daily_spans(keys, "period_end_time"))

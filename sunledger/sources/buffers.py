@@ -115,7 +115,7 @@ class Buffers:
     def retire(self, files: DataFrame, batch: str) -> int:
         """Set files aside under ``_retired/<batch>``, where they are kept but no job looks."""
         move = partial(file_tasks.move_files, self.path, f"{RETIRED}/{batch}")
-        return for_each_file(self._deal(files.select("path"), "path"), move)
+        return for_each_file(self._deal(files.select("path"), name_stem(F.col("path"))), move)
 
     def seal(self, files: DataFrame, name: str) -> int:
         """Rename the folders of some files to ``name``, which none of their gateways may have yet.
@@ -132,7 +132,7 @@ class Buffers:
         home = F.format_string("site_id=%s/gateway_id=%s", "site_id", "gateway_id")
         files = packed.select(home.alias("home"), "folder", "file_name", "content")
         write = partial(file_tasks.write_files, self.path)
-        return for_each_file(spread(files, "home", "file_name"), write)
+        return for_each_file(spread(files, "home", name_stem(F.col("file_name"))), write)
 
     def _deal(self, files: DataFrame, by: Column | str) -> DataFrame:
         """Spread files of the latest listing over as many tasks as its length calls for."""

@@ -9,6 +9,7 @@ import posixpath
 import sys
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _FILES_PER_BATCH = 1000
+_FOLDERS_REMEMBERED = 10_000
 
 
 def locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -76,13 +78,14 @@ def read_bodies(root: str, batches: Batches) -> Batches:
 def write_files(root: str, batches: Batches) -> Batches:
     """Write each ``content`` to ``<home>/<folder>/<file_name>``."""
     fs, base = locate(root)
+    make_folder = lru_cache(_FOLDERS_REMEMBERED)(fs.create_dir)
     for batch in batches:
         for file in batch.to_pylist():
             for name in (file["folder"], file["file_name"]):
                 if name in ("", ".", "..") or "/" in name:
                     raise ValueError(f"{name!r} is not a valid file or folder name")
             folder = f"{base}/{file['home']}/{file['folder']}"
-            fs.create_dir(folder)
+            make_folder(folder)
             with fs.open_output_stream(f"{folder}/{file['file_name']}", compression=None) as out:
                 out.write(file["content"])
         yield pa.record_batch({"n_files": [batch.num_rows]})
@@ -104,10 +107,11 @@ def seal_folders(root: str, name: str, batches: Batches) -> Batches:
 def move_files(root: str, destination: str, batches: Batches) -> Batches:
     """Move the file at each ``path`` to the same path under the subfolder ``destination``."""
     fs, base = locate(root)
+    make_folder = lru_cache(_FOLDERS_REMEMBERED)(fs.create_dir)
     for batch in batches:
         for path in batch["path"].to_pylist():
             target = f"{base}/{destination}/{path}"
-            fs.create_dir(posixpath.dirname(target))
+            make_folder(posixpath.dirname(target))
             try:
                 fs.move(f"{base}/{path}", target)
             except FileNotFoundError:

@@ -10,6 +10,10 @@ from sunledger.sources.partitioned import NULL_PARTITION, PartitionedTable
 POLL_KEY = ["gateway_id", "source_file"]
 UNDATED = f"poll_date={NULL_PARTITION}"
 
+# Bodies repeat and compress about a hundredfold, so this much Parquet is a task's fill of text.
+POLL_SPLIT_BYTES = 2 * 1024**2
+POLLS_PER_TASK = 50_000
+
 
 def landed_polls(spark: SparkSession, path: str) -> PartitionedTable:
     """The table of landed polls at ``path``."""
