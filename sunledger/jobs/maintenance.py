@@ -11,7 +11,8 @@ from sunledger.jobs.merge import MergeReport, prepare_merge
 from sunledger.jobs.run import job_run
 from sunledger.operators.redating import propose_repairs
 from sunledger.schema import KEY
-from sunledger.sources.archive import Archive, month_partition
+from sunledger.session import shuffles_sized_for
+from sunledger.sources.archive import READINGS_PER_TASK, Archive, month_partition
 from sunledger.sources.landed import read_polls
 
 
@@ -26,7 +27,9 @@ def compact_archive(
     wanted = None if months is None else [month_partition(*month) for month in months]
     with job_run(spark, archive_path, "compact"):
         archive.recover()
-        archive.replace(archive.read(wanted))
+        readings = archive.read(wanted)
+        with shuffles_sized_for(readings, READINGS_PER_TASK):
+            archive.replace(readings)
 
 
 def restore_from_bucket(spark: SparkSession, archive_path: str, target_path: str) -> MergeReport:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sunledger.jobs import adoption, daily_energy, maintenance, merge, publish
 from sunledger.operators import compare, validation
 from sunledger.operators import merge as merging
+from sunledger.operators.joins import spread
 from sunledger.plans.snapshot import AS_OF, Sandbox, read_tables, table_path
 from sunledger.schema import KEY, MONTH, READING_COLUMNS
 from sunledger.session import small_frame
-from sunledger.sources.archive import Archive
+from sunledger.sources.archive import READINGS_PER_TASK, Archive
 from sunledger.sources.filesystem import write_parquet
 
 SINCE = datetime(2026, 1, 30, tzinfo=UTC)
@@ -114,7 +115,8 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     archive = box.empty_archive()
     readings = box.table("reading_archive").select(*READING_COLUMNS)
-    write_parquet(readings.repartition(spark.sparkContext.defaultParallelism), archive.path, MONTH)
+    scattered = spread(readings, *KEY, min_tasks=readings.count() // READINGS_PER_TASK + 1)
+    write_parquet(scattered, archive.path, MONTH)
     maintenance.compact_archive(spark, archive.path)
     return archive.with_positions()
 

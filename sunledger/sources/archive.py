@@ -15,6 +15,9 @@ from sunledger.session import small_frame
 from sunledger.sources import parquet_tasks
 from sunledger.sources.partitioned import ACTIONS, PartitionedTable
 
+# Sorting this many readings takes a task about 200 MB.
+READINGS_PER_TASK = 1_000_000
+
 
 def month_partition(year: int, month: int) -> str:
     """The name of a month's folder."""
@@ -96,11 +99,10 @@ class Archive(PartitionedTable):
             .parquet(self.path)
             .select("*", "_metadata.file_name", "_metadata.row_index")
         )
-        first_key = F.min(F.when(F.col("row_index") == 0, F.struct(*KEY)))
-        files = rows.groupBy(*MONTH, "file_name").agg(
-            first_key.alias("first_key"), F.count("*").alias("n_rows")
-        )
-        up_to_file = F.sum("n_rows").over(Window.partitionBy(*MONTH).orderBy("first_key"))
+        # Aggregating a key along with the count would make Spark sort every reading.
+        sizes = rows.groupBy(*MONTH, "file_name").agg(F.count("*").alias("n_rows"))
+        files = rows.where(F.col("row_index") == 0).join(sizes, [*MONTH, "file_name"])
+        up_to_file = F.sum("n_rows").over(Window.partitionBy(*MONTH).orderBy(*KEY))
         offsets = files.select(*MONTH, "file_name", (up_to_file - F.col("n_rows")).alias("offset"))
         return attach(rows, offsets, [*MONTH, "file_name"]).select(
             *self.schema.names, (F.col("offset") + F.col("row_index") + 1).alias("position")

@@ -3,14 +3,16 @@
 from unittest.mock import Mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from sunledger.jobs import landing
-from sunledger.schema import POLLS
+from sunledger.jobs import landing, maintenance
+from sunledger.schema import POLLS, READINGS
 from sunledger.session import session_settings, splits_of_at_most
 from sunledger.sources import file_tasks, partitioned
+from sunledger.sources.archive import Archive
 from sunledger.sources.landed import landed_polls, with_poll_date
-from tests.builders import DAY, NOON, frame, payload, poll, rows_of
+from tests.builders import DAY, NOON, data_files, frame, payload, poll, reading, rows_of
 
 
 @pytest.mark.parametrize(("given", "used"), [("1G", 4096), ("2kb", 2048), ("99b", 99), ("7", 7)])
@@ -52,3 +54,20 @@ def test_a_folder_is_made_once_for_all_its_files(tmp_path, monkeypatch):
 
     assert fs.create_dir.call_count == 2
     assert sorted(file.name for file in (tmp_path / "aside/h/f").iterdir()) == ["a", "b", "c"]
+
+
+def test_compaction_takes_more_tasks_for_more_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "READINGS_PER_TASK", 25, raising=False)
+    archive, serials = Archive(spark, str(tmp_path)), [f"{n:03}" for n in range(100)]
+    archive.load(frame(spark, [reading(serial) for serial in serials], READINGS))
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    with session_settings(spark, settings):
+        maintenance.compact_archive(spark, archive.path)
+
+    assert [pq.read_metadata(tmp_path / name).num_rows for name in data_files(tmp_path)] == [25] * 4
+    positions = rows_of(archive.with_positions(), "position", "serial_number")
+    assert positions == list(enumerate(serials, start=1))
