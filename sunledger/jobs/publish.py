@@ -20,9 +20,11 @@ from pyspark.sql import SparkSession
 from sunledger.jobs.run import Run
 from sunledger.operators.compare import month_fingerprints
 from sunledger.schema import KEY, MONTH
+from sunledger.session import splits_of_at_most
 from sunledger.sources.archive import Archive, month_of, month_partition
 from sunledger.sources.filesystem import append_parquet
 from sunledger.sources.journal import new_batch_name
+from sunledger.sources.partitioned import SORTED_SPLIT_BYTES
 
 log = logging.getLogger(__name__)
 
@@ -125,7 +127,8 @@ def _publish(
     if any(known.values()):
         # What a stop leaves of this has no receipt, so the next publish compares those months.
         rows = source.read_files(known).sortWithinPartitions(*MONTH, *KEY)
-        append_parquet(rows, target.path, MONTH)
+        with splits_of_at_most(source.spark, SORTED_SPLIT_BYTES):
+            append_parquet(rows, target.path, MONTH)
     if doubtful:
         outcomes += _replace_differing(source, target, {m: files.get(m, []) for m in doubtful})
     for month, names in files.items():

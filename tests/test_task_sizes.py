@@ -6,13 +6,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger.jobs import landing, maintenance
+from sunledger.jobs import landing, maintenance, publish
 from sunledger.schema import POLLS, READINGS
 from sunledger.session import session_settings, splits_of_at_most
 from sunledger.sources import file_tasks, partitioned
 from sunledger.sources.archive import Archive
 from sunledger.sources.landed import landed_polls, with_poll_date
-from tests.builders import DAY, NOON, data_files, frame, payload, poll, reading, rows_of
+from tests.builders import DAY, NOON, data_files, deliver, frame, payload, poll, reading, rows_of
 
 
 @pytest.mark.parametrize(("given", "used"), [("1G", 4096), ("2kb", 2048), ("99b", 99), ("7", 7)])
@@ -71,3 +71,19 @@ def test_compaction_takes_more_tasks_for_more_readings(spark, tmp_path, monkeypa
     assert [pq.read_metadata(tmp_path / name).num_rows for name in data_files(tmp_path)] == [25] * 4
     positions = rows_of(archive.with_positions(), "position", "serial_number")
     assert positions == list(enumerate(serials, start=1))
+
+
+def test_loading_and_publishing_sort_a_bounded_share_in_each_task(spark, tmp_path, monkeypatch):
+    for part in range(12):
+        deliver(tmp_path / "in", [reading(f"{part:02}", NOON - n) for n in range(5)], READINGS)
+    one_file = max(file.stat().st_size for file in (tmp_path / "in").iterdir())
+    for module in (partitioned, publish):
+        monkeypatch.setattr(module, "SORTED_SPLIT_BYTES", one_file, raising=False)
+    readings = spark.read.parquet(str(tmp_path / "in"))
+
+    Archive(spark, str(tmp_path / "archive")).load(readings)
+    publish.publish_archive(spark, str(tmp_path / "archive"), str(tmp_path / "bucket"))
+
+    for table in (tmp_path / "archive", tmp_path / "bucket"):
+        assert [pq.read_metadata(table / name).num_rows for name in data_files(table)] == [5] * 12
+        assert rows_of(Archive(spark, str(table)).read()) == rows_of(readings)
