@@ -1,25 +1,27 @@
 """Hidden Markov models over integer symbols: Baum-Welch on Spark, and exact likelihoods.
 
 The recursions are the scaled ones of Rabiner's tutorial (1989). Within a task many sequences
-advance in step, so that each step is one matrix product.
+advance in step, so that each step is a few operations on one small, contiguous matrix.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.batches import Batches, map_batches, offsets_of, owners, slices, unpacked
+from sunledger.llm.batches import Batches, map_batches, slices, unpacked
 
 SYMBOL_TYPE = "<u2"
 
 _SYMBOL_BYTES_PER_SLICE = 1 << 20
 _STICKINESS = 0.9
+# Forward probabilities are scaled back to a sum of 1 before that sum can fall below this.
+_LEAST_SUM = 1e-100
 
 
 @dataclass(frozen=True)
@@ -47,40 +49,50 @@ class Chain:
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each sequence, summed over all paths of states."""
-        ordered, sequences, steps = _in_step(symbols, offsets)
-        _, scales = self._forward(self.emission.take(ordered, axis=1), steps)
-        return np.bincount(sequences, np.log10(scales), minlength=len(offsets) - 1)
+        order, steps = _in_step(symbols, offsets)
+        totals, last = np.zeros(len(order)), np.tile(self.start, (len(order), 1))
+        for forward, scales in self._forward(steps):
+            last[: len(forward)] = forward
+            if scales is not None:
+                totals[: len(scales)] += np.log10(scales)
+        return (totals + np.log10(last.sum(axis=1)))[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row per state: its expected starts, moves to each state and uses of each symbol."""
-        ordered, _, steps = _in_step(symbols, offsets)
-        emitted = self.emission.take(ordered, axis=1)
-        posterior, scales = self._forward(emitted.copy(), steps)
-        emitted /= scales
-        backward = np.ones((len(self.start), steps[1]))
-        moves = np.zeros_like(self.transition)
-        for step in range(len(steps) - 2, 0, -1):
-            width = steps[step + 1] - steps[step]
-            ahead = emitted[:, steps[step] : steps[step + 1]] * backward[:, :width]
-            before = posterior[:, steps[step - 1] : steps[step - 1] + width]
-            moves += before @ ahead.T
-            backward[:, :width] = self.transition @ ahead
-            before *= backward[:, :width]
-        n_symbols = self.emission.shape[1]
-        emissions = np.array([np.bincount(ordered, state, n_symbols) for state in posterior])
-        starts = posterior[:, : steps[1]].sum(axis=1, keepdims=True)
-        return np.hstack([starts, moves * self.transition, emissions])
-
-    def _forward(self, emitted: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Turn ``emitted`` into the forward probabilities, each column scaled to a sum of 1."""
-        scales, onward = np.empty(emitted.shape[1]), self.transition.T.copy()
-        expected = self.start[:, None]
-        for start, stop in pairwise(steps):
-            forward = emitted[:, start:stop]
-            forward *= expected[:, : stop - start]
-            forward /= np.add.reduce(forward, out=scales[start:stop])
-            expected = onward @ forward
-        return emitted, scales
+        steps = list(_in_step(symbols, offsets)[1])
+        by_symbol, back = self.emission.T.copy(), self.transition.T.copy()
+        moves, uses = np.zeros_like(self.transition), np.zeros(by_symbol.size)
+        cells = np.arange(by_symbol.size).reshape(by_symbol.shape)
+        ahead = np.empty((0, len(self.start)))
+        for step, (posterior, scales) in reversed(list(zip(steps, self._forward(steps)))):
+            n_continued, backward = len(ahead), np.empty_like(posterior)
+            moves += posterior[:n_continued].T @ ahead
+            np.matmul(ahead, back, out=backward[:n_continued])
+            if n_continued < len(step):
+                backward[n_continued:] = 1 / posterior[n_continued:].sum(axis=1, keepdims=True)
+            posterior *= backward
+            # An unpickled chain has a dtype object of its own, with which ``at`` is far slower.
+            np.add.at(uses, cells.take(step, axis=0).ravel(), posterior.ravel().view(uses.dtype))
+            ahead = np.multiply(backward, by_symbol.take(step, axis=0), out=backward)
+            if scales is not None:
+                ahead /= scales[:, None]
+        return np.column_stack([posterior.sum(axis=0), moves * self.transition, uses[cells].T])
+
+    def _forward(
+        self, steps: Iterable[np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+        """Per step, each sequence's forward probabilities and, if they were scaled, by what."""
+        by_symbol, expected = self.emission.T.copy(), self.start[None]
+        # No step multiplies a sum by less than the least emission.
+        interval = int(math.log(_LEAST_SUM, np.clip(by_symbol.min(), _LEAST_SUM, 0.5)))
+        for time, step in enumerate(steps):
+            forward, scales = by_symbol.take(step, axis=0), None
+            forward *= expected[: len(step)]
+            if time % interval == 0:
+                scales = forward.sum(axis=1)
+                forward /= scales[:, None]
+            expected = forward @ self.transition
+            yield forward, scales
 
 
 def baum_welch(sequences: DataFrame, chain: Chain, iterations: int, smoothing: float) -> Chain:
@@ -117,15 +129,9 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _in_step(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Reorder sequences as all first symbols, all second symbols and so on, longest first.
-
-    Returns the symbols, the sequence that each belongs to, and the offsets of the steps.
-    """
-    sequences = owners(offsets)
-    places = np.argsort(np.argsort(-np.diff(offsets), kind="stable"))
-    times = np.arange(len(symbols)) - offsets[sequences]
-    steps = offsets_of(np.bincount(times))
-    sources = np.empty(len(symbols), np.intp)
-    sources[steps[times] + places[sequences]] = np.arange(len(symbols))
-    return symbols[sources].astype(np.intp), sequences[sources], steps.tolist()
+def _in_step(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """The numbers of the sequences, longest first, and for each step their symbols at it."""
+    lengths = np.diff(offsets)
+    order = np.argsort(-lengths, kind="stable")
+    starts, widths = offsets[order], len(order) - np.cumsum(np.bincount(lengths))[:-1]
+    return order, (symbols[time:].take(starts[:width]) for time, width in enumerate(widths))

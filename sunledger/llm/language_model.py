@@ -15,7 +15,7 @@ leaves no hot word in the join.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.batches import (
     Batches,
+    gathered,
     list_offsets,
     map_batches,
     nested,
     offsets_of,
     owners,
     packed,
-    slices,
 )
 from sunledger.llm.columns import ids_and_texts, valid_text
 from sunledger.llm.hidden_markov import SYMBOL_TYPE, Chain, baum_welch
@@ -41,6 +41,8 @@ from sunledger.scratch import materialise, scratch_scope
 
 _N_CLASSES = 512
 _MAX_SHARED_WORD_BYTES = 64
+# Each batch of texts hashes the lexicon anew and takes a step for every token of its longest text.
+_BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,17 @@ class Lexicon:
     def look_up(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's symbol, and its count or 0 if it is not among the commonest."""
         ranks = pc.index_in(words, value_set=self.words).fill_null(len(self.words)).to_numpy()
-        symbols = np.where(ranks < self.n_own_symbols, _N_CLASSES + ranks, word_classes(words))
+        symbols, rare = self._symbols[ranks], np.flatnonzero(ranks == len(self.words))
+        symbols[rare] = word_classes(words.take(rare))
         return symbols, np.append(self.counts, 0)[ranks]
 
+    @cached_property
+    def _symbols(self) -> np.ndarray:
+        """The symbol of each rank, and a spare place for the words that have none."""
+        symbols = np.append(word_classes(self.words), 0).astype(SYMBOL_TYPE)
+        symbols[: self.n_own_symbols] = _N_CLASSES + np.arange(self.n_own_symbols)
+        return symbols
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -190,8 +200,7 @@ def _lexicon(word_counts: DataFrame, settings: ModelSettings) -> Lexicon:
 
 
 class _Tokens(NamedTuple):
-    distinct: pa.StringArray
-    codes: np.ndarray
+    words: pa.StringArray
     offsets: np.ndarray
 
 
@@ -199,43 +208,41 @@ def _tokens(texts: pa.StringArray) -> _Tokens:
     # A space at the end leaves one empty string there, which is the end token.
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), " ", "")
     tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
-    encoded = tokens.flatten().dictionary_encode()
-    return _Tokens(encoded.dictionary, encoded.indices.to_numpy(), list_offsets(tokens))
+    return _Tokens(tokens.flatten(), list_offsets(tokens))
 
 
 def _count_words(batches: Batches) -> Iterator[Sequence]:
-    for batch in slices(batches, "text"):
-        distinct, codes, _ = _tokens(batch["text"])
-        yield distinct, word_classes(distinct), np.bincount(codes)
+    for batch in gathered(batches, "text", _BATCH_BYTES):
+        distinct, counts = _tokens(batch["text"]).words.value_counts().flatten()
+        yield distinct, word_classes(distinct), counts
 
 
 def _training_runs(lexicon: Broadcast, run_length: int, batches: Batches) -> Iterator[Sequence]:
-    for batch in slices(batches, "text"):
-        distinct, codes, offsets = _tokens(batch["text"])
-        symbols, _ = lexicon.value.look_up(distinct)
-        places = np.arange(len(codes)) - offsets[owners(offsets)]
-        cuts = np.append(np.flatnonzero(places % run_length == 0), len(codes))
-        yield (packed(nested(symbols[codes], cuts), SYMBOL_TYPE),)
+    for batch in gathered(batches, "text", _BATCH_BYTES):
+        words, offsets = _tokens(batch["text"])
+        symbols, _ = lexicon.value.look_up(words)
+        runs = offsets_of(-(-np.diff(offsets) // run_length))
+        texts = owners(runs)
+        starts = offsets[texts] + (np.arange(len(texts)) - runs[texts]) * run_length
+        yield (packed(nested(symbols, np.append(starts, len(words))), SYMBOL_TYPE),)
 
 
 def _score_common(shared: Broadcast, smoothing: float, batches: Batches) -> Iterator[Sequence]:
     """Score texts as if their rare words were all unknown, and list those words."""
     lexicon, class_totals, chain = shared.value
-    for batch in slices(batches, "text"):
-        distinct, codes, offsets = _tokens(batch["text"])
-        symbols, counts = lexicon.look_up(distinct)
+    for batch in gathered(batches, "text", _BATCH_BYTES):
+        words, offsets = _tokens(batch["text"])
+        symbols, counts = lexicon.look_up(words)
         log_counts = np.log10(counts + smoothing)
-        in_class = symbols < _N_CLASSES
-        within_class = np.zeros(len(distinct))
-        within_class[in_class] = log_counts[in_class] - np.log10(class_totals[symbols[in_class]])
-        rare = np.flatnonzero((counts == 0)[codes])
+        within_class = log_counts - np.log10(class_totals).take(symbols, mode="clip")
+        within_class *= symbols < _N_CLASSES
+        rare = np.flatnonzero(counts == 0)
         rare_offsets = np.searchsorted(rare, offsets)
         yield (
             batch["doc_id"],
             np.diff(offsets),
             np.diff(offsets - rare_offsets),
-            np.add.reduceat(log_counts[codes], offsets[:-1]),
-            np.add.reduceat(within_class[codes], offsets[:-1])
-            + chain.log10_likelihoods(symbols[codes], offsets),
-            nested(distinct.take(codes[rare]), rare_offsets),
+            np.add.reduceat(log_counts, offsets[:-1]),
+            np.add.reduceat(within_class, offsets[:-1]) + chain.log10_likelihoods(symbols, offsets),
+            nested(words.take(rare), rare_offsets),
         )

@@ -2,7 +2,9 @@
 
 import itertools
 import math
+import tracemalloc
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm import language_model
 from sunledger.llm.hidden_markov import Chain, baum_welch
-from sunledger.llm.language_model import ModelSettings
+from sunledger.llm.language_model import Lexicon, ModelSettings
 from tests.llm.corpus import awkward_rows, documents, lower_ascii, prose, words
 
 SEQUENCES = [[0, 2], [1, 1, 3, 0, 2], [], [3], [2, 0, 0, 1, 3]]
@@ -96,3 +98,37 @@ def test_a_model_of_no_rows_knows_no_token(spark):
     (row,) = language_model.score(documents(spark, [(1, "a b")]), model).collect()
     assert row[1:4] == (3, 0, pytest.approx(0)) and math.isfinite(row.score)
     assert language_model.score(documents(spark, []), model).isEmpty()
+
+
+def test_likelihoods_hold_the_probabilities_of_one_step_only():
+    symbols, offsets = np.zeros(200_000, "<u2"), np.arange(0, 200_001, 1000)
+    tracemalloc.start()
+    try:
+        CHAIN.log10_likelihoods(symbols, offsets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < symbols.nbytes
+
+
+@pytest.mark.parametrize("chance", [0.5, 1e-9, 1e-99, 1e-250])
+def test_long_runs_of_an_unlikely_symbol_do_not_underflow(chance):
+    chain = Chain(CHAIN.start, CHAIN.transition, np.tile([chance, 1 - chance], (3, 1)))
+    symbols, offsets = np.zeros(3007, "<u2"), np.array([0, 7, 3007])
+    expected = np.diff(offsets) * math.log10(chance)
+    assert chain.log10_likelihoods(symbols, offsets) == pytest.approx(expected, rel=1e-12)
+    assert chain.expected_counts(symbols, offsets)[:, 4].sum() == pytest.approx(3007, rel=1e-12)
+
+
+def test_small_batches_are_scored_together_up_to_a_bounded_size(monkeypatch):
+    batches = [pa.record_batch({"doc_id": [n, -n], "text": [f"a {n} b", "a"]}) for n in range(5)]
+    lexicon = Lexicon(pa.array(["a", "", "b"]), np.array([3, 2, 1]), 2)
+    shared = Mock(value=(lexicon, np.full(512, 9.0), Chain.at_random(np.ones(514), 3, 0)))
+
+    def scores():
+        return [columns[4] for columns in language_model._score_common(shared, 0.1, batches)]
+
+    (together,) = scores()
+    monkeypatch.setattr(language_model, "_BATCH_BYTES", 2 * batches[0].nbytes)
+    assert list(map(len, scores())) == [4, 4, 2]
+    assert np.concatenate(scores()) == pytest.approx(together, rel=1e-12)
