@@ -25,9 +25,10 @@ from sunledger.operators.normalise import (
 from sunledger.operators.payloads import union_polls
 from sunledger.schema import KEY, READING_COLUMNS
 from sunledger.scratch import materialise, scratch_scope
+from sunledger.session import shuffles_sized_for, splits_of_at_most
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.journal import new_batch_name
-from sunledger.sources.landed import read_polls
+from sunledger.sources.landed import POLL_SPLIT_BYTES, POLLS_PER_TASK, read_polls
 from sunledger.sources.quarantine import REJECTS, Quarantine
 
 
@@ -116,9 +117,12 @@ def replay_after_schema_change(
     if not alternatives:
         raise ValueError("Name at least one renamed field")
     with job_run(spark, archive_path, "replay") as run:
-        rows = inspect_polls(read_polls(spark, polls_path), alternatives=alternatives)
+        polls = read_polls(spark, polls_path)
+        rows = inspect_polls(polls, alternatives=alternatives)
         best = first_copies(rows.where(is_valid()), KEY, "used_alternative")
-        merge = prepare_merge(archive_path, best.where(F.col("used_alternative")))
+        with shuffles_sized_for(polls, POLLS_PER_TASK), splits_of_at_most(spark, POLL_SPLIT_BYTES):
+            renamed = materialise(best.where(F.col("used_alternative")))
+        merge = prepare_merge(archive_path, renamed)
         rescued = run.record("rescued", merge.new_rows.select(*READING_COLUMNS))
         merge.commit(run)
         return rescued

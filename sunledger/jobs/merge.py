@@ -22,9 +22,9 @@ from sunledger.operators.spans import within_spans
 from sunledger.operators.validation import has_fault, invalid_staged, require_schema, valid_staged
 from sunledger.schema import KEY, MONTH, ORIGINS
 from sunledger.scratch import materialise
-from sunledger.session import small_frame
-from sunledger.sources.archive import Archive, month_partition
-from sunledger.sources.partitioned import PartitionedTable
+from sunledger.session import key_joins_sized_for, small_frame, splits_of_at_most
+from sunledger.sources.archive import READINGS_PER_TASK, Archive, month_partition
+from sunledger.sources.partitioned import SORTED_SPLIT_BYTES, PartitionedTable
 from sunledger.sources.quarantine import INVALID_READINGS
 
 log = logging.getLogger(__name__)
@@ -134,7 +134,8 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
     readings = readings.withColumns({name: F.lit(None).cast(ORIGINS[name]) for name in unknown})
     require_schema(readings.select(*columns), archive.schema)
     distinct = dedupe_primary_key(readings, *preference, n_copies=F.count("*"))
-    batch = materialise(distinct.select(*columns, "n_copies"))
+    with splits_of_at_most(archive.spark, SORTED_SPLIT_BYTES):
+        batch = materialise(distinct.select(*columns, "n_copies"))
 
     micros = F.unix_micros("period_end_time")
     days = (
@@ -152,7 +153,9 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
 
     stored = archive.read(month_partition(day.year, day.month) for day in days)
     rivals = stored.where(within_spans("period_end_time", [(day.first, day.last) for day in days]))
-    new_rows = materialise(absent_from(batch, rivals, KEY).select(*columns))
+    n_loaded = sum(day.n_rows for day in days)
+    with key_joins_sized_for(archive.spark, n_loaded + stored.count(), READINGS_PER_TASK):
+        new_rows = materialise(absent_from(batch, rivals, KEY).select(*columns))
     added = new_rows.select(*MONTH, micros.alias("start_micros"), micros.alias("end_micros"))
     months = (
         archive.file_extents(stored.inputFiles())
@@ -166,7 +169,6 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
         )
         .collect()
     )
-    n_loaded = sum(day.n_rows for day in days)
     report = MergeReport(n_loaded, sorted(MergedMonth(*month) for month in months))
     return PreparedMerge(archive, new_rows, report)
 

@@ -6,13 +6,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger.jobs import landing, maintenance, publish
+from sunledger.jobs import ingest, landing, maintenance, merge, publish
 from sunledger.schema import POLLS, READINGS
 from sunledger.session import session_settings, splits_of_at_most
 from sunledger.sources import file_tasks, partitioned
 from sunledger.sources.archive import Archive
 from sunledger.sources.landed import landed_polls, with_poll_date
-from tests.builders import DAY, NOON, data_files, deliver, frame, payload, poll, reading, rows_of
+from tests.builders import (
+    DAY,
+    NOON,
+    data_files,
+    deliver,
+    frame,
+    inverter,
+    payload,
+    poll,
+    reading,
+    rows_of,
+)
 
 
 @pytest.mark.parametrize(("given", "used"), [("1G", 4096), ("2kb", 2048), ("99b", 99), ("7", 7)])
@@ -87,3 +98,40 @@ def test_loading_and_publishing_sort_a_bounded_share_in_each_task(spark, tmp_pat
     for table in (tmp_path / "archive", tmp_path / "bucket"):
         assert [pq.read_metadata(table / name).num_rows for name in data_files(table)] == [5] * 12
         assert rows_of(Archive(spark, str(table)).read()) == rows_of(readings)
+
+
+def test_a_merge_compares_a_bounded_share_of_the_keys_in_each_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "READINGS_PER_TASK", 50, raising=False)
+    rows = [reading(f"{n:03}") for n in range(150)]
+    Archive(spark, str(tmp_path)).load(frame(spark, rows[:100], READINGS))
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+
+    with session_settings(spark, settings):
+        prepared = merge.prepare_merge(str(tmp_path), frame(spark, rows[50:], READINGS))
+
+    assert len(prepared.new_rows.inputFiles()) == 4
+    assert rows_of(prepared.new_rows, "serial_number") == [(str(n),) for n in range(100, 150)]
+
+
+def test_a_replay_takes_more_tasks_for_more_polls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "POLLS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(ingest, "prepare_merge", prepare := Mock(wraps=ingest.prepare_merge))
+    devices = [inverter(f"{n:02}", joulesProduced=None, joules=n) for n in range(40)]
+    rows = [poll(payload(device), gateway=n) for n, device in enumerate(devices)]
+    paths = deliver(tmp_path / "polls", rows, POLLS), str(tmp_path / "archive")
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    with session_settings(spark, settings):
+        renamed = {"lastReading.joulesProduced": "lastReading.joules"}
+        rescued = ingest.replay_after_schema_change(spark, *paths, renamed)
+
+    assert len(prepare.call_args.args[1].inputFiles()) == 4
+    assert rows_of(rescued, "joules_produced") == [(n,) for n in range(40)]
