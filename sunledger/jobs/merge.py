@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sunledger.errors import InvalidInput
 from sunledger.functions.times import DAY, from_micros, month_floor, time_bucket
 from sunledger.jobs.run import Run, job_run
-from sunledger.operators.joins import absent_from
+from sunledger.operators.joins import absent_from, maybe_among
 from sunledger.operators.merge import dedupe_primary_key, successive_merge_metrics
 from sunledger.operators.spans import within_spans
 from sunledger.operators.validation import has_fault, invalid_staged, require_schema, valid_staged
@@ -153,8 +153,10 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
 
     stored = archive.read(month_partition(day.year, day.month) for day in days)
     rivals = stored.where(within_spans("period_end_time", [(day.first, day.last) for day in days]))
-    n_loaded = sum(day.n_rows for day in days)
-    with key_joins_sized_for(archive.spark, n_loaded + stored.count(), READINGS_PER_TASK):
+    n_loaded, n_stored = sum(day.n_rows for day in days), stored.count()
+    if n_stored > READINGS_PER_TASK:
+        rivals = maybe_among(rivals, batch, KEY)
+    with key_joins_sized_for(archive.spark, n_loaded + n_stored, READINGS_PER_TASK):
         new_rows = materialise(absent_from(batch, rivals, KEY).select(*columns))
     added = new_rows.select(*MONTH, micros.alias("start_micros"), micros.alias("end_micros"))
     months = (

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.jobs import ingest, landing, maintenance, merge, publish
+from sunledger.operators import joins
 from sunledger.schema import POLLS, READINGS
 from sunledger.session import session_settings, splits_of_at_most
 from sunledger.sources import file_tasks, partitioned
@@ -135,3 +136,27 @@ def test_a_replay_takes_more_tasks_for_more_polls(spark, tmp_path, monkeypatch):
 
     assert len(prepare.call_args.args[1].inputFiles()) == 4
     assert rows_of(rescued, "joules_produced") == [(n,) for n in range(40)]
+
+
+def test_a_merge_shuffles_few_stored_keys_beyond_those_of_its_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "READINGS_PER_TASK", 1000)
+    monkeypatch.setattr(merge, "absent_from", compare := Mock(wraps=merge.absent_from))
+    rows = [reading(f"{n:04}") for n in range(2030)]
+    Archive(spark, str(tmp_path)).load(frame(spark, rows[:2000], READINGS))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        prepared = merge.prepare_merge(str(tmp_path), frame(spark, rows[1970:], READINGS))
+
+    assert 30 <= compare.call_args.args[1].count() < 130
+    assert rows_of(prepared.new_rows, "serial_number") == [(str(n),) for n in range(2000, 2030)]
+
+
+@pytest.mark.parametrize("max_words", [1, 7, 1000])
+def test_a_bloom_filter_of_any_size_keeps_every_wanted_row(spark, monkeypatch, max_words):
+    monkeypatch.setattr(joins, "_MAX_WORDS", max_words)
+    keys = [{"name": name, "n": n} for n in [None, *range(99)] for name in (None, "", "a")]
+    rows, wanted = (frame(spark, part * 2, "name string, n bigint") for part in (keys, keys[:90]))
+
+    kept = [row.asDict() for row in joins.maybe_among(rows, wanted, ["name", "n"]).collect()]
+
+    assert [kept.count(key) for key in keys[:90]] == [2] * 90
