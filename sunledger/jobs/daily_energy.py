@@ -54,7 +54,8 @@ def refresh_daily_energy(staged: DataFrame, archive_path: str, daily_path: str)
 
         days = materialise(_by_day(batch).select(*DAY_KEY).distinct())
         dates = table.partitions_of(days)
-        current = _totals(_by_day(archive.read(merged.partitions)).join(days, DAY_KEY, "left_semi"))
+        # Summing comes first, so that a join too large to broadcast sorts days and not readings.
+        current = _totals(_by_day(archive.read(merged.partitions))).join(days, DAY_KEY, "left_semi")
         stored = table.read(dates).select(*DAY_KEY, F.col("n_readings").alias("n_stored"))
         changed = (
             current.join(stored, DAY_KEY, "left")

@@ -6,9 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger.jobs import ingest, landing, maintenance, merge, publish
+from sunledger.jobs import daily_energy, ingest, landing, maintenance, merge, publish
+from sunledger.jobs.run import Run
 from sunledger.operators import joins
-from sunledger.schema import POLLS, READINGS
+from sunledger.schema import POLLS, READINGS, STAGED_READINGS
 from sunledger.session import session_settings, splits_of_at_most
 from sunledger.sources import file_tasks, partitioned
 from sunledger.sources.archive import Archive
@@ -160,3 +161,24 @@ def test_a_bloom_filter_of_any_size_keeps_every_wanted_row(spark, monkeypatch, m
     kept = [row.asDict() for row in joins.maybe_among(rows, wanted, ["name", "n"]).collect()]
 
     assert [kept.count(key) for key in keys[:90]] == [2] * 90
+
+
+def test_a_refresh_sums_readings_before_it_joins_their_days(spark, tmp_path, monkeypatch, capsys):
+    record = Run.record
+
+    def explained(run, topic, rows):
+        rows.explain()
+        return record(run, topic, rows)
+
+    monkeypatch.setattr(Run, "record", explained)
+    paths = str(tmp_path / "archive"), str(tmp_path / "daily")
+    rows = [reading(serial, NOON + n) for serial in "AB" for n in range(5)]
+    Archive(spark, paths[0]).load(frame(spark, rows[1:], READINGS))
+    daily_energy.build_daily_energy(spark, *paths)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changed = daily_energy.refresh_daily_energy(frame(spark, rows[:2], STAGED_READINGS), *paths)
+
+    _, _, below_join = capsys.readouterr().out.partition("LeftSemi")
+    assert "partial_sum(joules_produced" in below_join
+    assert rows_of(changed, "serial_number", "n_added", "joules") == [("A", 1, 500)]
