@@ -1,5 +1,6 @@
 """The archive: validated readings as Parquet in ``year=<y>/month=<m>`` folders."""
 
+import math
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from sunledger.functions.times import instant
 from sunledger.operators.joins import attach
 from sunledger.schema import DEFAULT_ORIGIN, KEY, MONTH, ORIGINS, READINGS, extended
-from sunledger.session import small_frame
+from sunledger.session import small_frame, splits_of_at_most
 from sunledger.sources import parquet_tasks
-from sunledger.sources.partitioned import ACTIONS, PartitionedTable
+from sunledger.sources.partitioned import ACTIONS, SORTED_SPLIT_BYTES, PartitionedTable
 
 # Sorting this many readings takes a task about 200 MB.
 READINGS_PER_TASK = 1_000_000
@@ -53,6 +54,20 @@ class Archive(PartitionedTable):
         schema = extended(READINGS, **ORIGINS) if origins else READINGS
         super().__init__(spark, path, schema, KEY, MONTH)
 
+    def load(self, rows: DataFrame, change: str | None = None) -> None:
+        """Append a stored table in bulk, with a shuffle only if a split is too large to sort.
+
+        Splits are cut by compressed bytes and never within a row group, so one may hold many
+        millions of readings. Up to twice a task's share is not worth a shuffle.
+        """
+        sizes = rows.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+        with splits_of_at_most(rows.sparkSession, SORTED_SPLIT_BYTES):
+            largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        if total and largest > 2 * READINGS_PER_TASK:
+            n_tasks = math.ceil(total / READINGS_PER_TASK)
+            rows = rows.select(*self.schema.names).repartitionByRange(n_tasks, *self._order)
+        super().load(rows, change)
+
     def revision(self, partition: str) -> str:
         """A mark that changes whenever the month does. The month's folder is not opened for it."""
         mark = self.fs.read_text_if_any(f"{self.path}/_revisions/{partition}")
