@@ -22,7 +22,12 @@ from sunledger.operators.spans import within_spans
 from sunledger.operators.validation import has_fault, invalid_staged, require_schema, valid_staged
 from sunledger.schema import KEY, MONTH, ORIGINS
 from sunledger.scratch import materialise
-from sunledger.session import key_joins_sized_for, small_frame, splits_of_at_most
+from sunledger.session import (
+    key_joins_sized_for,
+    shuffles_sized_for,
+    small_frame,
+    splits_of_at_most,
+)
 from sunledger.sources.archive import READINGS_PER_TASK, Archive, month_partition
 from sunledger.sources.partitioned import SORTED_SPLIT_BYTES, PartitionedTable
 from sunledger.sources.quarantine import INVALID_READINGS
@@ -134,7 +139,11 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
     readings = readings.withColumns({name: F.lit(None).cast(ORIGINS[name]) for name in unknown})
     require_schema(readings.select(*columns), archive.schema)
     distinct = dedupe_primary_key(readings, *preference, n_copies=F.count("*"))
-    with splits_of_at_most(archive.spark, SORTED_SPLIT_BYTES):
+    # Choosing between copies holds each one's values twice: to compare them and to keep them.
+    with (
+        shuffles_sized_for(readings, READINGS_PER_TASK // 2),
+        splits_of_at_most(archive.spark, SORTED_SPLIT_BYTES),
+    ):
         batch = materialise(distinct.select(*columns, "n_copies"))
 
     micros = F.unix_micros("period_end_time")

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
+from sunledger.jobs import merge
 from sunledger.plans import snapshot, steps
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
@@ -32,6 +33,28 @@ def fleet(spark, tmp_path, monkeypatch):
         yield str(tmp_path)
 
 
+@pytest.fixture
+def batch_files(fleet, monkeypatch):
+    """Stage 50 archived and 50 new readings. Lists in how many files each merge kept its batch."""
+    monkeypatch.setattr(merge, "READINGS_PER_TASK", SHARE)
+    store(fleet, "staged_readings", [reading(serial, joules=7) for serial in SERIALS[50:]])
+    return count_files(monkeypatch, merge, "n_copies")
+
+
+def count_files(monkeypatch, module, column):
+    """A growing list: the number of files of each table with ``column`` that a module writes."""
+    counts, materialise = [], module.materialise
+
+    def counted(rows):
+        table = materialise(rows)
+        if column in table.columns:
+            counts.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(module, "materialise", counted)
+    return counts
+
+
 def store(fleet, name, rows):
     deliver(Path(snapshot.table_path(fleet, name)), rows, snapshot.TABLES[name])
 
@@ -55,3 +78,8 @@ def test_a_load_shuffles_only_beyond_twice_a_share(spark, fleet, n_rows, sizes):
     table.load(frame(spark, rows, READINGS).coalesce(1))
 
     assert file_sizes(fleet) == sizes
+
+
+def test_a_large_batch_is_deduplicated_by_several_tasks(spark, fleet, batch_files):
+    assert rows_of(steps.count_appended_rows(spark, fleet)) == [(50,)]
+    assert batch_files == [9]
