@@ -83,3 +83,8 @@ def test_a_load_shuffles_only_beyond_twice_a_share(spark, fleet, n_rows, sizes):
 def test_a_large_batch_is_deduplicated_by_several_tasks(spark, fleet, batch_files):
     assert rows_of(steps.count_appended_rows(spark, fleet)) == [(50,)]
     assert batch_files == [9]
+
+
+def test_archived_rows_are_counted_over_all_shares(spark, fleet, batch_files):
+    assert rows_of(steps.count_archive_rows(spark, fleet)) == [(100,)]
+    assert (file_sizes(fleet), batch_files) == ([SHARE] * 4, [9])
