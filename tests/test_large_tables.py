@@ -88,3 +88,8 @@ def test_a_large_batch_is_deduplicated_by_several_tasks(spark, fleet, batch_file
 def test_archived_rows_are_counted_over_all_shares(spark, fleet, batch_files):
     assert rows_of(steps.count_archive_rows(spark, fleet)) == [(100,)]
     assert (file_sizes(fleet), batch_files) == ([SHARE] * 4, [9])
+
+
+def test_merged_rows_are_counted_over_all_shares(spark, fleet, batch_files):
+    assert rows_of(steps.count_merged_rows(spark, fleet)) == [(150,)]
+    assert (file_sizes(fleet), batch_files) == ([SHARE] * 4, [9])
