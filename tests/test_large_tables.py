@@ -11,7 +11,7 @@ from sunledger.plans import snapshot, steps
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
 from sunledger.sources import archive
-from tests.builders import data_files, deliver, frame, reading, rows_of
+from tests.builders import NOON, at, data_files, deliver, frame, reading, rows_of
 
 SHARE = 25
 SERIALS = [f"{n:03}" for n in range(150)]
@@ -93,3 +93,10 @@ def test_archived_rows_are_counted_over_all_shares(spark, fleet, batch_files):
 def test_merged_rows_are_counted_over_all_shares(spark, fleet, batch_files):
     assert rows_of(steps.count_merged_rows(spark, fleet)) == [(150,)]
     assert (file_sizes(fleet), batch_files) == ([SHARE] * 4, [9])
+
+
+def test_the_time_extent_covers_all_shares(spark, fleet, batch_files):
+    store(fleet, "reading_archive", [reading("last", NOON + n - 5) for n in range(SHARE)])
+
+    assert rows_of(steps.time_extent(spark, fleet)) == [(at(NOON - 5), at(NOON + 19))]
+    assert (file_sizes(fleet), batch_files) == ([SHARE] * 5, [9])
