@@ -11,7 +11,7 @@ from sunledger.plans import snapshot, steps
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
 from sunledger.sources import archive
-from tests.builders import NOON, at, data_files, deliver, frame, reading, rows_of
+from tests.builders import DAY, NOON, at, data_files, deliver, frame, reading, rows_of
 
 SHARE = 25
 SERIALS = [f"{n:03}" for n in range(150)]
@@ -100,3 +100,11 @@ def test_the_time_extent_covers_all_shares(spark, fleet, batch_files):
 
     assert rows_of(steps.time_extent(spark, fleet)) == [(at(NOON - 5), at(NOON + 19))]
     assert (file_sizes(fleet), batch_files) == ([SHARE] * 5, [9])
+
+
+def test_the_newest_date_is_found_in_a_row_group_of_several_months(spark, fleet):
+    ends = [NOON - 40 * DAY, NOON + 2 * DAY]
+    store(fleet, "reading_archive", [reading(serial, end) for serial in ARCHIVED for end in ends])
+
+    assert rows_of(steps.high_water_mark(spark, fleet)) == [(at(ends[1]).date(),)]
+    assert file_sizes(fleet) == [SHARE] * 12
