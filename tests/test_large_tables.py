@@ -108,3 +108,11 @@ def test_the_newest_date_is_found_in_a_row_group_of_several_months(spark, fleet)
 
     assert rows_of(steps.high_water_mark(spark, fleet)) == [(at(ends[1]).date(),)]
     assert file_sizes(fleet) == [SHARE] * 12
+
+
+def test_a_shuffled_load_keeps_every_value_in_sorted_files(spark, fleet):
+    stored = steps.scan_archive(spark, fleet)
+
+    assert rows_of(stored) == rows_of(frame(spark, list(map(reading, ARCHIVED)), READINGS))
+    serials = [pq.read_table(file)["serial_number"].to_pylist() for file in stored.inputFiles()]
+    assert sorted(serials) == [ARCHIVED[n : n + SHARE] for n in range(0, 100, SHARE)]
