@@ -8,6 +8,7 @@ import pytest
 
 from sunledger.jobs import merge
 from sunledger.plans import snapshot, steps
+from sunledger.plans.archive import scan_latest_month
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
 from sunledger.sources import archive
@@ -116,3 +117,13 @@ def test_a_shuffled_load_keeps_every_value_in_sorted_files(spark, fleet):
     assert rows_of(stored) == rows_of(frame(spark, list(map(reading, ARCHIVED)), READINGS))
     serials = [pq.read_table(file)["serial_number"].to_pylist() for file in stored.inputFiles()]
     assert sorted(serials) == [ARCHIVED[n : n + SHARE] for n in range(0, 100, SHARE)]
+
+
+def test_one_inverter_that_fills_the_latest_month_is_shared_out_too(spark, fleet):
+    ends = [NOON + DAY + n for n in range(100)]
+    store(fleet, "reading_archive", [reading("A", end) for end in ends])
+
+    latest = scan_latest_month(spark, fleet)
+
+    assert rows_of(latest, "period_end_time") == [(at(end),) for end in ends]
+    assert file_sizes(fleet) == [SHARE] * 8
