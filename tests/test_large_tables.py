@@ -8,7 +8,7 @@ import pytest
 
 from sunledger.jobs import merge
 from sunledger.plans import snapshot, steps
-from sunledger.plans.archive import scan_latest_month
+from sunledger.plans.archive import scan_latest_month, scan_readings_since
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
 from sunledger.sources import archive
@@ -127,3 +127,12 @@ def test_one_inverter_that_fills_the_latest_month_is_shared_out_too(spark, fleet
 
     assert rows_of(latest, "period_end_time") == [(at(end),) for end in ends]
     assert file_sizes(fleet) == [SHARE] * 8
+
+
+def test_recent_readings_are_found_in_every_share(spark, fleet):
+    store(fleet, "reading_archive", [reading(serial, NOON - 1, joules=7) for serial in ARCHIVED])
+
+    recent = scan_readings_since(spark, fleet, at(NOON))
+
+    assert rows_of(recent, "serial_number", "joules_produced") == [(s, 100) for s in ARCHIVED]
+    assert file_sizes(fleet) == [SHARE] * 8
