@@ -109,7 +109,8 @@ class PreparedMerge:
         """Journal the counts, then append. In that order a replay cannot report them as zero."""
         run.note("merges", self.report.entry(), MERGES)
         if self.report.changed:
-            self.archive.append(self.new_rows)
+            with shuffles_sized_for(self.new_rows, READINGS_PER_TASK):
+                self.archive.append(self.new_rows)
         log.info("Appended %d readings to %s", self.report.n_rows_appended, self.archive.path)
         return self.report
 

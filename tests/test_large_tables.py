@@ -8,7 +8,7 @@ import pytest
 
 from sunledger.jobs import merge
 from sunledger.plans import snapshot, steps
-from sunledger.plans.archive import scan_latest_month, scan_readings_since
+from sunledger.plans.archive import merge_into_archive, scan_latest_month, scan_readings_since
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
 from sunledger.sources import archive
@@ -136,3 +136,10 @@ def test_recent_readings_are_found_in_every_share(spark, fleet):
 
     assert rows_of(recent, "serial_number", "joules_produced") == [(s, 100) for s in ARCHIVED]
     assert file_sizes(fleet) == [SHARE] * 8
+
+
+def test_many_new_readings_are_appended_by_several_tasks(spark, fleet, batch_files):
+    merged = rows_of(merge_into_archive(spark, fleet), "serial_number", "joules_produced")
+
+    assert merged == [(serial, 100 if serial in ARCHIVED else 7) for serial in SERIALS]
+    assert file_sizes(fleet) == [SHARE] * 6
