@@ -143,3 +143,8 @@ def test_many_new_readings_are_appended_by_several_tasks(spark, fleet, batch_fil
 
     assert merged == [(serial, 100 if serial in ARCHIVED else 7) for serial in SERIALS]
     assert file_sizes(fleet) == [SHARE] * 6
+
+
+def test_a_large_batch_is_written_only_by_its_first_merge(spark, fleet, batch_files):
+    assert rows_of(steps.write_if_changed(spark, fleet)) == [(1, 50, True), (2, 0, False)]
+    assert (file_sizes(fleet), batch_files) == ([SHARE] * 6, [9, 9])
