@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.jobs import merge
-from sunledger.plans import snapshot, steps
+from sunledger.plans import snapshot, steps, streams
 from sunledger.plans.archive import merge_into_archive, scan_latest_month, scan_readings_since
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
@@ -148,3 +148,10 @@ def test_many_new_readings_are_appended_by_several_tasks(spark, fleet, batch_fil
 def test_a_large_batch_is_written_only_by_its_first_merge(spark, fleet, batch_files):
     assert rows_of(steps.write_if_changed(spark, fleet)) == [(1, 50, True), (2, 0, False)]
     assert (file_sizes(fleet), batch_files) == ([SHARE] * 6, [9, 9])
+
+
+def test_a_large_batch_of_a_stream_is_merged_by_several_tasks(spark, fleet, batch_files):
+    arrivals = streams.stream_late_data(spark, fleet)
+
+    assert rows_of(arrivals, "n_added", "joules_added") == [(50, 350)]
+    assert (file_sizes(fleet), batch_files) == ([SHARE] * 6, [9])
