@@ -25,10 +25,15 @@ from sunledger.operators.normalise import (
 from sunledger.operators.payloads import union_polls
 from sunledger.schema import KEY, READING_COLUMNS
 from sunledger.scratch import materialise, scratch_scope
-from sunledger.session import shuffles_sized_for, splits_of_at_most
+from sunledger.session import coalescing_to_at_most, shuffles_sized_for, splits_of_at_most
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.journal import new_batch_name
-from sunledger.sources.landed import POLL_SPLIT_BYTES, POLLS_PER_TASK, read_polls
+from sunledger.sources.landed import (
+    POLL_SHUFFLE_BYTES,
+    POLL_SPLIT_BYTES,
+    POLLS_PER_TASK,
+    read_polls,
+)
 from sunledger.sources.quarantine import REJECTS, Quarantine
 
 
@@ -120,7 +125,11 @@ def replay_after_schema_change(
         polls = read_polls(spark, polls_path)
         rows = inspect_polls(polls, alternatives=alternatives)
         best = first_copies(rows.where(is_valid()), KEY, "used_alternative")
-        with shuffles_sized_for(polls, POLLS_PER_TASK), splits_of_at_most(spark, POLL_SPLIT_BYTES):
+        with (
+            shuffles_sized_for(polls, POLLS_PER_TASK),
+            coalescing_to_at_most(spark, POLL_SHUFFLE_BYTES),
+            splits_of_at_most(spark, POLL_SPLIT_BYTES),
+        ):
             renamed = materialise(best.where(F.col("used_alternative")))
         merge = prepare_merge(archive_path, renamed)
         rescued = run.record("rescued", merge.new_rows.select(*READING_COLUMNS))

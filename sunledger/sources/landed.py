@@ -13,6 +13,8 @@ UNDATED = f"poll_date={NULL_PARTITION}"
 # Bodies repeat and compress about a hundredfold, so this much Parquet is a task's fill of text.
 POLL_SPLIT_BYTES = 2 * 1024**2
 POLLS_PER_TASK = 50_000
+# Folding and parsing shuffled polls takes a task about twenty times their compressed size.
+POLL_SHUFFLE_BYTES = 8 * 1024**2
 
 
 def landed_polls(spark: SparkSession, path: str) -> PartitionedTable:

@@ -6,17 +6,34 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger.jobs import merge
+from sunledger.jobs import ingest, merge
 from sunledger.plans import snapshot, steps, streams
 from sunledger.plans.archive import merge_into_archive, scan_latest_month, scan_readings_since
+from sunledger.plans.ingest import replay_after_schema_change
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
 from sunledger.sources import archive
-from tests.builders import DAY, NOON, at, data_files, deliver, frame, reading, rows_of
+from tests.builders import (
+    DAY,
+    NOON,
+    at,
+    data_files,
+    deliver,
+    frame,
+    inverter,
+    payload,
+    poll,
+    reading,
+    rows_of,
+)
 
 SHARE = 25
 SERIALS = [f"{n:03}" for n in range(150)]
 ARCHIVED = SERIALS[:100]
+COALESCING_BY_SIZE = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
 
 
 @pytest.fixture
@@ -155,3 +172,17 @@ def test_a_large_batch_of_a_stream_is_merged_by_several_tasks(spark, fleet, batc
 
     assert rows_of(arrivals, "n_added", "joules_added") == [(50, 350)]
     assert (file_sizes(fleet), batch_files) == ([SHARE] * 6, [9])
+
+
+def test_the_tasks_of_a_replay_are_not_put_together_again(spark, fleet, monkeypatch):
+    monkeypatch.setattr(ingest, "POLLS_PER_TASK", SHARE)
+    monkeypatch.setattr(ingest, "POLL_SHUFFLE_BYTES", 1, raising=False)
+    parsed_files = count_files(monkeypatch, ingest, "reasons")
+    bodies = [payload(inverter(s, acCurrentInmA=None, acCurrentINmA=5)) for s in SERIALS[50:]]
+    store(fleet, "raw_polls", [poll(body, gateway=n) for n, body in enumerate(bodies)])
+
+    with session_settings(spark, COALESCING_BY_SIZE):
+        rescued = replay_after_schema_change(spark, fleet)
+
+    assert rows_of(rescued, "serial_number", "ac_current_ma") == [(s, 5) for s in SERIALS[100:]]
+    assert parsed_files == [4]
