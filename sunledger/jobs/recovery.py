@@ -24,8 +24,10 @@ from sunledger.operators.normalise import (
     strict_failures,
 )
 from sunledger.scratch import materialise
+from sunledger.session import coalescing_to_at_most, shuffles_sized_for
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.journal import journal
+from sunledger.sources.landed import POLL_SHUFFLE_BYTES, POLLS_PER_TASK
 from sunledger.sources.quarantine import REJECTS
 
 FOLDER = ["gateway_id", "folder"]
@@ -88,11 +90,20 @@ def _unused_seal_name(folders: DataFrame, as_of: datetime) -> str:
     return f"{SEALED_PREFIX}{max(to_micros(as_of) // SECOND, (latest or 0) + 1)}"
 
 
+def _inspect(buffers: Buffers, files: DataFrame) -> DataFrame:
+    """Parse and judge the polls in some files, in as many tasks as their number calls for."""
+    with (
+        shuffles_sized_for(files, POLLS_PER_TASK),
+        coalescing_to_at_most(buffers.spark, POLL_SHUFFLE_BYTES),
+    ):
+        return materialise(inspect_polls(buffers.polls(files)))
+
+
 def _salvage(
     run: Run, buffers: Buffers, files: DataFrame, sources: list[str], topic: str
 ) -> DataFrame:
     """Archive what is good in some files and quarantine the rest. Each source is counted alone."""
-    inspected = materialise(inspect_polls(buffers.polls(files)))
+    inspected = _inspect(buffers, files)
     readings, refused = materialise(dedupe_polls(inspected, sources)), rejects(inspected)
     merge = prepare_merge(run.path, readings)
     counts = counts_per_key(

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from sunledger.jobs import ingest, merge
+from sunledger.jobs import ingest, merge, recovery
 from sunledger.plans import snapshot, steps, streams
 from sunledger.plans.archive import merge_into_archive, scan_latest_month, scan_readings_since
 from sunledger.plans.ingest import replay_after_schema_change
@@ -25,6 +25,7 @@ from tests.builders import (
     poll,
     reading,
     rows_of,
+    write_poll_file,
 )
 
 SHARE = 25
@@ -59,6 +60,14 @@ def batch_files(fleet, monkeypatch):
     return count_files(monkeypatch, merge, "n_copies")
 
 
+@pytest.fixture
+def inspected_files(monkeypatch):
+    """Lists in how many files a recovery kept the polls each time that it parsed some."""
+    monkeypatch.setattr(recovery, "POLLS_PER_TASK", SHARE, raising=False)
+    monkeypatch.setattr(recovery, "POLL_SHUFFLE_BYTES", 1, raising=False)
+    return count_files(monkeypatch, recovery, "polls")
+
+
 def count_files(monkeypatch, module, column):
     """A growing list: the number of files of each table with ``column`` that a module writes."""
     counts, materialise = [], module.materialise
@@ -186,3 +195,16 @@ def test_the_tasks_of_a_replay_are_not_put_together_again(spark, fleet, monkeypa
 
     assert rows_of(rescued, "serial_number", "ac_current_ma") == [(s, 5) for s in SERIALS[100:]]
     assert parsed_files == [4]
+
+
+def test_many_stranded_polls_are_parsed_by_several_tasks(spark, fleet, inspected_files):
+    buffers, sealed = Path(fleet, "buffers"), f"processing_{NOON}"
+    for n, serial in enumerate(SERIALS[50:]):
+        write_poll_file(buffers, f"{NOON}.json", payload(inverter(serial)), n, sealed)
+    paths = str(buffers), snapshot.Sandbox(spark, fleet).archive().path
+
+    with session_settings(spark, COALESCING_BY_SIZE):
+        report = recovery.recover_stranded_batches(spark, *paths)
+
+    assert rows_of(report, "gateway_id", "n_recovered") == [(n, n // 50) for n in range(100)]
+    assert inspected_files == [4]
