@@ -63,7 +63,7 @@ def unblock_failed_gateways(
     with job_run(spark, archive_path, "unblock") as run:
         files = buffers.files()
         _, due = due_files(files, as_of, gateways, flush_minutes)
-        failures = strict_failures(materialise(inspect_polls(buffers.polls(due))), GATEWAY)
+        failures = strict_failures(_inspect(buffers, due), GATEWAY)
         seals = journal(spark, archive_path, "seals")
         earlier = seals.read("gateway_id bigint, folder string").select(*FOLDER)
 

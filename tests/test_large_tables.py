@@ -208,3 +208,18 @@ def test_many_stranded_polls_are_parsed_by_several_tasks(spark, fleet, inspected
 
     assert rows_of(report, "gateway_id", "n_recovered") == [(n, n // 50) for n in range(100)]
     assert inspected_files == [4]
+
+
+def test_many_due_polls_are_judged_by_several_tasks(spark, fleet, inspected_files):
+    buffers = Path(fleet, "buffers")
+    for n, serial in enumerate(SERIALS[51:]):
+        write_poll_file(buffers, f"{NOON}.json", payload(inverter(serial)), n)
+    # The cut-off payload is made up for the test.
+    write_poll_file(buffers, f"{NOON + 60}.json", "{", 98)
+    paths = str(buffers), snapshot.Sandbox(spark, fleet).archive().path
+
+    with session_settings(spark, COALESCING_BY_SIZE):
+        report = recovery.unblock_failed_gateways(spark, *paths, at(NOON + DAY))
+
+    assert rows_of(report, "gateway_id", "n_files", "n_bad_files", "n_recovered") == [(98, 2, 1, 1)]
+    assert inspected_files == [4, 1]
