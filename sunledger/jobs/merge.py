@@ -166,7 +166,11 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
     n_loaded, n_stored = sum(day.n_rows for day in days), stored.count()
     if n_stored > READINGS_PER_TASK:
         rivals = maybe_among(rivals, batch, KEY)
-    with key_joins_sized_for(archive.spark, n_loaded + n_stored, READINGS_PER_TASK):
+    # A task that shuffles into many partitions holds its whole split, to sort it by partition.
+    with (
+        key_joins_sized_for(archive.spark, n_loaded + n_stored, READINGS_PER_TASK),
+        splits_of_at_most(archive.spark, SORTED_SPLIT_BYTES),
+    ):
         new_rows = materialise(absent_from(batch, rivals, KEY).select(*columns))
     added = new_rows.select(*MONTH, micros.alias("start_micros"), micros.alias("end_micros"))
     months = (

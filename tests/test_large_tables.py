@@ -223,3 +223,19 @@ def test_many_due_polls_are_judged_by_several_tasks(spark, fleet, inspected_file
 
     assert rows_of(report, "gateway_id", "n_files", "n_bad_files", "n_recovered") == [(98, 2, 1, 1)]
     assert inspected_files == [4, 1]
+
+
+@pytest.mark.parametrize(
+    ("plan", "report"),
+    [
+        (steps.count_archive_rows, (100,)),
+    ],
+)
+def test_the_key_join_of_a_merge_reads_bounded_splits(spark, fleet, monkeypatch, plan, report):
+    monkeypatch.setattr(merge, "READINGS_PER_TASK", SHARE)
+    monkeypatch.setattr(merge, "SORTED_SPLIT_BYTES", 16 * 1024)
+    store(fleet, "staged_readings", [reading(serial, NOON + 1) for serial in ARCHIVED])
+    batch_and_new_files = count_files(monkeypatch, merge, "serial_number")
+
+    assert rows_of(plan(spark, fleet)) == [report]
+    assert batch_and_new_files == [9, 9]
