@@ -230,6 +230,7 @@ def test_many_due_polls_are_judged_by_several_tasks(spark, fleet, inspected_file
     [
         (steps.count_archive_rows, (100,)),
         (steps.count_merged_rows, (200,)),
+        (steps.time_extent, (at(NOON), at(NOON + 1))),
     ],
 )
 def test_the_key_join_of_a_merge_reads_bounded_splits(spark, fleet, monkeypatch, plan, report):
