@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from sunledger.functions.file_names import poll_time_from_name
 from sunledger.functions.times import utc_date
 from sunledger.schema import STAGED_READINGS
+from sunledger.session import key_joins_sized_for
 from sunledger.sources.partitioned import PartitionedTable
 
+# Rows are compared whole, so a task holds each new one twice: as the key and as the row.
+ROWS_PER_TASK = 500_000
+
 
 class Topic(NamedTuple):
     """A kind of refused thing: its columns, and the time in them under which it is filed."""
@@ -48,12 +52,14 @@ class Quarantine:
         """Store the rows that no earlier batch has stored. Only their own dates are read."""
         table = self._table
         filed = refused.withColumn("filed_on", utc_date(self._topic.time()))
-        if dates := table.partitions_of(filed):
+        if n_by_date := dict(filed.groupBy(table.partition_name()).count().collect()):
             table.recover()
             row = F.struct(*table.schema.names[:-2])
-            seen = table.read(dates).select(row.alias("seen"))
+            seen = table.read(n_by_date.keys()).select(row.alias("seen"))
             unseen = filed.join(seen, row == F.col("seen"), "left_anti")
-            table.load(unseen.withColumn("batch", F.lit(batch)))
+            n_rows = sum(n_by_date.values()) + seen.count()
+            with key_joins_sized_for(refused.sparkSession, n_rows, ROWS_PER_TASK):
+                table.load(unseen.withColumn("batch", F.lit(batch)))
 
 
 def quarantine(spark: SparkSession, table_path: str, topic: Topic) -> Quarantine:

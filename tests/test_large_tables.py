@@ -12,7 +12,7 @@ from sunledger.plans.archive import merge_into_archive, scan_latest_month, scan_
 from sunledger.plans.ingest import replay_after_schema_change
 from sunledger.schema import READINGS
 from sunledger.session import session_settings
-from sunledger.sources import archive
+from sunledger.sources import archive, quarantine
 from tests.builders import (
     DAY,
     NOON,
@@ -241,3 +241,17 @@ def test_the_key_join_of_a_merge_reads_bounded_splits(spark, fleet, monkeypatch,
 
     assert rows_of(plan(spark, fleet)) == [report]
     assert batch_and_new_files == [9, 9]
+
+
+def test_many_refused_rows_are_compared_by_several_tasks(spark, fleet, monkeypatch):
+    monkeypatch.setattr(quarantine, "ROWS_PER_TASK", 2 * SHARE, raising=False)
+    table = quarantine.quarantine(spark, fleet, quarantine.DAMAGED_FILES)
+    rows = [{"path": serial, "reasons": "empty"} for serial in SERIALS]
+    table.add(frame(spark, rows[:50], "path string, reasons string"), "first")
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.add(frame(spark, rows, "path string, reasons string"), "second")
+
+    stored = table.read()
+    assert rows_of(stored, "path") == [(serial,) for serial in SERIALS]
+    assert stored.where("batch = 'second'").selectExpr("input_file_name()").distinct().count() == 4
