@@ -255,3 +255,22 @@ def test_many_refused_rows_are_compared_by_several_tasks(spark, fleet, monkeypat
     stored = table.read()
     assert rows_of(stored, "path") == [(serial,) for serial in SERIALS]
     assert stored.where("batch = 'second'").selectExpr("input_file_name()").distinct().count() == 4
+
+
+def test_a_table_is_cut_into_deliveries_without_a_sort(spark, fleet, monkeypatch):
+    times = [at(NOON), at(NOON + 1), at(NOON + 2), None]
+    store(fleet, "staged_readings", [reading(s, batch_time=t) for s, t in zip("ABCD", times)])
+    box, write, plans = snapshot.Sandbox(spark, fleet), snapshot.write_parquet, []
+
+    def explain_and_write(rows, path, partition_by):
+        rows.limit(0).write.saveAsTable("deliveries", partitionBy=partition_by)
+        rows.createOrReplaceTempView("delivered")
+        plans.append(spark.sql("EXPLAIN INSERT INTO deliveries TABLE delivered").first().plan)
+        write(rows, path, partition_by)
+
+    monkeypatch.setattr(snapshot, "write_parquet", explain_and_write)
+    box.replay("staged_readings", "batch_time", start := Mock(), box.path("output"))
+
+    assert "WriteFiles" in plans[0] and "Sort [" not in plans[0]
+    delivered = rows_of(spark.read.parquet(box.path("inbox")), "serial_number", "delivery")
+    assert (delivered, start.call_count) == ([("A", 0), ("B", 1), ("C", 2), ("D", None)], 4)
