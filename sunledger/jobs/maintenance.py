publish_new_files: stop scanning months for their counts and totals

Symptom: Every merge and publish scanned whole months again just to count or sum them, however few rows were new.
Evidence: Over 3.9 million readings the query read 215.0 million rows. Each merge counted its months and scanned its source four times, the whole target was summed after each publish, and a compacted month was hashed on both sides although the sizes differed.
Fix: Merges, compaction and publishing take counts from Parquet footers or from a pass they make anyway. Only months of equal size are hashed, and each published file is summed once, when it appears.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2090 -> 2013 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 12.71 -> 8.59 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8298 -> 7943 s, shuffle 23.97 -> 23.97 GB, spill 7.74 -> 7.74 GB, read 76.06 -> 51.32 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1275 -> 1477 MB; with hot keys, at 1 GB of input CPU 2077 -> 2009 s, shuffle 3.88 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 12.77 -> 8.65 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -11,7 +11,7 @@ from sunledger.jobs.merge import MergeReport, prepare_merge
 from sunledger.jobs.run import job_run
 from sunledger.operators.redating import propose_repairs
 from sunledger.schema import KEY
-from sunledger.session import shuffles_sized_for
+from sunledger.session import counting_by_footers, shuffles_sized_for
 from sunledger.sources.archive import READINGS_PER_TASK, Archive, month_partition
 from sunledger.sources.landed import read_polls
 
@@ -27,8 +27,10 @@ def compact_archive(
     wanted = None if months is None else [month_partition(*month) for month in months]
     with job_run(spark, archive_path, "compact"):
         archive.recover()
+        with counting_by_footers(spark):
+            n_rows = archive.read(wanted).count()
         readings = archive.read(wanted)
-        with shuffles_sized_for(readings, READINGS_PER_TASK):
+        with shuffles_sized_for(readings, READINGS_PER_TASK, n_rows):
             archive.replace(readings)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunledger.errors import InvalidInput
@@ -109,7 +109,7 @@ class PreparedMerge:
         """Journal the counts, then append. In that order a replay cannot report them as zero."""
         run.note("merges", self.report.entry(), MERGES)
         if self.report.changed:
-            with shuffles_sized_for(self.new_rows, READINGS_PER_TASK):
+            with shuffles_sized_for(self.new_rows, READINGS_PER_TASK, self.report.n_rows_appended):
                 self.archive.append(self.new_rows)
         log.info("Appended %d readings to %s", self.report.n_rows_appended, self.archive.path)
         return self.report
@@ -132,8 +132,13 @@ class PreparedMerge:
         return touched.groupBy(*sources).agg(F.sum("n_before").alias("n_archived"))
 
 
-def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> PreparedMerge:
-    """Validate a batch and find its new rows. Of equal keys the first by ``preference`` wins."""
+def prepare_merge(
+    archive_path: str, readings: DataFrame, *preference: str, n_rows: int | None = None
+) -> PreparedMerge:
+    """Validate a batch and find its new rows. Of equal keys the first by ``preference`` wins.
+
+    ``n_rows`` is the most rows that the batch can have. If known, it saves a pass to count them.
+    """
     archive = Archive(readings.sparkSession, archive_path, origins=True)
     archive.recover()
     columns, unknown = archive.schema.names, ORIGINS.keys() - set(readings.columns)
@@ -142,7 +147,7 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
     distinct = dedupe_primary_key(readings, *preference, n_copies=F.count("*"))
     # Choosing between copies holds each one's values twice: to compare them and to keep them.
     with (
-        shuffles_sized_for(readings, READINGS_PER_TASK // 2),
+        shuffles_sized_for(readings, READINGS_PER_TASK // 2, n_rows),
         splits_of_at_most(archive.spark, SORTED_SPLIT_BYTES),
     ):
         batch = materialise(distinct.select(*columns, "n_copies"))
@@ -152,6 +157,7 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
         batch.groupBy(*MONTH, time_bucket("period_end_time", DAY))
         .agg(
             F.sum("n_copies").alias("n_rows"),
+            F.count("*").alias("n_keys"),
             F.count_if(has_fault()).alias("n_invalid"),
             F.min(micros).alias("first"),
             F.max(micros).alias("last"),
@@ -163,38 +169,54 @@ def prepare_merge(archive_path: str, readings: DataFrame, *preference: str) -> P
 
     stored = archive.read(month_partition(day.year, day.month) for day in days)
     rivals = stored.where(within_spans("period_end_time", [(day.first, day.last) for day in days]))
-    n_loaded, n_stored = sum(day.n_rows for day in days), stored.count()
+    before = _by_month(archive.file_extents(stored.inputFiles()))
+    n_loaded = sum(day.n_rows for day in days)
+    n_stored = sum(extent.n_rows for extent in before.values())
     if n_stored > READINGS_PER_TASK:
-        rivals = maybe_among(rivals, batch, KEY)
+        rivals = maybe_among(rivals, batch, KEY, sum(day.n_keys for day in days))
     # A task that shuffles into many partitions holds its whole split, to sort it by partition.
     with (
         key_joins_sized_for(archive.spark, n_loaded + n_stored, READINGS_PER_TASK),
         splits_of_at_most(archive.spark, SORTED_SPLIT_BYTES),
     ):
         new_rows = materialise(absent_from(batch, rivals, KEY).select(*columns))
-    added = new_rows.select(*MONTH, micros.alias("start_micros"), micros.alias("end_micros"))
-    months = (
-        archive.file_extents(stored.inputFiles())
-        .unionByName(added, allowMissingColumns=True)
-        .groupBy(*MONTH)
-        .agg(
-            F.zeroifnull(F.sum("n_rows")),
-            F.count_if(F.col("n_rows").isNull()),
-            F.min("start_micros"),
-            F.max("end_micros"),
-        )
-        .collect()
-    )
-    report = MergeReport(n_loaded, sorted(MergedMonth(*month) for month in months))
-    return PreparedMerge(archive, new_rows, report)
+    as_extent = {"n_rows": F.lit(1), "start_micros": micros, "end_micros": micros}
+    added = _by_month(new_rows.withColumns(as_extent))
+    return PreparedMerge(archive, new_rows, MergeReport(n_loaded, _merged_months(before, added)))
+
+
+class _Extent(NamedTuple):
+    n_rows: int = 0
+    start_micros: int | None = None
+    end_micros: int | None = None
+
+
+def _by_month(extents: DataFrame) -> dict[tuple, _Extent]:
+    totals = F.sum("n_rows"), F.min("start_micros"), F.max("end_micros")
+    months = extents.groupBy(*MONTH).agg(*totals).collect()
+    return {(year, month): _Extent(*extent) for year, month, *extent in months}
+
+
+def _merged_months(before: dict[tuple, _Extent], added: dict[tuple, _Extent]) -> list[MergedMonth]:
+    months = []
+    for month in sorted(before.keys() | added.keys()):
+        (n_before, *old), (n_added, *new) = (side.get(month, _Extent()) for side in (before, added))
+        times = [time for time in old + new if time is not None]
+        start, end = min(times, default=None), max(times, default=None)
+        months.append(MergedMonth(*month, n_before, n_added, start, end))
+    return months
 
 
 def merge_into_archive(staged: DataFrame, archive_path: str) -> MergeReport:
     """Merge staged readings as one batch. Invalid rows go to the ``invalid_readings`` journal."""
     spark = staged.sparkSession
     with job_run(spark, archive_path, "merge") as run:
-        merge = prepare_merge(archive_path, valid_staged(staged))
-        run.quarantine(INVALID_READINGS, invalid_staged(staged))
+        valid = valid_staged(staged)
+        # One scan sets the invalid rows aside and counts the others.
+        counted = staged.observe(size := Observation(), F.count_if(~has_fault()).alias("n_valid"))
+        invalid = materialise(invalid_staged(counted))
+        merge = prepare_merge(archive_path, valid, n_rows=size.get["n_valid"])
+        run.quarantine(INVALID_READINGS, invalid)
         return merge.commit(run)
 
 

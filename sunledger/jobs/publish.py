@@ -6,7 +6,7 @@ other month is listed, read or written.
 
 The receipt also notes which files both sides then had. While that still holds, only the rows of
 newer files are sent. Otherwise, as after a compaction, a failure or on first use, the month is
-compared by content and replaced if it differs.
+compared, by its number of rows and then by content, and replaced if it differs.
 """
 
 import hashlib
@@ -15,12 +15,12 @@ import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.jobs.run import Run
 from sunledger.operators.compare import month_fingerprints
 from sunledger.schema import KEY, MONTH
-from sunledger.session import splits_of_at_most
+from sunledger.session import counting_by_footers, splits_of_at_most
 from sunledger.sources.archive import Archive, month_of, month_partition
 from sunledger.sources.filesystem import append_parquet
 from sunledger.sources.journal import new_batch_name
@@ -34,7 +34,7 @@ PUBLISHES = "target string, months_sent array<string>, error string"
 class PublishedMonth(NamedTuple):
     """What happened to a month: ``added``, ``extended``, ``replaced``, ``unchanged`` or ``kept``.
 
-    The row counts of both sides beforehand are known only if the month was compared by content.
+    The row counts of both sides beforehand are known only if the month was compared.
     """
 
     year: int
@@ -139,24 +139,34 @@ def _publish(
 def _replace_differing(
     source: Archive, target: Archive, files: dict[str, list[str]]
 ) -> list[PublishedMonth]:
+    with counting_by_footers(source.spark):
+        n_ours, n_theirs = map(_month_sizes, (source.read_files(files), target.read(files)))
+    # Only a month with equally many rows on both sides has to be read to tell them apart.
+    alike = [month_partition(*month) for month, _ in n_ours.items() & n_theirs.items()]
     ours, theirs = (
-        {(month.year, month.month): month for month in month_fingerprints(side).collect()}
-        for side in (source.read_files(files), target.read(files))
+        set(month_fingerprints(side).collect())
+        for side in (source.read_files({m: files[m] for m in alike}), target.read(alike))
     )
+    equal = {(month.year, month.month) for month in ours & theirs}
     outcomes = []
-    for month in ours.keys() | theirs.keys():
-        here, there = ours.get(month), theirs.get(month)
-        if here and there:
-            action = "unchanged" if here == there else "replaced"
+    for month in n_ours.keys() | n_theirs.keys():
+        n_here, n_there = n_ours.get(month, 0), n_theirs.get(month, 0)
+        if n_here and n_there:
+            action = "unchanged" if month in equal else "replaced"
         else:
-            action = "added" if here else "kept"
-        counts = (side.n_rows if side else 0 for side in (here, there))
-        outcomes.append(PublishedMonth(*month, action, *counts))
+            action = "added" if n_here else "kept"
+        outcomes.append(PublishedMonth(*month, action, n_here, n_there))
     if differing := PublishReport(outcomes).sent:
         target.reload(source.read_files({month: files[month] for month in differing}))
     return outcomes
 
 
+def _month_sizes(readings: DataFrame) -> dict[tuple[int, int], int]:
+    """The number of rows in each month that has any. A footer may count none."""
+    counts = readings.groupBy(*MONTH).count().collect()
+    return {(year, month): n_rows for year, month, n_rows in counts if n_rows}
+
+
 class _Receipts:
     """Per month, the state of source and target when they were last known to be equal."""
 

@@ -44,15 +44,18 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFram
     return rows.join(matches, keys, "left_anti").select(*rows.columns)
 
 
-def maybe_among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+def maybe_among(
+    rows: DataFrame, wanted: DataFrame, keys: list[str], n_wanted: int | None = None
+) -> DataFrame:
     """All ``rows`` whose key is in ``wanted`` and a few others, found without shuffling ``rows``.
 
     Use this before an exact join with keys that are too many to broadcast: their Bloom filter is
     broadcast instead. The keys must have the same types on both sides, and ``wanted`` should be a
-    stored or materialised table.
+    stored or materialised table. It is counted unless ``n_wanted`` is given.
     """
+    n_wanted = wanted.count() if n_wanted is None else n_wanted
     hashed = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(hashed, 24) % min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    word = F.shiftrightunsigned(hashed, 24) % min(n_wanted // _KEYS_PER_WORD + 1, _MAX_WORDS)
     places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18)]
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -66,16 +66,32 @@ def splits_of_at_most(spark: SparkSession, n_bytes: int) -> AbstractContextManag
     return session_settings(spark, settings)
 
 
-def shuffles_sized_for(rows: DataFrame, rows_per_task: int) -> AbstractContextManager[None]:
-    """Give the shuffles of a block enough partitions for ``rows``, a table that is cheap to count.
+def shuffles_sized_for(
+    rows: DataFrame, rows_per_task: int, n_rows: int | None = None
+) -> AbstractContextManager[None]:
+    """Give the shuffles of a block enough partitions for ``rows``.
 
     Adaptive execution joins partitions that turn out small, but does not split evenly large ones.
+    Unless ``n_rows`` is given, ``rows`` should be a table that is cheap to count.
     """
     spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    n_partitions = max(int(spark.conf.get(setting)), math.ceil(rows.count() / rows_per_task))
+    n_rows = rows.count() if n_rows is None else n_rows
+    n_partitions = max(int(spark.conf.get(setting)), math.ceil(n_rows / rows_per_task))
     return session_settings(spark, {setting: str(n_partitions)})
 
 
+def counting_by_footers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Count the Parquet tables opened in a block from their footers, whole or by partition.
+
+    Only the newer of Spark's two Parquet sources can do that, and it is not the default.
+    """
+    settings = {
+        "spark.sql.sources.useV1SourceList": "",
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+    return session_settings(spark, settings)
+
+
 def coalescing_to_at_most(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
     """Let adaptive execution join shuffle partitions only up to so many bytes, in a block.
 
