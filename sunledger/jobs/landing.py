@@ -26,11 +26,18 @@ from sunledger.operators.payloads import each_poll
 from sunledger.operators.spans import daily_spans, within_spans
 from sunledger.schema import KEY, MONTH
 from sunledger.scratch import materialise
-from sunledger.session import shuffles_sized_for, splits_of_at_most
+from sunledger.session import (
+    coalescing_to_at_most,
+    key_joins_sized_for,
+    shuffles_sized_for,
+    splits_of_at_most,
+)
 from sunledger.sources.archive import Archive
 from sunledger.sources.buffers import Buffers
 from sunledger.sources.landed import (
     POLL_KEY,
+    POLL_KEYS_PER_TASK,
+    POLL_SHUFFLE_BYTES,
     POLL_SPLIT_BYTES,
     POLLS_PER_TASK,
     UNDATED,
@@ -38,6 +45,7 @@ from sunledger.sources.landed import (
     retired_poll_keys,
     with_poll_date,
 )
+from sunledger.sources.partitioned import SORTED_SPLIT_BYTES
 from sunledger.sources.quarantine import REJECTS
 
 _DECIDING = ["gateway_id", "polls", "device_id", "reasons", *KEY, *MONTH]
@@ -67,7 +75,8 @@ def retire_archived_polls(spark: SparkSession, polls_path: str, archive_path: st
     table = landed_polls(spark, polls_path)
     with job_run(spark, polls_path, "retire") as run:
         table.recover()
-        return _retire(run, _inspect(table.read(), *_DECIDING), archive_path)
+        inspected, n_polls = _inspect(table.read(), *_DECIDING)
+        return _retire(run, inspected, n_polls, archive_path)
 
 
 def drain_buffers(
@@ -89,12 +98,12 @@ def drain_buffers(
         # Retiring moves the table's files, so what is counted later has to be stored now.
         landed = materialise(_land(run, buffers, files).select("gateway_id"))
 
-        inspected = _inspect(table.read(), "*")
+        inspected, n_polls = _inspect(table.read(), "*")
         on_archive = Run(spark, archive_path, run.name)
         on_archive.quarantine(REJECTS, rejects(inspected))
         merge = prepare_merge(archive_path, dedupe_polls(inspected))
         merge.commit(on_archive)
-        decisions = _retire(run, inspected, archive_path)
+        decisions = _retire(run, inspected, n_polls, archive_path)
         publish_if_owed(spark, archive_path, target_path)
 
         keys = inspected.where(is_valid()).select("gateway_id", *KEY).distinct()
@@ -120,27 +129,37 @@ def _land(
     landed = run.record("landings", first_per_key(unseen, POLL_KEY, ["folder", "path"]))
     if not landed.isEmpty():
         now = instant(landed_at or datetime.now(UTC))
-        table.load(buffers.with_bodies(landed).withColumn("landed_at", now))
+        polls = buffers.with_bodies(landed).withColumn("landed_at", now)
+        # A task gets a bounded number of files, in no order. Sorting brings their repeats together.
+        table.load(polls.sortWithinPartitions("poll_date", *POLL_KEY))
     buffers.retire(files, run.name)
     return table.read(dates).join(landed, POLL_KEY, "left_semi")
 
 
-def _inspect(polls: DataFrame, *columns: str) -> DataFrame:
-    """Parse stored polls once, in tasks small enough to fold their bodies without spilling."""
+def _inspect(polls: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+    """Parse and count stored polls, in tasks small enough to fold their bodies without spilling."""
+    spark, n_polls = polls.sparkSession, polls.count()
+    # Folding sorts a task's text, first as bodies and then as devices, so it gets half a share.
     with (
-        shuffles_sized_for(polls, POLLS_PER_TASK),
-        splits_of_at_most(polls.sparkSession, POLL_SPLIT_BYTES),
+        shuffles_sized_for(polls, POLLS_PER_TASK // 2, n_polls),
+        coalescing_to_at_most(spark, POLL_SHUFFLE_BYTES // 2),
+        splits_of_at_most(spark, POLL_SPLIT_BYTES // 2),
     ):
-        return materialise(inspect_polls(polls).select(*columns))
+        return materialise(inspect_polls(polls).select(*columns)), n_polls
 
 
-def _retire(run: Run, inspected: DataFrame, archive_path: str) -> DataFrame:
+def _retire(run: Run, inspected: DataFrame, n_polls: int, archive_path: str) -> DataFrame:
     table = landed_polls(run.spark, run.path)
-    decisions = run.record("retirements", _decide(inspected, Archive(run.spark, archive_path)))
     retire = F.col("decision") == "retire"
-    if dates := table.partitions_of(decisions.where(retire)):
-        # Keys first: at no time is a poll missing from both tables, so it cannot land again.
-        retired_poll_keys(run.spark, run.path).insert_new(decisions.where(retire))
+    with (
+        key_joins_sized_for(run.spark, n_polls, POLL_KEYS_PER_TASK),
+        splits_of_at_most(run.spark, SORTED_SPLIT_BYTES),
+    ):
+        decisions = run.record("retirements", _decide(inspected, Archive(run.spark, archive_path)))
+        if dates := table.partitions_of(decisions.where(retire)):
+            # Keys first: at no time is a poll missing from both tables, so it cannot land again.
+            retired_poll_keys(run.spark, run.path).insert_new(decisions.where(retire))
+    if dates:
         # Few polls stay. Measured on their own, their keys can be broadcast, and no body moves.
         staying = decisions.where(~retire).select(*POLL_KEY)
         kept = attach(table.read(dates), staying, POLL_KEY, "left_semi")

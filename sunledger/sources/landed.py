@@ -5,7 +5,7 @@ from pyspark.sql.types import DateType
 
 from sunledger.functions.times import utc_date
 from sunledger.schema import POLLS, extended
-from sunledger.sources.partitioned import NULL_PARTITION, PartitionedTable
+from sunledger.sources.partitioned import NULL_PARTITION, PartitionedTable, UnsortedTable
 
 POLL_KEY = ["gateway_id", "source_file"]
 UNDATED = f"poll_date={NULL_PARTITION}"
@@ -13,14 +13,16 @@ UNDATED = f"poll_date={NULL_PARTITION}"
 # Bodies repeat and compress about a hundredfold, so this much Parquet is a task's fill of text.
 POLL_SPLIT_BYTES = 2 * 1024**2
 POLLS_PER_TASK = 50_000
+# Without its body, a poll takes a task a few hundred bytes.
+POLL_KEYS_PER_TASK = 500_000
 # Folding and parsing shuffled polls takes a task about twenty times their compressed size.
 POLL_SHUFFLE_BYTES = 8 * 1024**2
 
 
 def landed_polls(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table of landed polls at ``path``."""
+    """The table of landed polls at ``path``. It compresses best if written gateway by gateway."""
     schema = extended(POLLS, poll_date=DateType())
-    return PartitionedTable(spark, path, schema, POLL_KEY, ["poll_date"])
+    return UnsortedTable(spark, path, schema, POLL_KEY, ["poll_date"])
 
 
 def retired_poll_keys(spark: SparkSession, path: str) -> PartitionedTable:

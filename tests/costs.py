@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the ``rows_read`` and ``bytes_spilled`` of the tasks that it ran."""
+    """After the block, the ``rows_read`` by its tasks and the most ``bytes_held`` by one."""
     spent = Counter()
     with TemporaryDirectory() as folder:
         with _logging_events(spark, Path(folder)):
@@ -21,7 +21,7 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
         for event in map(json.loads, log.read_bytes().splitlines()):
             if metrics := event.get("Task Metrics"):
                 spent["rows_read"] += metrics["Input Metrics"]["Records Read"]
-                spent["bytes_spilled"] += metrics["Disk Bytes Spilled"]
+                spent["bytes_held"] = max(spent["bytes_held"], metrics["Peak Execution Memory"])
 
 
 @contextmanager
