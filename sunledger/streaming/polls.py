@@ -1,6 +1,6 @@
 """Streams over landed polls: the continuous ingest and two live tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +56,9 @@ def start_ingest(
 
     def ingest(polls: DataFrame, run: Run) -> None:
         replayed = journal(run.spark, archive_path, "merges").has(run.name)
-        inspected = materialise(inspect_polls(polls))
+        # Counted while parsing, or the merge would de-duplicate the batch once just to size itself.
+        size, n_valid = Observation(), F.count_if(is_valid()).alias("n_valid")
+        inspected = materialise(inspect_polls(polls).observe(size, n_valid))
         if strict:
             require_clean(inspected)
         run.quarantine(REJECTS, rejects(inspected))
@@ -64,7 +66,7 @@ def start_ingest(
         valid = inspected.where(is_valid()).withColumn("landed_at", F.array_min("polls.landed_at"))
         landed_first = F.filter("polls", lambda poll: poll.landed_at == F.col("landed_at"))
         readings = first_copies(valid.withColumn("polls", landed_first), KEY, "landed_at")
-        merged = prepare_merge(archive_path, readings).commit(run)
+        merged = prepare_merge(archive_path, readings, n_rows=size.get["n_valid"]).commit(run)
         # A replay finds nothing new, but its first attempt may have stopped before publishing.
         if target_path and (merged.changed or replayed):
             publish_archive(run.spark, archive_path, target_path)

@@ -4,10 +4,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from sunledger.jobs import maintenance, merge, publish
-from sunledger.schema import MONTH, READINGS, STAGED_READINGS
+from sunledger.schema import MONTH, POLLS, READINGS, STAGED_READINGS
 from sunledger.sources.archive import Archive
 from sunledger.sources.quarantine import INVALID_READINGS, quarantine
-from tests.builders import DAY, NOON, arrow_table, at, deliver, frame, reading, rows_of
+from sunledger.streaming.polls import start_ingest
+from tests.builders import (
+    DAY,
+    NOON,
+    arrow_table,
+    at,
+    deliver,
+    frame,
+    inverter,
+    payload,
+    poll,
+    reading,
+    rows_of,
+)
 from tests.costs import costs
 
 N_ROWS = 1000
@@ -96,3 +109,18 @@ def test_a_publish_compares_nulls_repeats_and_files_without_rows(spark, tmp_path
     report = publish.publish_archive(spark, source.path, target.path, verify=True)
 
     assert report.months == [(2026, 1, "unchanged", 3, 3), (2026, 2, "added", 1, 0)]
+
+
+def test_a_stream_does_not_deduplicate_a_batch_just_to_count_it(spark, tmp_path, monkeypatch):
+    kind, counted = type(spark.range(0)), []
+    count = kind.count
+    monkeypatch.setattr(kind, "count", lambda rows: counted.extend(rows.columns) or count(rows))
+    paths = [str(tmp_path / name) for name in ("polls", "archive", "checkpoint")]
+    repeated = [poll(payload(inverter("A"))), poll(payload(inverter("B")), None, name="x.json")] * 2
+
+    for batch in ([], [poll(None)], repeated):
+        deliver(tmp_path / "polls", batch, POLLS)
+        start_ingest(spark, *paths).awaitTermination()
+
+    assert rows_of(Archive(spark, paths[1]).read(), "serial_number") == [("A",), ("B",)]
+    assert "serial_number" not in counted
